@@ -32,12 +32,11 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def payload_field(text: Column, parsed: Column, name: str) -> Column:
-    """One field of a parsed payload; null if it has the wrong type or the text is no object."""
-    value = parsed[name]
-    if name == "ts":
-        is_foreign = F.get_json_object(text, "$.ts").isin(*_FOREIGN_INFINITIES)
-        value = F.when((F.abs(value) == math.inf) & is_foreign, None).otherwise(value)
-    return F.when(is_json_object(text, parsed), value)
+    """One field of a parsed payload; null if it has the wrong type."""
+    if name != "ts":
+        return parsed[name]
+    is_foreign = F.get_json_object(text, "$.ts").isin(*_FOREIGN_INFINITIES)
+    return F.when((F.abs(parsed[name]) == math.inf) & is_foreign, None).otherwise(parsed[name])
 
 
 def encode_payload() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doorward.functions import payload
 from doorward.functions.times import plus_seconds
 from doorward.operators.lookup import lookup
-from doorward.schemas import PAYLOAD
+from doorward.schemas import EVENT, PAYLOAD
 
 # How far a sender's clock may run ahead of the broker's before its events are distrusted.
 MAX_SECONDS_AHEAD = 30
@@ -26,12 +26,13 @@ def decode_events(messages: DataFrame, column: str = "value") -> DataFrame:
     JSON object has nothing but nulls.
     """
     text = F.col(column).cast("string")
+    parsed = messages.withColumn("_parsed", payload.parse_payload(text))
+    judged = parsed.withColumn("is_object", payload.is_json_object(text, F.col("_parsed")))
+    fields = {name: F.when(F.col("is_object"), payload.payload_field(text, F.col("_parsed"), name)) for name in PAYLOAD}
+    decoded = with_event_time(judged.withColumns(fields))
     # Filters cannot move below a generator. Without one, Spark would copy the parse into every
     # later condition on a decoded field and read each message several times.
-    parsed = messages.withColumn("_parsed", F.explode(F.array(payload.parse_payload(text))))
-    fields = {name: payload.payload_field(text, F.col("_parsed"), name) for name in PAYLOAD}
-    fields["is_object"] = payload.is_json_object(text, F.col("_parsed"))
-    return with_event_time(parsed.withColumns(fields).drop("_parsed"))
+    return decoded.select(*messages.columns, F.inline(F.array(F.struct(*EVENT, "is_object"))))
 
 
 def with_event_time(events: DataFrame, column: str = "ts") -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from doorward.functions.times import MICROS, MINUTE, ceil_div, floor_div, plus_seconds
 
-# The default width of a chunk, for positions that are epoch microseconds.
-CHUNK_MICROS = MINUTE * MICROS
+# The default width of a chunk of epoch microseconds: some 8,000 chunks for four weeks of one key.
+CHUNK_MICROS = 5 * MINUTE * MICROS
 
 
 def running_before(
@@ -36,7 +36,7 @@ def running_before(
     sums, maxima = sums or {}, maxima or {}
     aggregates = {name: (F.sum, source) for name, source in sums.items()}
     aggregates |= {name: (F.max, source) for name, source in maxima.items()}
-    chunk = [*keys, "_chunk"]
+    chunk = ["_chunk", *keys]
     chunked = rows.withColumn("_chunk", floor_div(F.col(position), chunk_width))
 
     earlier_chunks = (
@@ -77,7 +77,7 @@ def with_previous(
 
     The fields also give the order and tell a key's rows apart. The first is the integer position.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*fields)
+    in_chunk = Window.partitionBy("_chunk", *keys).orderBy(*fields)
     marked = rows.withColumn("_chunk", floor_div(F.col(fields[0]), chunk_width)).select(
         *rows.columns,
         F.lag(F.struct(*fields)).over(in_chunk).alias("previous"),
@@ -136,7 +136,7 @@ def exact_percentiles(
 
     Counts per chunk of values show which chunks hold a percentile; only those are sorted.
     """
-    chunk = [*keys, "_chunk"]
+    chunk = ["_chunk", *keys]
     histogram = rows.groupBy(*keys, floor_div(F.col(value), chunk_width).alias("_chunk"), value).agg(
         F.count("*").alias("weight")
     )

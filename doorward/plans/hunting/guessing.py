@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from doorward.functions.network import subnet_of
 from doorward.functions.times import MICROS, MINUTE, floor_div, floor_time, slot_of, utc_day
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
-from doorward.operators.ordered import running_before
 from doorward.operators.rules import BURST_THRESHOLD, WINDOW_SECONDS, burst_severity
 from doorward.schemas import LOGIN_FAIL, LOGIN_OK
 
@@ -32,7 +31,7 @@ def rolling_bursts(
     instants = _failures(events).groupBy("ip", F.unix_micros("event_time").alias("at")).count()
     home = floor_div(F.col("at"), span)
     # Spark re-adds a sliding frame for every row, but extends a growing one; hence the difference.
-    in_order = Window.partitionBy("ip", "slot").orderBy("at")
+    in_order = Window.partitionBy("slot", "ip").orderBy("at")
     so_far = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
     expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -span))
     rolling = F.col("rolling")
@@ -58,27 +57,26 @@ def successes_after_failures(
 ) -> DataFrame:
     """Successful logins that end a run of more than ``threshold`` recent failures.
 
-    Every failure is credited to the address's next success, found by walking time backwards.
+    Every failure is credited to the address's next success. That is in reach only from the same
+    slot of time or the one before, so failures are copied one slot ahead and slots work alone.
     """
-    at = F.unix_micros("event_time")
+    lookback = lookback_seconds * MICROS
+    at, success = F.col("at"), F.col("next_success")
     instants = (
         filter_action(filter_attributable(events), LOGIN_FAIL, LOGIN_OK)
-        .groupBy("ip", (-at).alias("ago"))
-        .agg(
-            F.count_if(is_action(LOGIN_FAIL)).alias("failures"),
-            F.max(F.when(is_action(LOGIN_OK), -at)).alias("success"),
-        )
+        .groupBy("ip", F.unix_micros("event_time").alias("at"))
+        .agg(F.count_if(is_action(LOGIN_FAIL)).alias("failures"), F.bool_or(is_action(LOGIN_OK)).alias("got_in"))
     )
-    success = F.coalesce("success", "later_success")
+    home = floor_div(at, lookback)
+    from_the_end = Window.partitionBy("slot", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        running_before(instants, ["ip"], "ago", maxima={"later_success": "success"})
-        .where((F.col("failures") > 0) & (F.col("ago") - success <= lookback_seconds * MICROS))
-        .groupBy("ip", F.timestamp_micros(-success).alias("success_at"))
-        .agg(
-            F.sum("failures").alias("failures"),
-            F.timestamp_micros(-F.max("ago")).alias("first_failure_at"),
-        )
+        instants.withColumn("slot", F.explode(F.sequence(home, F.when(F.col("got_in"), home).otherwise(home + 1))))
+        .withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
+        .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, lookback) == F.col("slot")))
+        .groupBy("slot", "ip", F.timestamp_micros(success).alias("success_at"))
+        .agg(F.sum("failures").alias("failures"), F.timestamp_micros(F.min(at)).alias("first_failure_at"))
         .where(F.col("failures") > threshold)
+        .drop("slot")
     )
 
 

@@ -74,7 +74,7 @@ class _Run:
             self.inbox.deliver(self.table("topic_messages").where(is_early if number == 1 else ~is_early))
 
     def serve_backlog(self, outputs: Collection[str]) -> DetectionService:
-        service = DetectionService(self.spark, self.folder, _COUNT_EVERYTHING)
+        service = DetectionService(self.spark, self.folder, _COUNT_EVERYTHING, via_archive=outputs == OUTPUTS)
         blacklist = self.table("blacklist") if BLACKLIST_RULE in outputs else ()
         await_all(*service.start(self.backlog(), blacklist, self.until_done, outputs).values())
         return service
@@ -95,7 +95,7 @@ def detection_service_restart(spark: SparkSession, data_dir: str, out_dir: str |
     run = _Run(spark, data_dir, out_dir)
     for half in (1, 2):
         run.deliver_half(half)
-        service = DetectionService(spark, run.folder)
+        service = DetectionService(spark, run.folder, via_archive=True)
         await_all(*service.start(run.inbox.stream(), run.table("blacklist"), run.until_done).values())
     return service.totals()
 

@@ -41,7 +41,9 @@ def match_logins(logins: DataFrame, scans: DataFrame, lookback_seconds: int = LO
         .withColumn("at", F.explode(F.array(at - lookback_seconds * MICROS, at)))
     )
     line = probes.unionByName(tallies, allowMissingColumns=True)
-    totals = running_before(line, _CHANNEL, "at", sums={"total": "count"}, maxima={"latest": "scan_at"})
+    totals = running_before(
+        line, _CHANNEL, "at", sums={"total": "count"}, maxima={"latest": "scan_at"}, chunk_width=10 * MICROS
+    )
     preceded = (
         filter_present(totals, "event_time")
         .groupBy(*_CHANNEL, "event_time")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -44,6 +44,10 @@ class Launcher:
         """A launcher whose queries stop once they have read all that was waiting."""
         return cls(spark, state_dir, {"availableNow": True})
 
+    @property
+    def stops_by_itself(self) -> bool:
+        return bool(self.trigger.get("availableNow"))
+
     def require_state(self, name: str, has_output: bool) -> None:
         """Refuse fresh state over old output: batch numbers would repeat and be taken for retries."""
         if has_output and not Folder(self.spark, self.state_dir).count(f"{name}/offsets/*"):
@@ -86,7 +90,7 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def stopping(queries: Sequence[StreamingQuery]) -> Iterator[None]:
+def stopping(queries: Iterable[StreamingQuery]) -> Iterator[None]:
     try:
         yield
     finally:

@@ -18,7 +18,7 @@ from doorward.sources.database import Database
 from doorward.sources.files import Folder
 from doorward.sources.serving import ServingStore, ServingTable
 from doorward.streaming import sinks
-from doorward.streaming.runtime import Launcher, write_id
+from doorward.streaming.runtime import Launcher, stopping, write_id
 from doorward.streaming.sinks import ARCHIVE
 
 ACTION_COUNT = "action_count"
@@ -44,6 +44,10 @@ class DetectionService:
 
     Each output is a query of its own with its own clock and restart state, so a slow database
     does not hold up the archive, and any of them can be run apart from the others.
+
+    By default each query reads the messages itself, which alerts soonest. With ``via_archive``
+    the rules and counters follow the archive instead: messages are then fetched and parsed once
+    and not four times, which suits large backlogs. Restart state is tied to that choice.
     """
 
     def __init__(
@@ -52,8 +56,10 @@ class DetectionService:
         out_dir: str,
         policy: Policy = Policy(),
         database: Database | None = None,
+        via_archive: bool = False,
     ):
         self.policy = policy
+        self.via_archive = via_archive
         self.archive = Folder(spark, out_dir) / ARCHIVE
         self.store = ServingStore(spark, out_dir, database)
 
@@ -71,13 +77,17 @@ class DetectionService:
         events = decode_events(messages)
         queries = {}
         with ExitStack() as on_error:
+            on_error.enter_context(stopping(queries.values()))
+            if ARCHIVE in outputs:
+                queries[ARCHIVE] = sinks.archive_events(events, self.archive.path, launcher)
+                if self.via_archive and launcher.stops_by_itself:
+                    queries[ARCHIVE].awaitTermination()
+            if self.via_archive:
+                events = sinks.follow_archive(self.archive)
             for name in outputs:
-                if name == ARCHIVE:
-                    queries[name] = sinks.archive_events(events, self.archive.path, launcher)
-                else:
+                if name != ARCHIVE:
                     totals = self._running_totals(name, events, blacklist)
                     queries[name] = sinks.serve_totals(totals, self._table(name), launcher, name, on_write)
-                on_error.callback(queries[name].stop)
             on_error.pop_all()
         return queries
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorward.schemas import EVENT
+from doorward.schemas import EVENT, Schema, ddl
 from doorward.sources.files import Folder
 from doorward.sources.serving import LoadReport, ServingTable
 from doorward.sources.tables import KeyedTable, ParquetTable, in_few_files
 from doorward.streaming.runtime import Launcher, cached, write_id
 
 ARCHIVE = "archive"
+ARCHIVED_EVENT: Schema = {**EVENT, "received_at": "timestamp"}
 
 WriteListener = Callable[[str, int, LoadReport], None]
 
@@ -34,7 +35,14 @@ def archive_has_rows(folder: Folder) -> bool:
 def archive_events(events: DataFrame, path: str, launcher: Launcher) -> StreamingQuery:
     """Append every event, however late or empty, to a Parquet folder exactly once."""
     launcher.require_state(ARCHIVE, archive_has_rows(Folder(launcher.spark, path)))
-    return launcher.start(events.select(*EVENT).writeStream.format("parquet").option("path", path), ARCHIVE)
+    writer = events.select(*ARCHIVED_EVENT).writeStream.format("parquet").option("path", path)
+    return launcher.start(writer, ARCHIVE)
+
+
+def follow_archive(archive: Folder) -> DataFrame:
+    """The events that ``archive_events`` has committed, as a stream."""
+    archive.make()
+    return archive.spark.readStream.schema(ddl(ARCHIVED_EVENT)).parquet(archive.path)
 
 
 def serve_totals(

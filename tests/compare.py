@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(plain((frame.select(*columns) if columns else frame).toArrow()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same(frame: DataFrame, expected: pyarrow.Table) -> None:
     actual = plain(frame.toArrow())
     assert actual.column_names == expected.column_names
