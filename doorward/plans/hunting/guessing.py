@@ -58,7 +58,7 @@ def successes_after_failures(
     """Successful logins that end a run of more than ``threshold`` recent failures.
 
     Every failure is credited to the address's next success. That is in reach only from the same
-    slot of time or the one before, so failures are copied one slot ahead and slots work alone.
+    slot of time or the one before, so each slot is worked on alone, with a copy of the one before.
     """
     lookback = lookback_seconds * MICROS
     at, success = F.col("at"), F.col("next_success")
@@ -70,7 +70,7 @@ def successes_after_failures(
     home = floor_div(at, lookback)
     from_the_end = Window.partitionBy("slot", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        instants.withColumn("slot", F.explode(F.sequence(home, F.when(F.col("got_in"), home).otherwise(home + 1))))
+        instants.withColumn("slot", F.explode(F.array(home, home + 1)))
         .withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
         .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, lookback) == F.col("slot")))
         .groupBy("slot", "ip", F.timestamp_micros(success).alias("success_at"))

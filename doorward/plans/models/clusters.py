@@ -35,8 +35,9 @@ def fit_centres(mixes: DataFrame, k: int = 5, starts: int = 3) -> Centres:
     points = pin(
         mixes.groupBy(*SHARES).count().select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
     )
-    if points.isEmpty():
-        return []
+    some = points.head(k + 1)
+    if len(some) <= k:
+        return sorted(point.features.tolist() for point in some)
     fits = [KMeans(k=k, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(points) for seed in range(starts)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

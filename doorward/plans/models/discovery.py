@@ -42,7 +42,8 @@ def unusual_episodes(
     is_unusual = F.col("worst.score") > margin
     leftovers = addresses.where(~is_unusual).withColumn("subject", subnet_of(F.col("subject")))
     networks = filter_present(leftovers, "subject").groupBy("subject", "hour")
-    sums = [F.sum(name).alias(name) for name in ("events", "logins", *SIGNALS)]
+    # Distinct ports do not add up: many addresses on the same port still make one port.
+    sums = [(F.max if name == "ports" else F.sum)(name).alias(name) for name in ("events", "logins", *SIGNALS)]
     scopes = {"address": addresses, "network": _judged(pin(networks.agg(*sums)), quantile)}
     unusual = [hours.where(is_unusual).withColumn("scope", F.lit(name)) for name, hours in scopes.items()]
     return _episodes(DataFrame.unionByName(*unusual))

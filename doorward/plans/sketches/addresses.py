@@ -17,8 +17,11 @@ DAILY_SKETCH: Schema = {"day": "date", "events": "bigint", "sketch": "binary"}
 _MERGE_LANES = 64
 
 
-def daily_sketches(events: DataFrame, log_buckets: int = 15) -> DataFrame:
-    """A HyperLogLog sketch of each day's addresses: by default 16 KB at most, and good to 0.6%."""
+def daily_sketches(events: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """A HyperLogLog sketch of each day's addresses: by default 16 KB at most, and good to 0.8%.
+
+    Spark keeps a whole byte for each bucket.
+    """
     # The sketch skips empty text, which is an address like any other here; hence the hash.
     sketch = F.hll_sketch_agg(F.xxhash64("ip"), log_buckets)
     return (

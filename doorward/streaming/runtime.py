@@ -89,30 +89,30 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-@contextmanager
-def stopping(queries: Iterable[StreamingQuery]) -> Iterator[None]:
-    try:
-        yield
-    finally:
-        for query in queries:
-            query.stop()
+def stop_all(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()
 
 
 def await_all(*queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    with stopping(queries):
-        running = list(queries)
+    running = list(queries)
+    try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
             meanwhile()
+    finally:
+        stop_all(queries)
 
 
 def feed(
     deliveries: Iterable, *queries: StreamingQuery, after_each: Callable[[], None] = lambda: None
 ) -> None:
     """Let the queries finish each delivery before the next is made, and stop them after the last."""
-    with stopping(queries):
+    try:
         for _ in deliveries:
             for query in queries:
                 query.processAllAvailable()
             after_each()
+    finally:
+        stop_all(queries)

@@ -18,7 +18,7 @@ from doorward.sources.database import Database
 from doorward.sources.files import Folder
 from doorward.sources.serving import ServingStore, ServingTable
 from doorward.streaming import sinks
-from doorward.streaming.runtime import Launcher, stopping, write_id
+from doorward.streaming.runtime import Launcher, stop_all, write_id
 from doorward.streaming.sinks import ARCHIVE
 
 ACTION_COUNT = "action_count"
@@ -77,7 +77,7 @@ class DetectionService:
         events = decode_events(messages)
         queries = {}
         with ExitStack() as on_error:
-            on_error.enter_context(stopping(queries.values()))
+            on_error.callback(stop_all, queries.values())
             if ARCHIVE in outputs:
                 queries[ARCHIVE] = sinks.archive_events(events, self.archive.path, launcher)
                 if self.via_archive and launcher.stops_by_itself:
