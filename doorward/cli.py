@@ -14,19 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorward.jobs import all_queries
 from doorward.operators import rules
-from doorward.operators.changelog import latest_per_window
 from doorward.operators.events import Blacklist
 from doorward.plans.dashboard.panels import TimeRange
 from doorward.plans.dashboard.refresh import refresh_panels
 from doorward.plans.history.archive import read_archive
 from doorward.plans.history.replay import Replay
 from doorward.plans.serving.loads import table_row_counts
-from doorward.schemas import ALERTS, EVENT_COUNTS
 from doorward.session import build_session
 from doorward.sources.catalog import read_table
 from doorward.sources.database import Database
 from doorward.sources.serving import ServingStore, reload_tables
 from doorward.sources.topic import DEFAULT_TOPIC, KafkaTopic, MessageFolder
+from doorward.streaming.dead_letters import DEAD_LETTERS, DeadLetters
 from doorward.streaming.health import HealthLog
 from doorward.streaming.runtime import Launcher, await_all
 from doorward.streaming.service import DetectionService, Policy
@@ -45,6 +44,8 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     health = HealthLog(spark, f"{args.out}/health")
     launcher = Launcher(spark, args.state, trigger)
     queries = service.start(messages, _blacklist(spark, args), launcher, on_write=health.note_write)
+    if args.dead_letters:
+        queries[DEAD_LETTERS] = DeadLetters(spark, args.out).start(messages, launcher, health.note_write)
     await_all(*queries.values(), meanwhile=lambda: health.record(queries))
 
 
@@ -69,15 +70,20 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     _show(table_row_counts(reload_tables(loads)))
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Drop the superseded running totals from both serving tables. Stop the live job first."""
+    store = ServingStore(spark, args.out, _database(args))
+    store.alerts.compact()
+    store.event_counts.compact()
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Print the ten panels, by default for the last hour."""
     store = ServingStore(spark, args.out, _database(args))
-    alerts, counts = store.alerts.read(), store.event_counts.read()
-    if not args.every_row:
-        alerts, counts = latest_per_window(alerts, ALERTS), latest_per_window(counts, EVENT_COUNTS)
     last_hour = TimeRange.last(end=args.end)
     period = TimeRange(args.start or last_hour.start, last_hour.end)
-    for name, panel in refresh_panels(alerts, counts, period).items():
+    shown = refresh_panels(store.alerts.read(), store.event_counts.read(), period, corrected=not args.every_row)
+    for name, panel in shown.items():
         print(name)
         _show(panel, args.rows)
 
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", type=int, default=0, help="seconds from one batch to the next")
     live.add_argument("--until-done", action="store_true", help="stop once the backlog is read")
     live.add_argument("--via-archive", action="store_true", help="feed the rules from the archive")
+    live.add_argument("--dead-letters", action="store_true", help="also keep the bytes of bad messages")
     live.add_argument("--window", type=int, default=rules.WINDOW_SECONDS, help="seconds in a window")
     live.add_argument("--lateness", type=int, default=rules.LATENESS_SECONDS, help="seconds to wait for stragglers")
     live.add_argument("--threshold", type=int, default=rules.BURST_THRESHOLD, help="failures that are no burst yet")
@@ -153,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     command(publish, archive, period, topic)
     command(replay, archive, period, listed, store)
     command(reload, data, store)
+    command(compact, store)
     command(dashboard, store, period, rows).add_argument(
         "--every-row", action="store_true", help="count superseded running totals too"
     )

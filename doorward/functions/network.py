@@ -9,6 +9,7 @@ MAX_PORT = 65_535
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
+_HEX_GROUP = r"[0-9A-Fa-f]{0,4}"
 _PREFIX_LENGTH = r"(?:3[0-2]|[12]?[0-9])"
 
 
@@ -21,6 +22,11 @@ def is_ipv4(text: Column) -> Column:
     return text.rlike(rf"\A{_ADDRESS}\z")
 
 
+def looks_like_address(text: Column) -> Column:
+    """An IPv4 address, or groups of hexadecimal digits between colons as in IPv6."""
+    return text.rlike(rf"\A(?:{_ADDRESS}|{_HEX_GROUP}(?::{_HEX_GROUP}){{2,7}})\z")
+
+
 def ipv4_number(text: Column) -> Column:
     """The address as a number below 2^32."""
     number = F.lit(0)

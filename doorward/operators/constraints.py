@@ -20,6 +20,8 @@ def _violation(spec: TableSpec, name: str) -> Column:
     found = F.when(value.isNull(), f"{name}:null")
     if name in spec.max_lengths:
         found = found.when(F.length(value) > spec.max_lengths[name], f"{name}:too_long")
+        if not spec.takes_zero_characters:
+            found = found.when(value.contains("\0"), f"{name}:zero_character")
     if name == "count":
         found = found.when(~value.between(MIN_COUNT, MAX_COUNT), f"{name}:out_of_range")
     return found

@@ -35,6 +35,16 @@ def decode_events(messages: DataFrame, column: str = "value") -> DataFrame:
     return decoded.select(*messages.columns, F.inline(F.array(F.struct(*EVENT, "is_object"))))
 
 
+def decode_action(messages: DataFrame, action: str, column: str = "value") -> DataFrame:
+    """The decoded events of one action, without parsing the messages that cannot hold it.
+
+    JSON spells a text either literally or with escapes, and every escape has a backslash.
+    """
+    text = F.col(column).cast("string")
+    candidates = messages.where(text.contains(action) | text.contains("\\"))
+    return filter_action(decode_events(candidates, column), action)
+
+
 def with_event_time(events: DataFrame, column: str = "ts") -> DataFrame:
     return events.withColumn("event_time", payload.event_time(F.col(column)))
 

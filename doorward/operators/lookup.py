@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from doorward.session import pin
+from doorward.session import pin, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.doorward.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-SALTS = 16
+
+# A stream's hot keys cannot be known beforehand, so each of its keys is spread this wide.
+STREAM_SALTS = 16
 
 _ROW_OVERHEAD_BYTES = 48
+_SAMPLE_FRACTION = 0.01
+_PIECES_PER_TASK = 4
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -32,14 +36,37 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     """Join ``facts``, which may be a stream, to ``table`` without gathering a hot key in one task.
 
     The table is pinned and measured. If it fits ``spark.doorward.broadcastBytes`` it is broadcast
-    and the facts are not shuffled at all. Otherwise each key is salted, and adaptive execution
-    splits whatever partitions are still too large. ``how`` is inner, left, left_semi or left_anti.
+    and the facts are not shuffled at all; otherwise both sides are shuffled, with hot keys salted.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     table = pin(table)
     limit = facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     if measured_bytes(table) <= int(limit):
         return facts.join(F.broadcast(table), list(on), how)
-    # The salt comes from the row's content, so a recomputed task sends each row the same way.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_join(facts, table, on, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Split the facts of each hot key into pieces, and give every piece a copy of the key's table rows."""
+    if facts.isStreaming:
+        facts, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, table))
+    else:
+        digest = F.xxhash64(*[F.col(name).cast("string") for name in on])
+        hot = F.broadcast(_hot_keys(facts, digest))
+        facts, table = (
+            side.withColumn("_digest", digest).join(hot, "_digest", "left").drop("_digest") for side in (facts, table)
+        )
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random salt, this sends each row the same way when a lost task is run again.
+    pieces = facts.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return pieces.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(facts: DataFrame, digest: Column) -> DataFrame:
+    """The keys that fill more than one piece of a sample, of which there are fewer than pieces."""
+    pieces = _PIECES_PER_TASK * shuffle_tasks(facts.sparkSession)
+    sampled = pin(facts.sample(_SAMPLE_FRACTION, seed=0).groupBy(digest.alias("_digest")).count())
+    total = sampled.agg(F.sum("count")).first()[0] or 1
+    salts = F.ceil(F.col("count") / total * pieces).cast("int")
+    return sampled.select("_digest", salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -65,7 +65,8 @@ def running_before(
         name: F.greatest(F.max(source).over(earlier_rows), f"_carried_{name}")
         for name, source in maxima.items()
     }
-    return chunked.join(carried, chunk).select(
+    # An inner join would add null checks to one side only, and the two could not share their shuffle.
+    return chunked.join(carried, chunk, "left").select(
         *rows.columns, *[value.alias(name) for name, value in results.items()]
     )
 

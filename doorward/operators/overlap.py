@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from doorward.functions.times import ceil_div, floor_div
 from doorward.operators.lookup import lookup
-from doorward.session import pin
+from doorward.session import pin, shuffle_tasks
 
 TILE_ROWS = 256
 
@@ -186,4 +186,4 @@ def _with_tiles(rows: DataFrame, key: str, member: str, tile_rows: int) -> DataF
 
 def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Fix the number of partitions, which adaptive execution would merge by their small input."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)

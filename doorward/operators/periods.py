@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.times import MICROS, floor_div, slot_of
+from doorward.functions.times import HOUR, MICROS, floor_div, slot_of
 from doorward.operators.lookup import lookup
 from doorward.operators.ordered import running_before
 from doorward.operators.rules import WINDOW_SECONDS
 
+# Hours are numbered in a ring of six weeks, so that a period of any length touches few enough.
+_HOURS_IN_RING = 6 * 7 * 24
+
 
 @dataclass(frozen=True)
 class Period:
@@ -23,6 +26,19 @@ class Period:
     where: Column | None = None
 
 
+def filter_near(events: DataFrame, rows: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:
+    """A coarse sieve: it keeps all events in the period of a row with their key, and few others."""
+
+    def cell(hour: Column) -> Column:
+        return F.xxhash64(*keys, F.pmod(hour, F.lit(_HOURS_IN_RING))).alias("_cell")
+
+    first, last = slot_of(period.start, HOUR), slot_of(F.greatest(period.start, period.end), HOUR)
+    hours = F.sequence(first, F.least(last, first + _HOURS_IN_RING))
+    cells = rows.withColumn("_hour", F.explode(hours)).select(cell(F.col("_hour"))).distinct()
+    placed = events.select("*", cell(slot_of("event_time", HOUR)))
+    return lookup(placed, cells, ["_cell"], "left_semi").drop("_cell")
+
+
 def count_in_periods(
     rows: DataFrame,
     events: DataFrame,

@@ -19,6 +19,9 @@ LATENESS_SECONDS = 30
 BURST_THRESHOLD = 5
 HIGH_ABOVE = 10
 
+# More distinct ports than this in one window make a sweep.
+SWEEP_THRESHOLD = 10
+
 
 @dataclass(frozen=True)
 class Windowing:

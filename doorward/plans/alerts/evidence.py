@@ -1,8 +1,9 @@
 """What an alerted address did around its alert.
 
 Joining alerts to events by address and time would pair every alert of a busy address with every
-event nearby. Here neither side meets the other row by row: counts are differences of running
-totals, and ports are looked up in summaries per time slot.
+event nearby. Here neither side meets the other row by row. Most events are far from any alert and
+are dropped first. For the rest, counts are differences of running totals, and ports are looked up
+in summaries per time slot.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from doorward.functions.times import MICROS, MINUTE, floor_div, micros_between, plus_seconds
 from doorward.operators.events import filter_attributable, filter_present, is_action
 from doorward.operators.lookup import lookup
-from doorward.operators.periods import Period, count_in_periods
+from doorward.operators.periods import Period, count_in_periods, filter_near
 from doorward.operators.rules import WINDOW_SECONDS
 from doorward.schemas import ALERTS, LOGIN_FAIL, LOGIN_OK, WINDOW
 from doorward.session import pin
@@ -28,8 +29,11 @@ def attach_evidence(
 ) -> DataFrame:
     """Each alert with its address's events before and during it, and its logins afterwards."""
     alerts = pin(alerts.select(*ALERTS.key).distinct())
-    events = filter_attributable(events)
     start, end = F.col("window_start"), F.col("window_end")
+    reach = Period(
+        plus_seconds(F.least(start, end), -context_seconds), plus_seconds(F.greatest(start, end), context_seconds)
+    )
+    events = pin(filter_near(filter_attributable(events).drop("ts"), alerts, ["ip"], reach))
     periods = {
         "events_before": Period(plus_seconds(start, -context_seconds), start),
         "events_during": Period(start, end),

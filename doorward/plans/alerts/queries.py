@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.plans.alerts import cases, evidence, lifecycle
+from doorward.plans.alerts import cases, evidence, lifecycle, precision
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table
 from doorward.sources.tables import ParquetTable
@@ -43,3 +43,10 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.attach_evidence(
         read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "event_archive")
     )
+
+
+def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rule's precision and recall against the verdicts, to decide after how many alerts to block."""
+    return precision.precision_by_rule(
+        read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "ip_verdicts")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.plans.blacklists import ranges, updates
+from doorward.plans.blacklists import feeds, ranges, updates
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table
 
@@ -31,3 +31,12 @@ def blocked_range_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.range_hits(
         read_table(spark, data_dir, "event_archive"), read_table(spark, data_dir, "blocked_ranges")
     )
+
+
+def blacklist_feed_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds catch traffic that no other does, and which list harmless addresses."""
+    return feeds.feed_value(
+        read_table(spark, data_dir, "blacklist"),
+        read_table(spark, data_dir, "event_archive"),
+        read_table(spark, data_dir, "ip_verdicts"),
+    )

@@ -25,6 +25,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, period: TimeRange = LA
     )
 
 
+def dashboard_refresh_corrected(spark: SparkSession, data_dir: str, period: TimeRange = LAST_30_DAYS) -> DataFrame:
+    """All ten panels with every alert and counter taken once, not once for each running total."""
+    alerts, counts = read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "event_counts")
+    return refresh.refresh_dashboard(alerts, counts, period, corrected=True)
+
+
 def total_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alert rows were stored in the last 30 days, with the tile's colour."""
     return panels.total_alerts(read_table(spark, data_dir, "alerts"), LAST_30_DAYS)

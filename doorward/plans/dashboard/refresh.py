@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.times import HOUR, MICROS, ceil_div, floor_div, slot_of
+from doorward.operators.changelog import latest_per_window
 from doorward.operators.events import filter_present
 from doorward.plans.dashboard import panels
 from doorward.plans.dashboard.panels import TimeRange
-from doorward.schemas import Schema
+from doorward.schemas import ALERTS, EVENT_COUNTS, Schema
 from doorward.session import pin
 
 REFRESH_SECONDS = 30
@@ -42,36 +43,42 @@ _COMMON_NAMES = {
 
 
 def refresh_panels(
-    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None
+    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None, corrected: bool = False
 ) -> dict[str, DataFrame]:
     """All ten panels by name, by default for the last hour.
 
     Each table is read once and its rows in range are pinned, so the panels agree with each other
-    even while the live job is writing.
+    even while the live job is writing. A ``corrected`` panel counts each alert or counter once, by
+    the greatest of its totals in range, and ranks severities by meaning.
     """
     period = period or TimeRange.last()
     in_range = [F.col(clock).between(period.start, period.end) for clock in ("created_at", "window_start")]
-    alerts = pin(alerts.where(in_range[0] | in_range[1]).drop("id", "window_end"))
-    counts = pin(period.started(counts).select("window_start", "action", "count"))
+    inserted = started = pin(alerts.where(in_range[0] | in_range[1]))
+    counts = period.started(counts)
+    if corrected:
+        inserted = pin(latest_per_window(period.inserted(inserted), ALERTS))
+        started = latest_per_window(started, ALERTS)
+        counts = latest_per_window(counts, EVENT_COUNTS)
+    counts = pin(counts.select("window_start", "action", "count"))
     return {
-        "total_alerts": panels.total_alerts(alerts, period),
-        "critical_alerts": panels.critical_alerts(alerts, period),
+        "total_alerts": panels.total_alerts(inserted, period),
+        "critical_alerts": panels.critical_alerts(inserted, period),
         "total_events": panels.total_events(counts, period),
-        "unique_ips": panels.unique_ips(alerts, period),
-        "alerts_over_time": panels.alerts_over_time(alerts, period),
-        "alerts_by_severity": panels.alerts_by_severity(alerts, period),
+        "unique_ips": panels.unique_ips(inserted, period),
+        "alerts_over_time": panels.alerts_over_time(started, period),
+        "alerts_by_severity": panels.alerts_by_severity(inserted, period),
         "events_over_time": panels.events_over_time(counts, period),
         "event_volume_by_action": panels.event_volume_by_action(counts, period),
-        "top_ips": panels.top_ips(alerts, period),
-        "recent_alerts": panels.recent_alerts(alerts, period),
+        "top_ips": panels.top_ips(inserted, period, ranked=corrected),
+        "recent_alerts": panels.recent_alerts(inserted, period),
     }
 
 
 def refresh_dashboard(
-    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None
+    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None, corrected: bool = False
 ) -> DataFrame:
     """The rows of all panels in one table: ``panel`` and the columns of ``PANEL_ROW``."""
-    by_name = refresh_panels(alerts, counts, period)
+    by_name = refresh_panels(alerts, counts, period, corrected)
     return reduce(DataFrame.union, [_as_panel_rows(name, rows) for name, rows in by_name.items()])
 
 

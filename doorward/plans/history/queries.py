@@ -6,9 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.operators.constraints import filter_valid
-from doorward.plans.history import archive
-from doorward.plans.history.replay import BackfilledAlerts, Replay
+from doorward.plans.history import archive, quality
+from doorward.plans.history.replay import BackfilledTable, Replay
 from doorward.schemas import ALERTS, EVENT_COUNTS
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table, table_path
@@ -45,11 +44,18 @@ def replay_archive_counts(
 
 def backfill_alerts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the alerts that downtime and lateness cost, by merging a replay into the stored ones."""
-    folder = out_dir or new_run_folder(spark, "backfill")
-    target = BackfilledAlerts(spark, f"{folder}/backfilled_alerts")
+    target = BackfilledTable(spark, out_dir or new_run_folder(spark, "backfill"), ALERTS)
     target.initialize(read_table(spark, data_dir, "alerts"))
     replay = Replay(spark, table_path(data_dir, "event_archive"))
-    target.merge(filter_valid(replay.alerts(read_table(spark, data_dir, "blacklist")), ALERTS))
+    target.merge(replay.alerts(read_table(spark, data_dir, "blacklist")))
+    return target.table.read()
+
+
+def backfill_counts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill the counters' outages and undercounts, by merging a recount of the archive into them."""
+    target = BackfilledTable(spark, out_dir or new_run_folder(spark, "backfill"), EVENT_COUNTS)
+    target.initialize(read_table(spark, data_dir, "event_counts"))
+    target.merge(Replay(spark, table_path(data_dir, "event_archive")).counts())
     return target.table.read()
 
 
@@ -59,3 +65,8 @@ def partition_archive_by_day(spark: SparkSession, data_dir: str, out_dir: str |
     history = archive.daily_history(spark, f"{folder}/daily_history")
     archive.partition_by_day(read_table(spark, data_dir, "event_archive"), history)
     return archive.describe_days(history)
+
+
+def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archived day's repeated rows, and its missing or impossible addresses, actions and ports."""
+    return quality.quality_by_day(read_table(spark, data_dir, "event_archive"))

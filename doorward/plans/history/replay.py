@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from doorward.operators import rules
 from doorward.operators.changelog import latest_per_window
+from doorward.operators.constraints import filter_valid
 from doorward.operators.events import Blacklist
 from doorward.plans.history.archive import read_archive
-from doorward.schemas import ALERTS
+from doorward.schemas import TableSpec
 from doorward.sources.serving import LoadReport, ServingTable
 from doorward.sources.tables import ParquetTable
 
@@ -62,32 +63,32 @@ class Replay:
         return table.replace(rows)
 
 
-class BackfilledAlerts:
-    """One row per alert, with the ``outcome`` of the replays that were merged into it."""
+class BackfilledTable:
+    """One row per alert or counter, with the ``outcome`` of the replays that were merged into it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = {**ALERTS.columns, "created_at": "timestamp", "outcome": "string"}
-        self.table = ParquetTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+        self.spec = spec
+        schema = {**spec.columns, "created_at": "timestamp", "outcome": "string"}
+        self.table = ParquetTable(spark, f"{folder}/backfilled_{spec.name}", schema)
 
-    def initialize(self, stored_alerts: DataFrame) -> None:
-        """Start from the current row of each stored alert, unless an earlier run has."""
+    def initialize(self, stored_rows: DataFrame) -> None:
+        """Start from the current rows of a serving table, unless an earlier run has."""
         if self.table.is_new():
-            current = latest_per_window(stored_alerts, ALERTS)
+            current = latest_per_window(stored_rows, self.spec)
             self.table.replace(current.withColumn("outcome", F.lit("kept")))
 
     def merge(self, replayed: DataFrame) -> None:
-        """Insert the alerts that are missing and raise those that were counted too low.
+        """Insert the valid rows that are missing and raise those that were counted too low.
 
-        No row is deleted and no count falls, so merging the same alerts again changes nothing.
+        No row is deleted and no count falls, so merging the same rows again changes nothing.
         """
-        found = replayed.select(
-            *ALERTS.key, F.col("count").alias("new_count"), F.col("severity").alias("new_severity")
-        )
-        is_new, is_higher = F.col("count").isNull(), F.col("new_count") > F.col("count")
+        key = list(self.spec.key)
+        values = [name for name in self.spec.columns if name not in key]
+        found = filter_valid(replayed, self.spec).select(*key, F.struct(*values).alias("new"))
+        is_new, is_higher = F.col("count").isNull(), F.col("new.count") > F.col("count")
         merged = {
-            "count": F.greatest("count", "new_count"),
-            "severity": F.when(is_new | is_higher, F.col("new_severity")).otherwise(F.col("severity")),
+            **{name: F.when(is_new | is_higher, F.col("new")[name]).otherwise(F.col(name)) for name in values},
             "created_at": F.when(is_new, F.col("window_end")).otherwise(F.col("created_at")),
             "outcome": F.when(is_new, "inserted").when(is_higher, "updated").otherwise(F.col("outcome")),
         }
-        self.table.replace(self.table.read().join(found, list(ALERTS.key), "full").withColumns(merged))
+        self.table.replace(self.table.read().join(found, key, "full").withColumns(merged))

@@ -13,14 +13,14 @@ from doorward.functions.network import is_valid_port
 from doorward.functions.times import floor_time, utc_day
 from doorward.operators.events import filter_action, filter_attributable, is_action
 from doorward.operators.lookup import lookup
-from doorward.operators.rules import WINDOW_SECONDS
+from doorward.operators.rules import SWEEP_THRESHOLD, WINDOW_SECONDS
 from doorward.schemas import LOGIN_FAIL, LOGIN_OK, PORT_SCAN
 from doorward.session import pin
 
 _IP_DAY = ["ip", "day"]
 
 
-def port_sweeps(events: DataFrame, window_seconds: int = WINDOW_SECONDS, threshold: int = 10) -> DataFrame:
+def port_sweeps(events: DataFrame, window_seconds: int = WINDOW_SECONDS, threshold: int = SWEEP_THRESHOLD) -> DataFrame:
     """The windows in which an address touched more than ``threshold`` ports, by any action."""
     return (
         filter_attributable(events)

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.times import HOUR, MICROS, floor_div, floor_time, micros_between, slot_of
-from doorward.operators.events import filter_plausible_time, filter_present
+from doorward.functions.times import HOUR, MICROS, floor_div, floor_time, micros_between, plus_seconds, slot_of
+from doorward.operators.events import filter_plausible_time, filter_present, is_ahead_of_arrival
 from doorward.operators.lookup import lookup
 from doorward.operators.ordered import running_before, with_previous
-from doorward.operators.rules import WINDOW_SECONDS
+from doorward.operators.rules import LATENESS_SECONDS, WINDOW_SECONDS
 from doorward.session import pin
 
 ALLOWANCES = (0, 10, 30, 60, 300, 3600)
@@ -120,3 +120,30 @@ def delay_quantiles(decoded: DataFrame, accuracy: int = 2000) -> DataFrame:
     )
     quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)]
     return summary.select("msg_partition", "hour_start", "messages", *quantiles, "max_us")
+
+
+def clock_faults(
+    decoded: DataFrame, window_seconds: int = WINDOW_SECONDS, lateness_seconds: int = LATENESS_SECONDS
+) -> DataFrame:
+    """The senders with messages that the rules never see because of their time stamps.
+
+    A message is ``untimed``, stamped ``ahead`` of its arrival, or ``expired``: it came when its
+    window's allowance had run out by the broker's clock. A high ``unseen_share`` means a broken
+    clock, or an attacker who backdates events to stay out of sight.
+    """
+    expiry = plus_seconds(floor_time("event_time", window_seconds), window_seconds + lateness_seconds)
+    delay = micros_between("event_time", "received_at")
+    return (
+        filter_present(decoded, "ip")
+        .groupBy("ip")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("event_time").isNull()).alias("untimed"),
+            F.count_if(is_ahead_of_arrival()).alias("ahead"),
+            F.count_if(F.col("received_at") >= expiry).alias("expired"),
+            F.min(delay).alias("min_delay_us"),
+            F.max(delay).alias("max_delay_us"),
+        )
+        .withColumn("unseen_share", (F.col("untimed") + F.col("ahead") + F.col("expired")) / F.col("messages"))
+        .where(F.col("unseen_share") > 0)
+    )

@@ -42,3 +42,8 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the delay from sender to broker, per partition and hour."""
     return delivery.delay_quantiles(decode_events(read_table(spark, data_dir, "topic_messages")))
+
+
+def sender_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses whose events escape the rules by being untimed, postdated or too late."""
+    return delivery.clock_faults(decode_events(read_table(spark, data_dir, "topic_messages")))

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.operators.events import decode_events, is_ahead_of_arrival
-from doorward.schemas import ALERTS, ENVELOPE, EVENT, EVENT_COUNTS, MESSAGE, TableSpec
+from doorward.schemas import ALERTS, ENVELOPE, EVENT, EVENT_COUNTS, MESSAGE, Schema, TableSpec
 from doorward.sources.files import Folder
 from doorward.sources.tables import ParquetTable
 
+BAD_MESSAGE: Schema = {**MESSAGE, "reason": "string"}
+
 
 def _does_not_fit(name: str, spec: TableSpec) -> Column:
     return F.col(name).isNull() | (F.length(name) > spec.max_lengths[name])
@@ -34,7 +36,7 @@ class MessageTriage:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Folder(spark, folder)
         self.accepted = ParquetTable(spark, f"{folder}/accepted", {**ENVELOPE, **EVENT})
-        self.quarantined = ParquetTable(spark, f"{folder}/quarantined", {**MESSAGE, "reason": "string"})
+        self.quarantined = ParquetTable(spark, f"{folder}/quarantined", BAD_MESSAGE)
 
     def load(self, messages: DataFrame) -> None:
         """Fill both tables anew in a single pass. Only bad messages keep their bytes."""

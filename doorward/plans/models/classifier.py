@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.operators.events import filter_present
+from doorward.operators.verdicts import latest_verdicts
 from doorward.plans.hunting.profiles import activity_profiles
 from doorward.schemas import Schema
 from doorward.sources.catalog import literal_table
@@ -35,19 +35,11 @@ def behaviour_features(events: DataFrame) -> DataFrame:
 def with_labels(features: DataFrame, verdicts: DataFrame, test_from: datetime) -> DataFrame:
     """Add each address's latest verdict as ``label``, and the ``split`` that its date puts it in.
 
-    Of verdicts given at the same moment, hostile wins. Splitting by date tests the model the way
-    it is used: on cases that were decided after it was trained.
+    Splitting by date tests the model the way it is used: on cases that were decided after it was
+    trained.
     """
-    latest = (
-        filter_present(verdicts, "hostile", "reviewed_at")
-        .groupBy("ip")
-        .agg(F.max(F.struct("reviewed_at", "hostile")).alias("verdict"))
-        .select(
-            "ip",
-            F.col("verdict.hostile").alias("label"),
-            F.when(F.col("verdict.reviewed_at") < test_from, "train").otherwise("test").alias("split"),
-        )
-    )
+    split = F.when(F.col("reviewed_at") < test_from, "train").otherwise("test")
+    latest = latest_verdicts(verdicts).select("ip", F.col("hostile").alias("label"), split.alias("split"))
     return features.join(latest, "ip", "left").fillna({"split": "unlabelled"})
 
 

@@ -39,7 +39,7 @@ def unusual_episodes(
     multiple of a limit that the episode reached, and ``signal`` names that limit.
     """
     addresses = _judged(pin(_unreported_hours(events, blacklist)), quantile)
-    is_unusual = F.col("worst.score") > margin
+    is_unusual = F.col("score") > margin
     leftovers = addresses.where(~is_unusual).withColumn("subject", subnet_of(F.col("subject")))
     networks = filter_present(leftovers, "subject").groupBy("subject", "hour")
     # Distinct ports do not add up: many addresses on the same port still make one port.
@@ -71,12 +71,13 @@ def _per_login(signal: str) -> Column:
 
 
 def _judged(hours: DataFrame, quantile: float) -> DataFrame:
-    """Add ``worst``: the signal that is furthest above its limit, with the figures behind it."""
+    """Add ``worst``, the signal that is furthest above its limit with its figures, and its ``score``."""
     learned = [F.greatest(F.percentile_approx(_per_login(name), quantile), F.lit(1.0)) for name in SIGNALS]
     limits = hours.where(F.col("logins") > 0).agg(*learned).first()
+    scores = {name: _per_login(name) / limit for name, limit in zip(SIGNALS, limits)}
     findings = [
         F.struct(
-            (_per_login(name) / limit).alias("score"),
+            scores[name].alias("score"),
             F.lit(name).alias("signal"),
             F.lit(wording).alias("wording"),
             F.col(name).alias("observed"),
@@ -85,7 +86,7 @@ def _judged(hours: DataFrame, quantile: float) -> DataFrame:
         )
         for (name, wording), limit in zip(SIGNALS.items(), limits)
     ]
-    return hours.withColumn("worst", F.greatest(*findings))
+    return hours.withColumns({"score": F.greatest(*scores.values()), "worst": F.greatest(*findings)})
 
 
 def _episodes(hours: DataFrame) -> DataFrame:

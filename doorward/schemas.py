@@ -55,6 +55,7 @@ class TableSpec:
     key: tuple[str, ...]
     max_lengths: Mapping[str, int]
     ranged_on: str
+    takes_zero_characters: bool = True
 
     @property
     def stored(self) -> Schema:

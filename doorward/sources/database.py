@@ -34,6 +34,15 @@ class Database:
     def is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
+    @property
+    def is_postgresql(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The properties with the JDBC class, which Java cannot find by itself in a jar that Spark added."""
+        return {**({"driver": "org.postgresql.Driver"} if self.is_postgresql else {}), **self.properties}
+
 
 def configured_database(spark: SparkSession, folder: str) -> Database:
     """The database named by ``spark.doorward.jdbcUrl``.
@@ -123,7 +132,7 @@ class DatabaseTable:
             lowerBound=low,
             upperBound=high + self.database.max_connections,
             numPartitions=self.database.max_connections,
-            properties={"fetchsize": "10000", **self.database.properties},
+            properties={"fetchsize": "10000", **self.database.options},
         )
         return rows.select(*[F.col(name).cast(kind) for name, kind in self.spec.stored.items()])
 
@@ -135,7 +144,7 @@ class DatabaseTable:
         options = {"numPartitions": str(self.database.max_connections), "batchsize": "10000"}
         with self._dropped_on_failure(staged):
             rows.select(*self.spec.stored).write.jdbc(
-                self.database.url, staged, "append", {**options, **self.database.properties}
+                self.database.url, staged, "append", {**options, **self.database.options}
             )
         return staged
 
@@ -193,11 +202,13 @@ class DatabaseTable:
 
     @contextmanager
     def _transaction(self) -> Iterator[Transaction]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.database.properties.items():
+        jvm, options = self.spark._jvm, self.database.options
+        if "driver" in options:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(options["driver"])
+        properties = jvm.java.util.Properties()
+        for name, value in options.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
         try:
             connection.setAutoCommit(False)
             yield Transaction(connection)

@@ -61,11 +61,11 @@ class Folder:
         """An unused subfolder that readers of this folder do not see."""
         return self / f"_staging/{uuid.uuid4().hex}"
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> Folder:
         """Write rows as Parquet into a scratch subfolder, to be moved into place when complete."""
         staged = self.scratch()
         with default_settings(rows.sparkSession, PARQUET_SETTINGS):
-            rows.write.partitionBy(*partition_by).parquet(staged.path)
+            rows.write.options(**options).partitionBy(*partition_by).parquet(staged.path)
         return staged
 
     def move_to(self, target: Folder) -> None:

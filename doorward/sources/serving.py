@@ -5,13 +5,13 @@ from __future__ import annotations
 import threading
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.operators.changelog import greatest_count
+from doorward.operators.changelog import greatest_count, latest_per_window
 from doorward.operators.constraints import StampedRows, stamp_rows
 from doorward.schemas import ALERTS, EVENT_COUNTS, TableSpec
 from doorward.session import pin
@@ -42,7 +42,8 @@ class ServingTable:
         name: str | None = None,
     ):
         name = name or spec.name
-        self.spec = spec
+        # PostgreSQL refuses U+0000 in text, so one such message would stop the job at every retry.
+        self.spec = replace(spec, takes_zero_characters=False) if database and database.is_postgresql else spec
         self.stored = (
             DatabaseTable(spark, database, spec, name)
             if database
@@ -84,6 +85,18 @@ class ServingTable:
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> LoadReport:
         return reload_tables({self: rows}, loaded_at)[self]
 
+    def compact(self) -> None:
+        """Keep only the current row of each alert or counter, in few files that are ordered by time.
+
+        The live job must be stopped meanwhile. If it is seen to write, nothing is changed.
+        """
+        stored_rows = self.read()
+        size = stored_rows.count()
+        staged = self.stored.stage(latest_per_window(stored_rows, self.spec).orderBy(self.spec.ranged_on))
+        if self.read().count() != size:
+            raise RuntimeError(f"{self.spec.name} is being written to. Stop the live job before compacting.")
+        self.swap_in(staged)
+
     def stamp(self, rows: DataFrame, loaded_at: datetime | None) -> StampedRows:
         stable = rows if rows.is_cached else pin(rows)
         return stamp_rows(stable, self.spec, loaded_at or datetime.now(UTC))

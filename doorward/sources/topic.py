@@ -21,6 +21,9 @@ from doorward.sources.files import Folder
 
 DEFAULT_TOPIC = "security-events"
 
+# Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 def encode_events(events: DataFrame) -> DataFrame:
     """One unkeyed message ``value`` per event."""
@@ -95,12 +98,12 @@ class MessageFolder:
 
     def deliver(self, messages: DataFrame) -> None:
         """Add recorded messages as one delivery."""
-        self._release(self.folder.stage(messages.select(*MESSAGE)))
+        self._release(self.folder.stage(messages.select(*MESSAGE), **_SMALL_ROW_GROUPS))
 
     def deliver_hourly(self, messages: DataFrame) -> Iterator[datetime]:
         """Fill the folder one hour of arrival at a time, yielding after each; resume if begun."""
         by_hour = messages.select(*MESSAGE, slot_of("received_at", HOUR).alias("hour"))
-        staged = self.folder.stage(by_hour, ["hour"])
+        staged = self.folder.stage(by_hour, ["hour"], **_SMALL_ROW_GROUPS)
         for hour in staged.numbers("hour")[self.last_delivery() :]:
             self._release(staged / f"hour={hour}")
             yield datetime.fromtimestamp(hour * HOUR, UTC)

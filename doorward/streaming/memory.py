@@ -35,8 +35,7 @@ class EventMemory:
 
     def append(self, events: DataFrame, write_id: str) -> None:
         placed = events.withColumns({"event_hour": slot_of("event_time", HOUR), "event_date": utc_day("event_time")})
-        in_order = placed.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_hour")
-        self.table.append(in_order, write_id)
+        self.table.append(placed.sortWithinPartitions("event_date", "event_hour"), write_id)
 
     def read(self, write_id: str | None = None) -> DataFrame:
         return self.table.read(write_id).select(*self.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from doorward.operators import rules
 from doorward.operators.changelog import greatest_count
-from doorward.operators.events import decode_events, filter_plausible_time
+from doorward.operators.events import decode_action, decode_events, filter_plausible_time
 from doorward.plans.history.archive import read_archive
 from doorward.plans.models.thresholds import THRESHOLD, learn_thresholds
 from doorward.schemas import (
@@ -25,6 +25,7 @@ from doorward.schemas import (
     ENVELOPE,
     EVENT,
     EVENT_COUNTS,
+    LOGIN_FAIL,
     PAYLOAD,
     WINDOW,
 )
@@ -33,10 +34,11 @@ from doorward.sources.catalog import read_table, stream_table
 from doorward.sources.tables import KeyedTable, ParquetTable
 from doorward.sources.topic import MessageFolder
 from doorward.streaming import bursts, sinks, summaries
+from doorward.streaming.dead_letters import DeadLetters
 from doorward.streaming.dedup import Deduplicator
 from doorward.streaming.health import HealthLog
 from doorward.streaming.notifications import Notifier
-from doorward.streaming.reconnaissance import ScanThenLogin
+from doorward.streaming.reconnaissance import SWEEP, ScanThenLogin, start_port_sweeps
 from doorward.streaming.runtime import Launcher, await_all, feed
 from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService, Policy
 
@@ -124,7 +126,7 @@ def stream_health_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the live job on hourly deliveries, and report how each output coped with each."""
     run = _Run(spark, data_dir, out_dir)
     health = HealthLog(spark, f"{run.folder}/health", cache(run.table("topic_messages").count))
-    queries = DetectionService(spark, run.folder).start(
+    queries = DetectionService(spark, run.folder, via_archive=True).start(
         run.inbox.stream(), run.table("blacklist"), run.until_stopped, on_write=health.note_write
     )
     feed(run.hourly_deliveries(), *queries.values(), after_each=lambda: health.record(queries))
@@ -145,8 +147,8 @@ def stream_alert_changelog(spark: SparkSession, data_dir: str, out_dir: str | No
     """Follow the burst alerts over hourly deliveries, with a row each time one of them grows."""
     run = _Run(spark, data_dir, out_dir)
     table = ParquetTable(spark, f"{run.folder}/alert_changelog", bursts.DELIVERED_ALERT)
-    events = filter_plausible_time(decode_events(run.inbox.stream()))
-    feed(run.hourly_deliveries(), bursts.start_alert_changelog(events, table, run.until_stopped))
+    failures = filter_plausible_time(decode_action(run.inbox.stream(), LOGIN_FAIL))
+    feed(run.hourly_deliveries(), bursts.start_alert_changelog(failures, table, run.until_stopped))
     return table.read()
 
 
@@ -154,7 +156,7 @@ def stream_sliding_bursts(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Apply the burst rule to one-minute windows that start every 30 seconds."""
     run = _Run(spark, data_dir, out_dir)
     table = ParquetTable(spark, f"{run.folder}/sliding_bursts", ALERTS.columns)
-    await_all(bursts.start_sliding_bursts(decode_events(run.backlog()), table, run.until_done))
+    await_all(bursts.start_sliding_bursts(decode_action(run.backlog(), LOGIN_FAIL), table, run.until_done))
     return greatest_count(table.read(), ALERTS.key)
 
 
@@ -165,8 +167,8 @@ def stream_learned_thresholds(spark: SparkSession, data_dir: str, out_dir: str |
     if thresholds.is_new():
         thresholds.replace(learn_thresholds(run.table("event_archive")))
     table = ParquetTable(spark, f"{run.folder}/personal_bursts", bursts.PERSONAL_ALERT)
-    events = decode_events(run.backlog())
-    await_all(bursts.start_personal_bursts(events, thresholds.read(), table, run.until_done))
+    failures = decode_action(run.backlog(), LOGIN_FAIL)
+    await_all(bursts.start_personal_bursts(failures, thresholds.read(), table, run.until_done))
     return greatest_count(table.read(), [*WINDOW, "ip"])
 
 
@@ -202,6 +204,22 @@ def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None
     return job.clean.read()
 
 
+def stream_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the bytes of every unusable message as it arrives, and sum them up by hour and reason."""
+    run = _Run(spark, data_dir, out_dir)
+    job = DeadLetters(spark, run.folder)
+    await_all(job.start(run.backlog(), run.until_done))
+    return job.by_hour()
+
+
+def stream_port_sweeps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert on addresses that touch more than ten ports in a 30-second window of the stream."""
+    run = _Run(spark, data_dir, out_dir)
+    table = ParquetTable(spark, f"{run.folder}/port_sweeps", SWEEP)
+    await_all(start_port_sweeps(filter_plausible_time(decode_events(run.backlog())), table, run.until_done))
+    return greatest_count(table.read(), [*WINDOW, "ip"])
+
+
 def stream_scan_then_login(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the logins on a port that the same address scanned in the ten minutes before."""
     run = _Run(spark, data_dir, out_dir)

@@ -1,4 +1,4 @@
-"""Successful logins on a port that the same address has just scanned."""
+"""Port sweeps as they happen, and successful logins on a port that was just scanned."""
 
 from __future__ import annotations
 
@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from doorward.functions.network import is_valid_port
 from doorward.functions.times import MICROS, MINUTE, slot_of
-from doorward.operators.events import filter_action, filter_present, is_action
+from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
 from doorward.operators.lookup import lookup
 from doorward.operators.ordered import running_before
-from doorward.schemas import LOGIN_OK, PORT_SCAN, Schema
-from doorward.sources.tables import KeyedTable
+from doorward.operators.rules import SWEEP_THRESHOLD, windowed_count
+from doorward.schemas import LOGIN_OK, PORT_SCAN, WINDOW, Schema
+from doorward.sources.tables import KeyedTable, ParquetTable
 from doorward.streaming.memory import EventMemory, touched_hours
 from doorward.streaming.runtime import Launcher, write_id
+from doorward.streaming.sinks import emit_changelog
 
 LOOKBACK_SECONDS = 10 * MINUTE
 
+SWEEP: Schema = {**WINDOW, "ip": "string", "count": "bigint", "ports": "bigint"}
+
 _MESSAGE_ON_CHANNEL: Schema = {"msg_partition": "bigint", "msg_offset": "bigint", "ip": "string", "port": "int"}
 SIGHTING: Schema = {**_MESSAGE_ON_CHANNEL, "action": "string", "event_time": "timestamp"}
 MATCH: Schema = {**_MESSAGE_ON_CHANNEL, "login_at": "timestamp", "scans": "bigint", "last_scan_at": "timestamp"}
@@ -25,6 +30,18 @@ _CHANNEL = ["ip", "port"]
 _NAME = "scan_then_login"
 
 
+def start_port_sweeps(
+    events: DataFrame, table: ParquetTable, launcher: Launcher, threshold: int = SWEEP_THRESHOLD
+) -> StreamingQuery:
+    """Alert as soon as an address has touched more than ``threshold`` ports within a window.
+
+    A stream cannot count distinct values, so each open window keeps its set of at most 65,535 ports.
+    """
+    aimed = filter_attributable(events).where(is_valid_port())
+    windows = windowed_count(aimed, ["ip"], ports=F.size(F.collect_set("port")))
+    return emit_changelog(windows.where(F.col("ports") > threshold), table, launcher, "port_sweeps")
+
+
 def match_logins(logins: DataFrame, scans: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
     """The logins that follow scans of their ip and port, with the scans' number and latest time.
 

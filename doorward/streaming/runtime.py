@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -9,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doorward.session import PARQUET_SETTINGS, default_settings, runs_in_one_process
+from doorward.session import PARQUET_SETTINGS, applied_settings, default_settings, runs_in_one_process
 from doorward.sources.files import Folder
 
 # State grows with the number of addresses, so it is kept on disk and saved as changes only.
@@ -20,6 +21,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark normally judges lateness by the clock of the batch before last, and catches up in a batch
+# without data if there is time for one. With these settings every batch goes by the newest clock,
+# both to drop stragglers and to forget windows, so what is late does not depend on timing.
+CLOCK_SETTINGS = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 _POLL_SECONDS = 0.2
 
 
@@ -62,7 +71,7 @@ class Launcher:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with default_settings(self.spark, settings):
+        with default_settings(self.spark, settings), applied_settings(self.spark, CLOCK_SETTINGS):
             return writer.option("checkpointLocation", f"{self.state_dir}/{name}").start()
 
     def sink_batches(
@@ -94,13 +103,20 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
         query.stop()
 
 
-def await_all(*queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_all(
+    *queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None, every_seconds: float = 10
+) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    ``meanwhile`` is called at the given interval, and once more after the last query has finished.
+    """
+    running, last_call = list(queries), time.monotonic()
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            meanwhile()
+            if not running or time.monotonic() - last_call >= every_seconds:
+                meanwhile()
+                last_call = time.monotonic()
     finally:
         stop_all(queries)
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.operators import rules
-from doorward.operators.events import MAX_SECONDS_AHEAD, Blacklist, decode_events, filter_plausible_time
+from doorward.operators.events import MAX_SECONDS_AHEAD, Blacklist, decode_action, decode_events, filter_plausible_time
 from doorward.operators.rules import Windowing
-from doorward.schemas import BLACKLIST_RULE, BURST_RULE, WINDOW
+from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, WINDOW
 from doorward.sources.database import Database
 from doorward.sources.files import Folder
 from doorward.sources.serving import ServingStore, ServingTable
@@ -74,19 +74,16 @@ class DetectionService:
         """Start the queries, by name of their output: all of them or, on any error, none."""
         for name in outputs:
             launcher.require_state(name, self._has_output(name))
-        events = decode_events(messages)
         queries = {}
         with ExitStack() as on_error:
             on_error.callback(stop_all, queries.values())
             if ARCHIVE in outputs:
-                queries[ARCHIVE] = sinks.archive_events(events, self.archive.path, launcher)
+                queries[ARCHIVE] = sinks.archive_events(decode_events(messages), self.archive.path, launcher)
                 if self.via_archive and launcher.stops_by_itself:
                     queries[ARCHIVE].awaitTermination()
-            if self.via_archive:
-                events = sinks.follow_archive(self.archive)
             for name in outputs:
                 if name != ARCHIVE:
-                    totals = self._running_totals(name, events, blacklist)
+                    totals = self._running_totals(name, self._events(name, messages), blacklist)
                     queries[name] = sinks.serve_totals(totals, self._table(name), launcher, name, on_write)
             on_error.pop_all()
         return queries
@@ -99,6 +96,11 @@ class DetectionService:
         counters = self.store.event_counts.totals()
         return alerts.union(counters.select(F.lit(ACTION_COUNT), *WINDOW, "action", "count", F.lit(None)))
 
+    def _events(self, name: str, messages: DataFrame) -> DataFrame:
+        if self.via_archive:
+            return sinks.follow_archive(self.archive)
+        return decode_action(messages, LOGIN_FAIL) if name == BURST_RULE else decode_events(messages)
+
     def _running_totals(self, name: str, events: DataFrame, blacklist: Blacklist) -> DataFrame:
         policy = self.policy
         if policy.max_seconds_ahead is not None:

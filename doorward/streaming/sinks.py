@@ -62,9 +62,14 @@ def serve_totals(
 
 
 def emit_changelog(
-    totals: DataFrame, table: ParquetTable, launcher: Launcher, name: str, keep: Column | None = None
+    changes: DataFrame,
+    table: ParquetTable,
+    launcher: Launcher,
+    name: str,
+    keep: Column | None = None,
+    on_write: WriteListener = log_write,
 ) -> StreamingQuery:
-    """Append each changed running total that passes ``keep`` to a table without constraints.
+    """Append each new or changed row that passes ``keep`` to a table without constraints.
 
     ``keep`` is applied here and not to the stream, where Spark would move it ahead of the
     watermark and so hide the other events from the stream's clock.
@@ -75,9 +80,9 @@ def emit_changelog(
             count = rows.count()
             if count:
                 table.append(in_few_files(rows, count), write_id(name, number))
-            log_write(name, number, LoadReport(count))
+            on_write(name, number, LoadReport(count))
 
-    return launcher.sink_batches(totals, name, write, table)
+    return launcher.sink_batches(changes, name, write, table)
 
 
 def append_batches(rows: DataFrame, table: ParquetTable, launcher: Launcher, name: str) -> StreamingQuery:

@@ -78,14 +78,17 @@ def as_registry_entries(events: DataFrame, is_new: bool) -> DataFrame:
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("ip").agg(
+    combined = [
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("events").alias("events"),
         F.sum("failures").alias("failures"),
-        F.max(F.struct("last_seen", "last_action"))["last_action"].alias("last_action"),
         F.bool_and("is_new").alias("is_new"),
-    )
+    ]
+    last_action = F.max(F.struct("last_seen", "last_action"))["last_action"].alias("last_action")
+    # Taking a maximum of text makes Spark sort its input, so that waits until little is left.
+    by_action = entries.groupBy("ip", "last_action").agg(*combined)
+    return by_action.groupBy("ip").agg(*combined, last_action).select(*REGISTRY_ENTRY)
 
 
 def session_table(spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> KeyedTable:
