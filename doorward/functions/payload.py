@@ -18,13 +18,39 @@ UNPARSED = "_unparsed"
 # Spark's JSON reader takes these texts for infinities too; the wire format does not.
 _FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
 
+# How nearly all messages are written: the four keys in order, text without escapes, positive numbers.
+_USUAL_LAYOUT = (
+    r'\A\{"ip": ?+"[.-:a-f]*+", ?+"action": ?+"[_-z]*+", ?+"port": ?+[1-9][0-9]{0,8}+,'
+    r' ?+"ts": ?+[1-9][0-9]{0,19}+\.[0-9]{1,20}+(?:E9)?+\}\z'
+)
+
 
 def parse_payload(text: Column) -> Column:
-    """A struct of the payload's fields, plus ``UNPARSED``: the text, if any of it was at fault."""
+    """A struct of the payload's fields, plus ``UNPARSED``: the text, if any of it was at fault.
+
+    Spark sets up a JSON reader with an 8 KB buffer for every text, which costs more than all the
+    rules together. So the fields of a text in the usual layout are simply cut out of it.
+    """
+    return F.when(text.rlike(_USUAL_LAYOUT), _cut_usual_layout(text)).otherwise(parse_any_layout(text))
+
+
+def parse_any_layout(text: Column) -> Column:
     schema = ddl({**PAYLOAD, UNPARSED: "string"})
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED})
 
 
+def _cut_usual_layout(text: Column) -> Column:
+    def ending_at_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+
+    def after_colon(number: int, end: str) -> Column:
+        return F.substring_index(F.substring_index(text, ":", number), end, 1)
+
+    pieces = [ending_at_quote(4), ending_at_quote(8), after_colon(-2, ","), after_colon(-1, "}")]
+    fields = [piece.try_cast(kind).alias(name) for piece, (name, kind) in zip(pieces, PAYLOAD.items())]
+    return F.struct(*fields, F.lit(None).cast("string").alias(UNPARSED))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """Tell a field of the wrong type from broken JSON. Only faulty texts are read again."""
     is_clean = parsed.isNotNull() & parsed[UNPARSED].isNull()

@@ -1,9 +1,11 @@
 import math
 from datetime import datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from doorward.functions.network import ipv4_number, parse_cidr, subnet_of
+from doorward.functions.payload import parse_any_layout, parse_payload
 from doorward.operators.events import decode_events
 from doorward.plans.messages.triage import MessageTriage
 from doorward.sources.catalog import literal_table, read_table
@@ -34,6 +36,19 @@ def test_a_fault_costs_only_its_own_field_unless_the_json_is_broken(spark):
     assert {row[0]: row[1:] for row in rows(decoded, "value", "ip", "action", "port", "ts")} == DECODED
 
 
+def test_the_shortcut_for_the_usual_layout_agrees_with_the_json_reader(spark):
+    # Made-up messages on both sides of what counts as the usual layout.
+    parts = product(
+        ['{"ip": "%s", "action": "%s", "port": %s, "ts": %s}', '{"ip":"%s","action":"%s","port":%s,"ts":%s}'],
+        ["10.0.0.1", "2001:db8::f", "", 'a\\"', 'a"', "1,2", "é"],
+        ["login_ok", "", "a:b", "a\tb"],
+        ["1", "999999999", "2147483648", "0", "022", "-1", "2.0"],
+        ["1743379200.070719", "1.7433792000707190E9", "9007199254740993.0", "1.0E10", "01.5", "1.", "1.5d", "7"],
+    )
+    texts = literal_table(spark, [(layout % tuple(fields),) for layout, *fields in parts], {"text": "string"})
+    assert texts.where(~parse_payload(F.col("text")).eqNullSafe(parse_any_layout(F.col("text")))).isEmpty()
+
+
 def test_event_time_is_cut_to_microseconds_and_null_when_unusable(spark):
     times = {
         b"0": datetime(1970, 1, 1),
