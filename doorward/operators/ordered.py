@@ -34,43 +34,41 @@ def running_before(
     a sum is 0 and a maximum null. Positions are integers; they and the keys are never null.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: (F.sum, source) for name, source in sums.items()}
-    aggregates |= {name: (F.max, source) for name, source in maxima.items()}
+    folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     chunk = ["_chunk", *keys]
-    chunked = rows.withColumn("_chunk", floor_div(F.col(position), chunk_width))
-
-    earlier_chunks = (
-        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunked = rows.select(
+        "*",
+        floor_div(F.col(position), chunk_width).alias("_chunk"),
+        *[F.col(source).alias(name) for name, source in {**sums, **maxima}.items()],
     )
+
+    # All that came before a chunk enters it as one more row, placed just ahead of its start.
+    chunk_start = F.col("_chunk") * chunk_width
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy(*chunk)
-        .agg(*[fold(source).alias(name) for name, (fold, source) in aggregates.items()])
-        .select(
-            *chunk,
-            *[
-                fold(name).over(earlier_chunks).alias(f"_carried_{name}")
-                for name, (fold, _) in aggregates.items()
-            ],
-        )
+        .agg(*[fold(name).alias(name) for name, fold in folds.items()])
+        .withColumns({name: fold(name).over(earlier_chunks) for name, fold in folds.items()})
+        .withColumn(position, chunk_start - 1)
     )
-
-    earlier_rows = (
-        Window.partitionBy(*chunk).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    )
-    results = {
-        name: F.zeroifnull(F.sum(source).over(earlier_rows)) + F.zeroifnull(f"_carried_{name}")
-        for name, source in sums.items()
-    }
-    results |= {
-        name: F.greatest(F.max(source).over(earlier_rows), f"_carried_{name}")
-        for name, source in maxima.items()
-    }
-    # An inner join would add null checks to one side only, and the two could not share their shuffle.
-    return chunked.join(carried, chunk, "left").select(
-        *rows.columns, *[value.alias(name) for name, value in results.items()]
+    earlier_rows = Window.partitionBy(*chunk).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        chunked.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
+        .where(F.col(position) >= chunk_start)
+        .select(*rows.columns, *[F.zeroifnull(name).alias(name) for name in sums], *maxima)
     )
 
 
+def in_overlapping_chunks(rows: DataFrame, position: str, reach: int, chunk_width: int) -> DataFrame:
+    """Add each row's ``chunk``, and copy it into the next one too if that begins within ``reach``.
+
+    A calculation that looks back no further than ``reach`` can then work on every chunk alone.
+    """
+    chunks = F.sequence(floor_div(F.col(position), chunk_width), floor_div(F.col(position) + reach, chunk_width))
+    return rows.withColumn("chunk", F.explode(chunks))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], chunk_width: int = CHUNK_MICROS
 ) -> DataFrame:

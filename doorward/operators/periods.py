@@ -52,13 +52,14 @@ def count_in_periods(
     in rows plus events. A period that ends before it starts is empty. Events must be timed.
     """
     edges = [F.unix_micros(edge) for period in periods.values() for edge in (period.start, period.end)]
-    probes = rows.withColumn("_at", F.explode(F.array_distinct(F.array(*edges))))
-    tallies = _tallies(events, probes, keys, periods, slot_seconds)
+    probes = rows.withColumn("at", F.explode(F.array_distinct(F.array(*edges))))
+    kinds = {name: F.lit(True) if period.where is None else period.where for name, period in periods.items()}
+    tallies = tally_between(events, probes, keys, kinds, slot_seconds)
     line = probes.withColumn("_is_probe", F.lit(True)).unionByName(tallies, allowMissingColumns=True)
-    totals = running_before(line, keys, "_at", sums={f"_total_{name}": name for name in periods})
+    totals = running_before(line, keys, "at", sums={f"_total_{name}": name for name in periods})
 
     def total_at(edge: Column, name: str) -> Column:
-        return F.max(F.when(F.col("_at") == F.unix_micros(edge), F.col(f"_total_{name}")))
+        return F.max(F.when(F.col("at") == F.unix_micros(edge), F.col(f"_total_{name}")))
 
     counts = [
         F.greatest(total_at(period.end, name) - total_at(period.start, name), F.lit(0)).alias(name)
@@ -67,29 +68,34 @@ def count_in_periods(
     return totals.where("_is_probe").groupBy(*rows.columns).agg(*counts)
 
 
-def _tallies(
+def tally_between(
     events: DataFrame,
-    probes: DataFrame,
+    moments: DataFrame,
     keys: Sequence[str],
-    periods: Mapping[str, Period],
-    slot_seconds: int,
+    kinds: Mapping[str, Column],
+    slot_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """Events counted per slot, and per instant only in those slots that a probe cuts through."""
+    """Count each kind of event per key and time ``at``, no finer than the key's ``moments`` require.
+
+    Events are moved to the start of their slot, unless a moment cuts through it. So each stays on
+    its side of every moment, and most of a busy key's traffic collapses before the shuffle. Both
+    times are epoch microseconds in a column ``at``.
+    """
     slot_micros = slot_seconds * MICROS
     cut_slots = (
-        probes.where(F.col("_at") % slot_micros != 0)
-        .select(*keys, floor_div(F.col("_at"), slot_micros).alias("_slot"), F.lit(True).alias("_is_cut"))
+        moments.where(F.col("at") % slot_micros != 0)
+        .select(*keys, floor_div(F.col("at"), slot_micros).alias("_slot"), F.lit(True).alias("_is_cut"))
         .distinct()
     )
     marked = events.select(
         *keys,
         slot_of("event_time", slot_seconds).alias("_slot"),
-        F.unix_micros("event_time").alias("_at"),
-        *[(F.lit(True) if period.where is None else period.where).alias(name) for name, period in periods.items()],
+        F.unix_micros("event_time").alias("at"),
+        *[is_kind.alias(name) for name, is_kind in kinds.items()],
     )
-    at = F.when(F.col("_is_cut"), F.col("_at")).otherwise(F.col("_slot") * slot_micros)
+    at = F.when(F.col("_is_cut"), F.col("at")).otherwise(F.col("_slot") * slot_micros)
     return (
         lookup(marked, cut_slots, [*keys, "_slot"], "left")
-        .groupBy(*keys, at.alias("_at"))
-        .agg(*[F.count_if(name).alias(name) for name in periods])
+        .groupBy(*keys, at.alias("at"))
+        .agg(*[F.count_if(name).alias(name) for name in kinds])
     )

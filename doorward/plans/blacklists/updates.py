@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.operators.events import filter_attributable
-from doorward.operators.lookup import lookup
+from doorward.operators.events import filter_attributable, filter_blacklisted, with_blacklisted
 from doorward.operators.ordered import running_before
-from doorward.operators.rules import Windowing, as_blacklist_alerts, windowed_count
+from doorward.operators.periods import tally_between
+from doorward.operators.rules import WINDOW_SECONDS, Windowing, as_blacklist_alerts, windowed_count
 from doorward.schemas import ALERTS, BLACKLIST_UPDATE, Schema
+from doorward.session import pin
 from doorward.sources.tables import KeyedTable
 
 ADD, REMOVE = "add", "remove"
@@ -77,30 +78,22 @@ class StoredBlacklist:
 
 
 def alerts_as_of(
-    events: DataFrame, blacklist: DataFrame, updates: DataFrame, windowing: Windowing = Windowing()
+    events: DataFrame, blacklist: DataFrame, updates: DataFrame, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """The blacklist rule, with every event judged by the list as it stood at that moment."""
-    changes = valid_updates(updates)
-    ever_listed = (
-        blacklist.select("ip", F.lit(True).alias("was_listed"))
-        .union(changes.where("listed").select("ip", F.lit(False)))
-        .groupBy("ip")
-        .agg(F.bool_or("was_listed").alias("was_listed"))
-    )
-    traffic = (
-        lookup(filter_attributable(events).select("ip", "event_time"), ever_listed, ["ip"])
-        .groupBy("ip", "was_listed", F.unix_micros("event_time").alias("at"))
-        .agg(F.count("*").alias("events"))
-    )
+    changes = valid_updates(updates).withColumn("at", F.unix_micros("effective_at"))
+    ever_listed = blacklist.select("ip").union(changes.where("listed").select("ip")).distinct()
+    suspect = filter_blacklisted(filter_attributable(events), ever_listed)
+    traffic = tally_between(suspect, changes, ["ip"], {"events": F.lit(True)}, window_seconds)
     # A change is placed a microsecond early, so that it precedes the events of its own instant.
-    switches = changes.groupBy("ip", (F.unix_micros("effective_at") - 1).alias("at")).agg(
+    switches = changes.groupBy("ip", (F.col("at") - 1).alias("at")).agg(
         F.max(F.struct("effective_at", "update_id", "listed")).alias("change")
     )
-    line = traffic.unionByName(switches, allowMissingColumns=True)
+    line = pin(traffic.unionByName(switches, allowMissingColumns=True))
     hits = (
-        running_before(line, ["ip"], "at", maxima={"last_change": "change"})
-        .where(F.col("events").isNotNull() & F.coalesce("last_change.listed", "was_listed"))
+        with_blacklisted(running_before(line, ["ip"], "at", maxima={"last_change": "change"}), blacklist)
+        .where(F.col("events").isNotNull() & F.coalesce("last_change.listed", "blacklisted"))
         .withColumn("event_time", F.timestamp_micros("at"))
     )
-    counts = windowed_count(hits, ["ip"], windowing, count=F.sum("events"))
+    counts = windowed_count(hits, ["ip"], Windowing(window_seconds), count=F.sum("events"))
     return as_blacklist_alerts(counts).select(*ALERTS.columns)

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from doorward.functions.network import subnet_of
 from doorward.functions.times import MICROS, MINUTE, floor_div, floor_time, slot_of, utc_day
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
+from doorward.operators.ordered import in_overlapping_chunks
 from doorward.operators.rules import BURST_THRESHOLD, WINDOW_SECONDS, burst_severity
 from doorward.schemas import LOGIN_FAIL, LOGIN_OK
 
+# A chunk of time is this many times as long as the look back that it needs from the chunk before.
+_LOOKBACKS_PER_CHUNK = 6
+
 
 def _failures(events: DataFrame) -> DataFrame:
     return filter_action(filter_attributable(events), LOGIN_FAIL)
@@ -23,32 +27,28 @@ def _failures(events: DataFrame) -> DataFrame:
 def rolling_bursts(
     events: DataFrame, seconds: int = WINDOW_SECONDS, threshold: int = BURST_THRESHOLD
 ) -> DataFrame:
-    """Bursts within any stretch of ``seconds``, reported under the fixed window they peak in.
-
-    Each window is worked on alone, together with a copy of the one before it.
-    """
+    """Bursts within any stretch of ``seconds``, reported under the fixed window they peak in."""
     span = seconds * MICROS
+    width = span * _LOOKBACKS_PER_CHUNK
+    at, rolling = F.col("at"), F.col("rolling")
     instants = _failures(events).groupBy("ip", F.unix_micros("event_time").alias("at")).count()
-    home = floor_div(F.col("at"), span)
     # Spark re-adds a sliding frame for every row, but extends a growing one; hence the difference.
-    in_order = Window.partitionBy("slot", "ip").orderBy("at")
+    in_order = Window.partitionBy("chunk", "ip").orderBy(at)
     so_far = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
     expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -span))
-    rolling = F.col("rolling")
     return (
-        instants.withColumn("slot", F.explode(F.array(home, home + 1)))
+        in_overlapping_chunks(instants, "at", span, width)
         .withColumn("rolling", so_far - F.zeroifnull(expired))
-        .where(F.col("slot") == home)
-        .groupBy("ip", "slot")
+        .where(F.col("chunk") == floor_div(at, width))
+        .groupBy("chunk", "ip", F.timestamp_micros(floor_div(at, span) * span).alias("window_start"))
         .agg(
-            F.timestamp_seconds(F.col("slot") * seconds).alias("window_start"),
-            F.timestamp_micros(F.min(F.when(rolling > threshold, F.col("at")))).alias("first_over"),
+            F.timestamp_micros(F.min(F.when(rolling > threshold, at))).alias("first_over"),
             F.max(rolling).alias("peak_count"),
             burst_severity(F.max(rolling)).alias("severity"),
             F.sum("count").alias("window_count"),
         )
         .where(F.col("peak_count") > threshold)
-        .drop("slot")
+        .drop("chunk")
     )
 
 
@@ -57,26 +57,25 @@ def successes_after_failures(
 ) -> DataFrame:
     """Successful logins that end a run of more than ``threshold`` recent failures.
 
-    Every failure is credited to the address's next success. That is in reach only from the same
-    slot of time or the one before, so each slot is worked on alone, with a copy of the one before.
+    Every failure is credited to the address's next success, in the chunk of time that holds it.
     """
     lookback = lookback_seconds * MICROS
+    width = lookback * _LOOKBACKS_PER_CHUNK
     at, success = F.col("at"), F.col("next_success")
     instants = (
         filter_action(filter_attributable(events), LOGIN_FAIL, LOGIN_OK)
         .groupBy("ip", F.unix_micros("event_time").alias("at"))
         .agg(F.count_if(is_action(LOGIN_FAIL)).alias("failures"), F.bool_or(is_action(LOGIN_OK)).alias("got_in"))
     )
-    home = floor_div(at, lookback)
-    from_the_end = Window.partitionBy("slot", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    from_the_end = Window.partitionBy("chunk", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        instants.withColumn("slot", F.explode(F.array(home, home + 1)))
+        in_overlapping_chunks(instants, "at", lookback, width)
         .withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
-        .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, lookback) == F.col("slot")))
-        .groupBy("slot", "ip", F.timestamp_micros(success).alias("success_at"))
+        .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, width) == F.col("chunk")))
+        .groupBy("chunk", "ip", F.timestamp_micros(success).alias("success_at"))
         .agg(F.sum("failures").alias("failures"), F.timestamp_micros(F.min(at)).alias("first_failure_at"))
         .where(F.col("failures") > threshold)
-        .drop("slot")
+        .drop("chunk")
     )
 
 

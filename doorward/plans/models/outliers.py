@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorward.functions.times import utc_day
+from doorward.functions.times import floor_div, utc_day
 from doorward.operators.events import filter_action, filter_attributable, is_action
-from doorward.operators.ordered import with_previous
+from doorward.operators.ordered import CHUNK_MICROS
 from doorward.schemas import ACTIONS
 from doorward.session import pin
 
+# Events at the same instant are taken in the order of their actions' names.
+_ORDERED_ACTIONS = sorted(ACTIONS)
+TRANSITIONS = [f"{source}_to_{target}" for source, target in product(_ORDERED_ACTIONS, repeat=2)]
+
 
 def day_outlier_scores(events: DataFrame, ridge: float = 0.001) -> DataFrame:
     """The squared Mahalanobis distance of each address's day from the average day.
@@ -46,39 +50,57 @@ def day_outlier_scores(events: DataFrame, ridge: float = 0.001) -> DataFrame:
 
 
 def action_transitions(events: DataFrame) -> DataFrame:
-    """How often each address followed a ``source`` action with a ``target`` action.
+    """How often each address followed one action with another: a column for each of ``TRANSITIONS``.
 
-    Events at the same instant are taken in the order of their actions' names.
+    Transitions are counted within each chunk of an address's time. Only those counts, with the
+    chunk's first and last step, are brought together to add the transitions between chunks.
     """
-    steps = (
+    at = F.unix_micros("event_time")
+    action = F.coalesce(*[F.when(is_action(name), number) for number, name in enumerate(_ORDERED_ACTIONS)])
+    step = F.pmod(at, F.lit(CHUNK_MICROS)) * len(ACTIONS) + action
+    chunks = (
         filter_action(filter_attributable(events), *ACTIONS)
-        .groupBy("ip", F.unix_micros("event_time").alias("at"), "action")
+        .groupBy(floor_div(at, CHUNK_MICROS).alias("chunk"), "ip", step.alias("step"))
         .count()
+        .withColumn("previous", F.lag("step").over(Window.partitionBy("chunk", "ip").orderBy("step")))
+        .withColumns({"arrival": _transition("previous", "step"), "repeat": _transition("step", "step")})
+        .groupBy("chunk", "ip")
+        .agg(
+            F.min("step").alias("first_step"),
+            F.max("step").alias("last_step"),
+            *[
+                F.sum(_one_if("arrival", number) + _one_if("repeat", number) * (F.col("count") - 1)).alias(name)
+                for number, name in enumerate(TRANSITIONS)
+            ],
+        )
     )
-    arrival = F.struct(F.col("previous.action").alias("source"), F.lit(1).cast("bigint").alias("times"))
-    repeats = F.struct(F.col("action").alias("source"), (F.col("count") - 1).alias("times"))
     return (
-        with_previous(steps, ["ip"], ["at", "action"])
-        .select("ip", F.col("action").alias("target"), F.inline(F.array(arrival, repeats)))
-        .where(F.col("source").isNotNull() & (F.col("times") > 0))
-        .groupBy("ip", "source", "target")
-        .agg(F.sum("times").alias("times"))
+        chunks.withColumn("previous", F.lag("last_step").over(Window.partitionBy("ip").orderBy("chunk")))
+        .withColumn("arrival", _transition("previous", "first_step"))
+        .groupBy("ip")
+        .agg(*[F.sum(_one_if("arrival", number) + F.col(name)).alias(name) for number, name in enumerate(TRANSITIONS)])
     )
 
 
+def _transition(source_step: str, target_step: str) -> Column:
+    """The place in ``TRANSITIONS`` of the move between two steps, each of which ends in its action."""
+    return F.col(source_step) % len(ACTIONS) * len(ACTIONS) + F.col(target_step) % len(ACTIONS)
+
+
+def _one_if(column: str, number: int) -> Column:
+    return F.when(F.col(column) == number, 1).otherwise(0)
+
+
 def sequence_surprise(events: DataFrame) -> DataFrame:
     """Each address's mean negative log-probability under one Markov chain learned from all."""
-    transitions = pin(action_transitions(events))
-    times = F.col("times")
-    probability = (times + 1) / (F.sum(times).over(Window.partitionBy("source")) + len(ACTIONS))
-    # The chain has a row for each two known actions: sixteen at most.
-    chain = (
-        transitions.groupBy("source", "target")
-        .agg(F.sum(times).alias("times"))
-        .select("source", "target", (-F.ln(probability)).alias("cost"))
-    )
-    return (
-        transitions.join(F.broadcast(chain), ["source", "target"])
-        .groupBy("ip")
-        .agg(F.sum(times).alias("transitions"), (F.sum(times * F.col("cost")) / F.sum(times)).alias("surprise"))
+    addresses = pin(action_transitions(events))
+    totals = addresses.agg(*[F.zeroifnull(F.sum(name)) for name in TRANSITIONS]).first()
+    # One more of every transition keeps those that were never seen from being impossible.
+    smoothed = numpy.reshape(list(totals), (len(ACTIONS), len(ACTIONS))) + 1
+    costs = -numpy.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+    transitions = sum(map(F.col, TRANSITIONS))
+    cost = sum(F.col(name) * each for name, each in zip(TRANSITIONS, costs.ravel().tolist()))
+    return addresses.where(transitions > 0).select(
+        "ip", transitions.alias("transitions"), (cost / transitions).alias("surprise")
     )

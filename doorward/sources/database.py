@@ -168,10 +168,10 @@ class DatabaseTable:
 
     def _move(self, transaction: Transaction, staged: str, columns: list[str]) -> None:
         listed = ", ".join(f'"{name}"' for name in columns)
-        transaction.execute(
-            f"INSERT INTO {self.name} ({listed}) "
-            f"SELECT {listed} FROM (SELECT DISTINCT * FROM {staged}) AS once"
-        )
+        # Only a task that ran twice leaves copies, and weeding them out costs as much as the move.
+        has_copies = transaction.execute(f'SELECT COUNT(*) - COUNT(DISTINCT "id") FROM {staged}')
+        source = f"(SELECT DISTINCT * FROM {staged}) AS once" if has_copies else staged
+        transaction.execute(f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {source}")
         transaction.execute(f"DROP TABLE {staged}")
 
     def _create(self) -> None:

@@ -13,7 +13,7 @@ from doorward.schemas import Schema, ddl
 from doorward.sources.catalog import literal_table
 from doorward.sources.files import Folder
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 250_000
 
 _BASE_WRITE = "base"
 
