@@ -45,6 +45,11 @@ def network_bits(address: Column, length: Column) -> Column:
     return F.call_function("shiftright", address, 32 - length)
 
 
+def first_address(network: Column, length: Column) -> Column:
+    """The smallest numeric address whose first ``length`` bits are ``network``."""
+    return F.call_function("shiftleft", network, 32 - length)
+
+
 def parse_cidr(text: Column) -> Column:
     """A struct of the range's prefix ``length`` and ``network`` bits; host bits are ignored."""
     length = F.substring_index(text, "/", -1).try_cast("int")
@@ -53,3 +58,9 @@ def parse_cidr(text: Column) -> Column:
         text.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z"),
         F.struct(length.alias("length"), network.alias("network")),
     )
+
+
+def format_cidr(network: Column, length: Column) -> Column:
+    """The range with these first bits, written like ``10.0.7.128/25``."""
+    octets = [F.shiftright(first_address(network, length), bits).bitwiseAND(255) for bits in (24, 16, 8, 0)]
+    return F.format_string("%d.%d.%d.%d/%d", *octets, length)

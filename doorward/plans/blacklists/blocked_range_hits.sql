@@ -1,20 +1,6 @@
-WITH texts AS (
-    SELECT ip AS text FROM event_archive UNION SELECT split_part(cidr, '/', 1) FROM blocked_ranges
-), octets AS (
-    SELECT text, TRY_CAST(string_split(text, '.') AS BIGINT[]) AS parts
-    FROM texts
-    WHERE regexp_full_match(text, '(0|[1-9][0-9]{0,2})(\.(0|[1-9][0-9]{0,2})){3}')
-), addresses AS (
-    SELECT text, ((parts[1] * 256 + parts[2]) * 256 + parts[3]) * 256 + parts[4] AS number
-    FROM octets
-    WHERE list_max(parts) <= 255
-), ranges AS (
-    SELECT cidr, number AS base, TRY_CAST(split_part(cidr, '/', 2) AS INTEGER) AS bits
-    FROM blocked_ranges JOIN addresses ON text = split_part(cidr, '/', 1)
-    WHERE regexp_full_match(cidr, '[^/]*/(0|[1-9][0-9]?)') AND bits <= 32
-), holders AS (
+WITH holders AS (
     SELECT text AS ip, first(cidr ORDER BY bits DESC, cidr) AS cidr
-    FROM addresses JOIN ranges ON number >> (32 - bits) = base >> (32 - bits)
+    FROM $ipv4_numbers JOIN $valid_ranges ON number >> (32 - bits) = base >> (32 - bits)
     GROUP BY text
 )
 SELECT ip, cidr, count(*) AS events, min(event_time) AS first_seen, max(event_time) AS last_seen

@@ -5,34 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.network import ipv4_number, network_bits, parse_cidr
-from doorward.operators.events import filter_present
 from doorward.operators.lookup import lookup
+from doorward.operators.networks import NETWORK, parse_ranges, with_prefixes
 
 
 def range_hits(events: DataFrame, blocked_ranges: DataFrame) -> DataFrame:
     """The activity of each address inside a blocked range, under the most specific one.
 
-    An address can only lie in one network of each prefix length, so matching is an equality join
-    on its 33 prefixes, made after the events are reduced to one row per address.
+    Events are reduced to one row per address before any of them is matched.
     """
-    networks = (
-        filter_present(blocked_ranges.withColumn("parsed", parse_cidr(F.col("cidr"))), "parsed")
-        .groupBy("parsed.length", "parsed.network")
-        .agg(F.min("cidr").alias("cidr"))
-    )
     activity = events.groupBy("ip").agg(
         F.count("*").alias("events"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    prefixes = (
-        activity.withColumn("address", ipv4_number(F.col("ip")))
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(32))))
-        .withColumn("network", network_bits(F.col("address"), F.col("length")))
-    )
     return (
-        lookup(prefixes, networks, ["length", "network"])
+        lookup(with_prefixes(activity), parse_ranges(blocked_ranges), NETWORK)
         .groupBy(*activity.columns)
         .agg(F.max_by("cidr", "length").alias("cidr"))
         .select("ip", "cidr", "events", "first_seen", "last_seen")

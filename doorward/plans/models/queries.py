@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.plans.models import classifier, clusters, discovery, forecast, outliers
+from doorward.operators.events import decode_events
+from doorward.plans.models import classifier, clusters, discovery, drift, forecast, outliers
 from doorward.session import new_run_folder, pin
 from doorward.sources.catalog import read_table
 from doorward.sources.files import Folder
@@ -68,3 +69,9 @@ def novel_attack_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.unusual_episodes(
         read_table(spark, data_dir, "event_archive"), read_table(spark, data_dir, "blacklist")
     )
+
+
+def live_traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each live hour's actions, ports and networks stray from the archive's, as a cue to retrain."""
+    live = decode_events(read_table(spark, data_dir, "topic_messages"))
+    return drift.traffic_drift(live, read_table(spark, data_dir, "event_archive"))

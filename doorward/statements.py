@@ -13,4 +13,4 @@ from pathlib import Path
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, in which ``$other`` stands for the result of ``other.sql``."""
     (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    return re.sub(r"\$([a-z_]+)", lambda other: f"(\n{statement(other[1])})", path.read_text())
+    return re.sub(r"\$(\w+)", lambda other: f"(\n{statement(other[1])})", path.read_text())

@@ -124,6 +124,9 @@ class Awkward:
             delay = self.pick([0, 0, 0, 1, 30, 60, 90, 3600, -30, -30.001, -600])
             action = self.pick([self.action(), self.action(), "login_ok", "port_scan"])
             rows.append(message(sent, self.ip(), action, self.pick(PORTS), round(min(sent + delay, 17_999), 3)))
+        for number in range(5):
+            times = [7200 + self.pick([0, 15, 30 - 1e-6] * 4 + [30]) for _ in range(10 + number)]
+            rows += [message(time, f"sweeper-{number}", self.action(), port, 7230) for port, time in enumerate(times)]
         sound = {"ip": GATEWAY, "action": "login_fail", "port": 22, "ts": moment(7200).timestamp()}
         wrong = [json.dumps(sound | {key: value}).encode() for key, values in WRONG_FIELDS.items() for value in values]
         rows += [raw_message(value, 7200) for value in CORRUPT_VALUES + wrong]
@@ -176,4 +179,6 @@ class Awkward:
 
     def verdicts(self) -> list:
         times = [None, at(0), at(7 * DAY - 1e-6), at(7 * DAY)]
-        return [(self.ip() or "absent", self.pick([True, False, None]), self.pick(times)) for _ in range(70)]
+        mixed = [(self.ip() or "absent", self.pick([True, False, None]), self.pick(times)) for _ in range(70)]
+        nests = {"10.1.1": range(99, 140), "0.0.0": range(5), "0.0.1": range(1, 5), "255.255.255": range(247, 256)}
+        return mixed + [(f"{net}.{host}", host % 9 != 8, at(0)) for net, hosts in nests.items() for host in hosts]

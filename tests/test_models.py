@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from doorward.plans.models import classifier, clusters, discovery, forecast, queries
+from doorward.plans.models import classifier, clusters, discovery, drift, forecast, queries
 from doorward.schemas import ACTIONS
 from doorward.sources.catalog import read_table
 from doorward.sources.tables import ParquetTable
@@ -162,3 +162,14 @@ def test_the_strongest_discoveries_are_addresses_that_analysts_found_hostile(spa
     assert len(confirmed) > 100
     assert numpy.mean(confirmed[:50]) >= 0.85
     assert numpy.mean(confirmed) >= 2 * numpy.mean([hostile for _, hostile in verdicts.values()])
+
+
+def test_drift_compares_an_hour_with_the_same_hour_of_earlier_days(spark):
+    history = [event(-DAY, action="connect"), event(-2 * DAY), *[event(-DAY + HOUR, action="port_scan")] * 9]
+    live = [event(1, action=action) for action in ("connect", "port_scan", "port_scan", "port_scan")]
+    arrived = events_of(spark, live).withColumn("received_at", F.col("event_time"))
+    assert rows(drift.traffic_drift(arrived, events_of(spark, history)), "feature", "drift", "risen") == [
+        ("action", 0.75, "port_scan"),
+        ("first_octet", 0, "other"),
+        ("port", 0, "22"),
+    ]
