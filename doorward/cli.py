@@ -42,7 +42,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     messages = topic.stream(args.starting_offsets) if args.kafka else topic.stream()
     trigger = {"availableNow": True} if args.until_done else {"processingTime": f"{args.interval} seconds"}
     health = HealthLog(spark, f"{args.out}/health")
-    launcher = Launcher(spark, args.state, trigger)
+    launcher = Launcher(spark, args.state, trigger, counts_state_rows=True)
     queries = service.start(messages, _blacklist(spark, args), launcher, on_write=health.note_write)
     if args.dead_letters:
         queries[DEAD_LETTERS] = DeadLetters(spark, args.out).start(messages, launcher, health.note_write)

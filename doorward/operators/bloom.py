@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorward.schemas import Schema
+from doorward.session import pin
 
 _WORDS = [f"word_{number}" for number in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -35,9 +36,8 @@ def _bits_of(value: str) -> dict[str, Column]:
 
 def build_filter(rows: DataFrame, value: str, bits_per_value: int = 24) -> DataFrame:
     """A filter of the column's values. At 24 bits, about one absent value in 10,000 slips by."""
-    present = rows.where(F.col(value).isNotNull())
-    distinct_values = present.agg(F.approx_count_distinct(value)).first()[0]
-    blocks = math.ceil(distinct_values * bits_per_value / _BLOCK_BITS) + 1
+    present = pin(rows.where(F.col(value).isNotNull()).select(value).distinct())
+    blocks = math.ceil(present.count() * bits_per_value / _BLOCK_BITS) + 1
     return present.groupBy(_block_of(value, blocks).alias("block")).agg(
         F.lit(blocks).alias("blocks"), *[F.bit_or(bit).alias(word) for word, bit in _bits_of(value).items()]
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorward.operators.lookup import lookup
 from doorward.session import pin
 
 
@@ -24,13 +25,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours on to its smallest neighbour."""
-    smallest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
-    return (
-        links.join(smallest, F.col("root") == F.col("via"), "left")
-        .select("node", F.coalesce("smallest", "root").alias("root"))
-        .distinct()
-    )
+    """Hand each node's larger neighbours, of which a giant component's root has many, on to its smallest."""
+    smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+    moved = lookup(links, smallest, ["root"], "left")
+    return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -86,10 +86,13 @@ def filter_blacklisted(events: DataFrame, blacklist: Blacklist) -> DataFrame:
     return events.where(F.col("ip").isin(*blacklist))
 
 
-def with_blacklisted(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+def with_blacklisted(rows: DataFrame, blacklist: Blacklist) -> DataFrame:
     """Add ``blacklisted``: whether the row's ip is listed, however often."""
-    listed = blacklist.select("ip", F.lit(True).alias("blacklisted")).distinct()
-    return lookup(rows, listed, ["ip"], "left").fillna({"blacklisted": False})
+    if isinstance(blacklist, DataFrame):
+        marked = lookup(rows, blacklist.select("ip", F.lit(True).alias("blacklisted")).distinct(), ["ip"], "left")
+    else:
+        marked = rows.withColumn("blacklisted", F.col("ip").isin(*blacklist))
+    return marked.fillna({"blacklisted": False})
 
 
 def filter_time_range(

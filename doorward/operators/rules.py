@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorward.operators.events import Blacklist, filter_action, filter_blacklisted
-from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL
+from doorward.operators.events import Blacklist, filter_action, filter_blacklisted, is_action, with_blacklisted
+from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, WINDOW
 
 WINDOW_SECONDS = 30
 LATENESS_SECONDS = 30
@@ -19,6 +19,8 @@ LATENESS_SECONDS = 30
 BURST_THRESHOLD = 5
 HIGH_ABOVE = 10
 
+BLACKLIST_SEVERITY = "high"
+
 # More distinct ports than this in one window make a sweep.
 SWEEP_THRESHOLD = 10
 
@@ -96,7 +98,7 @@ def failed_login_bursts(
 
 
 def as_blacklist_alerts(hit_counts: DataFrame) -> DataFrame:
-    return hit_counts.withColumns({"rule": F.lit(BLACKLIST_RULE), "severity": F.lit("high")})
+    return hit_counts.withColumns({"rule": F.lit(BLACKLIST_RULE), "severity": F.lit(BLACKLIST_SEVERITY)})
 
 
 def blacklist_alerts(
@@ -107,6 +109,22 @@ def blacklist_alerts(
     return as_blacklist_alerts(windowed_count(hits, ["ip"], windowing))
 
 
+def alerts_of_both_rules(events: DataFrame, blacklist: Blacklist, windowing: Windowing = Windowing()) -> DataFrame:
+    """The alerts of the burst and the blacklist rule from one pass over the events, with one clock."""
+    failures, is_listed = F.col("failures"), F.col("blacklisted")
+    suspect = with_blacklisted(events, blacklist).where(is_action(LOGIN_FAIL) | is_listed)
+    counts = windowed_count(suspect, ["ip", "blacklisted"], windowing, failures=F.count_if(is_action(LOGIN_FAIL)))
+
+    def alert(rule: str, count: Column, severity: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), count.alias("count"), severity.alias("severity"))
+
+    raised = F.array(
+        F.when(failures > BURST_THRESHOLD, alert(BURST_RULE, failures, burst_severity(failures))),
+        F.when(is_listed, alert(BLACKLIST_RULE, F.col("count"), F.lit(BLACKLIST_SEVERITY))),
+    )
+    return counts.select(*WINDOW, "ip", F.inline(raised)).where(F.col("rule").isNotNull())
+
+
 def action_counts(events: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Events per window and action, known or not."""
     return windowed_count(events, ["action"], windowing)

@@ -12,7 +12,9 @@ from doorward.operators.events import filter_time_range
 from doorward.schemas import EVENT, ddl
 from doorward.sources.tables import ParquetTable
 
+# The folders that stand for no single date: in a daily history, and in the live job's archive.
 UNKNOWN_DATE = "unknown"
+OTHER_DATES = "other"
 
 
 def daily_history(spark: SparkSession, path: str) -> ParquetTable:
@@ -20,19 +22,31 @@ def daily_history(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, {**EVENT, "event_date": "string"}, ["event_date"])
 
 
+def with_arrival_folder(events: DataFrame) -> DataFrame:
+    """Add the ``event_date`` under which the live job files an event.
+
+    The few that did not arrive on the day of their event_time share one folder. With a folder for
+    each of their dates, stragglers and wrong clocks would scatter every batch over many files.
+    """
+    day = utc_day("event_time")
+    date = F.when(day == utc_day("received_at"), day.cast("string")).otherwise(OTHER_DATES)
+    return events.withColumn("event_date", date)
+
+
 def read_archive(
     spark: SparkSession, path: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """The events from ``start`` to ``end``, both included, of a flat archive or a daily history."""
+    """The events from ``start`` to ``end``, both included, without opening folders of other dates.
+
+    ``path`` is the live job's archive, a daily history, or any Parquet files with the event columns.
+    """
     history = daily_history(spark, path)
-    if history.is_new():
-        return filter_time_range(spark.read.schema(ddl(EVENT)).parquet(path), "event_time", start, end)
-    events = history.read()
+    events = spark.read.schema(ddl(history.schema)).parquet(path) if history.is_new() else history.read()
     date = F.col("event_date").try_cast("date")
     if start is not None:
-        events = events.where(date >= start.astimezone(UTC).date())
+        events = events.where(date.isNull() | (date >= start.astimezone(UTC).date()))
     if end is not None:
-        events = events.where(date <= end.astimezone(UTC).date())
+        events = events.where(date.isNull() | (date <= end.astimezone(UTC).date()))
     return filter_time_range(events, "event_time", start, end).select(*EVENT)
 
 

@@ -43,9 +43,7 @@ class Replay:
         self.events = read_archive(spark, archive, self.start, self.end)
 
     def alerts(self, blacklist: Blacklist) -> DataFrame:
-        return rules.all_alerts(
-            rules.failed_login_bursts(self.events), rules.blacklist_alerts(self.events, blacklist)
-        )
+        return rules.alerts_of_both_rules(self.events, blacklist)
 
     def counts(self) -> DataFrame:
         return rules.action_counts(self.events)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from doorward.functions.network import is_valid_port
 from doorward.operators.components import component_roots
 from doorward.operators.events import filter_action, filter_attributable, filter_present
+from doorward.operators.lookup import lookup
 from doorward.operators.overlap import Overlap, match_sets, owner_pairs
 from doorward.operators.rules import failed_login_bursts
 from doorward.schemas import PORT_SCAN
@@ -63,6 +64,6 @@ def campaigns(events: DataFrame, link: Overlap = BURSTING_TOGETHER) -> DataFrame
     roots = component_roots(pairs, "a.first_owner", "b.first_owner")
     groups = pin(linked.join(roots, "node", "left").withColumn("campaign", F.coalesce("root", "node")))
     sizes = groups.groupBy("campaign").agg(F.sum("owners").alias("campaign_size"))
-    return matches.members.join(groups.join(sizes, "campaign"), "group").select(
+    return lookup(matches.members, lookup(groups, sizes, ["campaign"]), ["group"]).select(
         F.col("owner").alias("ip"), "campaign", "campaign_size", "links"
     )

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Spark's default INT96 timestamps carry no statistics, so time filters could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to only a few folders keeps a file open in each, and need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -38,6 +38,7 @@ class HealthLog:
     ``backlog`` is the number of messages still to be read: by Kafka's offsets, or else by
     ``count_messages``, which tells how many this run has been offered. ``late_drops`` counts the
     partial totals that came for expired windows, each of which stands for one or more events.
+    ``state_rows`` needs a launcher that ``counts_state_rows``.
     """
 
     def __init__(self, spark: SparkSession, path: str, count_messages: Callable[[], int] | None = None):

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.functions.times import MINUTE, plus_seconds, slot_of
-from doorward.operators import rules
-from doorward.operators.events import is_action, with_blacklisted
-from doorward.operators.rules import WINDOW_SECONDS, Windowing
+from doorward.operators.events import Blacklist
+from doorward.operators.rules import WINDOW_SECONDS, Windowing, alerts_of_both_rules
 from doorward.operators.throttle import throttle
-from doorward.schemas import ALERTS, BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, Schema
+from doorward.schemas import ALERTS, Schema
 from doorward.sources.serving import ServingTable
 from doorward.sources.tables import KeyedTable
 from doorward.streaming.runtime import Launcher, cached, write_id
@@ -34,17 +33,6 @@ _ALERT = [*_SUBJECT, "window_start"]
 _NAME = "notifications"
 
 
-def alerts_of_both_rules(events: DataFrame, blacklist: DataFrame, lateness: int | None) -> DataFrame:
-    """Both rules as a single aggregation, so that one query sees all of an address's alerts."""
-    fed = F.array(F.when(is_action(LOGIN_FAIL), BURST_RULE), F.when(F.col("blacklisted"), BLACKLIST_RULE))
-    hits = with_blacklisted(events, blacklist).withColumn("rule", F.explode(F.array_compact(fed)))
-    counts = rules.windowed_count(hits, _SUBJECT, Windowing(lateness=lateness))
-    is_burst = F.col("rule") == BURST_RULE
-    severity = F.when(is_burst, rules.burst_severity(F.col("count"))).otherwise("high")
-    threshold = F.when(is_burst, rules.BURST_THRESHOLD).otherwise(0)
-    return rules.over_threshold(counts, threshold).withColumn("severity", severity)
-
-
 def notifications_for(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """Of the given alerts, those to notify, each with the number held back after it."""
     slotted = alerts.withColumn("slot", slot_of("window_start", WINDOW_SECONDS))
@@ -78,8 +66,8 @@ class Notifier:
         self.alerts = ServingTable(spark, folder, ALERTS)
         self.revisions = KeyedTable(spark, f"{folder}/{_NAME}", _REVISION, _latest_revision)
 
-    def start(self, events: DataFrame, blacklist: DataFrame, launcher: Launcher) -> StreamingQuery:
-        alerts = alerts_of_both_rules(events, blacklist, self.lateness)
+    def start(self, events: DataFrame, blacklist: Blacklist, launcher: Launcher) -> StreamingQuery:
+        alerts = alerts_of_both_rules(events, blacklist, Windowing(lateness=self.lateness))
         return launcher.sink_batches(alerts, _NAME, self._take, self.alerts, self.revisions)
 
     def read(self) -> DataFrame:

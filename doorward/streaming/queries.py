@@ -7,6 +7,7 @@ returns what it stored. Run again with the same ``out_dir``, it resumes where it
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from doorward.operators import rules
 from doorward.operators.changelog import greatest_count
 from doorward.operators.events import decode_action, decode_events, filter_plausible_time
+from doorward.plans.blacklists.updates import StoredBlacklist
 from doorward.plans.history.archive import read_archive
 from doorward.plans.models.thresholds import THRESHOLD, learn_thresholds
 from doorward.schemas import (
@@ -37,6 +39,7 @@ from doorward.streaming import bursts, sinks, summaries
 from doorward.streaming.dead_letters import DeadLetters
 from doorward.streaming.dedup import Deduplicator
 from doorward.streaming.health import HealthLog
+from doorward.streaming.listings import ListedTraffic
 from doorward.streaming.notifications import Notifier
 from doorward.streaming.reconnaissance import SWEEP, ScanThenLogin, start_port_sweeps
 from doorward.streaming.runtime import Launcher, await_all, feed
@@ -117,6 +120,22 @@ def stream_blacklist_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
     return _Run(spark, data_dir, out_dir).serve_backlog([BLACKLIST_RULE]).store.alerts.totals()
 
 
+def stream_changing_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert on blacklisted traffic, and take in the updates that are due at half time without a restart."""
+    run = _Run(spark, data_dir, out_dir)
+    blacklist = StoredBlacklist(spark, run.folder)
+    blacklist.initialize(run.table("blacklist"))
+
+    def deliveries():
+        yield run.deliver_half(1)
+        blacklist.apply(run.table("blacklist_updates").where(F.col("effective_at") <= HALF_TIME))
+        yield run.deliver_half(2)
+
+    job = ListedTraffic(spark, run.folder, blacklist.read)
+    feed(deliveries(), job.start(decode_events(run.inbox.stream()), run.until_stopped))
+    return job.alerts.read()
+
+
 def stream_action_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the events of each action in each 30-second window."""
     return _Run(spark, data_dir, out_dir).serve_backlog([ACTION_COUNT]).store.event_counts.totals()
@@ -126,8 +145,9 @@ def stream_health_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run the live job on hourly deliveries, and report how each output coped with each."""
     run = _Run(spark, data_dir, out_dir)
     health = HealthLog(spark, f"{run.folder}/health", cache(run.table("topic_messages").count))
+    launcher = replace(run.until_stopped, counts_state_rows=True)
     queries = DetectionService(spark, run.folder, via_archive=True).start(
-        run.inbox.stream(), run.table("blacklist"), run.until_stopped, on_write=health.note_write
+        run.inbox.stream(), run.table("blacklist"), launcher, on_write=health.note_write
     )
     feed(run.hourly_deliveries(), *queries.values(), after_each=lambda: health.record(queries))
     return health.read()

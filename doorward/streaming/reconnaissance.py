@@ -67,7 +67,7 @@ def match_logins(logins: DataFrame, scans: DataFrame, lookback_seconds: int = LO
         .agg((F.max("total") - F.min("total")).alias("scans"), F.max("latest").alias("last_scan_at"))
         .where(F.col("scans") > 0)
     )
-    matches = logins.join(preceded, [*_CHANNEL, "event_time"])
+    matches = lookup(logins, preceded, [*_CHANNEL, "event_time"])
     return matches.withColumnRenamed("event_time", "login_at").select(*MATCH)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -29,8 +30,12 @@ CLOCK_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _POLL_SECONDS = 0.2
 
+# A query copies the session's settings as it starts, so only one may be starting at a time.
+_starting = threading.RLock()
+
 
 class MissingStateError(RuntimeError):
     """An output holds rows, but the restart state that wrote them is not there."""
@@ -41,12 +46,14 @@ class Launcher:
     """Starts a job's queries, each with its own restart state in ``<state_dir>/<name>``.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; without any, a batch starts
-    as soon as the one before it ends.
+    as soon as the one before it ends. ``counts_state_rows`` puts the number of state rows into the
+    progress reports, at the price of a further lookup for every row that changes.
     """
 
     spark: SparkSession
     state_dir: str
     trigger: Mapping[str, object] = field(default_factory=dict)
+    counts_state_rows: bool = False
 
     @classmethod
     def for_backlog(cls, spark: SparkSession, state_dir: str) -> Launcher:
@@ -66,12 +73,12 @@ class Launcher:
             )
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        settings = STATE_SETTINGS | PARQUET_SETTINGS
+        settings = STATE_SETTINGS | PARQUET_SETTINGS | {_COUNT_STATE_ROWS: str(self.counts_state_rows).lower()}
         if runs_in_one_process(self.spark):
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         if self.trigger:
             writer = writer.trigger(**self.trigger)
-        with default_settings(self.spark, settings), applied_settings(self.spark, CLOCK_SETTINGS):
+        with _starting, default_settings(self.spark, settings), applied_settings(self.spark, CLOCK_SETTINGS):
             return writer.option("checkpointLocation", f"{self.state_dir}/{name}").start()
 
     def sink_batches(
@@ -82,7 +89,8 @@ class Launcher:
         ``write`` must store a batch under ``write_id(name, number)``, so that a retry is harmless.
         """
         self.require_state(name, any(table.has_write(write_id(name, "*")) for table in tables))
-        return self.start(stream.writeStream.outputMode("update").foreachBatch(write), name)
+        with _starting:
+            return self.start(stream.writeStream.outputMode("update").foreachBatch(write), name)
 
 
 def write_id(name: str, batch: int | str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from doorward.plans.history.archive import with_arrival_folder
 from doorward.schemas import EVENT, Schema, ddl
 from doorward.sources.files import Folder
 from doorward.sources.serving import LoadReport, ServingTable
@@ -16,7 +17,7 @@ from doorward.sources.tables import KeyedTable, ParquetTable, in_few_files
 from doorward.streaming.runtime import Launcher, cached, write_id
 
 ARCHIVE = "archive"
-ARCHIVED_EVENT: Schema = {**EVENT, "received_at": "timestamp"}
+ARCHIVED_EVENT: Schema = {**EVENT, "received_at": "timestamp", "event_date": "string"}
 
 WriteListener = Callable[[str, int, LoadReport], None]
 
@@ -29,14 +30,14 @@ def log_write(name: str, batch: int, report: LoadReport) -> None:
 
 
 def archive_has_rows(folder: Folder) -> bool:
-    return folder.count("*.parquet") > 0
+    return folder.count("{event_date=*,*.parquet}") > 0
 
 
 def archive_events(events: DataFrame, path: str, launcher: Launcher) -> StreamingQuery:
-    """Append every event, however late or empty, to a Parquet folder exactly once."""
+    """Append every event, however late or empty, exactly once to a Parquet folder that is divided by day."""
     launcher.require_state(ARCHIVE, archive_has_rows(Folder(launcher.spark, path)))
-    writer = events.select(*ARCHIVED_EVENT).writeStream.format("parquet").option("path", path)
-    return launcher.start(writer, ARCHIVE)
+    dated = with_arrival_folder(events).select(*ARCHIVED_EVENT)
+    return launcher.start(dated.writeStream.format("parquet").partitionBy("event_date").option("path", path), ARCHIVE)
 
 
 def follow_archive(archive: Folder) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from doorward.operators.changelog import greatest_count
 from doorward.operators.events import decode_events
-from doorward.schemas import EVENT_COUNTS
+from doorward.schemas import EVENT_COUNTS, MESSAGE
 from doorward.sources.catalog import read_table
 from doorward.sources.topic import MessageFolder
 from doorward.streaming import summaries
+from doorward.streaming.dead_letters import DeadLetters
 from doorward.streaming.dedup import Deduplicator
+from doorward.streaming.listings import ListedTraffic
 from doorward.streaming.memory import EventMemory, touched_hours
 from doorward.streaming.notifications import Notifier
 from doorward.streaming.reconnaissance import ScanThenLogin
-from doorward.streaming.runtime import Launcher, await_all
+from doorward.streaming.runtime import Launcher, await_all, feed
 from doorward.streaming.sinks import upsert_batches
 from tests.compare import assert_same, rows, stated_result
 from tests.samples import at, blacklist_of, event, events_of, message, messages_of
@@ -72,7 +74,13 @@ def notifications(spark, data_dir, folder):
     return SimpleNamespace(start=lambda events, launcher: job.start(events, blacklist, launcher), read=job.read)
 
 
+def dead_letters(spark, data_dir, folder):
+    job = DeadLetters(spark, folder)
+    return SimpleNamespace(start=lambda events, launcher: job.start(events[list(MESSAGE)], launcher), read=job.by_hour)
+
+
 JOBS = {
+    "stream_dead_letters": dead_letters,
     "stream_counter_upsert": counters,
     "stream_ip_registry": registry,
     "stream_ip_sessions": sessions,
@@ -108,6 +116,20 @@ def test_a_notification_is_written_once_and_withdrawn_only_for_an_earlier_alert(
     ]
 
 
+def test_a_running_job_follows_the_blacklist_and_adds_to_open_windows(spark, folder):
+    inbox = MessageFolder(spark, f"{folder}/inbox")
+    listed = []
+
+    def deliveries():
+        for current in (["stays", "goes"], ["stays", "comes"]):
+            listed[:] = current
+            yield inbox.deliver(messages_of(spark, [message(1, ip) for ip in ("stays", "goes", "comes")]))
+
+    job = ListedTraffic(spark, folder, listed.copy)
+    feed(deliveries(), job.start(decode_events(inbox.stream()), RetryingLauncher(spark, f"{folder}/state")))
+    assert rows(job.alerts.read(), "ip", "count") == [("comes", 1), ("goes", 1), ("stays", 2)]
+
+
 def test_a_late_scan_finds_a_login_of_the_next_hour(spark, folder):
     inbox = MessageFolder(spark, f"{folder}/inbox")
     job = ScanThenLogin(spark, folder)

@@ -7,10 +7,18 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from doorward.operators.ordered import exact_percentiles, running_before, with_percentile, with_previous, with_run_start
-from doorward.operators.periods import Period, count_in_periods
+from doorward.operators.ordered import (
+    exact_percentiles,
+    in_overlapping_chunks,
+    running_before,
+    with_percentile,
+    with_previous,
+    with_run_start,
+)
+from doorward.operators.periods import Period, count_in_periods, tally_between
 from doorward.operators.throttle import throttle
 from doorward.plans.messages.delivery import offset_gaps
+from doorward.session import default_settings
 from doorward.sources.catalog import literal_table, read_table
 from tests.compare import assert_same, rows, stated_result
 from tests.samples import at, event, events_of
@@ -51,6 +59,30 @@ def test_each_row_finds_its_predecessor_across_chunks(spark, points, chunk_width
     ]
 
 
+def test_the_running_total_of_a_single_key_is_shared_among_the_tasks(spark):
+    line = spark.range(80_000).select(F.lit("hot").alias("key"), F.col("id").alias("position"), F.lit(1).alias("value"))
+    totals = running_before(line, ["key"], "position", sums={"total": "value"}, chunk_width=100)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = rows(totals.where("total = position").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(load for (load,) in loads) == 80_000
+    assert max(loads) < (15_000,)
+
+
+@pytest.mark.parametrize(("reach", "chunk_width"), [(0, 5), (3, 10), (10, 10), (25, 10)])
+def test_a_chunk_holds_everything_that_its_own_rows_look_back_on(spark, reach, chunk_width):
+    placed = rows(in_overlapping_chunks(spark.range(-30, 30), "id", reach, chunk_width))
+    assert placed == sorted(
+        {(row, (row + ahead) // chunk_width) for row in range(-30, 30) for ahead in range(reach + 1)}
+    )
+
+
+def test_events_keep_their_exact_time_only_in_slots_that_a_moment_cuts(spark):
+    events = events_of(spark, map(event, [1, 2, 31, 32, 32, 61, 62]))
+    moments = events_of(spark, map(event, [32, 60])).select("ip", F.unix_micros("event_time").alias("at"))
+    tallies = tally_between(events, moments, ["ip"], {"events": F.lit(True)})
+    assert rows(tallies, F.timestamp_micros("at"), "events") == [(at(0), 2), (at(31), 1), (at(32), 2), (at(60), 2)]
+
+
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])
 def test_both_kinds_of_percentile_pick_the_value_at_the_rounded_up_position(spark, points, percent):
     expected = []

@@ -11,8 +11,9 @@ from doorward.operators import rules
 from doorward.operators.events import decode_events, filter_plausible_time
 from doorward.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from doorward.plans.history import archive
+from doorward.plans.history.replay import Replay
 from doorward.session import default_settings, shared_folder
-from doorward.sources.catalog import read_table
+from doorward.sources.catalog import read_table, table_path
 from tests.compare import plan_of, rows
 from tests.samples import event, events_of, moment
 
@@ -32,6 +33,11 @@ def test_the_burst_rule_filters_in_the_scan_and_shuffles_only_counts(spark, reco
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+def test_a_replay_of_both_rules_reads_the_archive_once(spark, recorded_dir):
+    replay = Replay(spark, table_path(recorded_dir, "event_archive"))
+    assert plan_of(replay.alerts(read_table(spark, recorded_dir, "blacklist"))).count("event_archive.parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "column"), [("total_alerts", "created_at"), ("top_ips", "created_at"), ("action_series", "window_start")]
 )

@@ -42,6 +42,7 @@ def test_a_listed_address_alerts_on_any_action_and_can_burst_too(spark, as_table
         ("bad", "blacklisted_ip", 7, "high"),
         ("bad", "failed_login_burst", 6, "medium"),
     ]
+    assert rows(rules.alerts_of_both_rules(events, blacklist), *feed.columns) == rows(feed)
 
 
 def test_counters_take_every_timed_event_under_its_exact_action(spark):

@@ -1,6 +1,7 @@
 """The live job through stops, crashes and stragglers."""
 
 import logging
+import re
 from collections import Counter
 
 import pytest
@@ -13,8 +14,8 @@ from doorward.streaming import queries
 from doorward.streaming.health import offsets_behind
 from doorward.streaming.runtime import Launcher, MissingStateError, await_all
 from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService
-from tests.compare import assert_same, records, rows, stated_result
-from tests.samples import at, message, messages_of, write_data_dir
+from tests.compare import assert_same, plan_of, records, rows, stated_result
+from tests.samples import at, message, messages_of, moment, write_data_dir
 
 
 class Rig:
@@ -61,6 +62,17 @@ def test_each_output_has_its_own_clock_and_the_archive_has_none(spark, folder, v
     assert read_archive(spark, service.archive.path).count() == 10
 
 
+def test_the_archive_is_divided_by_day_and_a_ranged_read_still_finds_stragglers(spark, folder):
+    on_time = [message(-10), message(10)]
+    astray = [message(-20, received=5), message(-9e5, received=5), message(9e6, received=5)]
+    archive = Rig(spark, folder).run(on_time + astray, outputs=["archive"]).archive
+    assert archive.count("event_date=*") == archive.count("event_date={2025-03-30,2025-03-31,other}") == 3
+
+    evening = read_archive(spark, archive.path, moment(-3600), moment(-1))
+    assert rows(evening, "event_time") == [(at(-20),), (at(-10),)]
+    assert re.search(r"PartitionFilters: .*event_date.*<= 2025-03-30", plan_of(evening))
+
+
 def test_rows_that_break_a_table_are_set_aside_and_writes_are_reported(spark, folder, caplog):
     rig = Rig(spark, folder)
     with caplog.at_level(logging.INFO, "doorward"):

@@ -57,6 +57,17 @@ def test_a_failed_reload_leaves_both_tables_as_they_were(spark, store):
     assert (rows(store.alerts.read()), rows(store.event_counts.read())) == ([old_alert], [old_counter])
 
 
+def test_compaction_keeps_the_current_rows_and_still_recognizes_a_retry(spark, store):
+    first, second = ([alert(0, count=count), alert(30 * count)] for count in (6, 11))
+    for number, batch in enumerate([first, second]):
+        store.alerts.append(alerts_of(spark, batch).drop("id"), f"rule-{number}")
+    current = rows(store.alerts.totals())
+    store.alerts.compact()
+    store.alerts.append(alerts_of(spark, second).drop("id"), "rule-1")
+    assert len(current) == 3
+    assert rows(store.alerts.read(), *ALERTS.columns) == current
+
+
 def test_rows_that_a_repeated_task_staged_twice_reach_the_database_once(spark, folder):
     table = DatabaseTable(spark, configured_database(spark, folder), ALERTS)
     table.append_staged(table.stage(alerts_of(spark, [alert(0), alert(0)] * 2)), "only")

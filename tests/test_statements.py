@@ -1,22 +1,32 @@
 """Every query with a fixed result against its SQL, on recorded, awkward and empty tables."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import doorward
 from doorward.jobs import all_queries
-from tests.compare import assert_same, stated_result
+from tests.compare import assert_same, plan_of, stated_result
 
 QUERIES = all_queries()
 STATED = sorted(QUERIES.keys() & {path.stem for path in Path(doorward.__file__).parent.rglob("*.sql")})
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, empty_dir, name):
-    expected = stated_result(name, data_dir)
-    assert expected.num_rows or data_dir == empty_dir, "the tables give this query nothing to find"
-    assert_same(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_statement(spark, recorded_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        expected = stated_result(name, data_dir)
+        assert expected.num_rows or data_dir == empty_dir, "the tables give this query nothing to find"
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_same(result, expected)
+        assert not UNSCALABLE_STEPS.search(plan_of(result))
+
+    # Small jobs mostly wait for planning and commits, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [recorded_dir, awkward_dir, empty_dir]))
 
 
 @pytest.mark.parametrize(
