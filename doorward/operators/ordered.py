@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.times import MICROS, MINUTE, ceil_div, floor_div, plus_seconds
+from doorward.session import pin
 
 # The default width of a chunk of epoch microseconds: some 8,000 chunks for four weeks of one key.
 CHUNK_MICROS = 5 * MINUTE * MICROS
@@ -36,7 +37,7 @@ def running_before(
     sums, maxima = sums or {}, maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     chunk = ["_chunk", *keys]
-    chunked = rows.select(
+    chunked = pin(rows).select(
         "*",
         floor_div(F.col(position), chunk_width).alias("_chunk"),
         *[F.col(source).alias(name) for name, source in {**sums, **maxima}.items()],

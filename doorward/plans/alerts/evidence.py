@@ -2,8 +2,7 @@
 
 Joining alerts to events by address and time would pair every alert of a busy address with every
 event nearby. Here neither side meets the other row by row. Most events are far from any alert and
-are dropped first. For the rest, counts are differences of running totals, and ports are looked up
-in summaries per time slot.
+are dropped first. For the rest, both events and distinct ports are read off running totals.
 """
 
 from __future__ import annotations
@@ -11,18 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.times import MICROS, MINUTE, floor_div, micros_between, plus_seconds
-from doorward.operators.events import filter_attributable, filter_present, is_action
-from doorward.operators.lookup import lookup
+from doorward.functions.times import MINUTE, plus_seconds
+from doorward.operators.distinct import distinct_in_windows
+from doorward.operators.events import filter_attributable, is_action
 from doorward.operators.periods import Period, count_in_periods, filter_near
-from doorward.operators.rules import WINDOW_SECONDS
 from doorward.schemas import ALERTS, LOGIN_FAIL, LOGIN_OK, WINDOW
 from doorward.session import pin
 
 CONTEXT_SECONDS = 5 * MINUTE
 
-_SLOT_GROWTH = 8
-
 
 def attach_evidence(
     alerts: DataFrame, events: DataFrame, context_seconds: int = CONTEXT_SECONDS
@@ -42,40 +38,9 @@ def attach_evidence(
     }
     return (
         count_in_periods(alerts, events, ["ip"], periods)
-        .join(_ports_during(alerts, events), [*WINDOW, "ip"], "left")
+        .join(distinct_in_windows(alerts, events, ["ip"], "port", "ports_during"), [*WINDOW, "ip"], "left")
         .fillna({"ports_during": 0})
         .select(
             *ALERTS.key, "events_before", "events_during", "failures_during", "ports_during", "logins_after"
         )
     )
-
-
-def _ports_during(alerts: DataFrame, events: DataFrame) -> DataFrame:
-    """The number of distinct ports of each alerted address and window.
-
-    A window is matched with slots no longer than itself, so it covers the head or the tail of
-    each slot it touches. A port's first and last time in the slot then tell exactly whether it
-    was used inside the window. Slot widths step up from the rules' window, so a window of any
-    length touches only a few.
-    """
-    length, base = micros_between("window_start", "window_end"), WINDOW_SECONDS * MICROS
-    steps = F.floor(F.log(float(_SLOT_GROWTH), length / base))
-    width = F.least(length, F.ceil(F.pow(F.lit(_SLOT_GROWTH), steps) * base))
-    first_slot = floor_div(F.unix_micros("window_start"), F.col("width"))
-    last_slot = floor_div(F.unix_micros("window_end") - 1, F.col("width"))
-    windows = alerts.where(length > 0).select(*WINDOW, "ip", width.alias("width"))
-
-    used = filter_present(events, "port").select("ip", "port", "event_time")
-    slot = floor_div(F.unix_micros("event_time"), F.col("width"))
-    summaries = (
-        lookup(used, windows.select("ip", "width").distinct(), ["ip"])
-        .groupBy("ip", "width", slot.alias("slot"), "port")
-        .agg(F.min("event_time").alias("first_use"), F.max("event_time").alias("last_use"))
-    )
-    return (
-        windows.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-        .join(summaries, ["ip", "width", "slot"])
-        .where((F.col("last_use") >= F.col("window_start")) & (F.col("first_use") < F.col("window_end")))
-        .groupBy(*WINDOW, "ip")
-        .agg(F.count_distinct("port").alias("ports_during"))
-    )

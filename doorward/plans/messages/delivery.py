@@ -51,7 +51,7 @@ def offset_gaps(messages: DataFrame, block_size: int = 4096) -> DataFrame:
 
     below, above = F.col("previous.high"), F.col("low")
     return (
-        with_previous(runs, ["msg_partition"], list(ends), chunk_width=2**22)
+        with_previous(runs, ["msg_partition"], list(ends), chunk_width=64 * block_size)
         .where(above - 1 > below)
         .select(
             "msg_partition",
@@ -72,7 +72,7 @@ def lateness_sweep(
     A live job moves its clock only between batches, so it never drops more than this.
     """
     window_end = (slot_of("event_time", window_seconds) + 1) * (window_seconds * MICROS)
-    arrivals = pin(
+    arrivals = (
         filter_plausible_time(decoded)
         .groupBy(F.unix_micros("received_at").alias("arrival"), window_end.alias("window_end"))
         .agg(F.count("*").alias("events"), F.max(F.unix_micros("event_time")).alias("newest"))

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from doorward.operators.distinct import distinct_in_windows
 from doorward.operators.ordered import (
     exact_percentiles,
     in_overlapping_chunks,
@@ -18,6 +19,7 @@ from doorward.operators.ordered import (
 from doorward.operators.periods import Period, count_in_periods, tally_between
 from doorward.operators.throttle import throttle
 from doorward.plans.messages.delivery import offset_gaps
+from doorward.schemas import WINDOW
 from doorward.session import default_settings
 from doorward.sources.catalog import literal_table, read_table
 from tests.compare import assert_same, rows, stated_result
@@ -114,6 +116,26 @@ def test_periods_may_overlap_cut_slots_and_be_reversed(spark):
     assert rows(counted) == sorted((at(a), at(b), sum(a <= time < b for time in times)) for a, b in periods)
 
 
+def test_distinct_values_are_counted_exactly_in_overlapping_windows_of_any_length(spark):
+    random = Random(11)
+    uses = [(random.randint(-90, 400), random.choice([None, *range(40)])) for _ in range(500)]
+    spans = {(start, start + random.choice([1, 4, 29, 30, 30, 60, 60, 239, 240, 900])) for start in range(-100, 300)}
+    windows = literal_table(spark, [("a", at(a), at(b)) for a, b in spans] * 2, {"ip": "string", **WINDOW})
+    events = events_of(spark, [event(time, port=port) for time, port in uses] + [event(1, "b", port=99)])
+    assert rows(distinct_in_windows(windows, events, ["ip"], "port", "ports")) == sorted(
+        ("a", at(a), at(b), len({port for time, port in uses if a <= time < b} - {None})) for a, b in spans
+    )
+
+
+def test_many_overlapping_windows_are_not_paired_with_many_values(spark):
+    size = 60_000
+    numbers = spark.range(size).withColumn("ip", F.lit("a"))
+    edges = [F.timestamp_micros(F.col("id") + micros).alias(edge) for edge, micros in zip(WINDOW, (0, 60_000_000))]
+    events = numbers.select("ip", F.col("id").alias("port"), F.timestamp_micros("id").alias("event_time"))
+    counted = distinct_in_windows(numbers.select("ip", *edges), events, ["ip"], "port", "ports")
+    assert counted.where(F.col("ports") == size - F.unix_micros("window_start")).count() == size
+
+
 @pytest.mark.parametrize(("wait", "block_size"), [(1, 4), (5, 1), (5, 3), (5, 16), (20, 2880)])
 def test_throttle_equals_a_walk_through_each_key(spark, points, wait, block_size):
     slots = sorted({(key, position, 0) for key, position, _ in points})
