@@ -25,10 +25,11 @@ from doorward.sources.catalog import read_table
 from doorward.sources.database import Database
 from doorward.sources.serving import ServingStore, reload_tables
 from doorward.sources.topic import DEFAULT_TOPIC, KafkaTopic, MessageFolder
-from doorward.streaming.dead_letters import DEAD_LETTERS, DeadLetters
+from doorward.streaming.companions import COMPANIONS, Site
 from doorward.streaming.health import HealthLog
+from doorward.streaming.policy import Policy
 from doorward.streaming.runtime import Launcher, await_all
-from doorward.streaming.service import DetectionService, Policy
+from doorward.streaming.service import DetectionService
 
 # Credentials come from the environment, so that they show in no process list.
 _CREDENTIALS = {"user": "DOORWARD_JDBC_USER", "password": "DOORWARD_JDBC_PASSWORD"}
@@ -43,10 +44,10 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     trigger = {"availableNow": True} if args.until_done else {"processingTime": f"{args.interval} seconds"}
     health = HealthLog(spark, f"{args.out}/health")
     launcher = Launcher(spark, args.state, trigger, counts_state_rows=True)
-    queries = service.start(messages, _blacklist(spark, args), launcher, on_write=health.note_write)
-    if args.dead_letters:
-        queries[DEAD_LETTERS] = DeadLetters(spark, args.out).start(messages, launcher, health.note_write)
-    await_all(*queries.values(), meanwhile=lambda: health.record(queries))
+    blacklist = _blacklist(spark, args)
+    queries = service.start(messages, blacklist, launcher, on_write=health.note_write)
+    further = [COMPANIONS[name](Site(messages, blacklist, args.out, launcher, policy)).query for name in args.also]
+    await_all(*queries.values(), *further, meanwhile=lambda: health.record(queries))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -88,6 +89,12 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
         _show(panel, args.rows)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a statement over alerts, event_counts, current_alerts and current_event_counts."""
+    ServingStore(spark, args.out, _database(args)).register_views()
+    _show(spark.sql(args.statement), args.rows)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries on a data folder."""
     job = all_queries()[args.name]
@@ -104,7 +111,9 @@ def _show(rows: DataFrame, limit: int = 20) -> None:
 
 
 def _topic(spark: SparkSession, args: Namespace) -> KafkaTopic | MessageFolder:
-    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else MessageFolder(spark, args.inbox)
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, dict(args.kafka_option))
+    return MessageFolder(spark, args.inbox)
 
 
 def _blacklist(spark: SparkSession, args: Namespace) -> Blacklist:
@@ -127,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--kafka", metavar="SERVERS", help="the broker's bootstrap servers")
     either.add_argument("--inbox", metavar="DIR", help="a message folder, in place of a broker")
     topic.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
+    topic.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for the connector"
+    )
     either = listed.add_mutually_exclusive_group(required=True)
     either.add_argument("--blacklist", metavar="PATH", help="a Parquet table with an ip column")
     either.add_argument("--blocked", metavar="IP", nargs="*", help="the blacklisted addresses")
@@ -152,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", type=int, default=0, help="seconds from one batch to the next")
     live.add_argument("--until-done", action="store_true", help="stop once the backlog is read")
     live.add_argument("--via-archive", action="store_true", help="feed the rules from the archive")
-    live.add_argument("--dead-letters", action="store_true", help="also keep the bytes of bad messages")
+    live.add_argument("--also", nargs="+", default=[], choices=COMPANIONS, metavar="JOB", help="any of: %(choices)s")
     live.add_argument("--window", type=int, default=rules.WINDOW_SECONDS, help="seconds in a window")
     live.add_argument("--lateness", type=int, default=rules.LATENESS_SECONDS, help="seconds to wait for stragglers")
     live.add_argument("--threshold", type=int, default=rules.BURST_THRESHOLD, help="failures that are no burst yet")
@@ -164,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     command(dashboard, store, period, rows).add_argument(
         "--every-row", action="store_true", help="count superseded running totals too"
     )
+    command(sql, store, rows).add_argument("statement", help="in Spark SQL")
     single = command(query, data, rows)
     single.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     single.add_argument("--out", metavar="DIR", help="where the query keeps the tables it writes")

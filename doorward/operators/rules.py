@@ -37,6 +37,11 @@ class Windowing:
     slide: int | None = None
     lateness: int | None = LATENESS_SECONDS
 
+    @property
+    def step(self) -> int:
+        """The time from the start of one window to that of the next."""
+        return self.slide or self.length
+
 
 def with_lateness(events: DataFrame, seconds: int | None = LATENESS_SECONDS) -> DataFrame:
     """Give a stream a clock that trails its newest event. In a batch nothing is late."""
@@ -59,8 +64,7 @@ def windowed_count(
     Counts are combined within each task before the shuffle, so a hot key costs no more than any
     other.
     """
-    slide = windowing.slide or windowing.length
-    window = F.window("event_time", f"{windowing.length} seconds", f"{slide} seconds")
+    window = F.window("event_time", f"{windowing.length} seconds", f"{windowing.step} seconds")
     aggregates = {"count": F.count("*"), **measures}
     grouped = with_lateness(events, windowing.lateness).groupBy(window, *keys)
     return flatten_window(grouped.agg(*[value.alias(name) for name, value in aggregates.items()]))
@@ -109,7 +113,13 @@ def blacklist_alerts(
     return as_blacklist_alerts(windowed_count(hits, ["ip"], windowing))
 
 
-def alerts_of_both_rules(events: DataFrame, blacklist: Blacklist, windowing: Windowing = Windowing()) -> DataFrame:
+def alerts_of_both_rules(
+    events: DataFrame,
+    blacklist: Blacklist,
+    windowing: Windowing = Windowing(),
+    threshold: int = BURST_THRESHOLD,
+    high_above: int = HIGH_ABOVE,
+) -> DataFrame:
     """The alerts of the burst and the blacklist rule from one pass over the events, with one clock."""
     failures, is_listed = F.col("failures"), F.col("blacklisted")
     suspect = with_blacklisted(events, blacklist).where(is_action(LOGIN_FAIL) | is_listed)
@@ -119,7 +129,7 @@ def alerts_of_both_rules(events: DataFrame, blacklist: Blacklist, windowing: Win
         return F.struct(F.lit(rule).alias("rule"), count.alias("count"), severity.alias("severity"))
 
     raised = F.array(
-        F.when(failures > BURST_THRESHOLD, alert(BURST_RULE, failures, burst_severity(failures))),
+        F.when(failures > threshold, alert(BURST_RULE, failures, burst_severity(failures, high_above))),
         F.when(is_listed, alert(BLACKLIST_RULE, F.col("count"), F.lit(BLACKLIST_SEVERITY))),
     )
     return counts.select(*WINDOW, "ip", F.inline(raised)).where(F.col("rule").isNotNull())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doorward.functions.times import floor_div
 
 
-def throttle(rows: DataFrame, keys: Sequence[str], slot: str, wait: int, block_size: int = 2880) -> DataFrame:
+def throttle(rows: DataFrame, keys: Sequence[str], slot: str, wait: int, block_size: int = 360) -> DataFrame:
     """The keys and ``slot`` of each row that passes, and how many rows it ``suppressed``.
 
     A row passes if its integer slot, which is unique within its key, lies at least ``wait`` after

@@ -6,7 +6,8 @@ WITH networks AS (
     HAVING hostile_ips >= 5 AND hostile_ips >= 4 * harmless_ips
        AND count(DISTINCT number >> (31 - length)) FILTER (hostile) = 2
 ), proposed AS (
-    SELECT *, EXISTS (FROM $valid_ranges WHERE bits <= length AND low >> (32 - bits) = base >> (32 - bits)) AS is_blocked
+    SELECT *, EXISTS (FROM $valid_ranges
+                      WHERE bits <= length AND low >> (32 - bits) = base >> (32 - bits)) AS is_blocked
     FROM networks AS own
     WHERE NOT EXISTS (FROM networks WHERE length < own.length AND own.low BETWEEN low AND high)
 ), traffic AS (

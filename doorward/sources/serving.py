@@ -126,6 +126,13 @@ class ServingStore:
         self.alerts = ServingTable(spark, folder, ALERTS, database)
         self.event_counts = ServingTable(spark, folder, EVENT_COUNTS, database)
 
+    def register_views(self) -> None:
+        """Offer each table to Spark SQL under its name, and its current rows as ``current_<name>``."""
+        for table in (self.alerts, self.event_counts):
+            rows = table.read()
+            rows.createOrReplaceTempView(table.spec.name)
+            latest_per_window(rows, table.spec).createOrReplaceTempView(f"current_{table.spec.name}")
+
 
 def reload_tables(
     loads: Mapping[ServingTable, DataFrame], loaded_at: datetime | None = None

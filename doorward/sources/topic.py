@@ -21,6 +21,9 @@ from doorward.sources.files import Folder
 
 DEFAULT_TOPIC = "security-events"
 
+# A partition with more to read in one batch is shared among several tasks.
+_MESSAGES_PER_TASK = 1_000_000
+
 # Parsing a message costs far more than reading it. Small row groups let many tasks share one file.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
@@ -60,6 +63,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "failOnDataLoss": str(fail_on_data_loss).lower(),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         return as_messages(self.spark.readStream.load(format="kafka", **subscription | self.options))
 

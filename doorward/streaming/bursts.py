@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from doorward.functions.times import HOUR, floor_time
 from doorward.operators import rules
 from doorward.operators.lookup import lookup
-from doorward.operators.rules import Windowing
 from doorward.schemas import ALERTS, WINDOW, Schema
 from doorward.sources.tables import ParquetTable
+from doorward.streaming.policy import Policy
 from doorward.streaming.runtime import Launcher
 from doorward.streaming.sinks import emit_changelog
 
-OVERLAPPING_MINUTES = Windowing(length=60, slide=30)
-
 DELIVERED_ALERT: Schema = {"delivery": "timestamp", **ALERTS.columns}
 PERSONAL_ALERT: Schema = {**WINDOW, "ip": "string", "count": "bigint", "threshold": "bigint"}
 
@@ -28,10 +28,12 @@ def start_alert_changelog(events: DataFrame, table: ParquetTable, launcher: Laun
 
 
 def start_sliding_bursts(
-    events: DataFrame, table: ParquetTable, launcher: Launcher, windowing: Windowing = OVERLAPPING_MINUTES
+    events: DataFrame, table: ParquetTable, launcher: Launcher, policy: Policy = Policy()
 ) -> StreamingQuery:
-    """Alert on overlapping windows, one of which holds the whole of any short burst."""
-    bursts = rules.failed_login_bursts(events, windowing)
+    """Alert on any two of the policy's windows in a row, so that no edge can hide a short burst."""
+    length = policy.windowing.length
+    overlapping = replace(policy.windowing, length=2 * length, slide=length)
+    bursts = rules.failed_login_bursts(policy.trusted(events), overlapping, policy.burst_threshold, policy.high_above)
     return emit_changelog(bursts, table, launcher, "sliding_bursts", F.col("ip").isNotNull())
 
 

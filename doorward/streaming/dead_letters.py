@@ -13,20 +13,18 @@ from doorward.sources.tables import ParquetTable
 from doorward.streaming import sinks
 from doorward.streaming.runtime import Launcher
 
-DEAD_LETTERS = "dead_letters"
+_NAME = "dead_letters"
 
 
 class DeadLetters:
     """A table of the messages that the live job cannot use, each with its reason."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = ParquetTable(spark, f"{folder}/{DEAD_LETTERS}", BAD_MESSAGE)
+        self.table = ParquetTable(spark, f"{folder}/{_NAME}", BAD_MESSAGE)
 
-    def start(
-        self, messages: DataFrame, launcher: Launcher, on_write: sinks.WriteListener = sinks.log_write
-    ) -> StreamingQuery:
+    def start(self, messages: DataFrame, launcher: Launcher) -> StreamingQuery:
         bad = filter_present(with_rejection_reason(decode_events(messages)), "reason").select(*BAD_MESSAGE)
-        return sinks.emit_changelog(bad, self.table, launcher, DEAD_LETTERS, on_write=on_write)
+        return sinks.emit_changelog(bad, self.table, launcher, _NAME)
 
     def by_hour(self) -> DataFrame:
         """How many messages were set aside in each hour for each reason, and where to find the first."""

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.functions.times import MINUTE, plus_seconds, slot_of
 from doorward.operators.events import Blacklist
-from doorward.operators.rules import WINDOW_SECONDS, Windowing, alerts_of_both_rules
+from doorward.operators.rules import WINDOW_SECONDS, alerts_of_both_rules
 from doorward.operators.throttle import throttle
 from doorward.schemas import ALERTS, Schema
 from doorward.sources.serving import ServingTable
 from doorward.sources.tables import KeyedTable
+from doorward.streaming.policy import NOTHING_IS_LATE, Policy
 from doorward.streaming.runtime import Launcher, cached, write_id
 from doorward.streaming.sinks import log_write
 
@@ -33,10 +36,12 @@ _ALERT = [*_SUBJECT, "window_start"]
 _NAME = "notifications"
 
 
-def notifications_for(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
+def notifications_for(
+    alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """Of the given alerts, those to notify, each with the number held back after it."""
-    slotted = alerts.withColumn("slot", slot_of("window_start", WINDOW_SECONDS))
-    passed = throttle(slotted, _SUBJECT, "slot", -(-cooldown_seconds // WINDOW_SECONDS))
+    slotted = alerts.withColumn("slot", slot_of("window_start", window_seconds))
+    passed = throttle(slotted, _SUBJECT, "slot", math.ceil(cooldown_seconds / window_seconds))
     return slotted.join(passed, [*_SUBJECT, "slot"]).select(*NOTIFICATION)
 
 
@@ -50,7 +55,7 @@ class Notifier:
 
     A delivery writes only what it changes. A late alert can take the place of one that was
     notified already, which is then marked as withdrawn, so the outcome does not depend on the
-    order of arrival. By default no alert is too late; give ``lateness`` in seconds to let the job
+    order of arrival. By default no alert is too late; a ``policy`` with a lateness lets the job
     forget old windows.
     """
 
@@ -59,15 +64,18 @@ class Notifier:
         spark: SparkSession,
         folder: str,
         cooldown_seconds: int = COOLDOWN_SECONDS,
-        lateness: int | None = None,
+        policy: Policy = NOTHING_IS_LATE,
     ):
         self.cooldown_seconds = cooldown_seconds
-        self.lateness = lateness
+        self.policy = policy
         self.alerts = ServingTable(spark, folder, ALERTS)
         self.revisions = KeyedTable(spark, f"{folder}/{_NAME}", _REVISION, _latest_revision)
 
     def start(self, events: DataFrame, blacklist: Blacklist, launcher: Launcher) -> StreamingQuery:
-        alerts = alerts_of_both_rules(events, blacklist, Windowing(lateness=self.lateness))
+        policy = self.policy
+        alerts = alerts_of_both_rules(
+            policy.trusted(events), blacklist, policy.windowing, policy.burst_threshold, policy.high_above
+        )
         return launcher.sink_batches(alerts, _NAME, self._take, self.alerts, self.revisions)
 
     def read(self) -> DataFrame:
@@ -99,7 +107,7 @@ class Notifier:
             F.max("count").alias("count"), F.max_by("severity", "count").alias("severity")
         )
         with cached(current):
-            after = notifications_for(current, self.cooldown_seconds)
+            after = notifications_for(current, self.cooldown_seconds, self.policy.windowing.step)
             self.revisions.upsert(_differences(before, after).withColumn("revision", F.lit(number)), delivery)
 
 

@@ -6,7 +6,7 @@ returns what it stored. Run again with the same ``out_dir``, it resumes where it
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
@@ -16,34 +16,22 @@ from pyspark.sql import functions as F
 
 from doorward.operators import rules
 from doorward.operators.changelog import greatest_count
-from doorward.operators.events import decode_action, decode_events, filter_plausible_time
+from doorward.operators.events import Blacklist, decode_action, decode_events, filter_plausible_time
 from doorward.plans.blacklists.updates import StoredBlacklist
 from doorward.plans.history.archive import read_archive
 from doorward.plans.models.thresholds import THRESHOLD, learn_thresholds
-from doorward.schemas import (
-    ALERTS,
-    BLACKLIST_RULE,
-    BURST_RULE,
-    ENVELOPE,
-    EVENT,
-    EVENT_COUNTS,
-    LOGIN_FAIL,
-    PAYLOAD,
-    WINDOW,
-)
+from doorward.schemas import BLACKLIST_RULE, BURST_RULE, ENVELOPE, EVENT, EVENT_COUNTS, LOGIN_FAIL, PAYLOAD, WINDOW
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table, stream_table
 from doorward.sources.tables import KeyedTable, ParquetTable
 from doorward.sources.topic import MessageFolder
-from doorward.streaming import bursts, sinks, summaries
-from doorward.streaming.dead_letters import DeadLetters
-from doorward.streaming.dedup import Deduplicator
+from doorward.streaming import bursts, companions, sinks, summaries
+from doorward.streaming.companions import LiveJob, Site
 from doorward.streaming.health import HealthLog
 from doorward.streaming.listings import ListedTraffic
-from doorward.streaming.notifications import Notifier
-from doorward.streaming.reconnaissance import SWEEP, ScanThenLogin, start_port_sweeps
+from doorward.streaming.policy import NOTHING_IS_LATE, Policy
 from doorward.streaming.runtime import Launcher, await_all, feed
-from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService, Policy
+from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService
 
 # The moment of the recorded log at which a job is stopped, or a subscriber joins.
 HALF_TIME = datetime(2025, 3, 31, 3, tzinfo=UTC)
@@ -84,6 +72,11 @@ class _Run:
         await_all(*service.start(self.backlog(), blacklist, self.until_done, outputs).values())
         return service
 
+    def finish(self, start: Callable[[Site], LiveJob], policy: Policy = Policy(), listed: Blacklist = ()) -> DataFrame:
+        job = start(Site(self.backlog(), listed, self.folder, self.until_done, policy))
+        await_all(job.query)
+        return job.read()
+
     def upsert_backlog(self, changes: DataFrame, table: KeyedTable, name: str) -> DataFrame:
         await_all(sinks.upsert_batches(changes, table, self.until_done, name))
         table.compact()
@@ -174,10 +167,7 @@ def stream_alert_changelog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_sliding_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the burst rule to one-minute windows that start every 30 seconds."""
-    run = _Run(spark, data_dir, out_dir)
-    table = ParquetTable(spark, f"{run.folder}/sliding_bursts", ALERTS.columns)
-    await_all(bursts.start_sliding_bursts(decode_action(run.backlog(), LOGIN_FAIL), table, run.until_done))
-    return greatest_count(table.read(), ALERTS.key)
+    return _Run(spark, data_dir, out_dir).finish(companions.sliding_bursts, _COUNT_EVERYTHING)
 
 
 def stream_learned_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,49 +201,33 @@ def stream_ip_registry(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_ip_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Divide each address's traffic into sessions at every pause of over five minutes."""
-    run = _Run(spark, data_dir, out_dir)
-    table = summaries.session_table(spark, f"{run.folder}/sessions")
-    return run.upsert_backlog(summaries.as_sessions(decode_events(run.backlog())), table, "sessions")
+    return _Run(spark, data_dir, out_dir).finish(companions.sessions)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each timed event once, leaving out the copies that senders' retries produce."""
-    run = _Run(spark, data_dir, out_dir)
-    job = Deduplicator(spark, run.folder)
-    await_all(job.start(decode_events(run.backlog()), run.until_done))
-    return job.clean.read()
+    return _Run(spark, data_dir, out_dir).finish(companions.clean_events)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the bytes of every unusable message as it arrives, and sum them up by hour and reason."""
-    run = _Run(spark, data_dir, out_dir)
-    job = DeadLetters(spark, run.folder)
-    await_all(job.start(run.backlog(), run.until_done))
-    return job.by_hour()
+    return _Run(spark, data_dir, out_dir).finish(companions.dead_letters)
 
 
 def stream_port_sweeps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on addresses that touch more than ten ports in a 30-second window of the stream."""
-    run = _Run(spark, data_dir, out_dir)
-    table = ParquetTable(spark, f"{run.folder}/port_sweeps", SWEEP)
-    await_all(start_port_sweeps(filter_plausible_time(decode_events(run.backlog())), table, run.until_done))
-    return greatest_count(table.read(), [*WINDOW, "ip"])
+    return _Run(spark, data_dir, out_dir).finish(companions.port_sweeps)
 
 
 def stream_scan_then_login(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the logins on a port that the same address scanned in the ten minutes before."""
-    run = _Run(spark, data_dir, out_dir)
-    job = ScanThenLogin(spark, run.folder)
-    await_all(job.start(decode_events(run.backlog()), run.until_done))
-    return job.matches.read()
+    return _Run(spark, data_dir, out_dir).finish(companions.scan_then_login)
 
 
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn both rules' alerts into notifications, ten minutes apart for each address and rule."""
     run = _Run(spark, data_dir, out_dir)
-    job = Notifier(spark, run.folder)
-    await_all(job.start(decode_events(run.backlog()), run.table("blacklist"), run.until_done))
-    return job.read()
+    return run.finish(companions.notifications, NOTHING_IS_LATE, run.table("blacklist"))
 
 
 def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from doorward.functions.times import MICROS, MINUTE, slot_of
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
 from doorward.operators.lookup import lookup
 from doorward.operators.ordered import running_before
-from doorward.operators.rules import SWEEP_THRESHOLD, windowed_count
+from doorward.operators.rules import SWEEP_THRESHOLD, Windowing, windowed_count
 from doorward.schemas import LOGIN_OK, PORT_SCAN, WINDOW, Schema
 from doorward.sources.tables import KeyedTable, ParquetTable
 from doorward.streaming.memory import EventMemory, touched_hours
@@ -31,14 +31,18 @@ _NAME = "scan_then_login"
 
 
 def start_port_sweeps(
-    events: DataFrame, table: ParquetTable, launcher: Launcher, threshold: int = SWEEP_THRESHOLD
+    events: DataFrame,
+    table: ParquetTable,
+    launcher: Launcher,
+    windowing: Windowing = Windowing(),
+    threshold: int = SWEEP_THRESHOLD,
 ) -> StreamingQuery:
     """Alert as soon as an address has touched more than ``threshold`` ports within a window.
 
     A stream cannot count distinct values, so each open window keeps its set of at most 65,535 ports.
     """
     aimed = filter_attributable(events).where(is_valid_port())
-    windows = windowed_count(aimed, ["ip"], ports=F.size(F.collect_set("port")))
+    windows = windowed_count(aimed, ["ip"], windowing, ports=F.size(F.collect_set("port")))
     return emit_changelog(windows.where(F.col("ports") > threshold), table, launcher, "port_sweeps")
 
 

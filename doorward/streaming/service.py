@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import ExitStack
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.operators import rules
-from doorward.operators.events import MAX_SECONDS_AHEAD, Blacklist, decode_action, decode_events, filter_plausible_time
-from doorward.operators.rules import Windowing
+from doorward.operators.events import Blacklist, decode_action, decode_events
 from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, WINDOW
 from doorward.sources.database import Database
 from doorward.sources.files import Folder
 from doorward.sources.serving import ServingStore, ServingTable
 from doorward.streaming import sinks
+from doorward.streaming.policy import Policy
 from doorward.streaming.runtime import Launcher, stop_all, write_id
 from doorward.streaming.sinks import ARCHIVE
 
@@ -25,20 +24,6 @@ ACTION_COUNT = "action_count"
 OUTPUTS = (ARCHIVE, BURST_RULE, BLACKLIST_RULE, ACTION_COUNT)
 
 
-@dataclass(frozen=True)
-class Policy:
-    """How the service judges traffic.
-
-    Events stamped more than ``max_seconds_ahead`` after their arrival are only archived. None
-    counts them too, at the risk that one of them moves the clock and makes all others late.
-    """
-
-    windowing: Windowing = Windowing()
-    burst_threshold: int = rules.BURST_THRESHOLD
-    high_above: int = rules.HIGH_ABOVE
-    max_seconds_ahead: int | None = MAX_SECONDS_AHEAD
-
-
 class DetectionService:
     """The outputs of the live job in ``out_dir``; the serving tables may be in a database instead.
 
@@ -103,8 +88,7 @@ class DetectionService:
 
     def _running_totals(self, name: str, events: DataFrame, blacklist: Blacklist) -> DataFrame:
         policy = self.policy
-        if policy.max_seconds_ahead is not None:
-            events = filter_plausible_time(events, policy.max_seconds_ahead)
+        events = policy.trusted(events)
         if name == BURST_RULE:
             return rules.failed_login_bursts(events, policy.windowing, policy.burst_threshold, policy.high_above)
         if name == BLACKLIST_RULE:

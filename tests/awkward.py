@@ -145,7 +145,8 @@ class Awkward:
             length = self.pick([30] * 12 + [60, 60, 0, -45, 1e-6, 7, 239.999999, 240, 1000])
             for _ in range(self.pick([1, 1, 2, 4])):
                 created = self.pick([0, 0, 30, 30, -5, 1e-6, 3600, None, round(self.random.uniform(0, 99), 6)])
-                rows.append(alert(start, ip, rule, self.pick([0, 6, 6, 11, -1]), self.pick(SEVERITIES), created, length))
+                count, severity = self.pick([0, 6, 6, 11, -1]), self.pick(SEVERITIES)
+                rows.append(alert(start, ip, rule, count, severity, created, length))
         return [*rows, alert(-20 * DAY, PLAIN_IPS[0], length=400 * DAY, count=2**31 - 1)]
 
     def counters(self) -> list:
@@ -174,7 +175,8 @@ class Awkward:
 
     def ranges(self) -> list:
         sound = ["10.1.1.0/24", "10.1.1.7/24", "10.1.1.4/30", "10.1.1.5/32", "10.0.0.0/13", "9.9.9.9/0"]
-        faulty = ["", "10.1.2.0/33", "10.1.2.0/024", "10.1.2.0", " 10.1.2.0/24", "10.1.2.0/24\n", "10.1.02.0/24", "::/0"]
+        faulty = ["", "10.1.2.0/33", "10.1.2.0/024", "10.1.2.0"]
+        faulty += [" 10.1.2.0/24", "10.1.2.0/24\n", "10.1.02.0/24", "::/0"]
         return self.with_copies([(cidr, None) for cidr in sound + faulty])
 
     def verdicts(self) -> list:

@@ -4,8 +4,10 @@ from pathlib import Path
 from doorward.cli import main
 from doorward.jobs import all_queries
 from doorward.sources.serving import ServingStore
+from doorward.sources.topic import MessageFolder
+from doorward.streaming.companions import COMPANIONS
 from tests.compare import rows
-from tests.samples import event, write_data_dir
+from tests.samples import counter, counters_of, event, message, messages_of, raw_message, write_data_dir
 
 
 def test_events_published_and_served_give_the_same_tables_as_a_replay(spark, tmp_path, capsys):
@@ -27,11 +29,31 @@ def test_events_published_and_served_give_the_same_tables_as_a_replay(spark, tmp
     assert re.search(r"\|total_events\|\n\S+\n\| +8\|", shown)
 
 
+def test_further_jobs_run_beside_the_service_under_its_policy(spark, folder):
+    scans = [message(1, action="port_scan", port=port) for port in range(12, 23)]
+    log = [*scans, *[message(2)] * 3, message(3, action="login_ok"), raw_message(b"")]
+    MessageFolder(spark, f"{folder}/inbox").deliver(messages_of(spark, log).coalesce(1))
+    places = ["--inbox", f"{folder}/inbox", "--out", folder, "--state", f"{folder}/state"]
+    main(["serve", *places, "--blocked", "--until-done", "--threshold", "2", "--also", *COMPANIONS])
+
+    sizes = {"alerts": 1, "dead_letters": 1, "clean_events": 13, "sessions": 1, "sliding_bursts": 2}
+    sizes |= {"port_sweeps": 1, "matches": 1, "notifier/notifications": 1}
+    assert {table: spark.read.parquet(f"{folder}/{table}").count() for table in sizes} == sizes
+
+
 def test_reload_prints_its_audit(spark, awkward_dir, folder, capsys):
     main(["reload", "--data", awkward_dir, "--out", folder])
     assert re.search(rf"alerts\| +{ServingStore(spark, folder).alerts.read().count()}\|", capsys.readouterr().out)
 
 
+def test_own_statements_see_every_row_or_only_the_current_ones(spark, folder, capsys):
+    totals = counters_of(spark, [counter(0, count=6), counter(0, count=11)])
+    ServingStore(spark, folder).event_counts.initialize(totals)
+    for view, total in {"event_counts": 17, "current_event_counts": 11}.items():
+        main(["sql", f"SELECT sum(count) FROM {view}", "--out", folder])
+        assert re.search(rf"\| +{total}\|", capsys.readouterr().out)
+
+
 def test_a_query_keeps_its_tables_and_its_result_where_it_is_told(spark, awkward_dir, folder):
     main(["query", "rollup_counts_hourly", "--data", awkward_dir, "--out", folder, "--save", f"{folder}/result"])
     assert Path(folder, "hourly_counts").is_dir()

@@ -138,7 +138,8 @@ def test_the_forecast_keeps_weekdays_apart_where_they_differ(spark):
 
 def test_discovery_explains_planted_attacks_and_leaves_the_rest_alone(spark):
     def routine(ip, hour):
-        return [event(hour * HOUR + 40 * step, ip, action) for step, action in enumerate(["login_ok"] * 3 + ["connect"])]
+        actions = ["login_ok"] * 3 + ["connect"]
+        return [event(hour * HOUR + 40 * step, ip, action) for step, action in enumerate(actions)]
 
     traffic = [row for number in range(40) for hour in range(10) for row in routine(f"10.0.{number}.1", hour)]
     traffic += routine("10.9.9.9", 3) * 200

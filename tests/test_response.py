@@ -36,7 +36,8 @@ def test_urgency_counts_each_alert_once_and_fades_with_age(spark):
     raised = [alert(-3 * DAY, severity="medium"), alert(-3 * DAY, severity="critical"), alert(-6 * DAY), alert(0)]
     settled = [alert(-DAY, "listed"), alert(-DAY, "judged")]
     verdicts = literal_table(spark, [("judged", False, at(0)), ("a", None, at(0))], VERDICT)
-    queue = offenders.review_queue(alerts_of(spark, raised + settled), blacklist_of(spark, "listed"), verdicts, moment(0))
+    alerts = alerts_of(spark, raised + settled)
+    queue = offenders.review_queue(alerts, blacklist_of(spark, "listed"), verdicts, moment(0))
     assert rows(queue) == [("a", 2, at(-3 * DAY), "critical", 8 / 2 + 2 / 4)]
 
 

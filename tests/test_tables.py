@@ -8,7 +8,8 @@ TOTAL = {"id": "bigint", "total": "bigint"}
 
 
 def failing(spark):
-    return spark.range(0, 9, 1, 3).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    all_but_the_last = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("boom"))
+    return spark.range(0, 9, 1, 3).withColumn("id", all_but_the_last)
 
 
 def add_up(changes):

@@ -21,7 +21,7 @@ BROKER = "broker.invalid:9092"
 
 def test_published_events_decode_to_exactly_what_was_sent(spark, data_dir):
     sent = [
-        (row["ip"], row["action"], row["port"], row["ts"] if row["ts"] is not None and math.isfinite(row["ts"]) else None)
+        (row["ip"], row["action"], row["port"], row["ts"] if math.isfinite(row["ts"] or 0) else None)
         for row in stated_rows("archived_events", data_dir)
     ]
     published = rows(publish_events(spark, data_dir))
@@ -55,7 +55,8 @@ def test_the_tail_accounts_for_every_offset_after_half_time(spark, data_dir):
     for line in report:
         offsets = sorted(row["msg_offset"] for row in later if row["msg_partition"] == line["msg_partition"])
         missing = sum(high - low - 1 for low, high in zip(offsets, offsets[1:]))
-        assert (line["first_offset"], line["last_offset"], line["missing_offsets"]) == (offsets[0], offsets[-1], missing)
+        assert (line["first_offset"], line["last_offset"]) == (offsets[0], offsets[-1])
+        assert line["missing_offsets"] == missing
 
 
 def test_a_topic_is_read_from_its_latest_offsets_and_across_lost_ones(spark):
@@ -69,6 +70,7 @@ def test_a_topic_is_read_from_its_latest_offsets_and_across_lost_ones(spark):
         "subscribe": "security-events",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "9",
     }
     assert (messages.dtypes, rows(messages)) == (list(MESSAGE.items()), [(3, 7, at(0), b"{}")])
