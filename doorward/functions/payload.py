@@ -25,21 +25,13 @@ _USUAL_LAYOUT = (
 )
 
 
-def parse_payload(text: Column) -> Column:
-    """A struct of the payload's fields, plus ``UNPARSED``: the text, if any of it was at fault.
-
-    Spark sets up a JSON reader with an 8 KB buffer for every text, which costs more than all the
-    rules together. So the fields of a text in the usual layout are simply cut out of it.
-    """
-    return F.when(text.rlike(_USUAL_LAYOUT), _cut_usual_layout(text)).otherwise(parse_any_layout(text))
-
+def has_usual_layout(text: Column) -> Column:
+    return text.rlike(_USUAL_LAYOUT)
 
-def parse_any_layout(text: Column) -> Column:
-    schema = ddl({**PAYLOAD, UNPARSED: "string"})
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED})
 
+def usual_field(text: Column, name: str) -> Column:
+    """One field of a text that has the usual layout, cut out by its position."""
 
-def _cut_usual_layout(text: Column) -> Column:
     def ending_at_quote(number: int) -> Column:
         return F.substring_index(F.substring_index(text, '"', number), '"', -1)
 
@@ -47,8 +39,13 @@ def _cut_usual_layout(text: Column) -> Column:
         return F.substring_index(F.substring_index(text, ":", number), end, 1)
 
     pieces = [ending_at_quote(4), ending_at_quote(8), after_colon(-2, ","), after_colon(-1, "}")]
-    fields = [piece.try_cast(kind).alias(name) for piece, (name, kind) in zip(pieces, PAYLOAD.items())]
-    return F.struct(*fields, F.lit(None).cast("string").alias(UNPARSED))
+    return dict(zip(PAYLOAD, pieces))[name].try_cast(PAYLOAD[name])
+
+
+def parse_payload(text: Column) -> Column:
+    """A struct of the payload's fields, plus ``UNPARSED``: the text, if any of it was at fault."""
+    schema = ddl({**PAYLOAD, UNPARSED: "string"})
+    return F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED})
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:

@@ -25,11 +25,19 @@ def decode_events(messages: DataFrame, column: str = "value") -> DataFrame:
     No message fails or disappears: a field of the wrong type is null, and a value that is not a
     JSON object has nothing but nulls.
     """
-    text = F.col(column).cast("string")
-    parsed = messages.withColumn("_parsed", payload.parse_payload(text))
-    judged = parsed.withColumn("is_object", payload.is_json_object(text, F.col("_parsed")))
-    fields = {name: F.when(F.col("is_object"), payload.payload_field(text, F.col("_parsed"), name)) for name in PAYLOAD}
-    decoded = with_event_time(judged.withColumns(fields))
+    text, is_usual, parsed = F.col(column).cast("string"), F.col("_is_usual"), F.col("_parsed")
+    # Spark's JSON reader takes a new 8 KB buffer for every text, so it gets only those that need it.
+    judged = (
+        messages.withColumn("_is_usual", text.isNotNull() & payload.has_usual_layout(text))
+        .withColumn("_parsed", F.when(~is_usual, payload.parse_payload(text)))
+        .withColumn("is_object", is_usual | payload.is_json_object(text, parsed))
+    )
+
+    def field(name: str) -> Column:
+        cut_out = F.when(is_usual, payload.usual_field(text, name))
+        return cut_out.when(F.col("is_object"), payload.payload_field(text, parsed, name))
+
+    decoded = with_event_time(judged.withColumns({name: field(name) for name in PAYLOAD}))
     # Filters cannot move below a generator. Without one, Spark would copy the parse into every
     # later condition on a decoded field and read each message several times.
     return decoded.select(*messages.columns, F.inline(F.array(F.struct(*EVENT, "is_object"))))

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from doorward.functions.network import ipv4_number, parse_cidr, subnet_of
-from doorward.functions.payload import parse_any_layout, parse_payload
+from doorward.functions.payload import has_usual_layout
 from doorward.operators.events import decode_events
 from doorward.plans.messages.triage import MessageTriage
 from doorward.sources.catalog import literal_table, read_table
@@ -46,7 +46,9 @@ def test_the_shortcut_for_the_usual_layout_agrees_with_the_json_reader(spark):
         ["1743379200.070719", "1.7433792000707190E9", "9007199254740993.0", "1.0E10", "01.5", "1.", "1.5d", "7"],
     )
     texts = literal_table(spark, [(layout % tuple(fields),) for layout, *fields in parts], {"text": "string"})
-    assert texts.where(~parse_payload(F.col("text")).eqNullSafe(parse_any_layout(F.col("text")))).isEmpty()
+    texts = texts.withColumn("indented", F.concat(F.lit(" "), "text"))
+    assert [texts.where(has_usual_layout(F.col(form))).count() for form in texts.columns] == [72, 0]
+    assert rows(decode_events(texts, "text")) == rows(decode_events(texts, "indented"))
 
 
 def test_event_time_is_cut_to_microseconds_and_null_when_unusable(spark):
