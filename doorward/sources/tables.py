@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,6 +17,7 @@ from doorward.sources.files import Folder
 ROWS_PER_FILE = 250_000
 
 _BASE_WRITE = "base"
+_SMALL_WRITE_BYTES = 2**20
 
 
 def in_few_files(rows: DataFrame, count: int) -> DataFrame:
@@ -28,17 +30,27 @@ class ParquetTable:
 
     Rows are written aside and published by one rename. An append adds a write to the current
     generation and a replacement starts a new one. Nothing is ever deleted, so running readers are
-    safe; superseded generations are left to the storage's retention policy. Several jobs may
-    append at once, but a replacement needs the table to itself.
+    safe; superseded generations are left to the storage's retention policy. All writers of a table
+    share one of these objects.
+
+    A live job adds a write with every batch. Once there are ``max_small_writes``, and they are
+    small on average, they are merged; so each write pays for copying a megabyte at most.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        max_small_writes: int = 512,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.max_small_writes = max_small_writes
+        self._appending = threading.Lock()
 
     def is_new(self) -> bool:
         return not self.has_write("*")
@@ -73,7 +85,10 @@ class ParquetTable:
         return self.folder.stage(typed, self.partition_by)
 
     def append_staged(self, staged: Folder, write_id: str) -> None:
-        staged.move_to(self.generation() / f"write={write_id}")
+        with self._appending:
+            if self._is_fragmented():
+                self.replace(self.read())
+            staged.move_to(self.generation() / f"write={write_id}")
 
     def replace_with_staged(self, staged: Folder) -> None:
         generation = self.folder.scratch()
@@ -84,6 +99,13 @@ class ParquetTable:
         """The folder of the current rows, which any Parquet reader can open."""
         return self.folder / f"generation={self.folder.last('generation')}"
 
+    def write_count(self) -> int:
+        return self.generation().count("write=*")
+
+    def _is_fragmented(self) -> bool:
+        writes = self.write_count()
+        return writes >= self.max_small_writes and self.generation().size() < writes * _SMALL_WRITE_BYTES
+
 
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
@@ -124,21 +146,18 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write pending changes back, so that the files themselves hold one row per key."""
-        if self._write_count() > 1:
+        if self.stored.write_count() > 1:
             self.stored.replace(self.read())
 
     def read(self) -> DataFrame:
         rows = self.stored.read()
-        return self.merge(rows) if self._write_count() > 1 else rows
-
-    def _write_count(self) -> int:
-        return self.stored.generation().count("write=*")
+        return self.merge(rows) if self.stored.write_count() > 1 else rows
 
     def _is_overdue(self) -> bool:
         generation = self.stored.generation()
         base = generation / f"write={_BASE_WRITE}"
         settled = base.size() if base.exists() else 0
         return (
-            self._write_count() > self.max_pending_writes
+            self.stored.write_count() > self.max_pending_writes
             or settled < (1 - self.max_pending_share) * generation.size()
         )

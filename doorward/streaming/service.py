@@ -28,7 +28,8 @@ class DetectionService:
     """The outputs of the live job in ``out_dir``; the serving tables may be in a database instead.
 
     Each output is a query of its own with its own clock and restart state, so a slow database
-    does not hold up the archive, and any of them can be run apart from the others.
+    does not hold up the archive. Outputs may run in separate applications, except that both rules
+    must share one if their table is in Parquet.
 
     By default each query reads the messages itself, which alerts soonest. With ``via_archive``
     the rules and counters follow the archive instead: messages are then fetched and parsed once

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,15 @@ def test_a_reader_keeps_its_rows_through_a_replacement(spark, folder):
     assert (rows(opened), rows(table.read())) == ([(0,)], [(7,)])
 
 
+def test_small_writes_from_several_threads_are_merged_and_still_happen_once(spark, folder):
+    table = ParquetTable(spark, folder, {"id": "bigint"}, max_small_writes=3)
+    for _ in range(2):
+        with ThreadPoolExecutor(2) as pool:
+            list(pool.map(lambda n: table.append(spark.newSession().range(n, n + 1), f"batch-{n}"), range(8)))
+    assert table.write_count() <= 3
+    assert rows(table.read()) == [(number,) for number in range(8)]
+
+
 def test_small_upserts_leave_the_bulk_alone_until_they_are_many(spark, folder):
     table = KeyedTable(spark, folder, TOTAL, add_up, max_pending_writes=3)
     table.initialize(ones(spark, 20_000))
