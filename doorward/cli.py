@@ -19,6 +19,7 @@ from doorward.plans.dashboard.panels import TimeRange
 from doorward.plans.dashboard.refresh import refresh_panels
 from doorward.plans.history.archive import read_archive
 from doorward.plans.history.replay import Replay
+from doorward.plans.models.classifier import SavedModels
 from doorward.plans.serving.loads import table_row_counts
 from doorward.session import build_session
 from doorward.sources.catalog import read_table
@@ -98,8 +99,20 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries on a data folder."""
     job = all_queries()[args.name]
-    places = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **places)
+    given = {"out_dir": args.out, "start": args.start, "end": args.end}
+    options = {name: value for name, value in given.items() if value is not None}
+    if refused := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(refused))}.")
+    _hand_over(job(spark, args.data, **options), args)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score archived addresses with the model that hostile_ip_classifier saved last."""
+    events = read_archive(spark, args.archive, args.start, args.end)
+    _hand_over(SavedModels(spark, args.models).score(events).orderBy("score", ascending=False), args)
+
+
+def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -131,7 +144,8 @@ def _time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    topic, listed, store, period, archive, data, rows = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
+    topic, listed, store, period, archive, data, rows, save = shared_options
     either = topic.add_mutually_exclusive_group(required=True)
     either.add_argument("--kafka", metavar="SERVERS", help="the broker's bootstrap servers")
     either.add_argument("--inbox", metavar="DIR", help="a message folder, in place of a broker")
@@ -149,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--archive", metavar="PATH", required=True, help="a flat archive or a daily history")
     data.add_argument("--data", metavar="DIR", required=True, help="the folder of the input tables")
     rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    save.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of printing it")
 
     parser = argparse.ArgumentParser(prog="doorward", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -177,10 +192,12 @@ def _parser() -> argparse.ArgumentParser:
         "--every-row", action="store_true", help="count superseded running totals too"
     )
     command(sql, store, rows).add_argument("statement", help="in Spark SQL")
-    single = command(query, data, rows)
+    single = command(query, data, period, rows, save)
     single.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     single.add_argument("--out", metavar="DIR", help="where the query keeps the tables it writes")
-    single.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of printing it")
+    command(score, archive, period, rows, save).add_argument(
+        "--models", metavar="DIR", required=True, help="the --out folder of the training run"
+    )
     commands.add_parser("list", help="List the queries.")
     return parser
 

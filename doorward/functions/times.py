@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+
 
 def floor_div(value: Column, divisor: int | Column) -> Column:
     """Exact integer division that rounds down, also below zero."""
@@ -35,6 +39,12 @@ def floor_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
 
 
+def floor_datetime(time: datetime, seconds: int) -> datetime:
+    """Like ``floor_time``, for a time that is given as an argument."""
+    time = time.astimezone(UTC)
+    return time - (time - _EPOCH) % timedelta(seconds=seconds)
+
+
 def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(time, DAY).cast("int"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorward.plans.counters import audits, rollup
@@ -10,11 +12,13 @@ from doorward.sources.catalog import read_table
 from doorward.sources.tables import ParquetTable
 
 
-def rollup_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rollup_counts_hourly(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: datetime | None = None
+) -> DataFrame:
     """Write a table of hourly totals per action, for charts over long ranges."""
     folder = out_dir or new_run_folder(spark, "rollup")
     table = ParquetTable(spark, f"{folder}/hourly_counts", rollup.HOURLY_COUNT)
-    table.replace(rollup.hourly_counts(read_table(spark, data_dir, "event_counts")))
+    rollup.refresh_hourly_counts(table, read_table(spark, data_dir, "event_counts"), start)
     return table.read()
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.times import HOUR, MICROS, floor_time, micros_between
+from doorward.functions.times import HOUR, MICROS, floor_datetime, floor_time, micros_between
 from doorward.operators.rules import WINDOW_SECONDS
 from doorward.schemas import Schema
+from doorward.sources.tables import ParquetTable
 
 HOURLY_COUNT: Schema = {
     "hour_start": "timestamp",
@@ -42,3 +45,12 @@ def hourly_counts(counts: DataFrame) -> DataFrame:
             F.min_by("window_start", F.struct(-F.col("count"), "window_start")).alias("peak_start"),
         )
     )
+
+
+def refresh_hourly_counts(table: ParquetTable, counts: DataFrame, start: datetime | None = None) -> None:
+    """Recompute the stored hours from the one that holds ``start``, or else all of them."""
+    if start is None:
+        table.replace(hourly_counts(counts))
+    else:
+        hour = floor_datetime(start, HOUR)
+        table.replace_where(F.col("hour_start") >= hour, hourly_counts(counts.where(F.col("window_start") >= hour)))

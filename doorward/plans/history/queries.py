@@ -42,20 +42,32 @@ def replay_archive_counts(
     return table.read().select(*EVENT_COUNTS.columns)
 
 
-def backfill_alerts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_alerts_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Recover the alerts that downtime and lateness cost, by merging a replay into the stored ones."""
     target = BackfilledTable(spark, out_dir or new_run_folder(spark, "backfill"), ALERTS)
     target.initialize(read_table(spark, data_dir, "alerts"))
-    replay = Replay(spark, table_path(data_dir, "event_archive"))
+    replay = Replay(spark, table_path(data_dir, "event_archive"), start, end)
     target.merge(replay.alerts(read_table(spark, data_dir, "blacklist")))
     return target.table.read()
 
 
-def backfill_counts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def backfill_counts_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
     """Fill the counters' outages and undercounts, by merging a recount of the archive into them."""
     target = BackfilledTable(spark, out_dir or new_run_folder(spark, "backfill"), EVENT_COUNTS)
     target.initialize(read_table(spark, data_dir, "event_counts"))
-    target.merge(Replay(spark, table_path(data_dir, "event_archive")).counts())
+    target.merge(Replay(spark, table_path(data_dir, "event_archive"), start, end).counts())
     return target.table.read()
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorward.functions.times import floor_datetime
 from doorward.operators import rules
 from doorward.operators.changelog import latest_per_window
 from doorward.operators.constraints import filter_valid
@@ -16,15 +17,9 @@ from doorward.schemas import TableSpec
 from doorward.sources.serving import LoadReport, ServingTable
 from doorward.sources.tables import ParquetTable
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
 _WINDOW = timedelta(seconds=rules.WINDOW_SECONDS)
 
 
-def _window_start(time: datetime) -> datetime:
-    time = time.astimezone(UTC)
-    return time - (time - _EPOCH) % _WINDOW
-
-
 class Replay:
     """The archived events of a time range, by default all of them. In a replay nothing is late.
 
@@ -38,8 +33,8 @@ class Replay:
         start: datetime | None = None,
         end: datetime | None = None,
     ):
-        self.start = start and _window_start(start)
-        self.end = end and _window_start(end) + _WINDOW - timedelta.resolution
+        self.start = start and floor_datetime(start, rules.WINDOW_SECONDS)
+        self.end = end and floor_datetime(end, rules.WINDOW_SECONDS) + _WINDOW - timedelta.resolution
         self.events = read_archive(spark, archive, self.start, self.end)
 
     def alerts(self, blacklist: Blacklist) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -9,18 +10,21 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import PolynomialExpansion, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.operators.verdicts import latest_verdicts
 from doorward.plans.hunting.profiles import activity_profiles
 from doorward.schemas import Schema
 from doorward.sources.catalog import literal_table
+from doorward.sources.files import Folder
 
 QUALITY: Schema = {"hostile_ips": "bigint", "harmless_ips": "bigint", "area_under_roc": "double"}
 
 _NOT_FEATURES = ("ip", "label", "split")
 
+log = logging.getLogger(__name__)
+
 
 def behaviour_features(events: DataFrame) -> DataFrame:
     """Numbers that describe what each address did. None of them depends on the address's text."""
@@ -75,3 +79,26 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
         area = evaluator.evaluate(held_out.select("score", F.col("label").cast("double")))
     return literal_table(scored.sparkSession, [(hostile, harmless, area)], QUALITY)
+
+
+class SavedModels:
+    """Trained models as ``hostile_ip_model/version=<n>`` folders, each with its test result."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = Folder(spark, folder) / "hostile_ip_model"
+
+    def add(self, model: PipelineModel, quality: DataFrame) -> None:
+        """Publish a new version, which appears only once it is complete."""
+        staged, version = self.folder.scratch(), self.folder.next("version")
+        model.save((staged / "model").path)
+        quality.write.parquet((staged / "quality").path)
+        staged.move_to(version)
+        log.info("saved %s; on held-out verdicts: %s", version.path, quality.first().asDict())
+
+    def score(self, events: DataFrame) -> DataFrame:
+        """Score the events' addresses by the last version. It suits a time span like that it learned from."""
+        version = self.folder.last("version")
+        if not version:
+            raise FileNotFoundError(f"No model has been saved in {self.folder.path}.")
+        model = PipelineModel.load((self.folder / f"version={version}/model").path)
+        return with_score(behaviour_features(events), model).select("ip", "score")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,11 @@ from doorward.operators.events import decode_events
 from doorward.plans.models import classifier, clusters, discovery, drift, forecast, outliers
 from doorward.session import new_run_folder, pin
 from doorward.sources.catalog import read_table
-from doorward.sources.files import Folder
 from doorward.sources.tables import ParquetTable
 
 FORECAST_WEEK = datetime(2025, 3, 24, tzinfo=UTC)
 TEST_VERDICTS_FROM = datetime(2025, 4, 7, tzinfo=UTC)
 
-log = logging.getLogger(__name__)
-
 
 def hostile_ip_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train on the earlier verdicts, test on the later ones, and score every archived address.
@@ -30,12 +26,8 @@ def hostile_ip_classifier(spark: SparkSession, data_dir: str, out_dir: str | Non
     labelled = pin(classifier.with_labels(features, verdicts, TEST_VERDICTS_FROM))
     model = classifier.train(labelled)
     scored = classifier.with_score(labelled, model)
-    quality = classifier.held_out_quality(scored)
-
-    saved = (Folder(spark, out_dir or new_run_folder(spark, "models")) / "hostile_ip_model").next("version")
-    model.save((saved / "model").path)
-    quality.write.parquet((saved / "quality").path)
-    log.info("saved %s; on held-out verdicts: %s", saved.path, quality.first().asDict())
+    saved = classifier.SavedModels(spark, out_dir or new_run_folder(spark, "models"))
+    saved.add(model, classifier.held_out_quality(scored))
     return scored.select("ip", "label", "split", "score")
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorward.functions.times import utc_day
+from doorward.functions.times import DAY, floor_datetime, utc_day
 from doorward.operators.bloom import filter_certainly_absent
 from doorward.operators.events import filter_action, filter_attributable, filter_present
+from doorward.plans.history.archive import read_archive
 from doorward.schemas import ACTIONS, Schema
+from doorward.sources.tables import ParquetTable
 
 DAILY_SKETCH: Schema = {"day": "date", "events": "bigint", "sketch": "binary"}
 
@@ -31,6 +34,15 @@ def daily_sketches(events: DataFrame, log_buckets: int = 14) -> DataFrame:
     )
 
 
+def refresh_daily_sketches(table: ParquetTable, archive: str, start: datetime | None = None) -> None:
+    """Sketch the archive's days anew from the one that holds ``start``, or else all of them."""
+    if start is None:
+        table.replace(daily_sketches(read_archive(table.spark, archive)))
+    else:
+        day = floor_datetime(start, DAY)
+        table.replace_where(F.col("day") >= day.date(), daily_sketches(read_archive(table.spark, archive, day)))
+
+
 def rolling_unique_ips(sketches: DataFrame, days: int = 7) -> DataFrame:
     """The estimated addresses of each day, and of the ``days`` up to it, from the sketches alone."""
     is_own = F.col("age") == 0

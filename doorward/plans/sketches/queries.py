@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doorward.operators.bloom import FILTER_BLOCK, build_filter
 from doorward.operators.events import decode_events
 from doorward.plans.sketches import addresses
 from doorward.session import new_run_folder
-from doorward.sources.catalog import read_table
+from doorward.sources.catalog import read_table, table_path
 from doorward.sources.tables import ParquetTable
 
 
-def approx_unique_ips_rolling(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_unique_ips_rolling(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: datetime | None = None
+) -> DataFrame:
     """Store a sketch per day, and estimate the active addresses per day and week from those."""
     folder = out_dir or new_run_folder(spark, "sketches")
     sketches = ParquetTable(spark, f"{folder}/daily_ip_sketches", addresses.DAILY_SKETCH)
-    sketches.replace(addresses.daily_sketches(read_table(spark, data_dir, "event_archive")))
+    addresses.refresh_daily_sketches(sketches, table_path(data_dir, "event_archive"), start)
     return addresses.rolling_unique_ips(sketches.read())
 
 

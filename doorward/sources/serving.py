@@ -16,6 +16,7 @@ from doorward.operators.constraints import StampedRows, stamp_rows
 from doorward.schemas import ALERTS, EVENT_COUNTS, TableSpec
 from doorward.session import pin
 from doorward.sources.database import Database, DatabaseTable
+from doorward.sources.files import Folder
 from doorward.sources.tables import ParquetTable, in_few_files
 
 
@@ -101,7 +102,7 @@ class ServingTable:
         stable = rows if rows.is_cached else pin(rows)
         return stamp_rows(stable, self.spec, loaded_at or datetime.now(UTC))
 
-    def swap_in(self, staged) -> None:
+    def swap_in(self, staged: Folder | str) -> None:
         with self._id_lock:
             self.stored.replace_with_staged(staged)
             self._last_id = None

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.schemas import Schema, ddl
@@ -80,6 +80,10 @@ class ParquetTable:
         """Swap in new rows, which may be computed from the old. On failure the old ones stay."""
         self.replace_with_staged(self.stage(rows))
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Swap the rows that meet the condition for new ones, and keep the others."""
+        self.replace(self.read().where(~condition.eqNullSafe(True)).unionByName(rows))
+
     def stage(self, rows: DataFrame) -> Folder:
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in self.schema.items()])
         return self.folder.stage(typed, self.partition_by)

@@ -6,7 +6,7 @@ returns what it stored. Run again with the same ``out_dir``, it resumes where it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
@@ -57,7 +57,7 @@ class _Run:
     def backlog(self) -> DataFrame:
         return stream_table(self.spark, self.data_dir, "topic_messages")
 
-    def hourly_deliveries(self):
+    def hourly_deliveries(self) -> Iterator[datetime]:
         return self.inbox.deliver_hourly(self.table("topic_messages"))
 
     def deliver_half(self, number: int) -> None:
@@ -119,7 +119,7 @@ def stream_changing_blacklist(spark: SparkSession, data_dir: str, out_dir: str |
     blacklist = StoredBlacklist(spark, run.folder)
     blacklist.initialize(run.table("blacklist"))
 
-    def deliveries():
+    def deliveries() -> Iterator[None]:
         yield run.deliver_half(1)
         blacklist.apply(run.table("blacklist_updates").where(F.col("effective_at") <= HALF_TIME))
         yield run.deliver_half(2)

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -37,6 +38,12 @@ _POLL_SECONDS = 0.2
 _starting = threading.RLock()
 
 
+class Output(Protocol):
+    """A table that knows which writes it has taken."""
+
+    def has_write(self, write_id: str) -> bool: ...
+
+
 class MissingStateError(RuntimeError):
     """An output holds rows, but the restart state that wrote them is not there."""
 
@@ -82,7 +89,7 @@ class Launcher:
             return writer.option("checkpointLocation", f"{self.state_dir}/{name}").start()
 
     def sink_batches(
-        self, stream: DataFrame, name: str, write: Callable[[DataFrame, int], None], *tables
+        self, stream: DataFrame, name: str, write: Callable[[DataFrame, int], None], *tables: Output
     ) -> StreamingQuery:
         """Hand each batch of new or changed rows to ``write``, which stores them in ``tables``.
 

@@ -1,6 +1,8 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from doorward.cli import main
 from doorward.jobs import all_queries
 from doorward.sources.serving import ServingStore
@@ -60,6 +62,11 @@ def test_a_query_keeps_its_tables_and_its_result_where_it_is_told(spark, awkward
     assert spark.read.parquet(f"{folder}/result").count() > 0
 
 
+def test_a_time_range_is_refused_by_a_query_that_would_ignore_it(spark, awkward_dir):
+    with pytest.raises(SystemExit, match="takes no start"):
+        main(["query", "total_alerts", "--data", awkward_dir, "--start", "2025-03-30"])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

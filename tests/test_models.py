@@ -8,9 +8,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from doorward.cli import main
 from doorward.plans.models import classifier, clusters, discovery, drift, forecast, queries
 from doorward.schemas import ACTIONS
-from doorward.sources.catalog import read_table
+from doorward.sources.catalog import read_table, table_path
 from doorward.sources.tables import ParquetTable
 from tests.compare import records, rows, stated_rows
 from tests.samples import at, blacklist_of, event, events_of, moment
@@ -46,6 +47,10 @@ def test_the_saved_classifier_separates_held_out_addresses(spark, recorded_dir,
     again = classifier.with_score(features, PipelineModel.load(f"{saved}/model"))
     assert rows(again, "ip", "score") == [(row[0], row[3]) for row in scored]
 
+    archive = table_path(recorded_dir, "event_archive")
+    main(["score", "--models", folder, "--archive", archive, "--save", f"{folder}/scores"])
+    assert rows(spark.read.parquet(f"{folder}/scores")) == rows(again, "ip", "score")
+
 
 def test_scores_depend_neither_on_test_labels_nor_on_the_address_text(spark, recorded_dir):
     def scores(events, verdicts):
