@@ -46,6 +46,15 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return salted_join(facts, table, on, how)
 
 
+def filter_groups(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
+    """The rows of the groups that meet an aggregate condition, at the price of reading them twice.
+
+    A window would shuffle and sort every row for this, and put each group in a single task.
+    """
+    wanted = rows.groupBy(*keys).agg(having.alias("_is_wanted")).where("_is_wanted")
+    return lookup(rows, wanted.select(*keys), keys, "left_semi")
+
+
 def salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Split the facts of each hot key into pieces, and give every piece a copy of the key's table rows."""
     if facts.isStreaming:

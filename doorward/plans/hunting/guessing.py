@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from doorward.functions.network import subnet_of
 from doorward.functions.times import MICROS, MINUTE, floor_div, floor_time, slot_of, utc_day
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
+from doorward.operators.lookup import filter_groups
 from doorward.operators.ordered import in_overlapping_chunks
 from doorward.operators.rules import BURST_THRESHOLD, WINDOW_SECONDS, burst_severity
 from doorward.schemas import LOGIN_FAIL, LOGIN_OK
@@ -58,19 +59,23 @@ def successes_after_failures(
     """Successful logins that end a run of more than ``threshold`` recent failures.
 
     Every failure is credited to the address's next success, in the chunk of time that holds it.
+    A count first shows in which few chunks that can happen; only their events are put in order.
     """
     lookback = lookback_seconds * MICROS
     width = lookback * _LOOKBACKS_PER_CHUNK
     at, success = F.col("at"), F.col("next_success")
+    failures, got_in = F.count_if(is_action(LOGIN_FAIL)), F.bool_or(is_action(LOGIN_OK))
+    logins = filter_action(filter_attributable(events), LOGIN_FAIL, LOGIN_OK)
+    timed = logins.select("ip", "action", F.unix_micros("event_time").alias("at"))
+    attempts = in_overlapping_chunks(timed, "at", lookback, width)
     instants = (
-        filter_action(filter_attributable(events), LOGIN_FAIL, LOGIN_OK)
-        .groupBy("ip", F.unix_micros("event_time").alias("at"))
-        .agg(F.count_if(is_action(LOGIN_FAIL)).alias("failures"), F.bool_or(is_action(LOGIN_OK)).alias("got_in"))
+        filter_groups(attempts, ["chunk", "ip"], (failures > threshold) & got_in)
+        .groupBy("chunk", "ip", "at")
+        .agg(failures.alias("failures"), got_in.alias("got_in"))
     )
     from_the_end = Window.partitionBy("chunk", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        in_overlapping_chunks(instants, "at", lookback, width)
-        .withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
+        instants.withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
         .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, width) == F.col("chunk")))
         .groupBy("chunk", "ip", F.timestamp_micros(success).alias("success_at"))
         .agg(F.sum("failures").alias("failures"), F.timestamp_micros(F.min(at)).alias("first_failure_at"))
