@@ -19,15 +19,25 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
         .distinct()
     )
-    while not _are_stars(links):
-        links = pin(_small_star(_large_star(links)))
+    while not (tangles := pin(_tangles(links))).isEmpty():
+        links = pin(_small_star(_large_star(links, tangles)))
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours, of which a giant component's root has many, on to its smallest."""
-    smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = lookup(links, smallest, ["root"], "left")
+def _tangles(links: DataFrame) -> DataFrame:
+    """The nodes that point to a root and are part of another link too, with their ``smallest`` root."""
+    ends = links.withColumn("end", F.explode(F.array("node", "root")))
+    return (
+        ends.groupBy("end")
+        .agg(F.min("root").alias("smallest"), F.count("*").alias("links"))
+        .where((F.col("smallest") < F.col("end")) & (F.col("links") > 1))
+        .select(F.col("end").alias("root"), "smallest")
+    )
+
+
+def _large_star(links: DataFrame, tangles: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours, however many it has, on to its smallest neighbour."""
+    moved = lookup(links, tangles, ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
@@ -36,10 +46,3 @@ def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return links.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points to a root is part of no other link."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
-    tangled = ends.groupBy("end").agg(((F.min("side") == 0) & (F.count("*") > 1)).alias("is_tangled"))
-    return tangled.where("is_tangled").isEmpty()

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from doorward.operators.events import with_blacklisted
 from doorward.plans.links.kinship import scanned_ports
-from doorward.session import pin
+from doorward.session import default_settings, pin
+
+# Spark would otherwise keep every shuffle partition of cached rows, and start a task for each in every step.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def spread_risk(
@@ -20,11 +23,9 @@ def spread_risk(
     whole run. That also bounds the edges of any one address.
     """
     of_address = Window.partitionBy("ip")
-    edges = (
-        with_blacklisted(scanned_ports(events), blacklist)
-        .withColumn("ports", F.count("*").over(of_address))
-        .persist()
-    )
+    edges = with_blacklisted(scanned_ports(events), blacklist).withColumn("ports", F.count("*").over(of_address))
+    with default_settings(events.sparkSession, _SIZE_CACHED_PARTITIONS):
+        edges.persist()
     try:
         seeds = edges.where("blacklisted").agg(F.count_distinct("ip")).first()[0]
         start = F.col("blacklisted").cast("double") / max(seeds, 1)
