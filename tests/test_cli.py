@@ -71,3 +71,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == all_queries().keys()
+
+
+def test_the_catalogue_of_jobs_is_current():
+    catalogue = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    for name, job in all_queries().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in catalogue
