@@ -59,8 +59,9 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild both serving tables from the archive, for a time range or for all of it."""
     store = ServingStore(spark, args.out, _database(args))
-    history = Replay(spark, args.archive, args.start, args.end)
-    loads = {store.alerts: history.alerts(_blacklist(spark, args)), store.event_counts: history.counts()}
+    history = Replay(spark, args.archive, args.start, args.end, args.window)
+    alerts = history.alerts(_blacklist(spark, args), args.threshold, args.high_above)
+    loads = {store.alerts: alerts, store.event_counts: history.counts()}
     _show(table_row_counts({table: history.rebuild(table, rows) for table, rows in loads.items()}))
 
 
@@ -144,8 +145,8 @@ def _time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(8)]
-    topic, listed, store, period, archive, data, rows, save = shared_options
+    shared_options = [argparse.ArgumentParser(add_help=False) for _ in range(9)]
+    topic, listed, rule, store, period, archive, data, rows, save = shared_options
     either = topic.add_mutually_exclusive_group(required=True)
     either.add_argument("--kafka", metavar="SERVERS", help="the broker's bootstrap servers")
     either.add_argument("--inbox", metavar="DIR", help="a message folder, in place of a broker")
@@ -156,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     either = listed.add_mutually_exclusive_group(required=True)
     either.add_argument("--blacklist", metavar="PATH", help="a Parquet table with an ip column")
     either.add_argument("--blocked", metavar="IP", nargs="*", help="the blacklisted addresses")
+    rule.add_argument("--window", type=int, default=rules.WINDOW_SECONDS, help="seconds in a window")
+    rule.add_argument("--threshold", type=int, default=rules.BURST_THRESHOLD, help="failures that are no burst yet")
+    rule.add_argument("--high-above", type=int, default=rules.HIGH_ABOVE, help="failures that are still medium")
     store.add_argument("--out", metavar="DIR", required=True, help="the folder of the job's tables")
     store.add_argument("--jdbc-url", metavar="URL", help="keep alerts and event_counts in this database")
     period.add_argument("--start", type=_time, help="ISO time; UTC unless it names a zone")
@@ -173,19 +177,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    live = command(serve, topic, listed, store)
+    live = command(serve, topic, listed, rule, store)
     live.add_argument("--state", metavar="DIR", required=True, help="the folder of the restart state")
     live.add_argument("--starting-offsets", default="latest", help="where a first run begins in a topic")
     live.add_argument("--interval", type=int, default=0, help="seconds from one batch to the next")
     live.add_argument("--until-done", action="store_true", help="stop once the backlog is read")
     live.add_argument("--via-archive", action="store_true", help="feed the rules from the archive")
     live.add_argument("--also", nargs="+", default=[], choices=COMPANIONS, metavar="JOB", help="any of: %(choices)s")
-    live.add_argument("--window", type=int, default=rules.WINDOW_SECONDS, help="seconds in a window")
     live.add_argument("--lateness", type=int, default=rules.LATENESS_SECONDS, help="seconds to wait for stragglers")
-    live.add_argument("--threshold", type=int, default=rules.BURST_THRESHOLD, help="failures that are no burst yet")
-    live.add_argument("--high-above", type=int, default=rules.HIGH_ABOVE, help="failures that are still medium")
     command(publish, archive, period, topic)
-    command(replay, archive, period, listed, store)
+    command(replay, archive, period, listed, rule, store)
     command(reload, data, store)
     command(compact, store)
     command(dashboard, store, period, rows).add_argument(

@@ -17,8 +17,6 @@ from doorward.schemas import TableSpec
 from doorward.sources.serving import LoadReport, ServingTable
 from doorward.sources.tables import ParquetTable
 
-_WINDOW = timedelta(seconds=rules.WINDOW_SECONDS)
-
 
 class Replay:
     """The archived events of a time range, by default all of them. In a replay nothing is late.
@@ -32,27 +30,32 @@ class Replay:
         archive: str,
         start: datetime | None = None,
         end: datetime | None = None,
+        window_seconds: int = rules.WINDOW_SECONDS,
     ):
-        self.start = start and floor_datetime(start, rules.WINDOW_SECONDS)
-        self.end = end and floor_datetime(end, rules.WINDOW_SECONDS) + _WINDOW - timedelta.resolution
+        self.windowing = rules.Windowing(window_seconds)
+        self.start = start and floor_datetime(start, window_seconds)
+        self.end = end and floor_datetime(end, window_seconds) + timedelta(seconds=window_seconds, microseconds=-1)
         self.events = read_archive(spark, archive, self.start, self.end)
 
-    def alerts(self, blacklist: Blacklist) -> DataFrame:
-        return rules.alerts_of_both_rules(self.events, blacklist)
+    def alerts(
+        self, blacklist: Blacklist, threshold: int = rules.BURST_THRESHOLD, high_above: int = rules.HIGH_ABOVE
+    ) -> DataFrame:
+        return rules.alerts_of_both_rules(self.events, blacklist, self.windowing, threshold, high_above)
 
     def counts(self) -> DataFrame:
-        return rules.action_counts(self.events)
+        return rules.action_counts(self.events, self.windowing)
 
     def rebuild(self, table: ServingTable, rows: DataFrame) -> LoadReport:
-        """Replace the table's rows within the range by replayed ones, and keep those outside it.
+        """Replace the stored and quarantined rows within the range, and keep those outside it.
 
         A replayed row counts as inserted when its window ended, so a rerun gives the same rows.
         """
         rows = rows.withColumn("created_at", F.col("window_end"))
         if self.start or self.end:
             start = F.col("window_start")
-            outside = (start < F.lit(self.start)) | (start > F.lit(self.end))
-            rows = rows.unionByName(table.read().where(outside).drop("id"))
+            outside = start.isNull() | (start < F.lit(self.start)) | (start > F.lit(self.end))
+            earlier = table.read().drop("id").unionByName(table.quarantine.read().drop("violations"))
+            rows = rows.unionByName(earlier.where(outside))
         return table.replace(rows)
 
 

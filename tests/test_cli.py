@@ -43,6 +43,13 @@ def test_further_jobs_run_beside_the_service_under_its_policy(spark, folder):
     assert {table: spark.read.parquet(f"{folder}/{table}").count() for table in sizes} == sizes
 
 
+def test_a_replay_takes_the_same_rule_settings_as_the_live_job(spark, tmp_path):
+    archive = write_data_dir(tmp_path, event_archive=[event(1), event(31), event(59)]) + "/event_archive.parquet"
+    settings = ["--window", "60", "--threshold", "1", "--high-above", "2", "--end", "2025-03-31T00:00:10"]
+    main(["replay", "--archive", archive, "--blocked", "--out", f"{tmp_path}/out", *settings])
+    assert rows(ServingStore(spark, f"{tmp_path}/out").alerts.read(), "count", "severity") == [(3, "high")]
+
+
 def test_reload_prints_its_audit(spark, awkward_dir, folder, capsys):
     main(["reload", "--data", awkward_dir, "--out", folder])
     assert re.search(rf"alerts\| +{ServingStore(spark, folder).alerts.read().count()}\|", capsys.readouterr().out)

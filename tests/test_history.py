@@ -44,6 +44,16 @@ def test_a_ranged_replay_rebuilds_whole_windows_and_keeps_the_rest(spark, folder
     assert rows(table.read(), "window_start", "count") == [(at(-30), 99), (at(0), 2), (at(30), 1), (at(60), 99)]
 
 
+def test_a_ranged_replay_keeps_what_was_quarantined_outside_its_range(spark, folder):
+    events_of(spark, [event(0, action=None)]).write.parquet(f"{folder}/archive")
+    table = ServingTable(spark, folder, EVENT_COUNTS)
+    table.append(counters_of(spark, [counter(start, None, 99) for start in (-30, 0)]).drop("id"))
+
+    replay = Replay(spark, f"{folder}/archive", moment(0))
+    replay.rebuild(table, replay.counts())
+    assert rows(table.quarantine.read(), "window_start", "count") == [(at(-30), 99), (at(0), 1)]
+
+
 def test_replayed_and_quarantined_counters_add_up_to_the_timed_events(spark, awkward_dir, folder):
     for _ in range(2):
         kept = queries.replay_archive_counts(spark, awkward_dir, folder)
