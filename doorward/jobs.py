@@ -1,4 +1,4 @@
-"""All queries by name, gathered from the ``queries`` module of each subject."""
+"""All queries on security events by name, gathered from the ``queries`` module of each subject."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import doorward
+from doorward import plans, streaming
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Each takes a session and a data folder; those that write tables also take ``out_dir``."""
-    found = pkgutil.walk_packages(doorward.__path__, "doorward.")
+    found = (entry for top in (plans, streaming) for entry in pkgutil.walk_packages(top.__path__, f"{top.__name__}."))
     modules = [import_module(entry.name) for entry in found if entry.name.endswith(".queries")]
     return {
         name: function

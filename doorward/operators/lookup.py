@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, IntegralType, StringType
 
 from doorward.session import pin, shuffle_tasks
 
@@ -22,11 +22,13 @@ _PIECES_PER_TASK = 4
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The memory that a table of flat columns takes as a hash table, from its actual values."""
+    """The memory that a table of flat columns and integer arrays takes as a hash table, from its actual values."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, IntegralType):
+            size += 8 * F.coalesce(F.array_size(field.name) + 2, F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}.")
     return table.agg(F.sum(size)).first()[0] or 0

@@ -28,6 +28,10 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
+    def uri(self) -> str:
+        """The location with its scheme, for libraries that do not know Spark's default file system."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def make_local(self) -> str:
         """Create the folder, and return its path as programs outside Spark spell it."""
         address = self._system.makeQualified(self._location).toUri()
