@@ -33,9 +33,10 @@ _DECISIVE_WORDS = frozenset(
     "no not never without only later lesser affero nc nd sa noncommercial noderivatives sharealike".split()
 )
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
-_COMPRESSION_LEVEL = 6
+# A negative level leaves literals uncoded, so a saving measures matched wording and not a luckier Huffman table.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(-1, source_size=4096, min_match=4)
 # Savings are noisy by a few bytes, so all templates that come this close to the leader win with it.
-_CLOSE_TO_LEADER = 0.75
+_CLOSE_TO_LEADER = 0.7
 
 _NOTICE = pa.struct(
     [
@@ -95,7 +96,7 @@ def _spelled(word: re.Match) -> str:
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, dict_data=raw)
+    return zstandard.ZstdCompressor(compression_params=_COMPRESSION, dict_data=raw)
 
 
 def _as_bytes(words: Sequence[str]) -> bytes:
@@ -110,8 +111,7 @@ class _Dictionary:
         self.wording = [_spelled(word) for word in _WORD.finditer(template.text)]
         text = _as_bytes(self.wording)
         self.compress = _compressor(text).compress
-        # Amid other text, entropy coding has already halved the bytes, and a match costs about four.
-        self.full_saving = min(len(plain.compress(text)) - len(self.compress(text)), len(text) // 2 - 4)
+        self.full_saving = len(plain.compress(text)) - len(self.compress(text))
 
 
 @dataclass(frozen=True)
