@@ -2,8 +2,8 @@
 
 A window partitioned by address alone would sort all of a gateway's traffic in one task. The
 operators here cut each key's line into chunks, work inside every chunk on its own, and pass only
-a summary of each chunk along the key. Callers aggregate equal positions first, which bounds a
-chunk by its width and the summaries by the length of the line, whatever the traffic.
+a summary of each chunk along the key. Callers aggregate equal positions first, so a chunk holds
+no more rows than it is wide, and a chunk that a flood has filled is cut into narrower ones.
 """
 
 from __future__ import annotations
@@ -14,11 +14,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.times import MICROS, MINUTE, ceil_div, floor_div, plus_seconds
+from doorward.operators.lookup import lookup
 from doorward.session import pin
 
 # The default width of a chunk of epoch microseconds: some 8,000 chunks for four weeks of one key.
 CHUNK_MICROS = 5 * MINUTE * MICROS
 
+CHUNK_ROWS_SETTING = "spark.doorward.chunkRows"
+DEFAULT_CHUNK_ROWS = 250_000
+
+
+def with_chunk(rows: DataFrame, keys: Sequence[str], position: str, width: int = CHUNK_MICROS) -> DataFrame:
+    """Add ``_chunk``, the position at which the row's chunk of its key's line begins.
+
+    A chunk with more than ``spark.doorward.chunkRows`` rows is cut into chunks only that many positions wide,
+    however the flood is spread inside it.
+    """
+    max_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    inside = F.pmod(F.col(position), F.lit(width))
+    chunked = pin(rows).withColumn("_chunk", F.col(position) - inside)
+    if width <= max_rows:
+        return chunked
+    flooded = chunked.groupBy("_chunk", *keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows)
+    if flooded.isEmpty():
+        return chunked
+    start = F.when(F.col("_rows").isNull(), F.col("_chunk")).otherwise(F.col(position) - inside % max_rows)
+    return lookup(chunked, flooded, ["_chunk", *keys], "left").select(*rows.columns, start.alias("_chunk"))
+
 
 def running_before(
     rows: DataFrame,
@@ -37,14 +59,12 @@ def running_before(
     sums, maxima = sums or {}, maxima or {}
     folds = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     chunk = ["_chunk", *keys]
-    chunked = pin(rows).select(
-        "*",
-        floor_div(F.col(position), chunk_width).alias("_chunk"),
-        *[F.col(source).alias(name) for name, source in {**sums, **maxima}.items()],
+    chunked = with_chunk(rows, keys, position, chunk_width).select(
+        "*", *[F.col(source).alias(name) for name, source in {**sums, **maxima}.items()]
     )
 
     # All that came before a chunk enters it as one more row, placed just ahead of its start.
-    chunk_start = F.col("_chunk") * chunk_width
+    chunk_start = F.col("_chunk")
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy(*chunk)
@@ -78,7 +98,7 @@ def with_previous(
     The fields also give the order and tell a key's rows apart. The first is the integer position.
     """
     in_chunk = Window.partitionBy("_chunk", *keys).orderBy(*fields)
-    marked = rows.withColumn("_chunk", floor_div(F.col(fields[0]), chunk_width)).select(
+    marked = with_chunk(rows, keys, fields[0], chunk_width).select(
         *rows.columns,
         F.lag(F.struct(*fields)).over(in_chunk).alias("previous"),
         F.lead(fields[0]).over(in_chunk).isNull().alias("_closes_chunk"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.functions.times import ceil_div, floor_div
@@ -25,6 +25,7 @@ from doorward.operators.lookup import lookup
 from doorward.session import pin, shuffle_tasks
 
 TILE_ROWS = 256
+SEGMENT_WIDTH = 4096
 
 _GROUP_FACTS = ["group", "size", "owners", "first_owner"]
 
@@ -67,46 +68,43 @@ class SetMatches:
 
 
 def match_sets(
-    items: DataFrame, overlap: Overlap, min_size: int = 1, tile_rows: int = TILE_ROWS
+    items: DataFrame, overlap: Overlap, min_size: int = 1, tile_rows: int = TILE_ROWS, segment_width: int = SEGMENT_WIDTH
 ) -> SetMatches:
-    """Match the sets given as distinct rows of ``owner`` and ``token``.
+    """Match the sets given as distinct rows of ``owner`` and integer ``token``.
 
-    A set is held as one array, so tokens must come from a bounded range, such as ports.
+    A set may be of any size. It is held and intersected in segments, each for a range of ``segment_width`` tokens.
     """
-    held = pin(
-        items.groupBy("owner")
-        .agg(F.collect_list("token").alias("tokens"), F.count("*").alias("size"))
-        .where(F.col("size") >= max(min_size, overlap.at_least))
-    ).select("owner", "size", F.explode("tokens").alias("token"))
+    items = pin(items)
+    sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= max(min_size, overlap.at_least))
+    held = lookup(items, sizes, ["owner"])
     holders = held.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    shared = lookup(held, holders, ["token"])
+    # Sums of hashes identify a set without putting its tokens in order.
+    digests = [F.sum(F.xxhash64(F.lit(seed), "token").cast("decimal(28, 0)")) for seed in range(3)]
     sets = pin(
-        lookup(held, holders, ["token"])
-        .groupBy("owner", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token")))["token"].alias("tokens"))
-        .where(F.size("tokens") >= overlap.needed(F.col("size")))
-        .withColumn("group", F.unhex(F.sha2(F.to_json(F.struct("size", "tokens")), 224)))
+        shared.groupBy("owner", "size")
+        .agg(F.count("*").alias("shareable"), F.unhex(F.md5(F.concat_ws(",", "size", *digests))).alias("group"))
+        .where(F.col("shareable") >= overlap.needed(F.col("size")))
     )
     groups = pin(
-        sets.groupBy("group", "size", "tokens").agg(
-            F.count("*").alias("owners"), F.min("owner").alias("first_owner")
-        )
+        sets.groupBy("group", "size", "shareable").agg(F.count("*").alias("owners"), F.min("owner").alias("first_owner"))
     )
+    tokens = lookup(shared.drop("size").withColumnRenamed("owner", "first_owner"), groups, ["first_owner"])
+    facts, segment = F.struct(*_GROUP_FACTS), floor_div(F.col("token"), segment_width).alias("segment")
+    segments = pin(tokens.groupBy(*_GROUP_FACTS, segment).agg(F.collect_list("token").alias("tokens")))
 
-    def side(name: str) -> DataFrame:
-        return groups.select(
-            F.col("group").alias(f"group_{name}"),
-            F.col("tokens").alias(f"tokens_{name}"),
-            F.struct(*_GROUP_FACTS).alias(name),
-        )
+    def with_side(pairs: DataFrame, name: str, *also_on: str) -> DataFrame:
+        joined = lookup(pairs.withColumnRenamed(f"group_{name}", "group"), segments, ["group", *also_on])
+        return joined.withColumn(name, facts).withColumnRenamed("tokens", f"tokens_{name}").drop(*_GROUP_FACTS)
 
+    candidates = _candidates(_signatures(tokens, overlap), overlap, tile_rows)
     between_groups = (
-        _candidates(_signatures(groups, overlap), overlap, tile_rows)
-        .join(side("b"), "group_b")
-        .join(side("a"), "group_a")
-        .select("a", "b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"))
+        with_side(with_side(candidates, "b"), "a", "segment")
+        .groupBy("a", "b")
+        .agg(F.sum(F.size(F.array_intersect("tokens_a", "tokens_b"))).alias("shared"))
         .where(F.col("shared") >= overlap.needed(F.col("a.size")))
     )
-    within_groups = side("a").where(F.col("a.owners") > 1).select("a", "a", F.size("tokens_a"))
+    within_groups = groups.where(F.col("owners") > 1).select(facts, facts, "shareable")
     return SetMatches(sets.select("owner", "group"), between_groups.union(within_groups))
 
 
@@ -133,15 +131,16 @@ def owner_pairs(members: DataFrame, pairs: DataFrame, tile_rows: int = TILE_ROWS
     )
 
 
-def _signatures(groups: DataFrame, overlap: Overlap) -> DataFrame:
+def _signatures(tokens: DataFrame, overlap: Overlap) -> DataFrame:
     """Two sets meet at the level of the larger, so a set also signs at the next few levels up."""
     size = F.col("size")
     colours = F.pow(F.lit(2), "level").cast("int")
-    prefix_length = (F.size("tokens") - overlap.needed(size) + colours + 1).cast("int")
+    prefix_length = F.col("shareable") - overlap.needed(size) + colours + 1
     levels = F.sequence(overlap.level(size), overlap.level(overlap.largest_partner(size)))
     return (
-        groups.withColumn("level", F.explode(levels))
-        .select("group", "size", "level", F.explode(F.slice("tokens", 1, prefix_length)).alias("token"))
+        tokens.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("holders", "token")))
+        .withColumn("level", F.explode(levels))
+        .where(F.col("rank") <= prefix_length)
         .groupBy("group", "size", "level", F.pmod(F.xxhash64("token"), colours))
         .agg(F.sort_array(F.collect_list("token")).alias("alike"))
         .select("group", "size", "level", "alike", F.posexplode("alike").alias("place", "high"))

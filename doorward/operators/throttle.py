@@ -3,7 +3,7 @@
 Whether a row passes depends on the last one that did, which is sequential by nature. But the past
 reaches a block of time only through the wait that is left when it begins, and that has few
 possible values. So each block works out on its own what wait it would leave for each of them, and
-only these small tables are chained along the key.
+only these small tables are chained: within each span of many blocks, and then from span to span.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from doorward.functions.times import floor_div
 
+_BLOCKS_PER_SPAN = 128
+
 
 def throttle(rows: DataFrame, keys: Sequence[str], slot: str, wait: int, block_size: int = 360) -> DataFrame:
     """The keys and ``slot`` of each row that passes, and how many rows it ``suppressed``.
@@ -26,31 +28,32 @@ def throttle(rows: DataFrame, keys: Sequence[str], slot: str, wait: int, block_s
     def advance(last_passed: Column, next_slot: Column) -> Column:
         return F.when(next_slot >= last_passed + wait, next_slot).otherwise(last_passed)
 
-    block_start = F.col("block") * block_size
-    # Entry k is the last row to have passed by the block's end, if one passed k + 1 slots before it.
-    outcomes = F.transform(
-        F.sequence(F.lit(1), F.lit(wait)), lambda ago: F.aggregate("slots", block_start - ago, advance)
-    )
-    blocks = (
-        rows.groupBy(*keys, floor_div(F.col(slot), block_size).alias("block"))
-        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-        .withColumn("outcomes", outcomes)
-    )
+    def cross(last_passed: Column, piece: Column) -> Column:
+        ago = F.least(piece["start"] - last_passed, F.lit(wait))
+        return F.element_at(piece["outcomes"], ago.cast("int"))
 
-    def cross(last_passed: Column, block: Column) -> Column:
-        ago = F.least(block["block"] * block_size - last_passed, F.lit(wait))
-        return F.element_at(block["outcomes"], ago.cast("int"))
+    def pieces(smaller: DataFrame, position: str, size: int, item: Column, step) -> DataFrame:
+        """Entry k of ``outcomes`` is the last row to have passed by the end, if one passed k + 1 slots before."""
+        waits = F.sequence(F.lit(1), F.lit(wait))
+        return (
+            smaller.groupBy(*keys, (floor_div(F.col(position), size) * size).alias("start"))
+            .agg(F.sort_array(F.collect_list(item)).alias("chain"))
+            .withColumn("outcomes", F.transform(waits, lambda ago: F.aggregate("chain", F.col("start") - ago, step)))
+        )
 
-    chain = F.col("chain")
-    entries = _scan(chain, chain[0]["block"] * block_size - wait, cross)
-    carried = (
-        blocks.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("block", "outcomes"))).alias("chain"))
-        .select(*keys, F.inline(F.arrays_zip(chain["block"].alias("block"), entries.alias("entry"))))
-    )
-    passed = F.slice(_scan(F.col("slots"), F.col("entry"), advance), 2, block_size)
+    def entries(chains: DataFrame, first: Column) -> DataFrame:
+        """For each piece of the chains, the last row to have passed before it."""
+        starts, reached = F.col("chain.start").alias("start"), _scan(F.col("chain"), first, cross).alias("entry")
+        return chains.select(*keys, F.inline(F.arrays_zip(starts, reached)))
+
+    piece, place = F.struct("start", "outcomes"), [*keys, "start"]
+    blocks = pieces(rows, slot, block_size, F.col(slot), advance)
+    spans = pieces(blocks, "start", block_size * _BLOCKS_PER_SPAN, piece, cross)
+    lines = spans.groupBy(*keys).agg(F.sort_array(F.collect_list(piece)).alias("chain"))
+    carried = entries(spans.join(entries(lines, F.col("chain")[0]["start"] - wait), place), F.col("entry"))
+    passed = F.slice(_scan(F.col("chain"), F.col("entry"), advance), 2, block_size)
     return (
-        blocks.join(carried, [*keys, "block"])
+        blocks.join(carried, place)
         .select(*keys, F.explode(passed).alias(slot))
         .groupBy(*keys, slot)
         .agg((F.count("*") - 1).alias("suppressed"))

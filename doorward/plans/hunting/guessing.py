@@ -6,14 +6,14 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorward.functions.network import subnet_of
 from doorward.functions.times import MICROS, MINUTE, floor_div, floor_time, slot_of, utc_day
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
 from doorward.operators.lookup import filter_groups
-from doorward.operators.ordered import in_overlapping_chunks
+from doorward.operators.ordered import in_overlapping_chunks, running_before
 from doorward.operators.rules import BURST_THRESHOLD, WINDOW_SECONDS, burst_severity
 from doorward.schemas import LOGIN_FAIL, LOGIN_OK
 
@@ -28,19 +28,25 @@ def _failures(events: DataFrame) -> DataFrame:
 def rolling_bursts(
     events: DataFrame, seconds: int = WINDOW_SECONDS, threshold: int = BURST_THRESHOLD
 ) -> DataFrame:
-    """Bursts within any stretch of ``seconds``, reported under the fixed window they peak in."""
+    """Bursts within any stretch of ``seconds``, reported under the fixed window they peak in.
+
+    A rolling count is the running total at a failure less that at the start of its stretch. A plain count
+    first shows in which few chunks of time it can pass the threshold; only those are put in order.
+    """
     span = seconds * MICROS
     width = span * _LOOKBACKS_PER_CHUNK
     at, rolling = F.col("at"), F.col("rolling")
-    instants = _failures(events).groupBy("ip", F.unix_micros("event_time").alias("at")).count()
-    # Spark re-adds a sliding frame for every row, but extends a growing one; hence the difference.
-    in_order = Window.partitionBy("chunk", "ip").orderBy(at)
-    so_far = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -span))
+    failures = in_overlapping_chunks(_failures(events).select("ip", F.unix_micros("event_time").alias("at")), "at", span, width)
+    instants = filter_groups(failures, ["chunk", "ip"], F.count("*") > threshold).groupBy("chunk", "ip", at).count()
+    line = instants.withColumn("position", F.explode(F.array(at, at - span + 1)))
+    is_failure = F.col("position") == at
+    line = line.withColumn("count", F.when(is_failure, F.col("count")))
+    share = F.when(is_failure, F.col("before") + F.col("count")).otherwise(-F.col("before"))
     return (
-        in_overlapping_chunks(instants, "at", span, width)
-        .withColumn("rolling", so_far - F.zeroifnull(expired))
+        running_before(line, ["chunk", "ip"], "position", sums={"before": "count"})
         .where(F.col("chunk") == floor_div(at, width))
+        .groupBy("chunk", "ip", at)
+        .agg(F.sum(share).alias("rolling"), F.sum("count").alias("count"))
         .groupBy("chunk", "ip", F.timestamp_micros(floor_div(at, span) * span).alias("window_start"))
         .agg(
             F.timestamp_micros(F.min(F.when(rolling > threshold, at))).alias("first_over"),
@@ -73,9 +79,11 @@ def successes_after_failures(
         .groupBy("chunk", "ip", "at")
         .agg(failures.alias("failures"), got_in.alias("got_in"))
     )
-    from_the_end = Window.partitionBy("chunk", "ip").orderBy(at.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # With time negated, the next success is the greatest one so far.
+    mirrored = instants.withColumns({"position": -at, "success": F.when(F.col("got_in"), -at)})
     return (
-        instants.withColumn("next_success", F.min(F.when(F.col("got_in"), at)).over(from_the_end))
+        running_before(mirrored, ["chunk", "ip"], "position", maxima={"later_success": "success"})
+        .withColumn("next_success", -F.coalesce("success", "later_success"))
         .where((F.col("failures") > 0) & (success - at <= lookback) & (floor_div(success, width) == F.col("chunk")))
         .groupBy("chunk", "ip", F.timestamp_micros(success).alias("success_at"))
         .agg(F.sum("failures").alias("failures"), F.timestamp_micros(F.min(at)).alias("first_failure_at"))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorward.functions.network import is_valid_port
+from doorward.functions.times import slot_of
 from doorward.operators.components import component_roots
 from doorward.operators.events import filter_action, filter_attributable, filter_present
 from doorward.operators.lookup import lookup
 from doorward.operators.overlap import Overlap, match_sets, owner_pairs
-from doorward.operators.rules import failed_login_bursts
+from doorward.operators.rules import WINDOW_SECONDS, failed_login_bursts
 from doorward.schemas import PORT_SCAN
 from doorward.session import pin
 
@@ -50,7 +51,7 @@ def campaigns(events: DataFrame, link: Overlap = BURSTING_TOGETHER) -> DataFrame
     of like addresses, so a botnet that moves in lockstep is one node and never a list of pairs.
     """
     bursts = failed_login_bursts(filter_attributable(events))
-    items = bursts.select(F.col("ip").alias("owner"), F.unix_seconds("window_start").alias("token"))
+    items = bursts.select(F.col("ip").alias("owner"), slot_of("window_start", WINDOW_SECONDS).alias("token"))
     matches = match_sets(items, link)
     pairs = pin(matches.pairs)
 

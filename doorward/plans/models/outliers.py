@@ -8,9 +8,9 @@ import numpy
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorward.functions.times import floor_div, utc_day
+from doorward.functions.times import utc_day
 from doorward.operators.events import filter_action, filter_attributable, is_action
-from doorward.operators.ordered import CHUNK_MICROS
+from doorward.operators.ordered import with_chunk
 from doorward.schemas import ACTIONS
 from doorward.session import pin
 
@@ -55,13 +55,13 @@ def action_transitions(events: DataFrame) -> DataFrame:
     Transitions are counted within each chunk of an address's time. Only those counts, with the
     chunk's first and last step, are brought together to add the transitions between chunks.
     """
-    at = F.unix_micros("event_time")
+    at = F.unix_micros("event_time").alias("at")
     action = F.coalesce(*[F.when(is_action(name), number) for number, name in enumerate(_ORDERED_ACTIONS)])
-    step = F.pmod(at, F.lit(CHUNK_MICROS)) * len(ACTIONS) + action
+    instants = filter_action(filter_attributable(events), *ACTIONS).groupBy("ip", at, action.alias("number")).count()
+    step = (F.col("at") - F.col("_chunk")) * len(ACTIONS) + F.col("number")
     chunks = (
-        filter_action(filter_attributable(events), *ACTIONS)
-        .groupBy(floor_div(at, CHUNK_MICROS).alias("chunk"), "ip", step.alias("step"))
-        .count()
+        with_chunk(instants, ["ip"], "at")
+        .select(F.col("_chunk").alias("chunk"), "ip", step.alias("step"), "count")
         .withColumn("previous", F.lag("step").over(Window.partitionBy("chunk", "ip").orderBy("step")))
         .withColumns({"arrival": _transition("previous", "step"), "repeat": _transition("step", "step")})
         .groupBy("chunk", "ip")

@@ -10,7 +10,7 @@ from doorward.operators.overlap import Overlap, match_sets, owner_pairs
 from doorward.plans.links.kinship import campaigns
 from doorward.plans.links.risk import spread_risk
 from doorward.sources.catalog import literal_table
-from tests.compare import rows
+from tests.compare import plan_of, rows
 from tests.samples import blacklist_of, event, events_of
 
 
@@ -31,7 +31,8 @@ def related_sets(seed: int) -> dict[int, set[int]]:
 def test_matching_finds_exactly_the_pairs_that_comparing_all_would(spark, overlap):
     sets = related_sets(seed=overlap.at_least)
     items = [(owner, token) for owner, tokens in sets.items() for token in tokens]
-    matches = match_sets(literal_table(spark, items, {"owner": "int", "token": "int"}), overlap, tile_rows=2)
+    table = literal_table(spark, items, {"owner": "int", "token": "int"})
+    matches = match_sets(table, overlap, tile_rows=2, segment_width=50)
     found = owner_pairs(matches.members, matches.pairs, tile_rows=2)
     assert rows(found, "owner_a", "owner_b", "shared") == [
         (a, b, shared)
@@ -65,6 +66,13 @@ def test_a_botnet_in_lockstep_is_counted_without_listing_its_pairs(spark):
     assert rows(summary) == [("bot-00000", bots, bots - 1, bots)]
 
 
+def test_long_histories_are_matched_without_being_held_whole(spark):
+    windows = spark.range(60_000).select(F.explode(F.lit(["a", "b"])).alias("owner"), F.col("id").alias("token"))
+    pairs = match_sets(windows.where("owner = 'a' OR token % 3 = 0"), Overlap(3, Fraction(1, 5))).pairs
+    assert rows(pairs, "a.size", "b.size", "shared") == [(60_000, 20_000, 20_000)]
+    assert "segment" in plan_of(pairs)
+
+
 def test_risk_reaches_only_addresses_connected_to_a_listed_one(spark):
     scans = [event(0, ip, "port_scan", port) for ip, port in [("listed", 1), ("near", 1), ("apart", 2)]]
     risk = dict(rows(spread_risk(events_of(spark, scans), blacklist_of(spark, "listed"), round_trips=1), "ip", "risk"))

@@ -7,8 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from doorward.jobs import all_queries
 from doorward.operators.distinct import distinct_in_windows
 from doorward.operators.ordered import (
+    CHUNK_ROWS_SETTING,
     exact_percentiles,
     in_overlapping_chunks,
     running_before,
@@ -70,6 +72,24 @@ def test_the_running_total_of_a_single_key_is_shared_among_the_tasks(spark):
     assert max(loads) < (15_000,)
 
 
+def test_a_flood_inside_one_chunk_is_shared_among_the_tasks(spark):
+    flood = spark.range(80_000).select(F.lit("hot").alias("key"), F.col("id").alias("position"), F.lit(1).alias("value"))
+    with default_settings(spark, {CHUNK_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = running_before(flood, ["key"], "position", sums={"total": "value"}).where("total = position")
+        neighbours = with_previous(flood, ["key"], ["position"]).where("coalesce(previous.position, -1) = position - 1")
+        for right_rows in (totals, neighbours):
+            loads = [load for (load,) in rows(right_rows.groupBy(F.spark_partition_id()).count(), "count")]
+            assert sum(loads) == 80_000 and max(loads) < 15_000
+
+
+@pytest.mark.parametrize(
+    "name", ["rolling_failed_login_bursts", "login_success_after_failures", "action_sequence_surprise", "beaconing_ips"]
+)
+def test_a_result_is_the_same_when_its_chunks_count_as_flooded(spark, awkward_dir, name):
+    with default_settings(spark, {CHUNK_ROWS_SETTING: "3"}):
+        assert_same(all_queries()[name](spark, awkward_dir), stated_result(name, awkward_dir))
+
+
 @pytest.mark.parametrize(("reach", "chunk_width"), [(0, 5), (3, 10), (10, 10), (25, 10)])
 def test_a_chunk_holds_everything_that_its_own_rows_look_back_on(spark, reach, chunk_width):
     placed = rows(in_overlapping_chunks(spark.range(-30, 30), "id", reach, chunk_width))
