@@ -2,6 +2,9 @@
 
 A forecast is a median, which a past attack cannot drag upwards. Which hours count as the same is
 chosen for each action, by trying every option on the last week of the history.
+
+Every day with an event is history, however old, small or large. It weighs by the square of the number of its
+hours with traffic, so the empty hours around a stray stamp in 1970 cannot drag the medians to zero.
 """
 
 from __future__ import annotations
@@ -21,17 +24,13 @@ WEEK_HOURS = 7 * 24
 # Whether all workdays, and both weekend days, count as the same; and how many hours on each side.
 POOLINGS = ((True, 1), (True, 0), (False, 0))
 
-# A day with less than this share of the usual volume was not recorded, bar some stray stamps.
-_MIN_DAY_SHARE = 0.1
-
 
-def forecast_week(events: DataFrame, week_start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_week(events: DataFrame, week_start: datetime) -> DataFrame:
     """The ``actual`` and ``forecast`` events of each known action in the 168 hours from a start."""
     first = int(week_start.timestamp()) // HOUR
-    edges = [F.timestamp_seconds(F.lit((first + weeks * WEEK_HOURS) * HOUR)) for weeks in (-history_weeks, 1)]
     counts = pin(
         filter_action(events, *ACTIONS)
-        .where((F.col("event_time") >= edges[0]) & (F.col("event_time") < edges[1]))
+        .where(F.col("event_time") < F.timestamp_seconds(F.lit((first + WEEK_HOURS) * HOUR)))
         .groupBy("action", slot_of("event_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("actual"))
     )
@@ -42,7 +41,7 @@ def forecast_week(events: DataFrame, week_start: datetime, history_weeks: int =
     errors = (
         _predict(history.where(~is_held_out), history.where(is_held_out))
         .groupBy("action", "pooling")
-        .agg(F.sum(F.abs(F.col("actual") - F.col("forecast"))).alias("error"))
+        .agg(F.sum(F.abs(F.col("actual") - F.col("forecast")) * F.col("weight")).alias("error"))
     )
     week = _with_actual(events.sparkSession.range(first, first + WEEK_HOURS).toDF("hour"), counts)
     return (
@@ -54,10 +53,9 @@ def forecast_week(events: DataFrame, week_start: datetime, history_weeks: int =
 
 
 def _recorded_hours(counts: DataFrame) -> DataFrame:
-    days = counts.groupBy(floor_div(F.col("hour"), 24).alias("day")).agg(F.sum("actual").alias("volume"))
-    usual = days.agg(F.percentile("volume", 0.5, F.col("volume"))).scalar()
+    days = counts.groupBy(floor_div(F.col("hour"), 24).alias("day")).agg(F.count_distinct("hour").alias("busy"))
     hours = F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)
-    return days.where(F.col("volume") >= usual * _MIN_DAY_SHARE).select(F.explode(hours).alias("hour"))
+    return days.select(F.explode(hours).alias("hour"), (F.col("busy") * F.col("busy")).alias("weight"))
 
 
 def _with_actual(hours: DataFrame, counts: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def _predict(history: DataFrame, targets: DataFrame) -> DataFrame:
         history.select("*", options)
         .withColumn("shift", F.explode(F.sequence(-F.col("reach"), F.col("reach"))))
         .groupBy("action", "pooling", _season(F.col("hour") + F.col("shift")).alias("season"))
-        .agg(F.median("actual").alias("forecast"))
+        .agg(F.percentile("actual", 0.5, F.col("weight")).alias("forecast"))
     )
     wanted = targets.select("*", options).withColumn("season", _season(F.col("hour")))
     return wanted.join(profile, ["action", "pooling", "season"], "left").fillna({"forecast": 0.0})

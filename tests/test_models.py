@@ -135,6 +135,26 @@ def test_the_forecast_beats_last_week_without_seeing_its_own(spark, recorded_dir
     assert [row[3] for row in blind] == [row[3] for row in week]
 
 
+@pytest.mark.parametrize("disturbance", ["attack day", "stamps in 1970"])
+def test_the_forecast_withstands_odd_days_in_its_history(spark, recorded_dir, disturbance):
+    events = read_table(spark, recorded_dir, "event_archive")
+    if disturbance == "attack day":
+        day = events.where(F.col("event_time").between(moment(-26 * DAY), moment(-25 * DAY)))
+        added = day.withColumn("copy", F.explode(F.sequence(F.lit(2), F.lit(25)))).drop("copy")
+    else:
+        added = events_of(spark, [event(day * (DAY + HOUR) - moment(0).timestamp()) for day in range(300)])
+    counts = hourly_counts(recorded_dir)
+    week = rows(forecast.forecast_week(events.union(added), queries.FORECAST_WEEK))
+    naive_error = sum(abs(actual - counts[action, hour - timedelta(weeks=1)]) for action, hour, actual, _ in week)
+    assert sum(abs(actual - predicted) for _, _, actual, predicted in week) < 0.8 * naive_error
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    events = [event(day * DAY, action="connect") for day in range(-364, -350) for _ in range(4)]
+    week = forecast.forecast_week(events_of(spark, events), moment(0))
+    assert rows(week.where("forecast > 0"), "hour_start", "forecast") == [(at(day * DAY), 4) for day in range(7)]
+
+
 def test_the_forecast_keeps_weekdays_apart_where_they_differ(spark):
     events = [event(day * DAY, action="connect") for day in range(-21, 7) for _ in range(10 + day % 7)]
     week = rows(forecast.forecast_week(events_of(spark, events), moment(0)), "actual", "forecast")
