@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorward.jobs import all_queries
 from doorward.operators import rules
-from doorward.operators.events import Blacklist
+from doorward.operators.events import Blacklist, decode_events
+from doorward.plans.blacklists.updates import StoredBlacklist
 from doorward.plans.dashboard.panels import TimeRange
 from doorward.plans.dashboard.refresh import refresh_panels
 from doorward.plans.history.archive import read_archive
 from doorward.plans.history.replay import Replay
 from doorward.plans.models.classifier import SavedModels
 from doorward.plans.serving.loads import table_row_counts
+from doorward.schemas import BLACKLIST_RULE
 from doorward.session import build_session
-from doorward.sources.catalog import read_table
+from doorward.sources.catalog import literal_table, read_table
 from doorward.sources.database import Database
 from doorward.sources.serving import ServingStore, reload_tables
 from doorward.sources.topic import DEFAULT_TOPIC, KafkaTopic, MessageFolder
 from doorward.streaming.companions import COMPANIONS, Site
 from doorward.streaming.health import HealthLog
+from doorward.streaming.listings import ListedTraffic
 from doorward.streaming.policy import Policy
 from doorward.streaming.runtime import Launcher, await_all
-from doorward.streaming.service import DetectionService
+from doorward.streaming.service import OUTPUTS, DetectionService
 
 # Credentials come from the environment, so that they show in no process list.
 _CREDENTIALS = {"user": "DOORWARD_JDBC_USER", "password": "DOORWARD_JDBC_PASSWORD"}
@@ -38,19 +41,34 @@ _CREDENTIALS = {"user": "DOORWARD_JDBC_USER", "password": "DOORWARD_JDBC_PASSWOR
 
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Run the live job: archive the events, raise alerts and keep counters."""
-    policy = Policy(rules.Windowing(args.window, lateness=args.lateness), args.threshold, args.high_above)
+    windowing = rules.Windowing(args.window, lateness=args.lateness, reports_arrivals=True)
+    policy = Policy(windowing, args.threshold, args.high_above)
     service = DetectionService(spark, args.out, policy, _database(args), args.via_archive)
     topic = _topic(spark, args)
     messages = topic.stream(args.starting_offsets) if args.kafka else topic.stream()
     trigger = {"availableNow": True} if args.until_done else {"processingTime": f"{args.interval} seconds"}
-    health = HealthLog(spark, f"{args.out}/health")
+    health = HealthLog(spark, f"{args.out}/health", None if args.kafka else topic)
     launcher = Launcher(spark, args.state, trigger, counts_state_rows=True)
     blacklist = _blacklist(spark, args)
-    queries = service.start(messages, blacklist, launcher, on_write=health.note_write)
+    outputs = [name for name in OUTPUTS if not (args.follow_updates and name == BLACKLIST_RULE)]
+    queries = service.start(messages, blacklist, launcher, outputs, health.note_write)
     further = [COMPANIONS[name](Site(messages, blacklist, args.out, launcher, policy)).query for name in args.also]
+    if args.follow_updates:
+        stored = StoredBlacklist(spark, args.out)
+        stored.initialize(blacklist if args.blacklist else literal_table(spark, zip(blacklist), {"ip": "string"}))
+        listed_traffic = ListedTraffic(spark, args.out, stored, policy, service.store.alerts)
+        further.append(listed_traffic.start(decode_events(messages), launcher))
     await_all(*queries.values(), *further, meanwhile=lambda: health.record(queries))
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Add updates to the blacklist of a live job that runs with --follow-updates."""
+    stored = StoredBlacklist(spark, args.out)
+    if stored.listings.is_new():
+        raise SystemExit(f"{args.out} holds no blacklist. Start serve with --follow-updates first.")
+    stored.apply(spark.read.parquet(args.updates))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send archived events as messages, to feed them through the live job again."""
     _topic(spark, args).publish(read_archive(spark, args.archive, args.start, args.end))
@@ -81,11 +99,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Print the ten panels, by default for the last hour."""
+    """Print the ten panels and the alert chart's legend, by default for the last hour."""
     store = ServingStore(spark, args.out, _database(args))
     last_hour = TimeRange.last(end=args.end)
     period = TimeRange(args.start or last_hour.start, last_hour.end)
-    shown = refresh_panels(store.alerts.read(), store.event_counts.read(), period, corrected=not args.every_row)
+    shown = refresh_panels(*store.read(period.start, period.end), period, not args.every_row, with_legend=True)
     for name, panel in shown.items():
         print(name)
         _show(panel, args.rows)
@@ -185,6 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--via-archive", action="store_true", help="feed the rules from the archive")
     live.add_argument("--also", nargs="+", default=[], choices=COMPANIONS, metavar="JOB", help="any of: %(choices)s")
     live.add_argument("--lateness", type=int, default=rules.LATENESS_SECONDS, help="seconds to wait for stragglers")
+    live.add_argument("--follow-updates", action="store_true", help="let the update command change the blacklist")
+    changes = command(update)
+    changes.add_argument("--out", metavar="DIR", required=True, help="the --out folder of the live job")
+    changes.add_argument("updates", metavar="PATH", help="a Parquet table of update_id, ip, op and effective_at")
     command(publish, archive, period, topic)
     command(replay, archive, period, listed, rule, store)
     command(reload, data, store)

@@ -14,6 +14,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Earlier than the day of any timestamp.
+NO_DAY = -(2**31)
+
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
@@ -45,6 +48,20 @@ def floor_datetime(time: datetime, seconds: int) -> datetime:
     return time - (time - _EPOCH) % timedelta(seconds=seconds)
 
 
+def day_of(time: Column | str) -> Column:
+    """The number of the UTC day since the epoch, or ``NO_DAY`` for a null time."""
+    return F.coalesce(slot_of(time, DAY), F.lit(NO_DAY))
+
+
+def day_number(time: datetime) -> int:
+    """Like ``day_of``, for a time that is given as an argument."""
+    return (time.astimezone(UTC) - _EPOCH).days
+
+
+def epoch_micros(time: datetime) -> int:
+    return (time.astimezone(UTC) - _EPOCH) // timedelta(microseconds=1)
+
+
 def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(time, DAY).cast("int"))
 

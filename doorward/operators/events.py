@@ -103,12 +103,13 @@ def with_blacklisted(rows: DataFrame, blacklist: Blacklist) -> DataFrame:
     return marked.fillna({"blacklisted": False})
 
 
+def is_in_range(column: str, start: datetime | None = None, end: datetime | None = None) -> Column:
+    """From ``start`` to ``end``, both included. A bound that is not given is open."""
+    from_start = F.lit(True) if start is None else F.col(column) >= F.lit(start)
+    return from_start & (F.lit(True) if end is None else F.col(column) <= F.lit(end))
+
+
 def filter_time_range(
     rows: DataFrame, column: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """Rows from ``start`` to ``end``, both included. A bound that is not given is open."""
-    if start is not None:
-        rows = rows.where(F.col(column) >= F.lit(start))
-    if end is not None:
-        rows = rows.where(F.col(column) <= F.lit(end))
-    return rows
+    return rows.where(is_in_range(column, start, end))

@@ -9,7 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorward.operators.events import Blacklist, filter_action, filter_blacklisted, is_action, with_blacklisted
+from doorward.functions.times import slot_of
+from doorward.operators.events import (
+    Blacklist,
+    filter_action,
+    filter_blacklisted,
+    is_action,
+    is_ahead_of_arrival,
+    with_blacklisted,
+)
 from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, WINDOW
 
 WINDOW_SECONDS = 30
@@ -24,18 +32,25 @@ BLACKLIST_SEVERITY = "high"
 # More distinct ports than this in one window make a sweep.
 SWEEP_THRESHOLD = 10
 
+ARRIVALS = "arrivals"
+# A week of windows. Only if one batch touches more are the closest of them reported as one.
+_REPORTED_WINDOWS = 20_160
+
 
 @dataclass(frozen=True)
 class Windowing:
     """Epoch-aligned event-time windows, with all durations in seconds.
 
     Windows overlap if ``slide`` is given. A stream forgets a window, and drops its stragglers,
-    once it has seen an event ``lateness`` past the window's end; with None it never does.
+    once it has seen an event ``lateness`` past the window's end; with None it never does. If it
+    ``reports_arrivals``, each batch's progress tells under ``ARRIVALS`` how many events came for each
+    window end, so that the dropped ones can be counted.
     """
 
     length: int = WINDOW_SECONDS
     slide: int | None = None
     lateness: int | None = LATENESS_SECONDS
+    reports_arrivals: bool = False
 
     @property
     def step(self) -> int:
@@ -44,10 +59,19 @@ class Windowing:
 
 
 def with_lateness(events: DataFrame, seconds: int | None = LATENESS_SECONDS) -> DataFrame:
-    """Give a stream a clock that trails its newest event. In a batch nothing is late."""
+    """Give a stream a clock that trails its newest event. In a batch nothing is late.
+
+    An event that is stamped ahead of its ``received_at`` stays in the stream, but does not move the clock.
+    Else one wrong stamp would make all later traffic late, even after a restart.
+    """
     if seconds is None or not events.isStreaming:
         return events
-    return events.withWatermark("event_time", f"{seconds} seconds")
+    if "received_at" not in events.columns:
+        return events.withWatermark("event_time", f"{seconds} seconds")
+    trusted_time = F.when(~is_ahead_of_arrival(), F.col("event_time")).otherwise(F.timestamp_seconds(F.lit(0)))
+    clocked = events.withColumn("_clock", trusted_time).withWatermark("_clock", f"{seconds} seconds")
+    # Spark expires windows of the column that carries the watermark's metadata.
+    return clocked.withMetadata("event_time", clocked.schema["_clock"].metadata).drop("_clock")
 
 
 def flatten_window(counts: DataFrame) -> DataFrame:
@@ -66,7 +90,11 @@ def windowed_count(
     """
     window = F.window("event_time", f"{windowing.length} seconds", f"{windowing.step} seconds")
     aggregates = {"count": F.count("*"), **measures}
-    grouped = with_lateness(events, windowing.lateness).groupBy(window, *keys)
+    events = with_lateness(events, windowing.lateness)
+    if windowing.reports_arrivals and events.isStreaming:
+        last_end = slot_of("event_time", windowing.step) * windowing.step + windowing.length
+        events = events.observe(ARRIVALS, F.histogram_numeric(last_end, F.lit(_REPORTED_WINDOWS)).alias("by_end"))
+    grouped = events.groupBy(window, *keys)
     return flatten_window(grouped.agg(*[value.alias(name) for name, value in aggregates.items()]))
 
 
@@ -121,16 +149,25 @@ def alerts_of_both_rules(
     high_above: int = HIGH_ABOVE,
 ) -> DataFrame:
     """The alerts of the burst and the blacklist rule from one pass over the events, with one clock."""
-    failures, is_listed = F.col("failures"), F.col("blacklisted")
-    suspect = with_blacklisted(events, blacklist).where(is_action(LOGIN_FAIL) | is_listed)
-    counts = windowed_count(suspect, ["ip", "blacklisted"], windowing, failures=F.count_if(is_action(LOGIN_FAIL)))
+    return alerts_from_suspects(suspect_counts(events, blacklist, windowing), threshold, high_above)
+
+
+def suspect_counts(events: DataFrame, blacklist: Blacklist, windowing: Windowing = Windowing()) -> DataFrame:
+    """Per window and ip, the ``failures`` and the ``hits`` on the blacklist. Both add up over portions of events."""
+    suspect = with_blacklisted(events, blacklist).where(is_action(LOGIN_FAIL) | F.col("blacklisted"))
+    measures = {"failures": F.count_if(is_action(LOGIN_FAIL)), "hits": F.count_if("blacklisted")}
+    return windowed_count(suspect, ["ip"], windowing, **measures).drop("count")
+
+
+def alerts_from_suspects(counts: DataFrame, threshold: int = BURST_THRESHOLD, high_above: int = HIGH_ABOVE) -> DataFrame:
+    failures, hits = F.col("failures"), F.col("hits")
 
     def alert(rule: str, count: Column, severity: Column) -> Column:
         return F.struct(F.lit(rule).alias("rule"), count.alias("count"), severity.alias("severity"))
 
     raised = F.array(
         F.when(failures > threshold, alert(BURST_RULE, failures, burst_severity(failures, high_above))),
-        F.when(is_listed, alert(BLACKLIST_RULE, F.col("count"), F.lit(BLACKLIST_SEVERITY))),
+        F.when(hits > 0, alert(BLACKLIST_RULE, hits, F.lit(BLACKLIST_SEVERITY))),
     )
     return counts.select(*WINDOW, "ip", F.inline(raised)).where(F.col("rule").isNotNull())
 

@@ -10,7 +10,7 @@ from doorward.operators.ordered import running_before
 from doorward.operators.periods import tally_between
 from doorward.operators.rules import WINDOW_SECONDS, Windowing, as_blacklist_alerts, windowed_count
 from doorward.schemas import ALERTS, BLACKLIST_UPDATE, Schema
-from doorward.sources.tables import KeyedTable
+from doorward.sources.partitioned import KeyedTable
 
 ADD, REMOVE = "add", "remove"
 
@@ -54,11 +54,12 @@ class StoredBlacklist:
     """The blacklist as a table that takes updates, beside a quarantine of unusable ones.
 
     A removed address keeps its row, so that an older addition that arrives later cannot bring it
-    back.
+    back. Every valid update is kept too, so that an event can be judged by the list of its own time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.listings = KeyedTable(spark, f"{folder}/blacklist", LISTING, _latest_listing)
+        self.updates = KeyedTable(spark, f"{folder}/blacklist_updates", BLACKLIST_UPDATE, DataFrame.distinct)
         refused = {**BLACKLIST_UPDATE, "reason": "string"}
         self.quarantine = KeyedTable(spark, f"{folder}/blacklist_quarantine", refused, DataFrame.distinct)
 
@@ -68,13 +69,19 @@ class StoredBlacklist:
         self.listings.initialize(blacklist.select("ip", *columns))
 
     def apply(self, updates: DataFrame) -> None:
-        self.quarantine.upsert(with_update_fault(updates).where(F.col("reason").isNotNull()))
+        checked = with_update_fault(updates)
+        self.quarantine.upsert(checked.where(F.col("reason").isNotNull()))
+        self.updates.upsert(checked.where(F.col("reason").isNull()).drop("reason"))
         self.listings.upsert(valid_updates(updates).withColumn("was_listed", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The addresses that are listed now, each with the update that decided it, if any."""
         return self.listings.read().where("listed").drop("listed")
 
+    def alerts(self, events: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+        """The blacklist rule, with each event judged by the updates so far that were in effect at its time."""
+        return alerts_as_of(events, self.listings.read().where("was_listed"), self.updates.read(), window_seconds)
+
 
 def alerts_as_of(
     events: DataFrame, blacklist: DataFrame, updates: DataFrame, window_seconds: int = WINDOW_SECONDS

@@ -78,6 +78,11 @@ def alerts_by_severity(alerts: DataFrame, period: TimeRange) -> DataFrame:
     return period.inserted(alerts).groupBy("severity").count().orderBy(F.desc("count"))
 
 
+def alert_legend(alerts: DataFrame, period: TimeRange) -> DataFrame:
+    """The total of each series of the alert chart. Unlike ``alerts_by_severity``, it goes by window start."""
+    return period.started(alerts).groupBy("severity").count().orderBy(F.desc("count"))
+
+
 def events_over_time(counts: DataFrame, period: TimeRange) -> DataFrame:
     return (
         period.started(counts)

@@ -43,9 +43,13 @@ _COMMON_NAMES = {
 
 
 def refresh_panels(
-    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None, corrected: bool = False
+    alerts: DataFrame,
+    counts: DataFrame,
+    period: TimeRange | None = None,
+    corrected: bool = False,
+    with_legend: bool = False,
 ) -> dict[str, DataFrame]:
-    """All ten panels by name, by default for the last hour.
+    """All ten panels by name, and on request the alert chart's legend; by default for the last hour.
 
     Each table is read once and its rows in range are pinned, so the panels agree with each other
     even while the live job is writing. A ``corrected`` panel counts each alert or counter once, by
@@ -71,14 +75,19 @@ def refresh_panels(
         "event_volume_by_action": panels.event_volume_by_action(counts, period),
         "top_ips": panels.top_ips(inserted, period, ranked=corrected),
         "recent_alerts": panels.recent_alerts(inserted, period),
+        **({"alert_legend": panels.alert_legend(started, period)} if with_legend else {}),
     }
 
 
 def refresh_dashboard(
-    alerts: DataFrame, counts: DataFrame, period: TimeRange | None = None, corrected: bool = False
+    alerts: DataFrame,
+    counts: DataFrame,
+    period: TimeRange | None = None,
+    corrected: bool = False,
+    with_legend: bool = False,
 ) -> DataFrame:
     """The rows of all panels in one table: ``panel`` and the columns of ``PANEL_ROW``."""
-    by_name = refresh_panels(alerts, counts, period, corrected)
+    by_name = refresh_panels(alerts, counts, period, corrected, with_legend)
     return reduce(DataFrame.union, [_as_panel_rows(name, rows) for name, rows in by_name.items()])
 
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorward.plans.history import archive, quality
 from doorward.plans.history.replay import BackfilledTable, Replay
+from doorward.plans.history.retention import TieredArchive
 from doorward.schemas import ALERTS, EVENT_COUNTS
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table, table_path
 from doorward.sources.serving import ServingTable
 
+EXPIRY_CUTOFFS = datetime(2025, 3, 16, 12, tzinfo=UTC), datetime(2025, 3, 17, 12, tzinfo=UTC)
+
 
 def replay_archive_alerts(
     spark: SparkSession,
@@ -79,6 +83,17 @@ def partition_archive_by_day(spark: SparkSession, data_dir: str, out_dir: str |
     return archive.describe_days(history)
 
 
+def expire_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = EXPIRY_CUTOFFS
+) -> DataFrame:
+    """Fold the events past their retention into daily summaries, and list what both tiers then hold."""
+    tiers = TieredArchive(spark, out_dir or new_run_folder(spark, "retention"))
+    tiers.initialize(read_table(spark, data_dir, "event_archive"))
+    for cutoff in cutoffs:
+        tiers.expire(cutoff)
+    return tiers.describe()
+
+
 def archive_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived day's repeated rows, and its missing or impossible addresses, actions and ports."""
     return quality.quality_by_day(read_table(spark, data_dir, "event_archive"))

@@ -7,15 +7,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.functions.times import floor_datetime
+from doorward.functions.times import day_of, floor_datetime
 from doorward.operators import rules
 from doorward.operators.changelog import latest_per_window
 from doorward.operators.constraints import filter_valid
 from doorward.operators.events import Blacklist
 from doorward.plans.history.archive import read_archive
 from doorward.schemas import TableSpec
+from doorward.session import pin
+from doorward.sources.partitioned import PartitionedTable
 from doorward.sources.serving import LoadReport, ServingTable
-from doorward.sources.tables import ParquetTable
 
 
 class Replay:
@@ -46,17 +47,12 @@ class Replay:
         return rules.action_counts(self.events, self.windowing)
 
     def rebuild(self, table: ServingTable, rows: DataFrame) -> LoadReport:
-        """Replace the stored and quarantined rows within the range, and keep those outside it.
+        """Replace the stored and quarantined rows within the range, and leave those outside it untouched.
 
         A replayed row counts as inserted when its window ended, so a rerun gives the same rows.
         """
         rows = rows.withColumn("created_at", F.col("window_end"))
-        if self.start or self.end:
-            start = F.col("window_start")
-            outside = start.isNull() | (start < F.lit(self.start)) | (start > F.lit(self.end))
-            earlier = table.read().drop("id").unionByName(table.quarantine.read().drop("violations"))
-            rows = rows.unionByName(earlier.where(outside))
-        return table.replace(rows)
+        return table.replace_windows(rows, self.start, self.end) if self.start or self.end else table.replace(rows)
 
 
 class BackfilledTable:
@@ -65,7 +61,8 @@ class BackfilledTable:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spec = spec
         schema = {**spec.columns, "created_at": "timestamp", "outcome": "string"}
-        self.table = ParquetTable(spark, f"{folder}/backfilled_{spec.name}", schema)
+        days = {"window_start_day": day_of("window_start")}
+        self.table = PartitionedTable(spark, f"{folder}/backfilled_{spec.name}", schema, days)
 
     def initialize(self, stored_rows: DataFrame) -> None:
         """Start from the current rows of a serving table, unless an earlier run has."""
@@ -77,14 +74,15 @@ class BackfilledTable:
         """Insert the valid rows that are missing and raise those that were counted too low.
 
         No row is deleted and no count falls, so merging the same rows again changes nothing.
+        Only the days that the replay has rows for are read and rewritten.
         """
         key = list(self.spec.key)
         values = [name for name in self.spec.columns if name not in key]
-        found = filter_valid(replayed, self.spec).select(*key, F.struct(*values).alias("new"))
+        found = pin(filter_valid(replayed, self.spec).select(*key, F.struct(*values).alias("new")))
         is_new, is_higher = F.col("count").isNull(), F.col("new.count") > F.col("count")
         merged = {
             **{name: F.when(is_new | is_higher, F.col("new")[name]).otherwise(F.col(name)) for name in values},
             "created_at": F.when(is_new, F.col("window_end")).otherwise(F.col("created_at")),
             "outcome": F.when(is_new, "inserted").when(is_higher, "updated").otherwise(F.col("outcome")),
         }
-        self.table.replace(self.table.read().join(found, key, "full").withColumns(merged))
+        self.table.overwrite(self.table.parts_of(found), lambda old: old.join(found, key, "full").withColumns(merged))

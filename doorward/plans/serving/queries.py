@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,18 +42,12 @@ def append_alerts_to_database(
     data_dir: str,
     out_dir: str | None = None,
     database: Database | None = None,
-    table_name: str | None = None,
+    table_name: str = ALERTS.name,
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
     """Insert the valid staged alerts into a database copy of alerts, and read the table back."""
     folder = out_dir or new_run_folder(spark, "database-load")
-    table = ServingTable(
-        spark,
-        folder,
-        ALERTS,
-        database or configured_database(spark, folder),
-        table_name or f"alerts_{uuid.uuid4().hex}",
-    )
+    table = ServingTable(spark, folder, ALERTS, database or configured_database(spark, folder), table_name)
     table.initialize(read_table(spark, data_dir, "alerts"))
     table.append(read_table(spark, data_dir, "staged_alerts"), loaded_at=loaded_at)
     return table.read()

@@ -18,11 +18,20 @@ ACTIONS = (LOGIN_OK, LOGIN_FAIL, CONNECT, PORT_SCAN)
 # The rule names stored with each alert.
 BURST_RULE = "failed_login_burst"
 BLACKLIST_RULE = "blacklisted_ip"
+# What counters are called where they are listed along with alerts.
+ACTION_COUNT = "action_count"
 
 ENVELOPE: Schema = {"msg_partition": "bigint", "msg_offset": "bigint", "received_at": "timestamp"}
 MESSAGE: Schema = {**ENVELOPE, "value": "binary"}
 PAYLOAD: Schema = {"ip": "string", "action": "string", "port": "int", "ts": "double"}
 EVENT: Schema = {**PAYLOAD, "event_time": "timestamp"}
+ACCOUNT_EVENT: Schema = {
+    "ip": "string",
+    "account": "string",
+    "host": "string",
+    "action": "string",
+    "event_time": "timestamp",
+}
 WINDOW: Schema = {"window_start": "timestamp", "window_end": "timestamp"}
 
 BLACKLIST: Schema = {"ip": "string", "feed": "string"}
@@ -57,6 +66,11 @@ class TableSpec:
     ranged_on: str
     takes_zero_characters: bool = True
 
+    @property
+    def clocks(self) -> tuple[str, ...]:
+        """The columns by which any panel or replay picks a time range."""
+        return tuple(dict.fromkeys(["window_start", self.ranged_on]))
+
     @property
     def stored(self) -> Schema:
         return {"id": "bigint", **self.columns, "created_at": "timestamp"}

@@ -23,6 +23,8 @@ TABLES: dict[str, Schema] = {
     "blacklist_updates": schemas.BLACKLIST_UPDATE,
     "blocked_ranges": schemas.BLOCKED_RANGE,
     "ip_verdicts": schemas.VERDICT,
+    "account_events": schemas.ACCOUNT_EVENT,
+    "live_blacklist_updates": schemas.BLACKLIST_UPDATE,
 }
 
 

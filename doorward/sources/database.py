@@ -7,11 +7,16 @@ JVMs should run in UTC.
 from __future__ import annotations
 
 import re
+import threading
+import time
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,16 @@ from doorward.sources.files import Folder
 
 URL_SETTING = "spark.doorward.jdbcUrl"
 
+# Seconds to wait before each new attempt at a transaction that lost a contest for locks.
+RETRY_PAUSES = (0.1, 0.5, 2, 5, 15)
+# The class of SQL states for deadlocks, lock timeouts and serialization failures.
+_ROLLED_BACK = "40"
+
+# The outputs of one job take turns at each database, since concurrent DDL and identity inserts block each other.
+_turns: dict[str, threading.RLock] = {}
+
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -96,6 +111,7 @@ class DatabaseTable:
     Executors insert in parallel into a staging table, and one transaction moves the rows on. So a
     task that is run again after an executor is lost adds nothing twice, and readers never see
     half a write. Finished appends are noted in ``<name>_writes``, which makes retries harmless.
+    A transaction that the database rolls back because of another writer is tried again.
     """
 
     def __init__(
@@ -107,24 +123,22 @@ class DatabaseTable:
         self.name = name or spec.name
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name):
             raise ValueError(f"{self.name!r} is not a plain table name.")
-        self._create()
+        self._transact(self._create)
 
     def is_new(self) -> bool:
-        with self._transaction() as transaction:
-            return transaction.execute(f'SELECT MAX("id") FROM {self.name}') is None
+        return self._execute(f'SELECT MAX("id") FROM {self.name}') is None
 
     def has_write(self, write_id: str) -> bool:
         """Whether an append with this id, which may end in ``*``, was ever committed."""
         pattern = re.sub(r"([!%_])", r"!\1", write_id).replace("*", "%")
-        with self._transaction() as transaction:
-            sql = f"SELECT COUNT(*) FROM {self.name}_writes WHERE write_id LIKE ? ESCAPE '!'"
-            return transaction.execute(sql, pattern) > 0
+        return self._execute(f"SELECT COUNT(*) FROM {self.name}_writes WHERE write_id LIKE ? ESCAPE '!'", pattern) > 0
+
+    def is_done(self, write_id: str) -> bool:
+        return self._execute(f"SELECT COUNT(*) FROM {self.name}_writes WHERE write_id = ?", write_id) > 0
 
     def read(self) -> DataFrame:
         """All rows, read in parallel by ranges of id. Filters are run by the database."""
-        with self._transaction() as transaction:
-            low = transaction.execute(f'SELECT MIN("id") FROM {self.name}') or 0
-            high = transaction.execute(f'SELECT MAX("id") FROM {self.name}') or 0
+        low, high = (self._execute(f'SELECT {end}("id") FROM {self.name}') or 0 for end in ("MIN", "MAX"))
         rows = self.spark.read.jdbc(
             self.database.url,
             self.name,
@@ -139,8 +153,7 @@ class DatabaseTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows with distinct ids into a new staging table, and return its name."""
         staged = f"staged_{uuid.uuid4().hex}"
-        with self._transaction() as transaction:
-            transaction.create_if_absent(staged, f'"id" BIGINT NOT NULL, {self._definitions()}')
+        self._execute(f'CREATE TABLE {staged} ("id" BIGINT NOT NULL, {self._definitions()})')
         options = {"numPartitions": str(self.database.max_connections), "batchsize": "10000"}
         with self._dropped_on_failure(staged):
             rows.select(*self.spec.stored).write.jdbc(
@@ -150,21 +163,47 @@ class DatabaseTable:
 
     def append_staged(self, staged: str, write_id: str) -> None:
         """Add the staged rows under new ids, which the database assigns."""
-        with self._dropped_on_failure(staged), self._transaction() as transaction:
+
+        def add(transaction: Transaction) -> None:
             transaction.execute(f"INSERT INTO {self.name}_writes VALUES (?)", write_id)
             self._move(transaction, staged, [*self.spec.columns, "created_at"])
 
-    def replace_with_staged(self, staged: str) -> None:
-        """Swap in the staged rows with their own ids, keeping the table's definition."""
-        with self._dropped_on_failure(staged), self._transaction() as transaction:
-            transaction.execute(f"TRUNCATE TABLE {self.name}")
-            self._move(transaction, staged, list(self.spec.stored))
-            next_id = max(transaction.execute(f'SELECT MAX("id") FROM {self.name}') or 0, 0) + 1
-            transaction.execute(
-                f'ALTER TABLE {self.name} ALTER COLUMN "id" RESTART WITH {next_id}'
-                if self.database.is_derby
-                else f"SELECT setval(pg_get_serial_sequence('{self.name}', 'id'), {next_id}, false)"
-            )
+        with self._dropped_on_failure(staged):
+            self._transact(add)
+
+    def replace_windows(self, staged: str, start: datetime | None, end: datetime | None) -> None:
+        """Swap the rows whose window starts from ``start`` to ``end`` for the staged ones, under new ids."""
+        given = {sign: edge.astimezone(UTC) for sign, edge in {">=": start, "<=": end}.items() if edge}
+        in_range = " AND ".join(["1 = 1", *(f'"window_start" {sign} CAST(? AS TIMESTAMP)' for sign in given)])
+
+        def swap(transaction: Transaction) -> None:
+            edges = [f"{edge:%Y-%m-%d %H:%M:%S.%f}" for edge in given.values()]
+            transaction.execute(f"DELETE FROM {self.name} WHERE {in_range}", *edges)
+            self._move(transaction, staged, [*self.spec.columns, "created_at"])
+
+        with self._dropped_on_failure(staged):
+            self._transact(swap)
+
+    @staticmethod
+    def replace_together(staged: Mapping[DatabaseTable, str]) -> None:
+        """Swap in staged rows with their own ids, keeping the tables' definitions: all tables change, or none."""
+        if len({table.database.url for table in staged}) != 1:
+            raise ValueError("Only tables in one database can be replaced together.")
+
+        def swap_all(transaction: Transaction) -> None:
+            for table, rows in staged.items():
+                table._swap(transaction, rows)
+
+        with ExitStack() as cleanup:
+            for table, rows in staged.items():
+                cleanup.enter_context(table._dropped_on_failure(rows))
+            next(iter(staged))._transact(swap_all)
+
+    def _swap(self, transaction: Transaction, staged: str) -> None:
+        transaction.execute(f"TRUNCATE TABLE {self.name}")
+        self._move(transaction, staged, list(self.spec.stored))
+        next_id = max(transaction.execute(f'SELECT MAX("id") FROM {self.name}') or 0, 0) + 1
+        transaction.execute(f'ALTER TABLE {self.name} ALTER COLUMN "id" RESTART WITH {next_id}')
 
     def _move(self, transaction: Transaction, staged: str, columns: list[str]) -> None:
         listed = ", ".join(f'"{name}"' for name in columns)
@@ -174,14 +213,12 @@ class DatabaseTable:
         transaction.execute(f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {source}")
         transaction.execute(f"DROP TABLE {staged}")
 
-    def _create(self) -> None:
+    def _create(self, transaction: Transaction) -> None:
         key = '"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY'
-        with self._transaction() as transaction:
-            if transaction.create_if_absent(self.name, f"{key}, {self._definitions()}"):
-                transaction.execute(
-                    f'CREATE INDEX {self.name}_by_time ON {self.name} ("{self.spec.ranged_on}")'
-                )
-            transaction.create_if_absent(f"{self.name}_writes", "write_id VARCHAR(255) PRIMARY KEY")
+        if transaction.create_if_absent(self.name, f"{key}, {self._definitions()}"):
+            for clock in self.spec.clocks:
+                transaction.execute(f'CREATE INDEX {self.name}_by_{clock} ON {self.name} ("{clock}")')
+        transaction.create_if_absent(f"{self.name}_writes", "write_id VARCHAR(255) PRIMARY KEY")
 
     def _definitions(self) -> str:
         # Derby measures text in UTF-16 units, and a character may take two of them.
@@ -196,10 +233,25 @@ class DatabaseTable:
         try:
             yield
         except Exception:
-            with self._transaction() as transaction:
-                transaction.execute(f"DROP TABLE {staged}")
+            self._execute(f"DROP TABLE {staged}")
             raise
 
+    def _execute(self, sql: str, *parameters: str):
+        return self._transact(lambda transaction: transaction.execute(sql, *parameters))
+
+    def _transact(self, work: Callable[[Transaction], Result]) -> Result:
+        pauses = iter(RETRY_PAUSES)
+        while True:
+            try:
+                with _turns.setdefault(self.database.url, threading.RLock()), self._transaction() as transaction:
+                    return work(transaction)
+            except Py4JJavaError as error:
+                failure, pause = error.java_exception, next(pauses, None)
+                is_from_sql = self.spark._jvm.Class.forName("java.sql.SQLException").isInstance(failure)
+                if pause is None or not (is_from_sql and (failure.getSQLState() or "").startswith(_ROLLED_BACK)):
+                    raise
+                time.sleep(pause)
+
     @contextmanager
     def _transaction(self) -> Iterator[Transaction]:
         jvm, options = self.spark._jvm, self.database.options

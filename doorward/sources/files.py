@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -44,10 +51,14 @@ class Folder:
         """The number of entries below this folder that match a glob pattern."""
         return len(self._matches(pattern))
 
+    def names(self, pattern: str) -> list[str]:
+        """The paths, relative to this folder, of the entries that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern)]
+
     def numbers(self, prefix: str) -> list[int]:
         """The values of the subfolders named ``<prefix>=<number>``, in ascending order."""
-        names = [match.getPath().getName() for match in self._matches(f"{prefix}=*")]
-        return sorted(int(name.removeprefix(f"{prefix}=")) for name in names)
+        return sorted(int(name.removeprefix(f"{prefix}=")) for name in self.names(f"{prefix}=*"))
 
     def last(self, prefix: str) -> int:
         """The greatest of ``numbers``, or 0 if there is none."""
@@ -57,8 +68,10 @@ class Folder:
         """The subfolder that follows the last numbered one."""
         return self / f"{prefix}={self.last(prefix) + 1}"
 
-    def size(self) -> int:
-        """The bytes of all files below this folder."""
+    def size(self, pattern: str | None = None) -> int:
+        """The bytes of all files below this folder, or of those that match a glob pattern."""
+        if pattern:
+            return sum(match.getLen() for match in self._matches(pattern))
         return self._system.getContentSummary(self._location).getLength()
 
     def scratch(self) -> Folder:
@@ -80,4 +93,5 @@ class Folder:
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def _matches(self, pattern: str) -> Sequence:
-        return self._system.globStatus((self / pattern)._location) or []
+        found = self._system.globStatus((self / pattern)._location) or []
+        return [found[number] for number in range(len(found))]

@@ -7,17 +7,24 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorward.functions.times import NO_DAY, day_number, day_of
 from doorward.operators.changelog import greatest_count, latest_per_window
 from doorward.operators.constraints import StampedRows, stamp_rows
-from doorward.schemas import ALERTS, EVENT_COUNTS, TableSpec
+from doorward.operators.events import is_in_range
+from doorward.schemas import ACTION_COUNT, ALERTS, EVENT_COUNTS, WINDOW, TableSpec
 from doorward.session import pin
 from doorward.sources.database import Database, DatabaseTable
 from doorward.sources.files import Folder
-from doorward.sources.tables import ParquetTable, in_few_files
+from doorward.sources.partitioned import PartitionedTable
+from doorward.sources.tables import in_few_files
+
+TABLE_NAMES = ALERTS.name, EVENT_COUNTS.name
 
 
 @dataclass(frozen=True)
@@ -29,9 +36,10 @@ class LoadReport:
 class ServingTable:
     """A table that takes only valid rows, and sets the others aside instead of failing.
 
-    The rows live in ``database`` if one is given, else in ``<folder>/<name>``. Refused rows go to
-    ``<folder>/<name>_quarantine`` with the list of their violations. A Parquet table hands out its
-    ids from this object, so all writers of one table share it.
+    The rows live in ``database`` if one is given, with an index on each of the table's clocks. Else they
+    are Parquet files in ``folder``, divided by the day on each clock. Refused rows go to the Parquet table
+    ``<name>_quarantine`` with the list of their violations. A Parquet table hands out its ids from this
+    object, so all writers of one table share it.
     """
 
     def __init__(
@@ -45,19 +53,25 @@ class ServingTable:
         name = name or spec.name
         # PostgreSQL refuses U+0000 in text, so one such message would stop the job at every retry.
         self.spec = replace(spec, takes_zero_characters=False) if database and database.is_postgresql else spec
+        days = {f"{clock}_day": day_of(clock) for clock in spec.clocks}
         self.stored = (
             DatabaseTable(spark, database, spec, name)
             if database
-            else ParquetTable(spark, f"{folder}/{name}", spec.stored)
+            else PartitionedTable(spark, folder, spec.stored, days, name, sort_by=[spec.ranged_on])
         )
         refused = {**spec.columns, "created_at": "timestamp", "violations": "string"}
-        self.quarantine = ParquetTable(spark, f"{folder}/{name}_quarantine", refused)
+        self.quarantine = PartitionedTable(spark, folder, refused, {"bucket": F.lit(0)}, f"{name}_quarantine")
         self._id_lock = threading.Lock()
         self._last_id: int | None = None
 
-    def read(self) -> DataFrame:
-        """Every stored row, superseded running totals included."""
-        return self.stored.read()
+    def read(self, start: datetime | None = None, end: datetime | None = None, edition: int | None = None) -> DataFrame:
+        """The stored rows, superseded running totals included: all, or those in a range by any of the clocks."""
+        days = _days(start, end)
+        if isinstance(self.stored, DatabaseTable):
+            rows = self.stored.read()
+        else:
+            rows = self.stored.read(lambda part: any(day in days for day in part), edition)
+        return rows.where(reduce(or_, (is_in_range(clock, start, end) for clock in self.spec.clocks)))
 
     def totals(self) -> DataFrame:
         """The current total of each alert or counter."""
@@ -69,7 +83,7 @@ class ServingTable:
     def initialize(self, stored_rows: DataFrame) -> None:
         """Start as a copy of another table, ids included, unless this one is in use already."""
         if self.stored.is_new():
-            self.swap_in(self.stored.stage(stored_rows))
+            _publish({self: self.stored.stage(stored_rows)})
 
     def append(
         self, rows: DataFrame, write_id: str | None = None, loaded_at: datetime | None = None
@@ -79,13 +93,31 @@ class ServingTable:
         stamped = self.stamp(rows, loaded_at)
         if stamped.rejected_count:
             self.quarantine.append(in_few_files(stamped.rejected, stamped.rejected_count), write_id)
-        if stamped.accepted_count and not self.stored.has_write(write_id):
-            self.stored.append_staged(self.stored.stage(self._under_new_ids(stamped)), write_id)
+        if stamped.accepted_count and not self.stored.is_done(write_id):
+            numbered = in_few_files(self._under_new_ids(stamped), stamped.accepted_count)
+            self.stored.append_staged(self.stored.stage(numbered), write_id)
         return LoadReport(stamped.accepted_count, stamped.rejected_count)
 
     def replace(self, rows: DataFrame, loaded_at: datetime | None = None) -> LoadReport:
         return reload_tables({self: rows}, loaded_at)[self]
 
+    def replace_windows(self, rows: DataFrame, start: datetime | None, end: datetime | None) -> LoadReport:
+        """Swap the rows whose window starts from ``start`` to ``end`` for these, which must all do so too.
+
+        The other rows keep their id and created_at, and in Parquet the files of other days are not touched.
+        """
+        stamped = self.stamp(rows, None)
+        accepted = self._under_new_ids(stamped)
+        stays = ~is_in_range("window_start", start, end).eqNullSafe(True)
+        if isinstance(self.stored, DatabaseTable):
+            self.stored.replace_windows(self.stored.stage(accepted), start, end)
+        else:
+            old_parts = {part for part in self.stored.folders() if part[0] in _days(start, end)}
+            parts = old_parts | self.stored.parts_of(accepted)
+            self.stored.overwrite(parts, lambda old: old.where(stays).unionByName(accepted))
+        self.quarantine.overwrite({(0,)}, lambda old: old.where(stays).unionByName(stamped.rejected))
+        return LoadReport(stamped.accepted_count, stamped.rejected_count)
+
     def compact(self) -> None:
         """Keep only the current row of each alert or counter, in few files that are ordered by time.
 
@@ -93,63 +125,89 @@ class ServingTable:
         """
         stored_rows = self.read()
         size = stored_rows.count()
-        staged = self.stored.stage(latest_per_window(stored_rows, self.spec).orderBy(self.spec.ranged_on))
+        staged = self.stored.stage(latest_per_window(stored_rows, self.spec))
         if self.read().count() != size:
             raise RuntimeError(f"{self.spec.name} is being written to. Stop the live job before compacting.")
-        self.swap_in(staged)
+        _publish({self: staged})
 
     def stamp(self, rows: DataFrame, loaded_at: datetime | None) -> StampedRows:
         stable = rows if rows.is_cached else pin(rows)
         return stamp_rows(stable, self.spec, loaded_at or datetime.now(UTC))
 
-    def swap_in(self, staged: Folder | str) -> None:
-        with self._id_lock:
-            self.stored.replace_with_staged(staged)
-            self._last_id = None
-
     def _under_new_ids(self, stamped: StampedRows) -> DataFrame:
         if isinstance(self.stored, DatabaseTable):
             return stamped.accepted
         with self._id_lock:
             if self._last_id is None:
+                self.stored.finish_writes()
                 has_rows = not self.stored.is_new()
                 self._last_id = (has_rows and self.read().agg(F.max("id")).first()[0]) or 0
             after = self._last_id
             self._last_id += stamped.accepted_count
-        renumbered = stamped.accepted.withColumn("id", F.col("id") + after)
-        return in_few_files(renumbered, stamped.accepted_count)
+        return stamped.accepted.withColumn("id", F.col("id") + after)
 
 
 class ServingStore:
-    """Both of the dashboard's tables in one place."""
+    """Both of the dashboard's tables in one place, by default under their usual ``names``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, database: Database | None = None, names: tuple[str, str] = TABLE_NAMES
+    ):
+        self.folder = Folder(spark, folder)
+        self.alerts = ServingTable(spark, folder, ALERTS, database, names[0])
+        self.event_counts = ServingTable(spark, folder, EVENT_COUNTS, database, names[1])
 
-    def __init__(self, spark: SparkSession, folder: str, database: Database | None = None):
-        self.alerts = ServingTable(spark, folder, ALERTS, database)
-        self.event_counts = ServingTable(spark, folder, EVENT_COUNTS, database)
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+        """Both tables, as ``ServingTable.read`` gives them. In Parquet they are from the same side of any reload."""
+        edition = self.folder.last("edition")
+        return self.alerts.read(start, end, edition), self.event_counts.read(start, end, edition)
+
+    def totals(self) -> DataFrame:
+        """The current value of every alert and counter, with its ``kind`` and ``subject``."""
+        tables = zip(self.read(), (ALERTS, EVENT_COUNTS))
+        return by_kind(*(greatest_count(rows.select(*spec.columns), spec.key) for rows, spec in tables))
 
     def register_views(self) -> None:
         """Offer each table to Spark SQL under its name, and its current rows as ``current_<name>``."""
-        for table in (self.alerts, self.event_counts):
-            rows = table.read()
-            rows.createOrReplaceTempView(table.spec.name)
-            latest_per_window(rows, table.spec).createOrReplaceTempView(f"current_{table.spec.name}")
+        for rows, spec in zip(self.read(), (ALERTS, EVENT_COUNTS)):
+            rows.createOrReplaceTempView(spec.name)
+            latest_per_window(rows, spec).createOrReplaceTempView(f"current_{spec.name}")
+
+
+def by_kind(alerts: DataFrame, counters: DataFrame) -> DataFrame:
+    """Rows of both tables in one: the rule, or ``ACTION_COUNT``, is the ``kind``, and ip or action the ``subject``."""
+    alerts = alerts.withColumnsRenamed({"rule": "kind", "ip": "subject"})
+    counters = counters.withColumnRenamed("action", "subject").withColumn("kind", F.lit(ACTION_COUNT))
+    both = alerts.unionByName(counters, allowMissingColumns=True)
+    in_order = ["id", "kind", *WINDOW, "subject", "count", "severity", "created_at"]
+    return both.select(*[name for name in in_order if name in both.columns])
 
 
 def reload_tables(
     loads: Mapping[ServingTable, DataFrame], loaded_at: datetime | None = None
 ) -> dict[ServingTable, LoadReport]:
-    """Replace each table's rows with the valid ones given for it, numbered from 1.
+    """Replace the rows of tables of one store with the valid ones given for each, numbered from 1.
 
-    Everything is checked and written aside before the first table changes, so a load that fails
-    leaves the old rows of all tables in place.
+    Everything is checked and written aside first, and one rename or one transaction then switches all the
+    tables. So a load that fails at any point leaves the old rows of all of them in place.
     """
     stamped = {table: table.stamp(rows, loaded_at) for table, rows in loads.items()}
-    refused = {table: table.quarantine.stage(rows.rejected) for table, rows in stamped.items()}
-    staged = {table: table.stored.stage(rows.accepted) for table, rows in stamped.items()}
-    for table in loads:
-        table.swap_in(staged[table])
-    for table in loads:
-        table.quarantine.replace_with_staged(refused[table])
-    return {
-        table: LoadReport(rows.accepted_count, rows.rejected_count) for table, rows in stamped.items()
-    }
+    refused = {table.quarantine: table.quarantine.stage(rows.rejected) for table, rows in stamped.items()}
+    _publish({table: table.stored.stage(rows.accepted) for table, rows in stamped.items()}, refused)
+    return {table: LoadReport(rows.accepted_count, rows.rejected_count) for table, rows in stamped.items()}
+
+
+def _publish(staged: Mapping[ServingTable, Folder | str], refused: Mapping[PartitionedTable, Folder] | None = None) -> None:
+    swaps, refused = {table.stored: rows for table, rows in staged.items()}, refused or {}
+    if all(isinstance(stored, DatabaseTable) for stored in swaps):
+        if refused:
+            PartitionedTable.replace_together(refused)
+        DatabaseTable.replace_together(swaps)
+    else:
+        PartitionedTable.replace_together({**swaps, **refused})
+    for table in staged:
+        table._last_id = None
+
+
+def _days(start: datetime | None, end: datetime | None) -> range:
+    return range(day_number(start) if start else NO_DAY + 1, day_number(end) + 1 if end else -NO_DAY)

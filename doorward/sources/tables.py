@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +59,9 @@ class ParquetTable:
         """Whether a write with this id, which may end in ``*``, was ever published."""
         return self.folder.count(f"generation=*/write={write_id}") > 0
 
-    def read(self, write_id: str | None = None) -> DataFrame:
-        """The current rows, or only those of one write; none if nothing was written yet."""
-        source = self.generation() / f"write={write_id}" if write_id else self.generation()
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
+        source = self.generation()
         if not source.exists():
             return literal_table(self.spark, [], self.schema)
         return self.scan(source).select(*self.schema)
@@ -109,59 +109,3 @@ class ParquetTable:
     def _is_fragmented(self) -> bool:
         writes = self.write_count()
         return writes >= self.max_small_writes and self.generation().size() < writes * _SMALL_WRITE_BYTES
-
-
-class KeyedTable:
-    """A table with one row per key, kept current by upserts.
-
-    ``merge`` reduces rows of the table's schema to one per key, with the same result in whatever
-    portions it gets them. An upsert stores only the changed keys, so its cost follows the size of
-    the change and not of the table. Pending changes are merged in by readers, and written back
-    once they are many or make up a good part of the table.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        merge: Callable[[DataFrame], DataFrame],
-        max_pending_writes: int = 256,
-        max_pending_share: float = 0.25,
-    ):
-        self.stored = ParquetTable(spark, path, schema)
-        self.merge = merge
-        self.max_pending_writes = max_pending_writes
-        self.max_pending_share = max_pending_share
-
-    def has_write(self, write_id: str) -> bool:
-        return self.stored.has_write(write_id)
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Give the table its first rows, unless an earlier run has."""
-        if self.stored.is_new():
-            self.stored.replace(self.merge(rows))
-
-    def upsert(self, changes: DataFrame, write_id: str | None = None) -> None:
-        """Merge in the changes, exactly once for each ``write_id``."""
-        self.stored.append(self.merge(changes), write_id)
-        if self._is_overdue():
-            self.compact()
-
-    def compact(self) -> None:
-        """Write pending changes back, so that the files themselves hold one row per key."""
-        if self.stored.write_count() > 1:
-            self.stored.replace(self.read())
-
-    def read(self) -> DataFrame:
-        rows = self.stored.read()
-        return self.merge(rows) if self.stored.write_count() > 1 else rows
-
-    def _is_overdue(self) -> bool:
-        generation = self.stored.generation()
-        base = generation / f"write={_BASE_WRITE}"
-        settled = base.size() if base.exists() else 0
-        return (
-            self.stored.write_count() > self.max_pending_writes
-            or settled < (1 - self.max_pending_share) * generation.size()
-        )

@@ -20,6 +20,7 @@ from doorward.sources.catalog import literal_table
 from doorward.sources.files import Folder
 
 DEFAULT_TOPIC = "security-events"
+POSITION = "position"
 
 # A partition with more to read in one batch is shared among several tasks.
 _MESSAGES_PER_TASK = 1_000_000
@@ -86,9 +87,18 @@ class MessageFolder:
         return self._load(self.spark.read).select(*MESSAGE)
 
     def stream(self, after_delivery: int = 0) -> DataFrame:
-        """Subscribe from the beginning, or skip earlier deliveries without opening them."""
+        """Subscribe from the beginning, or skip earlier deliveries without opening them.
+
+        Each batch's progress tells under ``POSITION`` the last delivery that it read.
+        """
         self.folder.make()
-        return self._load(self.spark.readStream).where(F.col("delivery") > after_delivery).select(*MESSAGE)
+        messages = self._load(self.spark.readStream).where(F.col("delivery") > after_delivery)
+        return messages.observe(POSITION, F.max("delivery").alias("delivery")).select(*MESSAGE)
+
+    def count_after(self, delivery: int) -> int:
+        """How many messages were delivered after the given delivery."""
+        later = [f"{self.folder.path}/delivery={number}" for number in self.folder.numbers("delivery") if number > delivery]
+        return self.spark.read.schema(ddl(MESSAGE)).parquet(*later).count() if later else 0
 
     def stream_from_latest(self, state_dir: str) -> DataFrame:
         """Subscribe from the current end, which ``state_dir`` remembers for restarts."""
@@ -105,12 +115,23 @@ class MessageFolder:
         self._release(self.folder.stage(messages.select(*MESSAGE), **_SMALL_ROW_GROUPS))
 
     def deliver_hourly(self, messages: DataFrame) -> Iterator[datetime]:
-        """Fill the folder one hour of arrival at a time, yielding after each; resume if begun."""
+        """Fill the folder one hour of arrival at a time, yielding its start after each.
+
+        If the folder is partly filled, this begins with the last hour in it, whose readers may not have finished.
+        """
         by_hour = messages.select(*MESSAGE, slot_of("received_at", HOUR).alias("hour"))
         staged = self.folder.stage(by_hour, ["hour"], **_SMALL_ROW_GROUPS)
-        for hour in staged.numbers("hour")[self.last_delivery() :]:
-            self._release(staged / f"hour={hour}")
-            yield datetime.fromtimestamp(hour * HOUR, UTC)
+        delivered = self.last_delivery()
+        for number, hour in enumerate(staged.numbers("hour"), start=1):
+            if number > delivered:
+                self._release(staged / f"hour={hour}")
+            if number >= delivered:
+                yield datetime.fromtimestamp(hour * HOUR, UTC)
+
+    def last_arrival(self) -> datetime:
+        """When the newest message of the last delivery was received: the present, for a job that replays a log."""
+        last = self.spark.read.schema(ddl(MESSAGE)).parquet(f"{self.folder.path}/delivery={self.last_delivery()}")
+        return last.agg(F.max("received_at")).toArrow()[0][0].as_py()
 
     def publish(self, events: DataFrame) -> None:
         """Add one message per event, with offsets above all that the folder holds."""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.operators.events import filter_present
 from doorward.schemas import EVENT, Schema
-from doorward.streaming.memory import EventMemory, touched_hours
+from doorward.streaming.memory import EventMemory
 from doorward.streaming.runtime import Launcher, cached, write_id
 
 # Messages carry no id, so two of them are the same event if they agree in these fields.
@@ -29,6 +30,12 @@ class Deduplicator:
     def _append_unseen(self, batch: DataFrame, number: int) -> None:
         # Unlike a streaming dropDuplicates, this collapses a flood of copies before the shuffle.
         with cached(batch.distinct()) as arrived:
-            seen = self.clean.read_hours(touched_hours(arrived))
-            is_copy = [arrived[name].eqNullSafe(seen[name]) for name in IDENTITY]
-            self.clean.append(arrived.join(seen, is_copy, "left_anti"), write_id(_NAME, number))
+            self.clean.append(self.unseen(arrived), write_id(_NAME, number))
+
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """Those of the events that are not stored yet. Only stored events that hash like one of them are compared."""
+        if self.clean.table.is_new():
+            return events
+        digest = F.xxhash64(*IDENTITY)
+        seen = self.clean.recall(events.select(self.clean.slot.alias("slot"), digest.alias("digest")), digest=digest)
+        return events.join(seen, [events[name].eqNullSafe(seen[name]) for name in IDENTITY], "left_anti")

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from doorward.operators.rules import ARRIVALS
 from doorward.schemas import Schema
 from doorward.sources.catalog import literal_table
 from doorward.sources.serving import LoadReport
 from doorward.sources.tables import ParquetTable
+from doorward.sources.topic import POSITION, MessageFolder
 from doorward.streaming.sinks import log_write
 
 BATCH_HEALTH: Schema = {
@@ -35,18 +36,18 @@ BATCH_HEALTH: Schema = {
 class HealthLog:
     """One row of ``BATCH_HEALTH`` per output and batch, from Spark's own progress reports.
 
-    ``backlog`` is the number of messages still to be read: by Kafka's offsets, or else by
-    ``count_messages``, which tells how many this run has been offered. ``late_drops`` counts the
-    partial totals that came for expired windows, each of which stands for one or more events.
+    ``backlog`` is the number of messages delivered but not yet committed: by Kafka's offsets, or by what
+    the ``inbox`` holds beyond the batch when it is recorded. It is null for an output that follows the
+    archive. ``late_drops`` counts the events that came for expired windows. That needs windows that
+    ``reports_arrivals``, because Spark's own figure counts partial totals; without them it is null.
     ``state_rows`` needs a launcher that ``counts_state_rows``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, count_messages: Callable[[], int] | None = None):
+    def __init__(self, spark: SparkSession, path: str, inbox: MessageFolder | None = None):
         self.table = ParquetTable(spark, path, BATCH_HEALTH)
-        self.count_messages = count_messages
+        self.inbox = inbox
         self._reports: dict[tuple[str, int], LoadReport] = {}
         self._last_batch: dict[str, int] = {}
-        self._rows_read: Counter[str] = Counter()
 
     def note_write(self, output: str, batch: int, report: LoadReport) -> None:
         """Pass this to the sinks, which alone know how many rows they wrote."""
@@ -71,10 +72,11 @@ class HealthLog:
 
     def _row(self, output: str, progress: dict) -> tuple:
         (source,) = progress["sources"]
-        self._rows_read[output] += source["numInputRows"]
         # The archive has no report of its own: it writes exactly what it reads.
         report = self._reports.pop((output, progress["batchId"]), LoadReport(source["numInputRows"]))
         watermark = progress.get("eventTime", {}).get("watermark")
+        watermark = watermark and datetime.fromisoformat(watermark)
+        observed = progress.get("observedMetrics", {})
 
         def over_state(metric: str) -> int:
             return sum(operator[metric] for operator in progress["stateOperators"])
@@ -86,18 +88,24 @@ class HealthLog:
             source["numInputRows"],
             report.written,
             report.rejected,
-            self._backlog(output, source),
-            over_state("numRowsDroppedByWatermark"),
+            self._backlog(source, observed.get(POSITION, {}).get("delivery")),
+            _late_events(observed.get(ARRIVALS), watermark),
             over_state("numRowsTotal"),
             over_state("memoryUsedBytes"),
-            watermark and datetime.fromisoformat(watermark),
+            watermark,
             progress["durationMs"]["triggerExecution"],
         )
 
-    def _backlog(self, output: str, source: dict) -> int | None:
-        if self.count_messages:
-            return self.count_messages() - self._rows_read[output]
-        return offsets_behind(source)
+    def _backlog(self, source: dict, last_delivery: int | None) -> int | None:
+        return self.inbox.count_after(last_delivery) if self.inbox and last_delivery else offsets_behind(source)
+
+
+def _late_events(arrivals: dict | None, watermark: datetime | None) -> int | None:
+    if watermark is None:
+        return 0
+    if arrivals is None:
+        return None
+    return round(sum(window["y"] for window in arrivals["by_end"] or [] if window["x"] <= watermark.timestamp()))
 
 
 def offsets_behind(source: dict) -> int | None:

@@ -2,37 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorward.operators.events import Blacklist
-from doorward.operators.rules import blacklist_alerts
+from doorward.plans.blacklists.updates import StoredBlacklist
 from doorward.schemas import ALERTS
-from doorward.sources.tables import KeyedTable
+from doorward.session import pin
+from doorward.sources.partitioned import KeyedTable
+from doorward.sources.serving import ServingTable
+from doorward.streaming.policy import COUNT_POSTDATED, Policy
 from doorward.streaming.runtime import Launcher, write_id
+from doorward.streaming.summaries import by_window_day
 
 _NAME = "listed_traffic"
 
 
 class ListedTraffic:
-    """Keeps ``alerts``, judging each batch by the list that ``read_blacklist`` gives at that moment.
+    """Keeps ``alerts``, judging each event by the list as it stood at the event's own time.
 
-    A stream that is joined to a table keeps the files it saw at its start. Here the join is made
-    anew for every batch, and the totals are added up in the table instead of the stream's state.
+    A stream that is joined to a table keeps the files it saw at its start. Here the stored updates are read
+    anew for every batch, and the totals are added up in the table instead of the stream's state. An update
+    counts for all events that arrive after it is stored. Each changed total is also appended to ``served``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, read_blacklist: Callable[[], Blacklist]):
-        self.read_blacklist = read_blacklist
-        self.alerts = KeyedTable(spark, f"{folder}/{_NAME}", ALERTS.columns, _add_hits)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        blacklist: StoredBlacklist,
+        policy: Policy = COUNT_POSTDATED,
+        served: ServingTable | None = None,
+    ):
+        self.blacklist = blacklist
+        self.policy = policy
+        self.served = served
+        self.alerts = KeyedTable(spark, f"{folder}/{_NAME}", ALERTS.columns, _add_hits, by_window_day())
 
     def start(self, events: DataFrame, launcher: Launcher) -> StreamingQuery:
-        return launcher.sink_batches(events.select("ip", "event_time"), _NAME, self._take, self.alerts)
+        trusted = self.policy.trusted(events).select("ip", "event_time")
+        return launcher.sink_batches(trusted, _NAME, self._take, self.alerts)
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        self.alerts.upsert(blacklist_alerts(batch, self.read_blacklist()), write_id(_NAME, number))
+        hits = pin(self.blacklist.alerts(batch, self.policy.windowing.length))
+        self.alerts.upsert(hits, write_id(_NAME, number))
+        if self.served:
+            self.served.append(self.alerts.read_keys(hits.select(*ALERTS.key)), write_id(_NAME, number))
 
 
 def _add_hits(alerts: DataFrame) -> DataFrame:

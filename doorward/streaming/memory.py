@@ -1,47 +1,54 @@
 """Past events that a job must be able to look up again, for as long as stragglers may come.
 
-A state store would have to hold them all, for ever. A table in time order holds them cheaply, and
-a delivery reads back only the hours that it touches.
+A state store would have to hold them all, for ever. A table in time order holds them cheaply. A delivery
+opens only the days and minutes that it touches, and shuffles only the rows that it has a use for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.functions.times import HOUR, plus_seconds, slot_of, utc_day
+from doorward.functions.times import MINUTE, day_of, slot_of
+from doorward.operators.lookup import lookup
 from doorward.schemas import Schema
-from doorward.sources.tables import ParquetTable
-
+from doorward.session import pin
+from doorward.sources.partitioned import PartitionedTable
 
-def touched_hours(events: DataFrame, reach_seconds: int = 0) -> list[int]:
-    """The epoch hours within reach of any event: a list bounded by the calendar, not the traffic."""
-    first, last = (slot_of(plus_seconds("event_time", side * reach_seconds), HOUR) for side in (-1, 1))
-    return events.select(F.explode(F.sequence(first, last)).alias("hour")).agg(F.collect_set("hour")).first()[0]
+# A longer list of slots would skip too little to be worth its place in the plan.
+_MAX_LISTED_SLOTS = 4096
 
 
 class EventMemory:
-    """Rows with an ``event_time``, kept in a folder per date and sorted by hour within it."""
+    """Rows with an ``event_time``, kept in a folder per day and sorted by slots of ``slot_seconds`` within it."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, slot_seconds: int = MINUTE):
         self.columns = list(schema)
-        stored = {**schema, "event_hour": "bigint", "event_date": "date"}
-        self.table = ParquetTable(spark, path, stored, ["event_date"])
+        self.slot_seconds = slot_seconds
+        days = {"event_day": day_of(F.timestamp_seconds(F.col("slot") * slot_seconds))}
+        self.table = PartitionedTable(spark, path, {**schema, "slot": "bigint"}, days, sort_by=["slot"])
+
+    @property
+    def slot(self) -> Column:
+        return slot_of("event_time", self.slot_seconds)
 
     def has_write(self, write_id: str) -> bool:
         return self.table.has_write(write_id)
 
     def append(self, events: DataFrame, write_id: str) -> None:
-        placed = events.withColumns({"event_hour": slot_of("event_time", HOUR), "event_date": utc_day("event_time")})
-        self.table.append(placed.sortWithinPartitions("event_date", "event_hour"), write_id)
-
-    def read(self, write_id: str | None = None) -> DataFrame:
-        return self.table.read(write_id).select(*self.columns)
-
-    def read_hours(self, hours: Collection[int]) -> DataFrame:
-        """Skip other dates by their folders, and other hours by the files' statistics."""
-        days = sorted({hour // 24 for hour in hours})
-        wanted = F.unix_date("event_date").isin(days) & F.col("event_hour").isin(sorted(hours))
-        return self.table.read().where(wanted).select(*self.columns)
+        self.table.append(events.withColumn("slot", self.slot), write_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*self.columns)
+
+    def recall(self, cells: DataFrame, **computed: Column) -> DataFrame:
+        """The events that match a row of ``cells``: in ``slot``, and in any stored or ``computed`` columns it has.
+
+        Other days are skipped by their folders, other slots by the files' statistics, and the rest before any shuffle.
+        """
+        cells = pin(cells.distinct())
+        events = self.table.read(self.table.parts_of(cells).__contains__)
+        slots = [slot for (slot,) in cells.select("slot").distinct().take(_MAX_LISTED_SLOTS + 1)]
+        if 0 < len(slots) <= _MAX_LISTED_SLOTS:
+            events = events.where(f"slot IN ({', '.join(f'{slot}L' for slot in sorted(slots))})")
+        return lookup(events.withColumns(computed), cells, cells.columns, "left_semi").select(*self.columns)

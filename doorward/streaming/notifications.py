@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorward.functions.times import MINUTE, plus_seconds, slot_of
+from doorward.functions.times import DAY, MINUTE, day_of, plus_seconds, slot_of
+from doorward.operators import rules
+from doorward.operators.constraints import filter_valid
 from doorward.operators.events import Blacklist
-from doorward.operators.rules import WINDOW_SECONDS, alerts_of_both_rules
+from doorward.operators.lookup import lookup
 from doorward.operators.throttle import throttle
 from doorward.schemas import ALERTS, Schema
-from doorward.sources.serving import ServingTable
-from doorward.sources.tables import KeyedTable
-from doorward.streaming.policy import NOTHING_IS_LATE, Policy
-from doorward.streaming.runtime import Launcher, cached, write_id
-from doorward.streaming.sinks import log_write
+from doorward.session import pin
+from doorward.sources.partitioned import KeyedTable, Part
+from doorward.streaming.policy import COUNT_POSTDATED, Policy
+from doorward.streaming.runtime import Launcher, write_id
+from doorward.streaming.summaries import by_window_day, suspect_table
 
 COOLDOWN_SECONDS = 10 * MINUTE
 
@@ -37,7 +40,7 @@ _NAME = "notifications"
 
 
 def notifications_for(
-    alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS, window_seconds: int = WINDOW_SECONDS
+    alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS, window_seconds: int = rules.WINDOW_SECONDS
 ) -> DataFrame:
     """Of the given alerts, those to notify, each with the number held back after it."""
     slotted = alerts.withColumn("slot", slot_of("window_start", window_seconds))
@@ -55,8 +58,8 @@ class Notifier:
 
     A delivery writes only what it changes. A late alert can take the place of one that was
     notified already, which is then marked as withdrawn, so the outcome does not depend on the
-    order of arrival. By default no alert is too late; a ``policy`` with a lateness lets the job
-    forget old windows.
+    order of arrival. No alert is too late, whatever the ``policy`` says. The stream has no state:
+    the counts are in a table, of which a delivery reads only the days that it can affect.
     """
 
     def __init__(
@@ -64,51 +67,63 @@ class Notifier:
         spark: SparkSession,
         folder: str,
         cooldown_seconds: int = COOLDOWN_SECONDS,
-        policy: Policy = NOTHING_IS_LATE,
+        policy: Policy = COUNT_POSTDATED,
     ):
         self.cooldown_seconds = cooldown_seconds
         self.policy = policy
-        self.alerts = ServingTable(spark, folder, ALERTS)
-        self.revisions = KeyedTable(spark, f"{folder}/{_NAME}", _REVISION, _latest_revision)
+        self.suspects = suspect_table(spark, f"{folder}/suspects")
+        self.revisions = KeyedTable(spark, f"{folder}/{_NAME}", _REVISION, _latest_revision, by_window_day())
 
     def start(self, events: DataFrame, blacklist: Blacklist, launcher: Launcher) -> StreamingQuery:
-        policy = self.policy
-        alerts = alerts_of_both_rules(
-            policy.trusted(events), blacklist, policy.windowing, policy.burst_threshold, policy.high_above
-        )
-        return launcher.sink_batches(alerts, _NAME, self._take, self.alerts, self.revisions)
-
-    def read(self) -> DataFrame:
-        return self.revisions.read().where(~F.col("withdrawn")).select(*NOTIFICATION)
-
-    def _take(self, batch: DataFrame, number: int) -> None:
-        delivery = write_id(_NAME, number)
-        with cached(batch):
-            report = self.alerts.append(batch, delivery)
-            if report.written:
-                self._revise(batch, delivery, number)
-        log_write(_NAME, number, report)
-
-    def _revise(self, changed: DataFrame, delivery: str, number: int) -> None:
+        def take(batch: DataFrame, number: int) -> None:
+            counts = pin(rules.suspect_counts(batch, blacklist, self.policy.windowing))
+            self.suspects.upsert(counts, write_id(_NAME, number))
+            if not self.revisions.is_done(write_id(_NAME, number)):
+                self._revise(counts, number)
+
+        trusted = self.policy.trusted(events).select("ip", "action", "event_time")
+        return launcher.sink_batches(trusted, _NAME, take, self.suspects, self.revisions)
+
+    def read(self, wanted: Callable[[Part], bool] = lambda part: True) -> DataFrame:
+        return self.revisions.read(wanted).where(~F.col("withdrawn")).select(*NOTIFICATION)
+
+    def _alerts(self, counts: DataFrame) -> DataFrame:
+        return filter_valid(rules.alerts_from_suspects(counts, self.policy.burst_threshold, self.policy.high_above), ALERTS)
+
+    def _revise(self, counts: DataFrame, number: int) -> None:
         """Decide again from each subject's first change, or the notification it falls under."""
-        start = F.col("window_start")
-        bounds = changed.groupBy(*_SUBJECT).agg(F.min(start).alias("first_change"))
-        reach = plus_seconds("first_change", -self.cooldown_seconds)
-        # One bound for all subjects reaches the Parquet scans, which then skip the older files.
-        is_recent = start > F.timestamp_micros(F.lit(bounds.agg(F.unix_micros(F.min(reach))).first()[0]))
-        before = self.read().where(is_recent).join(bounds, _SUBJECT).where(start > reach).select(*NOTIFICATION)
-        restarts = (
-            bounds.union(before.select(*_ALERT)).groupBy(*_SUBJECT).agg(F.min("first_change").alias("restart"))
-        )
-        reopened = (
-            self.alerts.read().where(is_recent).join(restarts, _SUBJECT).where(start >= F.col("restart"))
-        )
-        current = reopened.groupBy(*_ALERT).agg(
-            F.max("count").alias("count"), F.max_by("severity", "count").alias("severity")
-        )
-        with cached(current):
-            after = notifications_for(current, self.cooldown_seconds, self.policy.windowing.step)
-            self.revisions.upsert(_differences(before, after).withColumn("revision", F.lit(number)), delivery)
+        changed = pin(self._alerts(self.suspects.read_keys(counts.select("window_start", "ip"))))
+        days = [[day for (day,) in parts] for parts in (self.suspects.folders(), self.suspects.parts_of(changed))]
+        spells = affected_days(*days, reach=math.ceil(self.cooldown_seconds / DAY))
+        if not spells:
+            return
+
+        def is_affected(part: Part) -> bool:
+            return part[0] in spells
+
+        start, thread = F.col("window_start"), [*_SUBJECT, "spell"]
+        spell = F.create_map(*[F.lit(day).cast("bigint") for pair in spells.items() for day in pair])[day_of(start)]
+        bounds = changed.groupBy(*_SUBJECT, spell.alias("spell")).agg(F.min(start).alias("restart"))
+        notified = self.read(is_affected).withColumn("spell", spell)
+        before = pin(lookup(notified, bounds, thread).where(start > plus_seconds("restart", -self.cooldown_seconds)))
+        restarts = bounds.union(before.select(*thread, start)).groupBy(*thread).agg(F.min("restart").alias("restart"))
+        alerts = self._alerts(self.suspects.read_keys(changed.select("ip"), is_affected)).withColumn("spell", spell)
+        reopened = pin(lookup(alerts, restarts, thread).where(start >= F.col("restart")))
+        after = notifications_for(reopened, self.cooldown_seconds, self.policy.windowing.step)
+        self.revisions.upsert(_differences(before, after).withColumn("revision", F.lit(number)), write_id(_NAME, number))
+
+
+def affected_days(stored: Collection[int], changed: Collection[int], reach: int) -> dict[int, int]:
+    """The stored days that changes can depend on or alter, each with the first day of its unbroken spell.
+
+    A change depends on the ``reach`` days before it, and its effect dies out at the first longer gap after it.
+    """
+    spells, changed = {}, set(changed)
+    for day in sorted(stored):
+        earlier = [spells[day - back] for back in range(1, reach + 1) if day - back in spells]
+        if earlier or changed.intersection(range(day, day + reach + 1)):
+            spells[day] = min(earlier, default=day)
+    return spells
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ class Policy:
     """Windows, the burst rule's limits, and how far senders' clocks are trusted.
 
     Events stamped more than ``max_seconds_ahead`` after their arrival are only archived. None
-    counts them too, at the risk that one of them moves the clock and makes all others late.
+    counts them too. Either way they do not move the clock, and so make no other event late.
     """
 
     windowing: Windowing = Windowing()
@@ -29,5 +29,4 @@ class Policy:
         return filter_plausible_time(events, self.max_seconds_ahead)
 
 
-# Every event counts, whenever it comes. The price is state that is never forgotten.
-NOTHING_IS_LATE = Policy(Windowing(lateness=None), max_seconds_ahead=None)
+COUNT_POSTDATED = Policy(max_seconds_ahead=None)

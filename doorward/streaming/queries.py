@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
-from datetime import UTC, datetime
-from functools import cache
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,27 +17,30 @@ from doorward.operators import rules
 from doorward.operators.changelog import greatest_count
 from doorward.operators.events import Blacklist, decode_action, decode_events, filter_plausible_time
 from doorward.plans.blacklists.updates import StoredBlacklist
+from doorward.plans.dashboard.panels import TimeRange
 from doorward.plans.history.archive import read_archive
 from doorward.plans.models.thresholds import THRESHOLD, learn_thresholds
 from doorward.schemas import BLACKLIST_RULE, BURST_RULE, ENVELOPE, EVENT, EVENT_COUNTS, LOGIN_FAIL, PAYLOAD, WINDOW
-from doorward.session import new_run_folder
+from doorward.session import new_run_folder, pin
 from doorward.sources.catalog import read_table, stream_table
-from doorward.sources.tables import KeyedTable, ParquetTable
+from doorward.sources.database import Database, configured_database
+from doorward.sources.partitioned import KeyedTable
+from doorward.sources.serving import TABLE_NAMES, ServingStore, by_kind
+from doorward.sources.tables import ParquetTable
 from doorward.sources.topic import MessageFolder
 from doorward.streaming import bursts, companions, sinks, summaries
 from doorward.streaming.companions import LiveJob, Site
+from doorward.streaming.dashboard import RefreshLog
 from doorward.streaming.health import HealthLog
 from doorward.streaming.listings import ListedTraffic
-from doorward.streaming.policy import NOTHING_IS_LATE, Policy
+from doorward.streaming.policy import COUNT_POSTDATED, Policy
+from doorward.streaming.reprocess import Successors
 from doorward.streaming.runtime import Launcher, await_all, feed
 from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService
 
 # The moment of the recorded log at which a job is stopped, or a subscriber joins.
 HALF_TIME = datetime(2025, 3, 31, 3, tzinfo=UTC)
 
-# A backlog is read as one batch, in which a future-dated event cannot make another late.
-_COUNT_EVERYTHING = Policy(max_seconds_ahead=None)
-
 
 class _Run:
     """The locations of one run, and the recorded log as a backlog or as hourly deliveries."""
@@ -67,7 +69,7 @@ class _Run:
             self.inbox.deliver(self.table("topic_messages").where(is_early if number == 1 else ~is_early))
 
     def serve_backlog(self, outputs: Collection[str]) -> DetectionService:
-        service = DetectionService(self.spark, self.folder, _COUNT_EVERYTHING, via_archive=outputs == OUTPUTS)
+        service = DetectionService(self.spark, self.folder, COUNT_POSTDATED, via_archive=outputs == OUTPUTS)
         blacklist = self.table("blacklist") if BLACKLIST_RULE in outputs else ()
         await_all(*service.start(self.backlog(), blacklist, self.until_done, outputs).values())
         return service
@@ -79,7 +81,6 @@ class _Run:
 
     def upsert_backlog(self, changes: DataFrame, table: KeyedTable, name: str) -> DataFrame:
         await_all(sinks.upsert_batches(changes, table, self.until_done, name))
-        table.compact()
         return table.read()
 
 
@@ -114,17 +115,25 @@ def stream_blacklist_alerts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def stream_changing_blacklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Alert on blacklisted traffic, and take in the updates that are due at half time without a restart."""
+    """Alert on blacklisted traffic, by a stored list that takes updates without a restart.
+
+    Each event is judged by the list of its own time. Before the first half of the log, the list takes every
+    update that is due by the newest stamp in that half, and before the second half all the others.
+    """
     run = _Run(spark, data_dir, out_dir)
     blacklist = StoredBlacklist(spark, run.folder)
     blacklist.initialize(run.table("blacklist"))
+    updates = run.table("blacklist_updates").union(run.table("live_blacklist_updates"))
+    first_half = decode_events(run.table("topic_messages").where(F.col("received_at") < HALF_TIME))
+    is_due = F.col("effective_at") <= first_half.agg(F.max("event_time")).scalar()
 
     def deliveries() -> Iterator[None]:
+        blacklist.apply(pin(updates.where(is_due)))
         yield run.deliver_half(1)
-        blacklist.apply(run.table("blacklist_updates").where(F.col("effective_at") <= HALF_TIME))
+        blacklist.apply(updates)
         yield run.deliver_half(2)
 
-    job = ListedTraffic(spark, run.folder, blacklist.read)
+    job = ListedTraffic(spark, run.folder, blacklist)
     feed(deliveries(), job.start(decode_events(run.inbox.stream()), run.until_stopped))
     return job.alerts.read()
 
@@ -137,15 +146,66 @@ def stream_action_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_health_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the live job on hourly deliveries, and report how each output coped with each."""
     run = _Run(spark, data_dir, out_dir)
-    health = HealthLog(spark, f"{run.folder}/health", cache(run.table("topic_messages").count))
+    health = HealthLog(spark, f"{run.folder}/health", run.inbox)
     launcher = replace(run.until_stopped, counts_state_rows=True)
-    queries = DetectionService(spark, run.folder, via_archive=True).start(
+    queries = DetectionService(spark, run.folder, Policy(rules.Windowing(reports_arrivals=True))).start(
         run.inbox.stream(), run.table("blacklist"), launcher, on_write=health.note_write
     )
-    feed(run.hourly_deliveries(), *queries.values(), after_each=lambda: health.record(queries))
+    feed(run.hourly_deliveries(), *queries.values(), after_each=lambda _: health.record(queries))
     return health.read()
 
 
+def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the live job on hourly deliveries, and after each refresh all panels and the legend for its hour."""
+    run = _Run(spark, data_dir, out_dir)
+    service = DetectionService(spark, run.folder, via_archive=True)
+    refreshes = RefreshLog(spark, f"{run.folder}/refreshes", service.store)
+    queries = service.start(run.inbox.stream(), run.table("blacklist"), run.until_stopped, now=run.inbox.last_arrival)
+
+    def refresh(hour: datetime) -> None:
+        refreshes.refresh(TimeRange(hour, hour + timedelta(hours=1)))
+
+    feed(run.hourly_deliveries(), *queries.values(), after_each=refresh)
+    return refreshes.read()
+
+
+def stream_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | None = None,
+    table_names: tuple[str, str] = TABLE_NAMES,
+) -> DataFrame:
+    """Let both rules and the counters append hourly deliveries to a database at once, and read all rows back."""
+    run = _Run(spark, data_dir, out_dir)
+    database = database or configured_database(spark, run.folder)
+    service = DetectionService(spark, run.folder, database=database, table_names=table_names)
+    outputs = [BURST_RULE, BLACKLIST_RULE, ACTION_COUNT]
+    queries = service.start(run.inbox.stream(), run.table("blacklist"), run.until_stopped, outputs)
+    feed(run.hourly_deliveries(), *queries.values())
+    return by_kind(*service.store.read())
+
+
+def reprocess_and_switch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window_seconds: int = rules.WINDOW_SECONDS,
+    threshold: int = rules.BURST_THRESHOLD,
+    high_above: int = rules.HIGH_ABOVE,
+) -> DataFrame:
+    """Rebuild both dashboard tables from all history beside the old ones, catch up, then switch both at once."""
+    run = _Run(spark, data_dir, out_dir)
+    store = ServingStore(spark, run.folder)
+    store.alerts.initialize(run.table("alerts"))
+    store.event_counts.initialize(run.table("event_counts"))
+    successors = Successors(spark, run.folder, run.table("blacklist"), window_seconds)
+    successors.load_history(run.table("event_archive"))
+    await_all(successors.follow(decode_events(run.backlog()), run.until_done))
+    successors.switch(store, threshold, high_above)
+    return by_kind(*store.read()).drop("id", "created_at")
+
+
 def stream_late_event_drop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count actions over hourly deliveries, dropping events whose window has expired by then."""
     run = _Run(spark, data_dir, out_dir)
@@ -167,7 +227,7 @@ def stream_alert_changelog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_sliding_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the burst rule to one-minute windows that start every 30 seconds."""
-    return _Run(spark, data_dir, out_dir).finish(companions.sliding_bursts, _COUNT_EVERYTHING)
+    return _Run(spark, data_dir, out_dir).finish(companions.sliding_bursts, COUNT_POSTDATED)
 
 
 def stream_learned_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -216,7 +276,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_port_sweeps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert on addresses that touch more than ten ports in a 30-second window of the stream."""
-    return _Run(spark, data_dir, out_dir).finish(companions.port_sweeps)
+    return _Run(spark, data_dir, out_dir).finish(companions.port_sweeps, COUNT_POSTDATED)
 
 
 def stream_scan_then_login(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -227,7 +287,7 @@ def stream_scan_then_login(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn both rules' alerts into notifications, ten minutes apart for each address and rule."""
     run = _Run(spark, data_dir, out_dir)
-    return run.finish(companions.notifications, NOTHING_IS_LATE, run.table("blacklist"))
+    return run.finish(companions.notifications, COUNT_POSTDATED, run.table("blacklist"))
 
 
 def publish_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.functions.network import is_valid_port
-from doorward.functions.times import MICROS, MINUTE, slot_of
+from doorward.functions.times import MICROS, MINUTE, day_of
 from doorward.operators.events import filter_action, filter_attributable, filter_present, is_action
 from doorward.operators.lookup import lookup
 from doorward.operators.ordered import running_before
 from doorward.operators.rules import SWEEP_THRESHOLD, Windowing, windowed_count
 from doorward.schemas import LOGIN_OK, PORT_SCAN, WINDOW, Schema
-from doorward.sources.tables import KeyedTable, ParquetTable
-from doorward.streaming.memory import EventMemory, touched_hours
-from doorward.streaming.runtime import Launcher, write_id
+from doorward.session import pin
+from doorward.sources.partitioned import KeyedTable
+from doorward.sources.tables import ParquetTable
+from doorward.streaming.memory import EventMemory
+from doorward.streaming.runtime import Launcher, cached, write_id
 from doorward.streaming.sinks import emit_changelog
 
 LOOKBACK_SECONDS = 10 * MINUTE
@@ -86,8 +88,8 @@ class ScanThenLogin:
 
     def __init__(self, spark: SparkSession, folder: str, lookback_seconds: int = LOOKBACK_SECONDS):
         self.lookback_seconds = lookback_seconds
-        self.sightings = EventMemory(spark, f"{folder}/scans_and_logins", SIGHTING)
-        self.matches = KeyedTable(spark, f"{folder}/matches", MATCH, _fullest_match)
+        self.sightings = EventMemory(spark, f"{folder}/scans_and_logins", SIGHTING, lookback_seconds)
+        self.matches = KeyedTable(spark, f"{folder}/matches", MATCH, _fullest_match, {"login_day": day_of("login_at")})
 
     def start(self, events: DataFrame, launcher: Launcher) -> StreamingQuery:
         relevant = filter_present(filter_action(events, PORT_SCAN, LOGIN_OK), *_CHANNEL, "event_time")
@@ -96,18 +98,24 @@ class ScanThenLogin:
     def _take(self, batch: DataFrame, number: int) -> None:
         """Remember the delivery, then match anew the logins that it brings or may have preceded."""
         delivery = write_id(_NAME, number)
-        self.sightings.append(batch, delivery)
-        arrived = self.sightings.read(delivery)
-        nearby = self.sightings.read_hours(touched_hours(arrived, self.lookback_seconds))
+        with cached(batch):
+            self.sightings.append(batch, delivery)
+            logins, scans = self.affected_by(batch)
+            self.matches.upsert(match_logins(logins, scans, self.lookback_seconds), delivery)
+
+    def affected_by(self, sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The remembered logins whose match these sightings can change, and the scans that may precede those.
+
+        A slot is one lookback long, so a scan bears on the logins of its own slot and the next.
+        """
+        slot = self.sightings.slot
+
+        def cells(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+            return rows.select(*_CHANNEL, F.explode(F.sequence(first, last)).alias("slot"))
+
+        last_affected = slot + is_action(PORT_SCAN).cast("int")
+        nearby = pin(self.sightings.recall(cells(sightings, slot - 1, last_affected)))
         scans = filter_action(nearby, PORT_SCAN)
-        cell = [*_CHANNEL, "slot"]
-        open_cells = self._cells_affected(scans).join(self._cells_affected(arrived), cell, "left_semi")
-        slotted = filter_action(nearby, LOGIN_OK).withColumn("slot", slot_of("event_time", self.lookback_seconds))
-        logins = lookup(slotted, open_cells, cell, "left_semi")
-        self.matches.upsert(match_logins(logins, scans, self.lookback_seconds), delivery)
-
-    def _cells_affected(self, sightings: DataFrame) -> DataFrame:
-        """The channels and time slots in which these sightings can change a login's match."""
-        slot = slot_of("event_time", self.lookback_seconds)
-        slots = F.sequence(slot, slot + is_action(PORT_SCAN).cast("int"))
-        return sightings.select(*_CHANNEL, F.explode(slots).alias("slot")).distinct()
+        open_cells = cells(scans, slot, slot + 1).intersect(cells(sightings, slot, last_affected))
+        logins = filter_action(nearby, LOGIN_OK).withColumn("slot", slot)
+        return lookup(logins, open_cells, open_cells.columns, "left_semi"), scans

@@ -137,13 +137,13 @@ def await_all(
 
 
 def feed(
-    deliveries: Iterable, *queries: StreamingQuery, after_each: Callable[[], None] = lambda: None
+    deliveries: Iterable, *queries: StreamingQuery, after_each: Callable[[object], None] = lambda delivery: None
 ) -> None:
     """Let the queries finish each delivery before the next is made, and stop them after the last."""
     try:
-        for _ in deliveries:
+        for delivery in deliveries:
             for query in queries:
                 query.processAllAvailable()
-            after_each()
+            after_each(delivery)
     finally:
         stop_all(queries)

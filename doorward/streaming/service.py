@@ -6,21 +6,19 @@ from collections.abc import Collection
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorward.operators import rules
 from doorward.operators.events import Blacklist, decode_action, decode_events
-from doorward.schemas import BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL, WINDOW
+from doorward.schemas import ACTION_COUNT, BLACKLIST_RULE, BURST_RULE, LOGIN_FAIL
 from doorward.sources.database import Database
 from doorward.sources.files import Folder
-from doorward.sources.serving import ServingStore, ServingTable
+from doorward.sources.serving import TABLE_NAMES, ServingStore, ServingTable
 from doorward.streaming import sinks
 from doorward.streaming.policy import Policy
 from doorward.streaming.runtime import Launcher, stop_all, write_id
 from doorward.streaming.sinks import ARCHIVE
 
-ACTION_COUNT = "action_count"
 OUTPUTS = (ARCHIVE, BURST_RULE, BLACKLIST_RULE, ACTION_COUNT)
 
 
@@ -43,11 +41,12 @@ class DetectionService:
         policy: Policy = Policy(),
         database: Database | None = None,
         via_archive: bool = False,
+        table_names: tuple[str, str] = TABLE_NAMES,
     ):
         self.policy = policy
         self.via_archive = via_archive
         self.archive = Folder(spark, out_dir) / ARCHIVE
-        self.store = ServingStore(spark, out_dir, database)
+        self.store = ServingStore(spark, out_dir, database, table_names)
 
     def start(
         self,
@@ -56,8 +55,12 @@ class DetectionService:
         launcher: Launcher,
         outputs: Collection[str] = OUTPUTS,
         on_write: sinks.WriteListener = sinks.log_write,
+        now: sinks.Clock = sinks.wall_clock,
     ) -> dict[str, StreamingQuery]:
-        """Start the queries, by name of their output: all of them or, on any error, none."""
+        """Start the queries, by name of their output: all of them or, on any error, none.
+
+        ``now`` gives the created_at of each write.
+        """
         for name in outputs:
             launcher.require_state(name, self._has_output(name))
         queries = {}
@@ -70,17 +73,12 @@ class DetectionService:
             for name in outputs:
                 if name != ARCHIVE:
                     totals = self._running_totals(name, self._events(name, messages), blacklist)
-                    queries[name] = sinks.serve_totals(totals, self._table(name), launcher, name, on_write)
+                    queries[name] = sinks.serve_totals(totals, self._table(name), launcher, name, on_write, now)
             on_error.pop_all()
         return queries
 
     def totals(self) -> DataFrame:
-        """The current value of every alert and counter, with its ``kind`` and ``subject``."""
-        alerts = self.store.alerts.totals().select(
-            F.col("rule").alias("kind"), *WINDOW, F.col("ip").alias("subject"), "count", "severity"
-        )
-        counters = self.store.event_counts.totals()
-        return alerts.union(counters.select(F.lit(ACTION_COUNT), *WINDOW, "action", "count", F.lit(None)))
+        return self.store.totals()
 
     def _events(self, name: str, messages: DataFrame) -> DataFrame:
         if self.via_archive:

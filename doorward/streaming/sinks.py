@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from doorward.plans.history.archive import with_arrival_folder
 from doorward.schemas import EVENT, Schema, ddl
 from doorward.sources.files import Folder
+from doorward.sources.partitioned import KeyedTable
 from doorward.sources.serving import LoadReport, ServingTable
-from doorward.sources.tables import KeyedTable, ParquetTable, in_few_files
+from doorward.sources.tables import ParquetTable, in_few_files
 from doorward.streaming.runtime import Launcher, cached, write_id
 
 ARCHIVE = "archive"
 ARCHIVED_EVENT: Schema = {**EVENT, "received_at": "timestamp", "event_date": "string"}
 
 WriteListener = Callable[[str, int, LoadReport], None]
+Clock = Callable[[], datetime]
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,10 @@ def log_write(name: str, batch: int, report: LoadReport) -> None:
         log.info("%s, batch %d: wrote %d rows, set aside %d", name, batch, report.written, report.rejected)
 
 
+def wall_clock() -> datetime:
+    return datetime.now(UTC)
+
+
 def archive_has_rows(folder: Folder) -> bool:
     return folder.count("{event_date=*,*.parquet}") > 0
 
@@ -52,12 +59,13 @@ def serve_totals(
     launcher: Launcher,
     name: str,
     on_write: WriteListener = log_write,
+    now: Clock = wall_clock,
 ) -> StreamingQuery:
     """Append each changed running total to a serving table, without waiting for its window to end."""
 
     def write(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            on_write(name, number, table.append(batch, write_id(name, number)))
+            on_write(name, number, table.append(batch, write_id(name, number), now()))
 
     return launcher.sink_batches(totals, name, write, table)
 

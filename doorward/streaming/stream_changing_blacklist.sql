@@ -1,13 +1,13 @@
 WITH changes AS (
-    SELECT ip, last(op ORDER BY effective_at, update_id) AS op
-    FROM $valid_updates
-    WHERE effective_at <= TIMESTAMP '2025-03-31 03:00:00'
-    GROUP BY ip
+    SELECT ip, make_timestamp(epoch_us(effective_at)) AS changed_at, arg_max(op, update_id) AS op
+    FROM (SELECT * FROM blacklist_updates UNION ALL BY NAME SELECT * FROM live_blacklist_updates) AS updates
+    WHERE effective_at IS NOT NULL AND updates.op IN ('add', 'remove')
+    GROUP BY ip, effective_at
 ), hits AS (
     SELECT event.ip, time_bucket(INTERVAL 30 SECOND, event_time) AS window_start
-    FROM $decoded_log AS event
-    LEFT JOIN changes ON event.ip = changes.ip AND received_at >= TIMESTAMP '2025-03-31 03:00:00'
-    WHERE event_time IS NOT NULL AND coalesce(op = 'add', event.ip IN (SELECT ip FROM blacklist))
+    FROM (SELECT * FROM $decoded_log WHERE ip IS NOT NULL AND event_time IS NOT NULL) AS event
+    ASOF LEFT JOIN changes ON event.ip = changes.ip AND event_time >= changed_at
+    WHERE coalesce(op = 'add', event.ip IN (SELECT ip FROM blacklist))
 )
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, ip,
        'blacklisted_ip' AS rule, count(*) AS count, 'high' AS severity

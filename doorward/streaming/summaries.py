@@ -8,19 +8,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorward.functions.times import MINUTE, floor_time, plus_seconds, slot_of
+from doorward.functions.times import MINUTE, day_of, floor_time, plus_seconds, slot_of
 from doorward.operators.constraints import filter_valid
 from doorward.operators.events import filter_attributable, is_action
 from doorward.operators.ordered import with_run_start
 from doorward.operators.rules import WINDOW_SECONDS
-from doorward.schemas import EVENT_COUNTS, LOGIN_FAIL, LOGIN_OK, Schema
-from doorward.sources.tables import KeyedTable
+from doorward.schemas import EVENT_COUNTS, LOGIN_FAIL, LOGIN_OK, WINDOW, Schema
+from doorward.sources.partitioned import KeyedTable
 
 SESSION_GAP_SECONDS = 5 * MINUTE
 
+# Tables by address are rewritten a bucket at a time. A table keeps its number of buckets for good.
+ADDRESS_BUCKETS = 16
+
+SUSPECT: Schema = {**WINDOW, "ip": "string", "failures": "bigint", "hits": "bigint"}
 REGISTRY_ENTRY: Schema = {
     "ip": "string",
     "first_seen": "timestamp",
@@ -40,9 +44,26 @@ SESSION: Schema = {
 }
 
 
+def by_window_day() -> dict[str, Column]:
+    return {"window_start_day": day_of("window_start")}
+
+
+def _by_address(buckets: int) -> dict[str, Column]:
+    return {"bucket": F.pmod(F.xxhash64("ip"), F.lit(buckets))}
+
+
+def suspect_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The ``suspect_counts`` of all events so far, from which both rules' alerts follow."""
+
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*WINDOW, "ip").agg(F.sum("failures").alias("failures"), F.sum("hits").alias("hits"))
+
+    return KeyedTable(spark, path, SUSPECT, add, by_window_day())
+
+
 def counter_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per window and action, so that sums over it are right."""
-    return KeyedTable(spark, path, EVENT_COUNTS.columns, _add_counters)
+    return KeyedTable(spark, path, EVENT_COUNTS.columns, _add_counters, by_window_day())
 
 
 def as_counters(events: DataFrame) -> DataFrame:
@@ -60,9 +81,9 @@ def _add_counters(counters: DataFrame) -> DataFrame:
     return counters.groupBy(*EVENT_COUNTS.key).agg(F.sum("count").alias("count"))
 
 
-def registry_table(spark: SparkSession, path: str) -> KeyedTable:
+def registry_table(spark: SparkSession, path: str, buckets: int = ADDRESS_BUCKETS) -> KeyedTable:
     """One row for every address ever seen."""
-    return KeyedTable(spark, path, REGISTRY_ENTRY, _merge_entries)
+    return KeyedTable(spark, path, REGISTRY_ENTRY, _merge_entries, _by_address(buckets))
 
 
 def as_registry_entries(events: DataFrame, is_new: bool) -> DataFrame:
@@ -91,9 +112,11 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
     return by_action.groupBy("ip").agg(*combined, last_action).select(*REGISTRY_ENTRY)
 
 
-def session_table(spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> KeyedTable:
+def session_table(
+    spark: SparkSession, path: str, gap_seconds: int = SESSION_GAP_SECONDS, buckets: int = ADDRESS_BUCKETS
+) -> KeyedTable:
     """One row per session. A late event may lengthen a session, or join two into one."""
-    return KeyedTable(spark, path, SESSION, partial(merge_sessions, gap_seconds=gap_seconds))
+    return KeyedTable(spark, path, SESSION, partial(merge_sessions, gap_seconds=gap_seconds), _by_address(buckets))
 
 
 def as_sessions(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import math
 from random import Random
 
 from doorward.schemas import ACTIONS
-from tests.samples import alert, at, counter, event, message, moment, raw_message
+from tests.samples import alert, at, counter, event, login, message, moment, raw_message
 
 DAY = 86_400
 GATEWAY = "10.9.0.1"
@@ -66,6 +66,8 @@ class Awkward:
             "blacklist_updates": self.updates(),
             "blocked_ranges": self.ranges(),
             "ip_verdicts": self.verdicts(),
+            "account_events": self.account_events(),
+            "live_blacklist_updates": self.updates([7200, 10_800, 14_400], first_id=1000),
         }
 
     def pick(self, options):
@@ -168,10 +170,18 @@ class Awkward:
 
         return self.with_copies([[spoil(place, value) for place, value in enumerate(row)] for row in rows])
 
-    def updates(self) -> list:
+    def updates(self, eras=ERAS, first_id: int = 0) -> list:
         ops = ["add", "add", "add", "remove", "remove", "remove", "ADD", None]
-        times = [at(self.near(self.pick(ERAS), slots=4)) for _ in range(150)] + [None] * 10
-        return self.with_copies([(number, self.ip(), self.pick(ops), time) for number, time in enumerate(times)])
+        times = [at(self.near(self.pick(eras), slots=4)) for _ in range(150)] + [None] * 10
+        numbered = enumerate(times, first_id)
+        return self.with_copies([(number, self.ip(), self.pick(ops), time) for number, time in numbered])
+
+    def account_events(self) -> list:
+        accounts = [*(f"user-{number}" for number in range(40)), *["admin"] * 9, "Admin", "", "é", "e\u0301", None]
+        hosts = [*(f"host-{number}" for number in range(60)), "", None]
+        times = [self.near(self.pick(ERAS)) for _ in range(1500)] + [None] * 20
+        logins = [login(time, self.pick(accounts), self.pick(hosts), self.ip(), self.action()) for time in times]
+        return self.with_copies(logins)
 
     def ranges(self) -> list:
         sound = ["10.1.1.0/24", "10.1.1.7/24", "10.1.1.4/30", "10.1.1.5/32", "10.0.0.0/13", "9.9.9.9/0"]

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from doorward.jobs import all_queries
 from doorward.operators.lookup import BROADCAST_LIMIT_SETTING
 from doorward.session import SHARED_FOLDER_SETTING, build_session, default_settings
 from tests.awkward import Awkward
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def recorded_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -55,6 +58,18 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Makes a new data folder from rows."""
+    return lambda **contents: write_data_dir(tmp_path_factory.mktemp("tables"), **contents)
+
+
+@pytest.fixture
+def job(spark, tables):
+    """Runs a named job on tables that hold just the given rows."""
+    return lambda name, **contents: all_queries()[name](spark, tables(**contents))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the way that it would take with large tables."""

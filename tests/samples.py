@@ -16,6 +16,10 @@ from doorward.schemas import ALERTS, EVENT, EVENT_COUNTS, MESSAGE
 from doorward.sources.catalog import TABLES, literal_table, table_path
 
 ORIGIN = datetime(2025, 3, 31)
+TODAY, YESTERDAY = ORIGIN.date(), ORIGIN.date() - timedelta(days=1)
+
+# Durations in seconds.
+TICK, HOUR, DAY = 1e-6, 3600, 86_400
 
 _ARROW_TYPES = {
     "bigint": pyarrow.int64(),
@@ -43,6 +47,10 @@ def event(seconds: float | None, ip: str | None = "a", action: str | None = "log
     return ip, action, port, None if seconds is None else moment(seconds).timestamp(), at(seconds)
 
 
+def login(seconds: float | None, account: str | None, host: str | None, ip: str | None = "a", action="login_ok"):
+    return ip, account, host, action, at(seconds)
+
+
 def raw_message(value: bytes | None, received: float = 0, partition: int = 0, offset: int | None = None):
     return partition, next(_serial) if offset is None else offset, at(received), value
 

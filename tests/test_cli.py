@@ -9,7 +9,7 @@ from doorward.sources.serving import ServingStore
 from doorward.sources.topic import MessageFolder
 from doorward.streaming.companions import COMPANIONS
 from tests.compare import rows
-from tests.samples import counter, counters_of, event, message, messages_of, raw_message, write_data_dir
+from tests.samples import at, counter, counters_of, event, message, messages_of, raw_message, write_data_dir
 
 
 def test_events_published_and_served_give_the_same_tables_as_a_replay(spark, tmp_path, capsys):
@@ -38,9 +38,21 @@ def test_further_jobs_run_beside_the_service_under_its_policy(spark, folder):
     places = ["--inbox", f"{folder}/inbox", "--out", folder, "--state", f"{folder}/state"]
     main(["serve", *places, "--blocked", "--until-done", "--threshold", "2", "--also", *COMPANIONS])
 
-    sizes = {"alerts": 1, "dead_letters": 1, "clean_events": 13, "sessions": 1, "sliding_bursts": 2}
+    sizes = {"edition=0/alerts": 1, "dead_letters": 1, "clean_events": 13, "sessions": 1, "sliding_bursts": 2}
     sizes |= {"port_sweeps": 1, "matches": 1, "notifier/notifications": 1}
-    assert {table: spark.read.parquet(f"{folder}/{table}").count() for table in sizes} == sizes
+    reader = spark.read.option("recursiveFileLookup", True)
+    assert {table: reader.parquet(f"{folder}/{table}").count() for table in sizes} == sizes
+
+
+def test_the_blacklist_of_the_service_can_be_updated(spark, folder, tables):
+    inbox = MessageFolder(spark, f"{folder}/inbox")
+    places = ["--inbox", inbox.folder.path, "--out", folder, "--state", f"{folder}/state"]
+    updates = tables(blacklist_updates=[(1, "old", "remove", at(30)), (2, "new", "add", at(30))])
+    for seconds in (0, 30):
+        inbox.deliver(messages_of(spark, [message(seconds, "old"), message(seconds, "new")]).coalesce(1))
+        main(["serve", *places, "--blocked", "old", "--until-done", "--follow-updates"])
+        main(["update", f"{updates}/blacklist_updates.parquet", "--out", folder])
+    assert rows(ServingStore(spark, folder).alerts.read(), "window_start", "ip") == [(at(0), "old"), (at(30), "new")]
 
 
 def test_a_replay_takes_the_same_rule_settings_as_the_live_job(spark, tmp_path):

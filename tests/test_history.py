@@ -5,13 +5,12 @@ import pytest
 from doorward.plans.blacklists.updates import StoredBlacklist
 from doorward.plans.history import archive, queries
 from doorward.plans.history.replay import Replay
+from doorward.plans.history.retention import TieredArchive
 from doorward.schemas import BLACKLIST_UPDATE, EVENT, EVENT_COUNTS
 from doorward.sources.catalog import literal_table, read_table
 from doorward.sources.serving import ServingTable
 from tests.compare import assert_same, rows, stated_result
-from tests.samples import at, blacklist_of, counter, counters_of, event, events_of, moment
-
-DAY = 86_400
+from tests.samples import DAY, TICK, TODAY, YESTERDAY, at, blacklist_of, counter, counters_of, event, events_of, moment
 
 
 def test_the_daily_history_holds_the_archive_once_after_a_rerun(spark, data_dir, folder):
@@ -78,3 +77,29 @@ def test_an_old_addition_that_arrives_late_does_not_undo_a_removal(spark, folder
         stored.apply(literal_table(spark, updates, BLACKLIST_UPDATE))
     assert rows(stored.read()) == [("comes", 2, at(9), False), ("stays", None, None, True)]
     assert rows(stored.quarantine.read(), "update_id", "reason") == [(3, "unknown_op")]
+
+
+def test_an_interrupted_expiry_is_finished_by_the_next_and_later_days_are_not_touched(spark, folder, monkeypatch):
+    tiers = TieredArchive(spark, folder)
+    tiers.initialize(events_of(spark, [event(time) for time in (None, -1, 5, 5, 20 - TICK, 20, DAY)]))
+    tomorrow = max(tiers.raw.folders().items())
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(tiers.raw, "overwrite", lambda *_: 1 / 0)
+        tiers.expire(moment(10))
+    for _ in range(2):
+        tiers.expire(moment(20))
+    assert rows(tiers.describe(), "tier", "day", "events", "first_seen", "last_seen") == [
+        ("raw", None, 1, None, None),
+        ("raw", TODAY, 1, at(20), at(20)),
+        ("raw", at(DAY).date(), 1, at(DAY), at(DAY)),
+        ("summary", YESTERDAY, 1, at(-1), at(-1)),
+        ("summary", TODAY, 3, at(5), at(20 - TICK)),
+    ]
+    assert max(tiers.raw.folders().items()) == tomorrow
+
+
+def test_a_ranged_backfill_rewrites_only_its_own_days(spark, tables, folder):
+    data_dir = tables(event_counts=[counter(-DAY), counter(0)], event_archive=[event(-DAY), event(0)])
+    before = set(queries.backfill_counts_merge(spark, data_dir, folder).inputFiles())
+    after = set(queries.backfill_counts_merge(spark, data_dir, folder, moment(0), moment(60)).inputFiles())
+    assert len(before & after) == len(after - before) == 1

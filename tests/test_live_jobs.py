@@ -5,22 +5,25 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from doorward.functions.times import plus_seconds
 from doorward.operators.changelog import greatest_count
 from doorward.operators.events import decode_events
-from doorward.schemas import EVENT_COUNTS, MESSAGE
-from doorward.sources.catalog import read_table
+from doorward.plans.blacklists.updates import StoredBlacklist
+from doorward.schemas import ALERTS, BLACKLIST_UPDATE, EVENT_COUNTS, MESSAGE
+from doorward.sources.catalog import literal_table, read_table
+from doorward.sources.serving import ServingTable
 from doorward.sources.topic import MessageFolder
 from doorward.streaming import summaries
 from doorward.streaming.dead_letters import DeadLetters
-from doorward.streaming.dedup import Deduplicator
+from doorward.streaming.dedup import IDENTITY, Deduplicator
 from doorward.streaming.listings import ListedTraffic
-from doorward.streaming.memory import EventMemory, touched_hours
-from doorward.streaming.notifications import Notifier
-from doorward.streaming.reconnaissance import ScanThenLogin
+from doorward.streaming.memory import EventMemory
+from doorward.streaming.notifications import Notifier, affected_days
+from doorward.streaming.reconnaissance import SIGHTING, ScanThenLogin, match_logins
 from doorward.streaming.runtime import Launcher, await_all, feed
 from doorward.streaming.sinks import upsert_batches
-from tests.compare import assert_same, rows, stated_result
-from tests.samples import at, blacklist_of, event, events_of, message, messages_of
+from tests.compare import assert_same, plan_of, rows, stated_result
+from tests.samples import DAY, HOUR, TICK, at, blacklist_of, event, events_of, message, messages_of, moment
 
 
 class RetryingLauncher(Launcher):
@@ -116,18 +119,45 @@ def test_a_notification_is_written_once_and_withdrawn_only_for_an_earlier_alert(
     ]
 
 
+def test_a_delivery_revises_only_the_days_that_it_can_affect_and_keeps_no_stream_state(spark, folder):
+    assert affected_days([0, 5, 6, 7, 8, 9, 11, 400], changed=[0, 8], reach=1) == {0: 0, 7: 7, 8: 7, 9: 7}
+    inbox, job = MessageFolder(spark, f"{folder}/inbox"), Notifier(spark, folder)
+    for times in ([-DAY - 300, -DAY, 300, 600], [-moment(0).timestamp() + 30, -30]):
+        inbox.deliver(messages_of(spark, [message(time, "bad") for time in times]))
+        query = job.start(decode_events(inbox.stream()), ["bad"], Launcher.for_backlog(spark, f"{folder}/state"))
+        await_all(query)
+    assert not query.lastProgress["stateOperators"]
+    assert rows(job.read(), "window_start", "suppressed")[1:] == [(at(-DAY - 300), 1), (at(-30), 1), (at(600), 0)]
+
+
 def test_a_running_job_follows_the_blacklist_and_adds_to_open_windows(spark, folder):
-    inbox = MessageFolder(spark, f"{folder}/inbox")
-    listed = []
+    inbox, listed = MessageFolder(spark, f"{folder}/inbox"), StoredBlacklist(spark, folder)
+    listed.initialize(blacklist_of(spark, "stays", "goes"))
 
     def deliveries():
-        for current in (["stays", "goes"], ["stays", "comes"]):
-            listed[:] = current
-            yield inbox.deliver(messages_of(spark, [message(1, ip) for ip in ("stays", "goes", "comes")]))
+        for seconds, updates in ((1, []), (2, [(1, "goes", "remove", at(2)), (2, "comes", "add", at(2))])):
+            listed.apply(literal_table(spark, updates, BLACKLIST_UPDATE))
+            yield inbox.deliver(messages_of(spark, [message(seconds, ip) for ip in ("stays", "goes", "comes")]))
 
-    job = ListedTraffic(spark, folder, listed.copy)
+    job = ListedTraffic(spark, folder, listed, served=ServingTable(spark, folder, ALERTS))
     feed(deliveries(), job.start(decode_events(inbox.stream()), RetryingLauncher(spark, f"{folder}/state")))
     assert rows(job.alerts.read(), "ip", "count") == [("comes", 1), ("goes", 1), ("stays", 2)]
+    assert rows(job.served.read(), "ip", "count") == [("comes", 1), ("goes", 1), ("stays", 1), ("stays", 2)]
+
+
+def test_every_update_counts_from_its_own_moment_whenever_in_the_run_that_is(job):
+    added = {"before": -DAY, "first half": HOUR, "second half": 4 * HOUR, "after": DAY}
+    updates = [(number, ip, "add", at(seconds)) for number, (ip, seconds) in enumerate(added.items())]
+    log = [message(seconds + step, ip, received=min(max(seconds, 0), 5 * HOUR)) for ip, seconds in added.items() for step in (-TICK, 0, 1)]
+    alerts = job(
+        "stream_changing_blacklist",
+        topic_messages=[*log, message(HOUR - 1, "cleared", received=4 * HOUR), message(HOUR, "cleared")],
+        blacklist=[("cleared", None)],
+        blacklist_updates=updates[:2],
+        live_blacklist_updates=[*updates[2:], (9, "cleared", "remove", at(HOUR))],
+    )
+    expected = [("cleared", at(HOUR - 30), 1), *((ip, at(seconds), 2) for ip, seconds in added.items())]
+    assert rows(alerts, "ip", "window_start", "count") == sorted(expected)
 
 
 def test_a_late_scan_finds_a_login_of_the_next_hour(spark, folder):
@@ -140,8 +170,36 @@ def test_a_late_scan_finds_a_login_of_the_next_hour(spark, folder):
     assert rows(job.matches.read(), "login_at", "scans", "last_scan_at") == [(at(300), 2, at(-1))]
 
 
-def test_memory_gives_back_only_the_hours_in_reach(spark, folder):
+def history(spark, size: int):
+    """Scans by ever new addresses, spread over the two days before the origin."""
+    time = F.timestamp_seconds(moment(0).timestamp() - F.col("id") * 7919 % (2 * DAY))
+    columns = [F.lit(0), "id", F.col("id").cast("string"), F.lit(22), F.lit("port_scan"), time]
+    return spark.range(size).select(*columns).toDF(*SIGHTING)
+
+
+@pytest.mark.parametrize("size", [5_000, 50_000])
+def test_what_a_delivery_shuffles_does_not_grow_with_the_history(spark, folder, monkeypatch, size):
+    stragglers = history(spark, 200)
+    logins = stragglers.withColumns({"action": F.lit("login_ok"), "event_time": plus_seconds("event_time", 1)})
+    dedup, matcher = Deduplicator(spark, folder), ScanThenLogin(spark, folder)
+    dedup.clean.append(history(spark, size), "history")
+    matcher.sightings.append(history(spark, size).union(logins), "history")
+    recall, recalled = EventMemory.recall, []
+
+    def watched(*arguments, **computed):
+        recalled.append(recall(*arguments, **computed))
+        return recalled[-1]
+
+    monkeypatch.setattr(EventMemory, "recall", watched)
+    assert dedup.unseen(stragglers.union(logins).select(*IDENTITY)).count() == 200
+    assert match_logins(*matcher.affected_by(logins)).count() == 200
+    # The history enters only here, and has not been shuffled on its way.
+    assert [(events.count(), ") Exchange" in plan_of(events)) for events in recalled] == [(200, False), (400, False)]
+
+
+def test_memory_opens_only_the_days_that_are_asked_for(spark, folder):
     memory = EventMemory(spark, folder, {"event_time": "timestamp"})
-    memory.append(events_of(spark, [event(time) for time in (-3601, -1, 0, 3600, 86_400)]), "all")
-    hours = touched_hours(events_of(spark, [event(10)]), reach_seconds=60)
-    assert rows(memory.read_hours(hours)) == [(at(-1),), (at(0),)]
+    memory.append(events_of(spark, [event(time) for time in (-DAY - 1, -61, -1, 0, 60, DAY)]), "all")
+    recalled = memory.recall(events_of(spark, [event(-60), event(59)]).select(memory.slot.alias("slot")))
+    assert rows(recalled) == [(at(-1),), (at(0),)]
+    assert len(recalled.inputFiles()) == 2 and "In(slot" in plan_of(recalled)

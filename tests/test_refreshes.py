@@ -2,22 +2,15 @@
 
 from datetime import date
 
-import pytest
-
 from doorward.plans.counters.queries import rollup_counts_hourly
 from doorward.plans.history.queries import backfill_counts_merge
 from doorward.plans.sketches.queries import approx_unique_ips_rolling
 from tests.compare import rows
-from tests.samples import at, counter, event, moment, write_data_dir
+from tests.samples import at, counter, event, moment
 
 HOUR, DAY = 3600, 86_400
 
 
-@pytest.fixture
-def tables(tmp_path_factory):
-    return lambda **contents: write_data_dir(tmp_path_factory.mktemp("tables"), **contents)
-
-
 def test_the_rollup_recomputes_whole_hours_from_the_start_and_keeps_earlier_ones(spark, tables, folder):
     rollup_counts_hourly(spark, tables(event_counts=[counter(-HOUR), counter(0), counter(HOUR)]), folder)
     later = tables(event_counts=[counter(-HOUR, count=9), counter(0, count=2), counter(60, count=3)])

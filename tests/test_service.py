@@ -3,19 +3,24 @@
 import logging
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from doorward.operators.rules import Windowing
 from doorward.plans.history.archive import read_archive
 from doorward.schemas import BURST_RULE
 from doorward.sources.database import configured_database
+from doorward.sources.serving import ServingStore
 from doorward.sources.topic import MessageFolder
 from doorward.streaming import queries
-from doorward.streaming.health import offsets_behind
+from doorward.streaming.health import HealthLog, offsets_behind
+from doorward.streaming.policy import Policy
+from doorward.streaming.reprocess import Successors
 from doorward.streaming.runtime import Launcher, MissingStateError, await_all
 from doorward.streaming.service import ACTION_COUNT, OUTPUTS, DetectionService
 from tests.compare import assert_same, plan_of, records, rows, stated_result
-from tests.samples import at, message, messages_of, moment, write_data_dir
+from tests.samples import DAY, alert, at, event, message, messages_of, moment, write_data_dir
 
 
 class Rig:
@@ -121,7 +126,7 @@ def test_a_further_run_without_messages_changes_nothing(spark, awkward_dir, fold
 
 def test_the_health_report_follows_each_output_through_each_delivery(spark, tmp_path):
     first_hour = [message(1) for _ in range(6)] + [message(3000, action=None)]
-    second_hour = [message(2, received=3600), message(3700, "bad", "connect")]
+    second_hour = [message(2, received=3600) for _ in range(100)] + [message(3700, "bad", "connect")]
     data_dir = write_data_dir(tmp_path, topic_messages=first_hour + second_hour, blacklist=[("bad", None)])
     report = records(queries.stream_health_report(spark, data_dir).where("rows_read > 0").orderBy("batch_id"))
     assert Counter(line["output"] for line in report) == dict.fromkeys(OUTPUTS, 2)
@@ -129,12 +134,82 @@ def test_the_health_report_follows_each_output_through_each_delivery(spark, tmp_
     def course(output, *figures):
         return [tuple(line[figure] for figure in figures) for line in report if line["output"] == output]
 
-    assert course("archive", "rows_read", "rows_written", "backlog", "state_rows") == [(7, 7, 2, 0), (2, 2, 0, 0)]
-    assert course("action_count", "rows_written", "rows_quarantined", "late_drops") == [(1, 1, 0), (1, 0, 1)]
+    assert course("archive", "rows_read", "rows_written", "backlog", "state_rows") == [(7, 7, 0, 0), (101, 101, 0, 0)]
+    assert course("action_count", "rows_written", "rows_quarantined", "late_drops") == [(1, 1, 0), (1, 0, 100)]
     assert course("blacklisted_ip", "rows_written", "state_rows") == [(0, 0), (1, 1)]
     assert all(line["duration_ms"] > 0 for line in report)
 
 
+def test_the_backlog_is_what_was_delivered_but_not_committed_also_after_a_restart(spark, folder):
+    inbox = MessageFolder(spark, f"{folder}/inbox")
+    inbox.deliver(messages_of(spark, [message(120)] * 5))
+    for arriving_meanwhile in ([message(89.9, received=121)] * 2 + [message(90, received=121)], None):
+        service = DetectionService(spark, folder, Policy(Windowing(reports_arrivals=True)))
+        running = service.start(inbox.stream(), [], Launcher.for_backlog(spark, f"{folder}/state"), [ACTION_COUNT])
+        await_all(*running.values())
+        if arriving_meanwhile:
+            inbox.deliver(messages_of(spark, arriving_meanwhile))
+        health = HealthLog(spark, f"{folder}/health", inbox)
+        health.record(running)
+    assert rows(health.read(), "batch_id", "rows_read", "backlog", "late_drops") == [(0, 5, 3, 0), (1, 3, 0, 2)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "detection_service",
+        "stream_failed_login_bursts",
+        "stream_blacklist_alerts",
+        "stream_action_counts",
+        "stream_sliding_bursts",
+        "stream_learned_thresholds",
+        "stream_port_sweeps",
+    ],
+)
+def test_a_postdated_event_is_counted_but_does_not_blind_a_resumed_job(spark, tables, folder, name):
+    def burst(seconds, received):
+        return [message(seconds, "bad", port=port, received=received) for port in range(1, 13)]
+
+    data_dir = tables(blacklist=[("bad", None)])
+    log = Path(data_dir, "topic_messages.parquet")
+    log.unlink()
+    for delivery in (burst(300, 300) + burst(365 * DAY, 300), burst(600, 600) + burst(0, 600)):
+        messages_of(spark, delivery).coalesce(1).write.mode("append").parquet(str(log))
+        result = getattr(queries, name)(spark, data_dir, folder)
+    alerted = {start for start, count in rows(result, "window_start", "count") if count == 12}
+    assert alerted >= {at(300), at(365 * DAY), at(600)} and at(0) not in alerted
+
+
+def test_three_outputs_append_every_running_total_to_a_database_once(spark, data_dir):
+    stored = queries.stream_to_database(spark, data_dir, table_names=("raised", "counted"))
+    assert_same(stored.drop("id", "created_at"), stated_result("delivered_totals", data_dir).drop("delivery"))
+    ids = rows(stored.where("created_at IS NOT NULL"), stored.kind == ACTION_COUNT, "id")
+    assert len(set(ids)) == stored.count()
+
+
+def test_a_dashboard_that_stopped_before_a_refresh_makes_up_for_it_once(spark, tables, folder, monkeypatch):
+    data_dir = tables(topic_messages=[message(seconds) for seconds in (1, 3601) for _ in range(6)])
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(queries.RefreshLog, "refresh", lambda *_: 1 / 0)
+        queries.live_dashboard(spark, data_dir, folder)
+    for _ in range(2):
+        assert_same(queries.live_dashboard(spark, data_dir, folder), stated_result("live_dashboard", data_dir))
+
+
+def test_reprocessing_joins_both_sources_and_serves_the_old_rows_until_it_has_succeeded(spark, tables, folder, monkeypatch):
+    old = alert(-DAY)
+    data_dir = tables(alerts=[old], event_archive=[event(1)] * 2, topic_messages=[message(59), message(59)])
+    changed_rule = {"window_seconds": 60, "threshold": 3, "high_above": 3}
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Successors, "switch", lambda *_: 1 / 0)
+        queries.reprocess_and_switch(spark, data_dir, folder, **changed_rule)
+    assert rows(ServingStore(spark, folder).alerts.read()) == [old]
+    assert rows(queries.reprocess_and_switch(spark, data_dir, folder, **changed_rule)) == [
+        ("action_count", at(0), at(60), "login_fail", 4, None),
+        ("failed_login_burst", at(0), at(60), "a", 4, "high"),
+    ]
+
+
 def test_the_backlog_of_a_topic_comes_from_its_offsets():
     offsets = {"endOffset": {"events": {"0": 5, "1": 7}}, "latestOffset": {"events": {"0": 9, "1": 7, "2": 1}}}
     assert offsets_behind({"description": "KafkaV2[Subscribe[events]]", **offsets}) == 5

@@ -1,16 +1,20 @@
 """The serving tables, in Parquet and in an embedded database that opens no port."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorward.plans.serving.queries import append_alerts_to_database, reload_serving_tables
 from doorward.schemas import ALERTS
+from doorward.sources import database
 from doorward.sources.database import DatabaseTable, configured_database
 from doorward.sources.serving import LoadReport, ServingStore, reload_tables
 from tests.compare import assert_same, rows, stated_result, stated_rows
-from tests.samples import alert, alerts_of, at, counter, counters_of, moment
+from tests.samples import DAY, HOUR, alert, alerts_of, at, counter, counters_of, moment
+from tests.test_partitioned import fail_at_move
 
 
 @pytest.fixture(params=["parquet", "database"])
@@ -57,6 +61,85 @@ def test_a_failed_reload_leaves_both_tables_as_they_were(spark, store):
     assert (rows(store.alerts.read()), rows(store.event_counts.read())) == ([old_alert], [old_counter])
 
 
+def reload_that_fails(spark, store, sabotage, complaint):
+    old_alert, old_counter = alert(0), counter(0)
+    store.alerts.initialize(alerts_of(spark, [old_alert]))
+    store.event_counts.initialize(counters_of(spark, [old_counter]))
+    sabotage()
+    with pytest.raises(Exception, match=complaint):
+        reload_tables({store.alerts: alerts_of(spark, [alert(30)]), store.event_counts: counters_of(spark, [])})
+    assert list(map(rows, store.read())) == [[old_alert], [old_counter]]
+
+
+@pytest.mark.parametrize("move", [2, 5])
+def test_a_reload_of_parquet_that_fails_during_the_switch_changes_neither_table(spark, folder, monkeypatch, move):
+    reload_that_fails(spark, ServingStore(spark, folder), lambda: fail_at_move(monkeypatch, move), "the plug was pulled")
+
+
+def test_a_reload_of_a_database_that_fails_at_the_second_table_changes_neither(spark, folder, monkeypatch):
+    store = ServingStore(spark, folder, configured_database(spark, folder))
+    second = store.event_counts.stored
+    reload_that_fails(spark, store, lambda: monkeypatch.setattr(second, "_move", lambda *_: 1 / 0), "division by zero")
+
+
+def test_a_reader_whom_a_reload_overtakes_gets_both_old_tables(spark, folder, monkeypatch):
+    store, writer = ServingStore(spark, folder), ServingStore(spark, folder)
+    read_alerts = store.alerts.read
+
+    def slowly(*arguments):
+        alerts = read_alerts(*arguments)
+        reload_tables({writer.alerts: alerts_of(spark, [alert(0)]), writer.event_counts: counters_of(spark, [counter(0)])})
+        return alerts
+
+    monkeypatch.setattr(store.alerts, "read", slowly)
+    assert [table.count() for table in (*store.read(), *writer.read())] == [0, 0, 1, 1]
+
+
+def test_a_ranged_read_goes_by_either_clock_and_opens_only_those_days(spark, store):
+    old, stored_late, postdated = alert(-9 * DAY), alert(-9 * DAY, created=9 * DAY), alert(HOUR, created=-5 * DAY)
+    store.alerts.initialize(alerts_of(spark, [old, stored_late, postdated, alert(-3 * DAY, created=None)]))
+    in_range = store.alerts.read(moment(0), moment(HOUR))
+    assert rows(in_range) == [stored_late, postdated]
+    assert len(in_range.inputFiles()) == (0 if isinstance(store.alerts.stored, DatabaseTable) else 2)
+
+
+def test_replacing_an_hour_leaves_the_ids_times_and_files_of_other_rows_unchanged(spark, store):
+    others = [alert(-DAY, created=None), alert(-1), alert(HOUR + 1, created=None)]
+    store.alerts.initialize(alerts_of(spark, [*others, alert(0, "stale", created=2 * DAY), alert(HOUR, "stale")]))
+    files = store.alerts.read(end=moment(-1)).inputFiles()
+    store.alerts.replace_windows(alerts_of(spark, [alert(30, "new")]).drop("id"), moment(0), moment(HOUR))
+    *kept, added = rows(store.alerts.read())
+    assert kept == others and added[3] == "new"
+    assert store.alerts.read(end=moment(-1)).inputFiles() == files
+
+
+def test_concurrent_appends_keep_every_row_under_an_id_of_its_own(spark, store):
+    def append(number):
+        store.alerts.append(alerts_of(spark, [alert(30 * number)] * 150).drop("id"), f"writer-{number}")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(8)))
+    assert sorted(set(rows(store.alerts.read(), "id"))) == rows(store.alerts.read(), "id")
+    assert rows(store.alerts.read().groupBy("window_start").count(), "count") == [(150,)] * 8
+
+
+@pytest.mark.parametrize(("state", "failures", "is_stored"), [("40XL1", 2, True), ("40XL1", 3, False), ("23505", 1, False)])
+def test_only_a_lost_contest_for_locks_is_retried_and_not_for_ever(spark, folder, monkeypatch, state, failures, is_stored):
+    table = DatabaseTable(spark, configured_database(spark, folder), ALERTS)
+    move, attempts = table._move, iter(range(failures, -1, -1))
+
+    def contested(*arguments):
+        move(*arguments)
+        if next(attempts):
+            spark._jvm.org.apache.spark.unsafe.Platform.throwException(spark._jvm.java.sql.SQLException("made up", state))
+
+    monkeypatch.setattr(table, "_move", contested)
+    monkeypatch.setattr(database, "RETRY_PAUSES", (0, 0))
+    with nullcontext() if is_stored else pytest.raises(Exception, match="made up"):
+        table.append_staged(table.stage(alerts_of(spark, [alert(0)])), "only")
+    assert (table.read().count(), table.has_write("only")) == (int(is_stored), is_stored)
+
+
 def test_compaction_keeps_the_current_rows_and_still_recognizes_a_retry(spark, store):
     first, second = ([alert(0, count=count), alert(30 * count)] for count in (6, 11))
     for number, batch in enumerate([first, second]):
@@ -77,10 +160,10 @@ def test_rows_that_a_repeated_task_staged_twice_reach_the_database_once(spark, f
 def test_the_database_rolls_back_a_swap_that_breaks_its_key(spark, folder):
     table = DatabaseTable(spark, configured_database(spark, folder), ALERTS)
     old = alert(0)
-    table.replace_with_staged(table.stage(alerts_of(spark, [old])))
+    table.replace_together({table: table.stage(alerts_of(spark, [old]))})
     clashing = alerts_of(spark, [alert(30), alert(60)]).withColumn("id", F.lit(1))
     with pytest.raises(Exception, match="duplicate key"):
-        table.replace_with_staged(table.stage(clashing))
+        table.replace_together({table: table.stage(clashing)})
     assert rows(table.read()) == [old]
 
 
