@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorward.plans.blacklists import feeds, ranges, updates
+from doorward.plans.blacklists import feeds, lookback, ranges, updates
 from doorward.session import new_run_folder
 from doorward.sources.catalog import read_table
 
@@ -26,6 +26,15 @@ def blacklist_as_of_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_listing_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each newly blacklisted address did while it was unlisted, above all its successful logins."""
+    return lookback.look_back(
+        read_table(spark, data_dir, "event_archive"),
+        read_table(spark, data_dir, "blacklist"),
+        read_table(spark, data_dir, "blacklist_updates"),
+    )
+
+
 def blocked_range_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived addresses that lie in a blocked network."""
     return ranges.range_hits(
