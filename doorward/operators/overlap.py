@@ -68,15 +68,19 @@ class SetMatches:
 
 
 def match_sets(
-    items: DataFrame, overlap: Overlap, min_size: int = 1, tile_rows: int = TILE_ROWS, segment_width: int = SEGMENT_WIDTH
+    items: DataFrame,
+    overlap: Overlap,
+    min_size: int = 1,
+    tile_rows: int = TILE_ROWS,
+    segment_width: int = SEGMENT_WIDTH,
 ) -> SetMatches:
     """Match the sets given as distinct rows of ``owner`` and integer ``token``.
 
     A set may be of any size. It is held and intersected in segments, each for a range of ``segment_width`` tokens.
     """
     items = pin(items)
-    sizes = items.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= max(min_size, overlap.at_least))
-    held = lookup(items, sizes, ["owner"])
+    sizes = items.groupBy("owner").agg(F.count("*").alias("size"))
+    held = lookup(items, sizes.where(F.col("size") >= max(min_size, overlap.at_least)), ["owner"])
     holders = held.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     shared = lookup(held, holders, ["token"])
     # Sums of hashes identify a set without putting its tokens in order.
@@ -87,7 +91,9 @@ def match_sets(
         .where(F.col("shareable") >= overlap.needed(F.col("size")))
     )
     groups = pin(
-        sets.groupBy("group", "size", "shareable").agg(F.count("*").alias("owners"), F.min("owner").alias("first_owner"))
+        sets.groupBy("group", "size", "shareable").agg(
+            F.count("*").alias("owners"), F.min("owner").alias("first_owner")
+        )
     )
     tokens = lookup(shared.drop("size").withColumnRenamed("owner", "first_owner"), groups, ["first_owner"])
     facts, segment = F.struct(*_GROUP_FACTS), floor_div(F.col("token"), segment_width).alias("segment")

@@ -159,7 +159,9 @@ def suspect_counts(events: DataFrame, blacklist: Blacklist, windowing: Windowing
     return windowed_count(suspect, ["ip"], windowing, **measures).drop("count")
 
 
-def alerts_from_suspects(counts: DataFrame, threshold: int = BURST_THRESHOLD, high_above: int = HIGH_ABOVE) -> DataFrame:
+def alerts_from_suspects(
+    counts: DataFrame, threshold: int = BURST_THRESHOLD, high_above: int = HIGH_ABOVE
+) -> DataFrame:
     failures, hits = F.col("failures"), F.col("hits")
 
     def alert(rule: str, count: Column, severity: Column) -> Column:

@@ -49,11 +49,12 @@ class HostModel:
             .withColumn("weight", F.col("days") * F.log("popularity") ** 2)
             .withColumn("rank", F.row_number().over(by_account.orderBy(F.desc("weight"), "host")))
             .where(F.col("rank") <= homes_per_account)
-            .select("account", F.col("host").alias("home"), (F.col("weight") / F.sum("weight").over(by_account)).alias("weight"))
+            .withColumn("weight", F.col("weight") / F.sum("weight").over(by_account))
+            .select("account", F.col("host").alias("home"), "weight")
         )
         # A visit on a single day, which may itself have been an intruder's, counts half as much as a daily one.
-        regularity = F.col("days") / (F.col("days") + 1)
-        used = lookup(visits, homes, ["account"]).groupBy("home", "host").agg(F.sum(F.col("weight") * regularity).alias("use"))
+        use = F.sum(F.col("weight") * F.col("days") / (F.col("days") + 1))
+        used = lookup(visits, homes, ["account"]).groupBy("home", "host").agg(use.alias("use"))
         residents = homes.groupBy("home").agg(F.sum("weight").alias("residents"))
         habits = lookup(used, residents, ["home"]).withColumn("share", F.col("use") / F.col("residents"))
         learned = {self.homes: homes, self.habits: habits, self.hosts: hosts}
@@ -73,6 +74,10 @@ def first_visits(logins: DataFrame, verdicts: DataFrame, since: datetime) -> Dat
     judged = lookup(logins, latest_verdicts(verdicts).select("ip", "hostile"), ["ip"], "left")
     return (
         judged.groupBy(*_VISIT)
-        .agg(F.min("event_time").alias("first_login_at"), F.count("*").alias("logins"), F.bool_or("hostile").alias("label"))
+        .agg(
+            F.min("event_time").alias("first_login_at"),
+            F.count("*").alias("logins"),
+            F.bool_or("hostile").alias("label"),
+        )
         .where(F.col("first_login_at") >= since)
     )

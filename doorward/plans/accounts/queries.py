@@ -21,7 +21,8 @@ def account_spray_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compromise_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and hosts that an intruder from a listed address could have reached, and from when."""
-    return reach.compromise_reach(read_table(spark, data_dir, "account_events"), read_table(spark, data_dir, "blacklist"))
+    events = read_table(spark, data_dir, "account_events")
+    return reach.compromise_reach(events, read_table(spark, data_dir, "blacklist"))
 
 
 def unusual_host_access(

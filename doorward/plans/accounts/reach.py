@@ -8,7 +8,7 @@ There are as many steps as the longest chain has changes between account and hos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorward.operators.events import Blacklist, filter_action, filter_present, with_blacklisted
@@ -17,6 +17,7 @@ from doorward.schemas import LOGIN_OK
 from doorward.session import pin
 
 _NODE = ["kind", "name"]
+_FAR_NODE = ["far_kind", "far_name"]
 
 
 def successful_logins(events: DataFrame) -> DataFrame:
@@ -25,29 +26,29 @@ def successful_logins(events: DataFrame) -> DataFrame:
 
 def compromise_reach(events: DataFrame, blacklist: Blacklist) -> DataFrame:
     """Each account and host with a tainted login: when it was ``exposed_at``, how often, and whether ``direct``."""
-    ends = F.array(
-        *[
-            F.struct(F.lit(near).alias("kind"), F.col(near).alias("name"), F.lit(far).alias("far_kind"), F.col(far).alias("far_name"))
-            for near, far in (("account", "host"), ("host", "account"))
-        ]
-    )
-    logins = pin(with_blacklisted(successful_logins(events), blacklist).select("account", "host", "event_time", "blacklisted"))
-    moves = logins.select(F.inline(ends), "event_time", "blacklisted")
+    logins = pin(with_blacklisted(successful_logins(events), blacklist).drop("ip", "action"))
+    both_ways = F.array(_move("account", "host"), _move("host", "account"))
+    moves = logins.select(F.inline(both_ways), "event_time", "blacklisted")
     exposures = _earliest_exposures(moves)
 
     time = F.col("event_time")
-    far_exposures = exposures.toDF("far_kind", "far_name", "far_exposed_at")
+    far_exposures = exposures.toDF(*_FAR_NODE, "far_exposed_at")
     return (
-        lookup(lookup(moves, exposures, _NODE), far_exposures, ["far_kind", "far_name"])
+        lookup(lookup(moves, exposures, _NODE), far_exposures, _FAR_NODE)
         .where(F.col("blacklisted") | (time > F.col("exposed_at")) | (time > F.col("far_exposed_at")))
         .groupBy(*_NODE, "exposed_at")
         .agg(F.count("*").alias("tainted_logins"), F.bool_or("blacklisted").alias("direct"))
     )
 
 
+def _move(near: str, far: str) -> Column:
+    ends = F.lit(near), F.col(near), F.lit(far), F.col(far)
+    return F.struct(*[value.alias(name) for value, name in zip(ends, _NODE + _FAR_NODE)])
+
+
 def _earliest_exposures(moves: DataFrame) -> DataFrame:
     def arrivals(tainted: DataFrame) -> DataFrame:
-        return tainted.select("far_kind", "far_name", "event_time").toDF(*_NODE, "reached_at")
+        return tainted.select(*_FAR_NODE, "event_time").toDF(*_NODE, "reached_at")
 
     known = arrivals(moves.where("blacklisted")).groupBy(*_NODE).agg(F.min("reached_at").alias("exposed_at"))
     known = improved = pin(known)

@@ -32,7 +32,8 @@ class TieredArchive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = PartitionedTable(spark, f"{folder}/raw", EVENT, {"event_day": day_of("event_time")})
-        self.summaries = KeyedTable(spark, f"{folder}/summaries", DAILY_SUMMARY, _merge, {"event_day": F.unix_date("day")})
+        by_day = {"event_day": F.unix_date("day")}
+        self.summaries = KeyedTable(spark, f"{folder}/summaries", DAILY_SUMMARY, _merge, by_day)
         self._journal = Folder(spark, f"{folder}/expiries")
 
     def initialize(self, events: DataFrame) -> None:

@@ -36,7 +36,8 @@ def rolling_bursts(
     span = seconds * MICROS
     width = span * _LOOKBACKS_PER_CHUNK
     at, rolling = F.col("at"), F.col("rolling")
-    failures = in_overlapping_chunks(_failures(events).select("ip", F.unix_micros("event_time").alias("at")), "at", span, width)
+    timed = _failures(events).select("ip", F.unix_micros("event_time").alias("at"))
+    failures = in_overlapping_chunks(timed, "at", span, width)
     instants = filter_groups(failures, ["chunk", "ip"], F.count("*") > threshold).groupBy("chunk", "ip", at).count()
     line = instants.withColumn("position", F.explode(F.array(at, at - span + 1)))
     is_failure = F.col("position") == at

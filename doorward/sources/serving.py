@@ -197,7 +197,9 @@ def reload_tables(
     return {table: LoadReport(rows.accepted_count, rows.rejected_count) for table, rows in stamped.items()}
 
 
-def _publish(staged: Mapping[ServingTable, Folder | str], refused: Mapping[PartitionedTable, Folder] | None = None) -> None:
+def _publish(
+    staged: Mapping[ServingTable, Folder | str], refused: Mapping[PartitionedTable, Folder] | None = None
+) -> None:
     swaps, refused = {table.stored: rows for table, rows in staged.items()}, refused or {}
     if all(isinstance(stored, DatabaseTable) for stored in swaps):
         if refused:

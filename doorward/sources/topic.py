@@ -97,7 +97,7 @@ class MessageFolder:
 
     def count_after(self, delivery: int) -> int:
         """How many messages were delivered after the given delivery."""
-        later = [f"{self.folder.path}/delivery={number}" for number in self.folder.numbers("delivery") if number > delivery]
+        later = [f"{self.folder.path}/delivery={number + 1}" for number in range(delivery, self.last_delivery())]
         return self.spark.read.schema(ddl(MESSAGE)).parquet(*later).count() if later else 0
 
     def stream_from_latest(self, state_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ class Notifier:
         return self.revisions.read(wanted).where(~F.col("withdrawn")).select(*NOTIFICATION)
 
     def _alerts(self, counts: DataFrame) -> DataFrame:
-        return filter_valid(rules.alerts_from_suspects(counts, self.policy.burst_threshold, self.policy.high_above), ALERTS)
+        alerts = rules.alerts_from_suspects(counts, self.policy.burst_threshold, self.policy.high_above)
+        return filter_valid(alerts, ALERTS)
 
     def _revise(self, counts: DataFrame, number: int) -> None:
         """Decide again from each subject's first change, or the notification it falls under."""
@@ -110,7 +111,8 @@ class Notifier:
         alerts = self._alerts(self.suspects.read_keys(changed.select("ip"), is_affected)).withColumn("spell", spell)
         reopened = pin(lookup(alerts, restarts, thread).where(start >= F.col("restart")))
         after = notifications_for(reopened, self.cooldown_seconds, self.policy.windowing.step)
-        self.revisions.upsert(_differences(before, after).withColumn("revision", F.lit(number)), write_id(_NAME, number))
+        revised = _differences(before, after).withColumn("revision", F.lit(number))
+        self.revisions.upsert(revised, write_id(_NAME, number))
 
 
 def affected_days(stored: Collection[int], changed: Collection[int], reach: int) -> dict[int, int]:

@@ -54,7 +54,8 @@ def test_the_reach_equals_a_walk_through_all_logins_in_time_order(spark, data_di
     listed = {ip for (ip,) in rows(read_table(spark, data_dir, "blacklist"), "ip")}
     logins = read_table(spark, data_dir, "account_events").where("action = 'login_ok'")
     tainted = defaultdict(list)
-    for time, account, host, ip in rows(logins.dropna(subset=["event_time", "account", "host"]), "event_time", "account", "host", "ip"):
+    needed = ["event_time", "account", "host"]
+    for time, account, host, ip in rows(logins.dropna(subset=needed), *needed, "ip"):
         ends = ("account", account), ("host", host)
         if ip in listed or any(end in tainted and tainted[end][0][0] < time for end in ends):
             for end in ends:

@@ -5,7 +5,7 @@ from tests.samples import TICK, TODAY, YESTERDAY, alert, at, event
 
 
 def test_the_current_row_has_the_greatest_count_and_then_the_greatest_id(job):
-    stored = [alert(0, count=9, created=5), alert(0, count=9, severity="low", created=None), alert(0, count=6, created=2)]
+    stored = [alert(0, count=9, created=5), alert(0, count=9, severity="low", created=None), alert(0, created=2)]
     result = job("compact_alert_changelog", alerts=stored)
     assert [row[4:] for row in rows(result)] == [(9, "low", stored[1][0], None, 3, at(2))]
 
@@ -57,7 +57,8 @@ def test_the_twenty_top_offenders_count_each_alert_once_and_tie_by_address(job):
 
 
 def test_each_period_of_evidence_includes_its_start_and_not_its_end(job):
-    logins = [event(time, action="login_ok", port=1) for time in (-300 - TICK, -300, -TICK, 30 - TICK, 30, 330 - TICK, 330)]
+    edges = -300 - TICK, -300, -TICK, 30 - TICK, 30, 330 - TICK, 330
+    logins = [event(time, action="login_ok", port=1) for time in edges]
     archive = [*logins, event(0), event(0), event(1, port=None), event(30, port=2)]
     result = job("alert_evidence", alerts=[alert(0), alert(0, count=7), alert(0, "quiet")], event_archive=archive)
     assert [row[4:] for row in rows(result)] == [(2, 4, 3, 2, 2), (0, 0, 0, 0, 0)]

@@ -5,9 +5,11 @@ from tests.samples import TICK, at, event
 
 
 def test_an_update_counts_from_its_own_instant_and_the_greater_id_wins_a_tie(job):
-    updates = [(2, "a", "add", at(10)), (1, "a", "remove", at(10)), (3, "a", "remove", at(40)), (4, "b", "REMOVE", at(0))]
+    updates = [(2, "a", "add", at(10)), (1, "a", "remove", at(10)), (3, "a", "remove", at(40))] * 2
+    updates.append((4, "b", "REMOVE", at(0)))
     archive = [event(time) for time in (10 - TICK, 10, 10, 30, 40 - TICK, 40)] + [event(5, "b")]
-    result = job("blacklist_as_of_alerts", event_archive=archive, blacklist=[("b", None)] * 2, blacklist_updates=updates * 2)
+    listed = [("b", None)] * 2
+    result = job("blacklist_as_of_alerts", event_archive=archive, blacklist=listed, blacklist_updates=updates)
     assert rows(result, "ip", "window_start", "count") == [("a", at(0), 2), ("a", at(30), 2), ("b", at(0), 1)]
 
 
@@ -29,7 +31,10 @@ def test_an_address_falls_to_its_narrowest_range_and_then_the_smallest_text(job)
     ranges = [(cidr, None) for cidr in ("10.0.0.0/23", "10.0.1.9/24", "10.0.1.10/24", "10.0.2.0/024")]
     archive = [event(0, ip) for ip in ("9.255.255.255", "10.0.0.0", "10.0.1.255", "10.0.2.0", "10.0.1.01")]
     result = job("blocked_range_hits", event_archive=[*archive, event(None, "10.0.0.0")], blocked_ranges=ranges * 2)
-    assert rows(result) == [("10.0.0.0", "10.0.0.0/23", 2, at(0), at(0)), ("10.0.1.255", "10.0.1.10/24", 1, at(0), at(0))]
+    assert rows(result) == [
+        ("10.0.0.0", "10.0.0.0/23", 2, at(0), at(0)),
+        ("10.0.1.255", "10.0.1.10/24", 1, at(0), at(0)),
+    ]
 
 
 def test_a_feed_is_exclusive_only_where_no_other_lists_the_address(job):

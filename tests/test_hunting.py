@@ -81,7 +81,8 @@ def test_the_threshold_sweep_counts_only_what_exceeds_each_threshold(job):
 
 def test_a_port_sweep_needs_eleven_valid_ports_in_one_window(job):
     ten_each = [event(0, ip, "port_scan", port) for ip in ("ten", "eleven") for port in range(1, 11)]
-    more = [event(0, "ten", port=0), event(0, "ten", port=65_536), event(30, "ten"), *[event(30 - TICK, "eleven", None, 65_535)] * 2]
+    more = [event(0, "ten", port=0), event(0, "ten", port=65_536), event(30, "ten")]
+    more += [event(30 - TICK, "eleven", None, 65_535)] * 2
     assert rows(job("port_sweep_alerts", event_archive=ten_each + more)) == [(at(0), "eleven", 11, 1, 65_535, 12, 10)]
 
 

@@ -148,7 +148,11 @@ def test_a_running_job_follows_the_blacklist_and_adds_to_open_windows(spark, fol
 def test_every_update_counts_from_its_own_moment_whenever_in_the_run_that_is(job):
     added = {"before": -DAY, "first half": HOUR, "second half": 4 * HOUR, "after": DAY}
     updates = [(number, ip, "add", at(seconds)) for number, (ip, seconds) in enumerate(added.items())]
-    log = [message(seconds + step, ip, received=min(max(seconds, 0), 5 * HOUR)) for ip, seconds in added.items() for step in (-TICK, 0, 1)]
+    log = [
+        message(seconds + step, ip, received=min(max(seconds, 0), 5 * HOUR))
+        for ip, seconds in added.items()
+        for step in (-TICK, 0, 1)
+    ]
     alerts = job(
         "stream_changing_blacklist",
         topic_messages=[*log, message(HOUR - 1, "cleared", received=4 * HOUR), message(HOUR, "cleared")],

@@ -73,7 +73,7 @@ def test_the_running_total_of_a_single_key_is_shared_among_the_tasks(spark):
 
 
 def test_a_flood_inside_one_chunk_is_shared_among_the_tasks(spark):
-    flood = spark.range(80_000).select(F.lit("hot").alias("key"), F.col("id").alias("position"), F.lit(1).alias("value"))
+    flood = spark.range(80_000).select(F.lit("hot"), "id", F.lit(1)).toDF(*POINT)
     with default_settings(spark, {CHUNK_ROWS_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         totals = running_before(flood, ["key"], "position", sums={"total": "value"}).where("total = position")
         neighbours = with_previous(flood, ["key"], ["position"]).where("coalesce(previous.position, -1) = position - 1")

@@ -196,7 +196,7 @@ def test_a_dashboard_that_stopped_before_a_refresh_makes_up_for_it_once(spark, t
         assert_same(queries.live_dashboard(spark, data_dir, folder), stated_result("live_dashboard", data_dir))
 
 
-def test_reprocessing_joins_both_sources_and_serves_the_old_rows_until_it_has_succeeded(spark, tables, folder, monkeypatch):
+def test_reprocessing_joins_both_sources_and_serves_the_old_rows_until_it_is_done(spark, tables, folder, monkeypatch):
     old = alert(-DAY)
     data_dir = tables(alerts=[old], event_archive=[event(1)] * 2, topic_messages=[message(59), message(59)])
     changed_rule = {"window_seconds": 60, "threshold": 3, "high_above": 3}

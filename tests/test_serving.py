@@ -73,7 +73,8 @@ def reload_that_fails(spark, store, sabotage, complaint):
 
 @pytest.mark.parametrize("move", [2, 5])
 def test_a_reload_of_parquet_that_fails_during_the_switch_changes_neither_table(spark, folder, monkeypatch, move):
-    reload_that_fails(spark, ServingStore(spark, folder), lambda: fail_at_move(monkeypatch, move), "the plug was pulled")
+    store = ServingStore(spark, folder)
+    reload_that_fails(spark, store, lambda: fail_at_move(monkeypatch, move), "the plug was pulled")
 
 
 def test_a_reload_of_a_database_that_fails_at_the_second_table_changes_neither(spark, folder, monkeypatch):
@@ -84,11 +85,12 @@ def test_a_reload_of_a_database_that_fails_at_the_second_table_changes_neither(s
 
 def test_a_reader_whom_a_reload_overtakes_gets_both_old_tables(spark, folder, monkeypatch):
     store, writer = ServingStore(spark, folder), ServingStore(spark, folder)
+    loads = {writer.alerts: alerts_of(spark, [alert(0)]), writer.event_counts: counters_of(spark, [counter(0)])}
     read_alerts = store.alerts.read
 
     def slowly(*arguments):
         alerts = read_alerts(*arguments)
-        reload_tables({writer.alerts: alerts_of(spark, [alert(0)]), writer.event_counts: counters_of(spark, [counter(0)])})
+        reload_tables(loads)
         return alerts
 
     monkeypatch.setattr(store.alerts, "read", slowly)
@@ -123,15 +125,20 @@ def test_concurrent_appends_keep_every_row_under_an_id_of_its_own(spark, store):
     assert rows(store.alerts.read().groupBy("window_start").count(), "count") == [(150,)] * 8
 
 
-@pytest.mark.parametrize(("state", "failures", "is_stored"), [("40XL1", 2, True), ("40XL1", 3, False), ("23505", 1, False)])
-def test_only_a_lost_contest_for_locks_is_retried_and_not_for_ever(spark, folder, monkeypatch, state, failures, is_stored):
+@pytest.mark.parametrize(
+    ("state", "failures", "is_stored"), [("40XL1", 2, True), ("40XL1", 3, False), ("23505", 1, False)]
+)
+def test_only_a_lost_contest_for_locks_is_retried_and_not_for_ever(
+    spark, folder, monkeypatch, state, failures, is_stored
+):
     table = DatabaseTable(spark, configured_database(spark, folder), ALERTS)
     move, attempts = table._move, iter(range(failures, -1, -1))
 
     def contested(*arguments):
         move(*arguments)
         if next(attempts):
-            spark._jvm.org.apache.spark.unsafe.Platform.throwException(spark._jvm.java.sql.SQLException("made up", state))
+            failure = spark._jvm.java.sql.SQLException("made up", state)
+            spark._jvm.org.apache.spark.unsafe.Platform.throwException(failure)
 
     monkeypatch.setattr(table, "_move", contested)
     monkeypatch.setattr(database, "RETRY_PAUSES", (0, 0))
