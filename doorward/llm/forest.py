@@ -11,6 +11,7 @@ crowded ones, which is where texts that share nothing but boilerplate would run
 No pair ever leaves a task. Exact copies are one text, a crowded node is cut into tiles of bounded size,
 and a tile reports just one row per linked text. Counting the links of ``n`` different texts that are all
 alike is quadratic nonetheless; that work is matrix products, spread over ``(n / 1024) ** 2 / 2`` tiles.
+Dropping duplicates needs no counts, and takes linear time for such a flood.
 """
 
 from __future__ import annotations
@@ -88,9 +89,18 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     are linked to each other and get the same result. A null id comes after all others, and names a class only
     if it has no other. Other columns are ignored. An empty table stays empty.
     """
+    texts = _signed_texts(docs, forest)
+    seats = _seats(pin(_chosen_nodes(texts, forest)))
+    links = pin(_verified_links(docs, _tiles(seats, F.col("blocks")), forest))
+    root, n_links = F.coalesce("root", "key"), F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    linked = (
+        texts.join(links.groupBy("key").agg(F.sum("partners").alias("partners")), "key", "left")
+        .where(n_links > 0)
+        .join(_roots(links), "key", "left")
+        .select("digest", root.alias("root"), n_links.alias("n_links"))
+    )
     keyed = docs.select("doc_id", row_key().alias("key"), _digest().alias("digest"))
-    root = F.coalesce("root", "key")
-    return lookup(keyed, _linked_texts(docs, forest), ["digest"], "left").select(
+    return lookup(keyed, linked, ["digest"], "left").select(
         "doc_id",
         id_in_key(root).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -99,10 +109,22 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Exactly one row of each class, unchanged: that with the smallest id, and one only if it is repeated."""
+    """Exactly one row of each class, unchanged: that with the smallest id, and one only if it is repeated.
+
+    The classes are those of ``near_duplicate_classes``. But pairs that are known to be in one class need no
+    verifying, so a crowded node is first compared with one of its blocks only. That connects a flood of near
+    copies, and just the texts that it leaves outside are then compared with all the others.
+    """
+    texts = _signed_texts(docs, forest)
+    seats = _seats(pin(_chosen_nodes(texts, forest)))
+    roots = _roots(_verified_links(docs, _tiles(seats, F.lit(1)), forest))
+    if not (crowded := seats.where("blocks > 1")).isEmpty():
+        further = _verified_links(docs, _tiles_of_strays(crowded, roots), forest)
+        roots = _roots(roots.unionByName(further.drop("partners")))
+    root = F.coalesce("root", "key")
+    linked = texts.join(roots, "key", "left").where("copies > 1 OR root IS NOT NULL")
     keyed = docs.select(row_key().alias("key"), _digest().alias("digest"), F.struct("*").alias("doc"))
-    linked = _linked_texts(docs, forest).select("digest", "root")
-    firsts = lookup(keyed, linked, ["digest"], "left").where(F.coalesce("root", "key") == F.col("key"))
+    firsts = lookup(keyed, linked.select("digest", root.alias("root")), ["digest"], "left").where(root == F.col("key"))
     ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     return (firsts.dropDuplicates(["key"]) if ids_repeat else firsts).select("doc.*")
 
@@ -111,25 +133,19 @@ def _digest() -> Column:
     return F.unhex(F.sha1(text_of()))
 
 
-def _linked_texts(docs: DataFrame, forest: Forest) -> DataFrame:
-    """For each text with a copy or a partner: its ``digest``, the ``root`` key of its class, and ``n_links``."""
+def _signed_texts(docs: DataFrame, forest: Forest) -> DataFrame:
+    """Each distinct text's ``digest``, first ``key``, number of ``copies`` and ``shingles``, and ``labels``."""
     sign = per_text(docs.sparkSession, partial(_signatures, forest), _SIGNATURE)
-    texts = pin(
+    return pin(
         docs.select(row_key().alias("key"), _digest().alias("digest"), sign(text_of()).alias("signature"))
         .groupBy("digest")
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
         .select("digest", "key", "copies", "signature.*")
     )
-    links = pin(_verified_links(docs, _tiles(pin(_chosen_nodes(texts, forest))), forest))
-    roots = component_roots(links, "key", "root").withColumnRenamed("node", "key")
-    partners = links.groupBy("key").agg(F.sum("partners").alias("partners"))
-    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-    return (
-        texts.join(partners, "key", "left")
-        .where(n_links > 0)
-        .join(roots, "key", "left")
-        .select("digest", F.coalesce("root", "key").alias("root"), n_links.alias("n_links"))
-    )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return component_roots(links, "key", "root").withColumnRenamed("node", "key")
 
 
 def _chosen_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -140,9 +156,8 @@ def _chosen_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
         return F.xxhash64("tree", F.substring("labels", label_start, prefix * _SYMBOL_BYTES))
 
     all_trees = F.sequence(F.lit(0), F.lit(forest.trees - 1))
-    paths = texts.withColumn("tree", F.explode(all_trees)).select(
-        "key", "copies", "shingles", "tree", node(forest.shortest_prefix()).alias("top"), node(forest.depth).alias("leaf")
-    )
+    ends = node(forest.shortest_prefix()).alias("top"), node(forest.depth).alias("leaf")
+    paths = texts.withColumn("tree", F.explode(all_trees)).select("key", "copies", "shingles", "tree", *ends)
     shared = lookup(paths, paths.groupBy("top").count().where("count > 1"), ["top"])
     crowding_rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "tree"))
     is_spared = (crowding_rank <= forest.spare_trees) & (F.col("count") > forest.crowd)
@@ -154,28 +169,54 @@ def _chosen_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """A row for each text in each tile. Of nodes with the very same texts, only that of the first tree is used."""
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / _BLOCK_SHINGLES)
+
+
+def _seats(placed: DataFrame) -> DataFrame:
+    """A row for each text in each node that it shares. Of nodes with the very same texts, only the first is used."""
     member = F.xxhash64("key")
-    seats = placed.select("*", F.posexplode("nodes").alias("tree", "node")).where(F.col("node") != 0)
-    load = F.sum(F.greatest(F.col("shingles"), F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS)))
+    load = F.greatest(F.col("shingles"), F.lit(_BLOCK_SHINGLES // _BLOCK_TEXTS))
+    seats = placed.select("*", load.alias("load"), F.posexplode("nodes").alias("tree", "node")).where("node != 0")
+    membership = {"texts": F.count("*"), "least": F.min(member), "all": F.bit_xor(member), "load": F.sum("load")}
     meetings = (
         seats.groupBy("tree", "node")
-        .agg(F.count("*").alias("texts"), F.min(member).alias("least"), F.bit_xor(member).alias("all"), load.alias("load"))
+        .agg(*[value.alias(name) for name, value in membership.items()])
         .where("texts > 1")
-        .groupBy("texts", "least", "all", "load")
+        .groupBy(*membership)
         .agg(F.min("tree").alias("tree"), F.min_by("node", "tree").alias("node"))
-        .select("tree", "node", F.ceil(F.col("load") / _BLOCK_SHINGLES).alias("blocks"))
+        .select("tree", "node", _blocks(F.col("load")).alias("blocks"))
     )
+    return lookup(seats, meetings, ["tree", "node"]).withColumn("block", F.pmod(member, F.col("blocks")))
+
+
+def _tiles(seats: DataFrame, leading_blocks: Column) -> DataFrame:
+    """A row for each text in each tile, where each of a node's leading blocks is compared with all of its blocks."""
+    others = F.when(F.col("block") < leading_blocks, F.col("blocks")).otherwise(leading_blocks)
     return (
-        lookup(seats, meetings, ["tree", "node"])
-        .withColumn("block", F.pmod(member, F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        seats.withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .select(*_TILE, "block", "key", "copies", "nodes")
     )
 
 
+def _tiles_of_strays(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles that compare the texts outside a node's largest known class with all the node's texts."""
+    seats = seats.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    strays = _blocks(F.sum("load") - F.max("load"))
+    divided = (
+        seats.groupBy("tree", "node", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("tree", "node")
+        .agg(F.max(F.struct("load", "root"))["root"].alias("largest"), strays.alias("stray_blocks"))
+        .where("stray_blocks > 0")
+    )
+    leading = F.col("stray_blocks")
+    block = F.when(F.col("root") == F.col("largest"), F.col("block") + leading)
+    places = {"block": block.otherwise(F.pmod(F.xxhash64("key"), leading)), "blocks": F.col("blocks") + leading}
+    return _tiles(lookup(seats, divided, ["tree", "node"]).withColumns(places), leading)
+
+
 def _verified_links(docs: DataFrame, tiles: DataFrame, forest: Forest) -> DataFrame:
     """For each linked text of each tile: the least ``root`` key that it reaches there, and its ``partners`` in rows."""
     needed = pin(tiles.groupBy(*_TILE).applyInArrow(_with_candidates, tiles.schema))

@@ -6,7 +6,16 @@ import pytest
 from doorward.llm import forest, queries
 from doorward.llm.forest import Forest, drop_near_duplicates, near_duplicate_classes
 from tests.compare import rows
-from tests.llm.corpora import edited, keeps_clashing_columns, odd_rows, prose, recorded, table, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    edited,
+    keeps_clashing_columns,
+    odd_rows,
+    prose,
+    recorded,
+    table,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def by_brute_force(given):
@@ -52,12 +61,29 @@ def test_crowds_chains_and_pairs_at_the_threshold_match_brute_force(spark, monke
     story, banner = words_of(prose("story", 400)), prose("banner", 60)
     given = [
         *((n, edited(prose("crowd", 120), n, n % 4)) for n in range(200)),
+        *((500 + n, edited(prose("crowd", 120), n // 2, 4) + " again" * (n % 2)) for n in range(60)),
         *((1000 + n, f"{banner} {prose(n, 25)}") for n in range(400)),
         *((2000 + n, f"{banner} {prose(n, 25)} more".upper()) for n in range(20)),
         *((3000 - n, " ".join(story[8 * n : 8 * n + 100])) for n in range(30)),
-        *((4000 + 2 * n + longer, prose(-n, 44 + longer * (10 + n % 2), 99)) for n in range(1, 60) for longer in (0, 1)),
+        *((4000 + 2 * n + more, prose(-n, 44 + more * (10 + n % 2), 99)) for n in range(1, 60) for more in (0, 1)),
     ]
-    assert by_forest(table(spark, given)) == by_brute_force(given)
+    expected = by_brute_force(given)
+    assert by_forest(table(spark, given)) == expected
+    assert rows(drop_near_duplicates(table(spark, given)), "doc_id") == sorted({(root,) for _, root, _ in expected})
+
+
+def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_BLOCK_TEXTS", 50)
+    verify, tile_rows = forest._verified_links, []
+
+    def watched(docs, tiles, settings):
+        tile_rows.append(tiles.count())
+        return verify(docs, tiles, settings)
+
+    monkeypatch.setattr(forest, "_verified_links", watched)
+    flood = [(n, f"{prose('flood', 100)} visitor{n}") for n in range(1000)]
+    assert rows(drop_near_duplicates(table(spark, flood)), "doc_id") == [(0,)]
+    assert sum(tile_rows) < 3 * Forest.trees * len(flood)
 
 
 def test_odd_rows_match_brute_force(spark, without_broadcasts):
