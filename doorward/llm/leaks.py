@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorward.llm.arrays import bounded_slices, equal_entries, offsets_of, owners_of, ranges
-from doorward.llm.documents import join_by_key, row_key, text_of, with_total_before
+from doorward.llm.documents import join_by_key, row_key, text_of
 from doorward.llm.simhash import HammingIndex, simhash
 from doorward.llm.words import Words
 from doorward.llm.workers import per_text
@@ -32,6 +32,7 @@ FULL_WEIGHT = 1024
 
 _STEP_SIZE = 2**18
 _ITEM_OVERHEAD_BYTES = 16
+_ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 _MATCH = pa.struct(
     [
         ("item_id", pa.int64()),
@@ -109,15 +110,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
-    size = F.octet_length("text").cast("long") + _ITEM_OVERHEAD_BYTES
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = with_total_before(items.withColumn("suite", F.lit(0)), "before", size, "suite", ["item_id", "text"])
-    for start in range(0, total, block_bytes):
-        yield placed.where(F.col("before").between(start, start + block_bytes - 1)).select(items.columns).toArrow()
+    """The items in order of their ids, fetched a partition at a time. There is at least one block."""
+    items = pin(benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).orderBy(*_ITEM.names))
+    block, size = [], 0
+    for item in items.toLocalIterator():
+        if size >= block_bytes:
+            yield pa.Table.from_pylist(block, _ITEM)
+            block, size = [], 0
+        block.append(item.asDict())
+        size += len(item.text.encode()) + _ITEM_OVERHEAD_BYTES
+    yield pa.Table.from_pylist(block, _ITEM)
 
 
 def _tally(owners: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,8 @@ class _ItemIndex:
         shingles, lengths = words.window_hashes(search.shingle_words), words.window_counts(search.shingle_words)
 
         self._vocabulary, terms = np.unique(shingles, return_inverse=True)
-        self._may_be_term = np.zeros(2 ** (64 * len(shingles)).bit_length() // 4 + 1, bool)
+        # A sparse table of flags spares nearly all of the corpus a search in the vocabulary.
+        self._may_be_term = np.zeros(32 * len(self._vocabulary) + 1, bool)
         self._may_be_term[self._slots(self._vocabulary)] = True
         owners = owners_of(lengths)
         items_with = np.bincount(_unpack(_tally(self._items[owners], terms)[0])[1], minlength=len(self._vocabulary))
@@ -196,7 +199,8 @@ class _ItemIndex:
                 window, target = windows[part], targets[part]
                 common = self._common_weight(terms, starts[window], sizes[window], target)
                 similarity = common / (totals[window] + self._target_weights[target] - common)
-                found.append(np.stack([window, target, distances[part], similarity])[:, similarity >= self._search.threshold])
+                is_leak = similarity >= self._search.threshold
+                found.append(np.stack([window, target, distances[part], similarity])[:, is_leak])
         *numbers, similarity = np.concatenate(found, axis=1)
         window, target, distance = (column.astype(np.int64) for column in numbers)
         return self._best_per_item(bounds, starts[window], sizes[window], target, distance, similarity)
@@ -218,7 +222,9 @@ class _ItemIndex:
         is_promising = known_weight / totals >= self._search.threshold
         return [column[is_promising] for column in (starts, ends - starts, lengths, totals)]
 
-    def _common_weight(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _common_weight(
+        self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """For each window and its target, the weight of their common shingles, each as often as both have it."""
         pairs, terms = owners_of(sizes), terms[ranges(starts, sizes)]
         keys, counts = _tally(pairs[terms >= 0], terms[terms >= 0])

@@ -55,8 +55,10 @@ def test_the_query_flags_exactly_the_documents_that_hold_an_item(spark, recorded
 @pytest.mark.parametrize("block_bytes", [2**20, 9000])
 def test_edited_items_get_the_similarity_of_their_best_window(spark, block_bytes):
     items = {n: prose(("item", n), 15 + 2 * n, line_words=999) for n in range(50)}
-    texts = {n: f"{prose(n, n % 30)} {edited(items[n % 50], n, n // 50).upper()}, {prose(-n, n % 3)}" for n in range(200)}
-    leaks = find_leaks(table(spark, texts.items()), benchmark(spark, items.items()), LeakSearch(block_bytes=block_bytes))
+    leaked = [edited(items[n % 50], n, n // 50).upper() for n in range(200)]
+    texts = {n: f"{prose(n, n % 30)} {item}, {prose(-n, n % 3)}" for n, item in enumerate(leaked)}
+    search = LeakSearch(block_bytes=block_bytes)
+    leaks = find_leaks(table(spark, texts.items()), benchmark(spark, items.items()), search)
     scores = [(n, n % 50, best_similarity(text, items[n % 50])) for n, text in texts.items()]
     assert rows(leaks, "doc_id", "item_id", "similarity") == [score for score in scores if score[2] >= 0.8]
 
@@ -82,7 +84,8 @@ def test_a_prompt_that_all_items_share_is_no_leak(spark):
 def test_odd_rows_and_odd_items(spark):
     ending = prose("long", 120_000)[-300:].partition(" ")[2]
     items = [(1, None), (2, ""), (3, "a b"), (None, prose("no id", 30)), (4, ending), *[(5, prose("twice", 20))] * 2]
-    docs, items = with_clashing_columns(table(spark, odd_rows())), benchmark(spark, [*items, (6, prose("version one", 5))])
+    docs = with_clashing_columns(table(spark, odd_rows()))
+    items = benchmark(spark, [*items, (6, prose("version one", 5))])
     flagged = flag_contaminated(docs, items)
     assert flagged.count() == len(odd_rows())
     assert rows(flagged.where("contaminated"), "doc_id", "item_id", "n_items") == [
