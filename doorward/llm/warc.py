@@ -145,9 +145,10 @@ def _with_originals(records: DataFrame, min_bytes: int) -> DataFrame:
     originals = (
         records.where((F.col("size") >= min_bytes) & F.col("page_id").isNotNull())
         .groupBy(*content)
-        .agg(F.count("*").alias("copies"), F.max("page_id").alias("original_id"), F.max("key").alias("original_key"))
+        .agg(F.count("*").alias("copies"), F.max(F.struct("key", "page_id", "url")).alias("last"))
         .where("copies > 1")
-        .drop("copies")
+        .select(*content, "last.*")
+        .toDF(*content, "original_key", "original_id", "original_url")
     )
     is_revisit = F.coalesce(F.col("page_id") < F.col("original_id"), F.lit(False))
     return lookup(records, originals, content, "left").withColumn("payload", F.when(~is_revisit, F.col("payload")))
@@ -184,13 +185,17 @@ def _record_id(name: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, name)}>"
 
 
+def _as_uri(url: str) -> str:
+    return quote(url or _NO_URL, _URL_PUNCTUATION)
+
+
 def _page_record(page: dict, repeat: int, date: str) -> Record:
     is_revisit = page["payload"] is None
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(f"{page['key'].hex()}.{repeat}"),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or _NO_URL, _URL_PUNCTUATION),
+        "WARC-Target-URI": _as_uri(page["url"]),
         "WARC-Payload-Digest": warc_format.labelled_digest(page["sha1"]),
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
@@ -198,9 +203,11 @@ def _page_record(page: dict, repeat: int, date: str) -> Record:
     if is_revisit:
         fields["WARC-Profile"] = _REVISIT_PROFILE
         fields["WARC-Refers-To"] = _record_id(f"{page['original_key'].hex()}.0")
+        fields["WARC-Refers-To-Target-URI"] = _as_uri(page["original_url"])
+        fields["WARC-Refers-To-Date"] = date
         fields["Refers-To-Page-ID"] = page["original_id"]
-    http_fields = warc_format.format_fields({"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]})
-    return Record(fields, b"".join([b"HTTP/1.1 200 OK\r\n", http_fields, b"\r\n", page["payload"] or b""]))
+    headers = warc_format.format_fields({"Content-Type": "text/html; charset=utf-8", "Content-Length": page["size"]})
+    return Record(fields, b"".join([b"HTTP/1.1 200 OK\r\n", headers, b"\r\n", page["payload"] or b""]))
 
 
 def _info_record(name: str, date: str) -> Record:
@@ -258,8 +265,8 @@ def _page_row(record: Record) -> dict:
 def _read_files(uri: str, manifest: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
     for listed in _rows(manifest):
-        rows, size, records = [], 0, 0
-        with system.open_input_stream(f"{folder}/{listed['file']}", compression=None, buffer_size=_BATCH_BYTES) as stream:
+        path, rows, size, records = f"{folder}/{listed['file']}", [], 0, 0
+        with system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as stream:
             for offset, record in warc_format.read_records(stream):
                 if record.fields["WARC-Type"] == "warcinfo":
                     continue

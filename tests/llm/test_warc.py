@@ -71,7 +71,8 @@ def test_equal_payloads_from_1000_bytes_revisit_the_last_page(spark, folder, wit
 
 def test_odd_rows_come_back(spark, tmp_path):
     # The last page is made up to look like a header injection and a nested record.
-    given = [(page_id, None, html) for page_id, html in odd_rows()] + [(1, "a é\r\nPage-ID: 2", "\r\n\r\nWARC/1.1\r\n")]
+    given = [(page_id, None, html) for page_id, html in odd_rows()]
+    given.append((1, "a é\r\nPage-ID: 2", "\r\n\r\nWARC/1.1\r\n"))
     write_archive(with_clashing_columns(pages(spark, given)), str(tmp_path / "odd"), SMALL)
     uris = {None: "about:blank", given[-1][1]: "a%20%C3%A9%0D%0APage-ID:%202"}
     expected = Counter((page_id, uris[url], (html or "").encode()) for page_id, url, html in given)
