@@ -7,12 +7,14 @@ empty tables get the results that the stage's operator states.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorward.llm import cascade, forest, leaks, lines, packing
 from doorward.llm.tables import END_OF_DOCUMENT_ID, read_table, tokenizer_path
-from doorward.session import new_run_folder
+from doorward.session import build_session, new_run_folder
 from doorward.sources.files import Folder
 
 
@@ -64,3 +66,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
             folder.stage(stage(spark, docs, sf_dir)).move_to(folder / name)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", metavar="DIR", required=True, help="the folder of the input tables")
+    parser.add_argument("--out", metavar="DIR", required=True, help="where each stage writes its result")
+    args = parser.parse_args()
+    totals = F.count_distinct("sequence_id").alias("sequences"), F.sum("length").alias("tokens")
+    run(build_session(), args.data, args.out).agg(*totals).show()

@@ -26,7 +26,7 @@ from doorward.llm.wording import Fit, best_fit
 from doorward.llm.workers import per_text
 
 # Every template holds one of these. The pattern means the same in Java and in Python.
-CUES = r"(?i)licen[cs]|right(?:s|\b)|permission|redistribut|released"
+CUES = r"(?i)licen[cs]|rights|copyright|permission|redistribut|released"
 
 # Words whose presence or absence changes what a notice allows. Version numbers do so too.
 _DECISIVE_WORDS = frozenset(
@@ -137,13 +137,15 @@ class _Scanner:
     def notices(self, text: str) -> list[tuple]:
         matches = list(_WORD.finditer(text))
         is_taken, notices = bytearray(len(matches)), []
-        for reading in sorted(self._readings(list(map(_spelled, matches))), key=lambda found: found.merit, reverse=True):
+        readings = self._readings(list(map(_spelled, matches)))
+        for reading in sorted(readings, key=lambda found: found.merit, reverse=True):
             fit = reading.fit
             if not any(is_taken[fit.first : fit.last]):
                 is_taken[fit.first : fit.last] = [True] * (fit.last - fit.first)
                 span = matches[fit.first].start(), matches[fit.last - 1].end()
                 differences = [(" ".join(expected), " ".join(found)) for expected, found in fit.differences]
-                notices.append((reading.dictionary.license, *span, reading.saved_bytes, differences, self._holds(reading)))
+                evidence = reading.saved_bytes, differences, self._holds(reading)
+                notices.append((reading.dictionary.license, *span, *evidence))
         return sorted(notices, key=lambda notice: notice[1])
 
     def _holds(self, reading: _Reading) -> bool:
@@ -166,9 +168,9 @@ class _Scanner:
     def _winner(self, block: list[str], dictionaries: list[_Dictionary]) -> _Reading | None:
         """Go down the ranking by saved bytes until some template's wording really is in the block."""
         text = _as_bytes(block)
-        alone = len(self._plain.compress(text))
+        alone, share = len(self._plain.compress(text)), self._scan.min_saving
         savings = [(alone - len(dictionary.compress(text)), dictionary) for dictionary in dictionaries]
-        ranking = [(saved, entry) for saved, entry in savings if saved >= max(self._scan.min_saving * entry.full_saving, 1)]
+        ranking = [(saved, entry) for saved, entry in savings if saved > max(share * entry.full_saving, 0)]
         ranking.sort(key=lambda ranked: -ranked[0])
         while ranking:
             winners = [(saved, entry) for saved, entry in ranking if saved >= _CLOSE_TO_LEADER * ranking[0][0]]

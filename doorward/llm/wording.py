@@ -37,6 +37,7 @@ def best_fit(wording: Sequence[str], words: Sequence[str]) -> Fit:
         is_missing = not takes_both and edits[row, column] == edits[row - 1, column] + 1
         expected = wording[row := row - 1] if takes_both or is_missing else None
         pairs.append((expected, None if is_missing else words[column := column - 1]))
-    stretches = [list(run) for is_equal, run in groupby(reversed(pairs), lambda pair: pair[0] == pair[1]) if not is_equal]
+    runs = groupby(reversed(pairs), lambda pair: pair[0] == pair[1])
+    stretches = [list(run) for is_equal, run in runs if not is_equal]
     differences = [tuple([word for word in side if word] for side in zip(*stretch)) for stretch in stretches]
     return Fit(column, last, len(pairs) - sum(map(len, stretches)), int(edits[-1, last]), differences)

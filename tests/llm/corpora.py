@@ -60,7 +60,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose("no id", 60)),
         (None, None),
         (-(2**63), prose("least", 30)),
-        (2**63 - 2, "\0 a b   😀 İ ß \u0085 " + prose("greatest", 30)),
+        (2**63 - 2, "\0 a\u00a0b \u2028 😀 İ ß \u0085 " + prose("greatest", 30)),
     ]
 
 

@@ -12,6 +12,7 @@ from tests.compare import plan_of, rows
 from tests.llm.corpora import keeps_clashing_columns, odd_rows, prose, recorded, table, with_clashing_columns, words_of
 
 BASIC = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+REPETITIVE_TEXT = st.lists(st.sampled_from(["a ", "a ", "a\n", "é😀# ", "\n", "\r\n"]), max_size=40).map("".join)
 
 
 def basic_counts(text):
@@ -25,7 +26,7 @@ def basic_counts(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a ", "a\n", "é😀# ", "\n", "\r\n"]), max_size=40).map("".join), min_size=1))
+@given(st.lists(REPETITIVE_TEXT, min_size=1))
 def test_batch_measures_match_brute_force(texts):
     measures = Measures(pa.array(texts))
     assert list(zip(*(getattr(measures, name).tolist() for name in BASIC))) == list(map(basic_counts, texts))

@@ -28,7 +28,7 @@ def test_a_common_line_stays_only_in_its_last_document(spark, without_broadcasts
         (4, f"d\n{BANNER}"),
         (5, f"{BANNER}\n{loud}"),
         (6, BANNER.upper()),
-        (7, f" {BANNER}"),
+        (7, f"\u00a0{BANNER}"),
         (None, BANNER),
     ]
     assert cleaned(spark, given) == [

@@ -43,7 +43,9 @@ def test_each_stage_takes_effect_and_a_finished_one_is_not_run_again(spark, corp
     assert rows(corpus_pipeline.run(spark, corpus_dir, f"{corpus_dir}/out")) == rows(pieces)
 
 
-@pytest.mark.parametrize("name, rows_left", [("quality_rules", 8), ("line_dedup", 13), ("jaccard_join", 9), ("decontamination", 13)])
+@pytest.mark.parametrize(
+    "name, rows_left", [("quality_rules", 8), ("line_dedup", 13), ("jaccard_join", 9), ("decontamination", 13)]
+)
 def test_a_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, corpus_dir, name, rows_left):
     stage, docs = dict(corpus_pipeline.STAGES)[name], with_clashing_columns(table(spark, odd_rows()))
     kept = stage(spark, docs, corpus_dir)

@@ -44,7 +44,8 @@ def test_the_query_scores_every_document(spark, recorded_dir):
 
 
 def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
-    others = [row for n in range(40) for row in site(f"h{n // 2}", f"p{n}", 50, 0.25 + 0.3 * (n // 2 % 2) + 0.2 * (n % 2))]
+    good_shares = [0.25, 0.45, 0.55, 0.75] * 10
+    others = [row for n, share in enumerate(good_shares) for row in site(f"h{n // 2}", f"p{n}", 50, share)]
     scored = [*others, *site("farm", "spam", 200, 0), *site("farm", "new", 0, 0), *site("farm", "wiki", 60, 1)]
     priors = priors_of_undecided(spark, [*scored, *site("tiny", "", 1, 0), *site("alone", "", 0, 0)])
     assert priors["farm", "spam"] < 0.03 and priors["farm", "wiki"] > 0.9
@@ -82,10 +83,13 @@ def test_sites_are_read_from_addresses(spark):
     ]
 
 
-@pytest.mark.parametrize("known", [[], [(9004, 1)], [(9001, 0), (9006, 1), (9006, 0), (9007, None), (None, 1), (77, 1)]])
+@pytest.mark.parametrize(
+    "known", [[], [(9004, 1)], [(9001, 0), (9006, 1), (9006, 0), (9007, None), (None, 1), (77, 1)]]
+)
 def test_odd_rows_and_odd_labels(spark, known):
     docs = with_clashing_columns(table(spark, odd_rows()))
-    scored = rows(score_quality(docs, labels(spark, known), F.lit(None), F.col("doc_id") % 2), "doc_id", "quality_score")
+    result = score_quality(docs, labels(spark, known), F.lit(None), F.col("doc_id") % 2)
+    scored = rows(result, "doc_id", "quality_score")
     assert Counter(doc_id for doc_id, _ in scored) == Counter(doc_id for doc_id, _ in odd_rows())
     assert all(0 < score < 1 if known else score == pytest.approx(0.5) for _, score in scored)
 
