@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,31 @@ _REMEMBERED_BYTES = 24 * 2**20
 _CALL_BYTES = 2**17
 _TEXT_OVERHEAD_BYTES = 32
 
-_SPACING_PROBE = " It's 12  o'clock,\tDr. Érable!\r\n\n(a\x0bb\x0cc) ́x 3 4 . . ΣΟΣ 中 文 "
+_PROBE = " It's 12  o'clock,\tDr. Érable!\r\n\n(a\x0bb\x0cc) \u0301x 3 4 . . ΣΟΣ 中 文 McCoy?! NASA... so; well: "
+_PLAIN_WORD = r"^\p{L}+[.,;:!?]*$"
+
+Encode = Callable[[pa.Array], pa.ListArray]
+
+
+def _by_word(encode: Encode, texts: pa.Array) -> pa.ListArray:
+    """Encode each distinct word of the texts once, and put the ids together again."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten().dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _by_stem(encode: Encode, words: pa.Array) -> pa.ListArray:
+    """Take 'Word,' as 'word' and ',', which about halves the number of different words."""
+    folded = pc.replace_substring_regex(pc.ascii_lower(words), "[.,;:!?]+$", r" \0", max_replacements=1)
+    return _by_word(encode, pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), folded, words))
 
 
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that gives the same ids.
 
-    It does for vocabularies that drop white space, which a probe text shows. Others get whole texts.
+    It does for vocabularies that drop white space, and better still for those that also drop case and split
+    off punctuation. A probe text shows which kind a vocabulary is. Others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,17 +51,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, by_word = (self._encode(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self.works_by_word = whole.equals(by_word)
+        probe, distinct = pa.array([_PROBE]), self._encode_distinct
+        shortcuts = partial(_by_word, partial(_by_stem, distinct)), partial(_by_word, distinct)
+        self._shortcut = next((way for way in shortcuts if way(probe).equals(self._encode(probe))), None)
+
+    @property
+    def works_by_word(self) -> bool:
+        return self._shortcut is not None
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens added."""
-        if not self.works_by_word:
-            return self._encode(texts)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._encode_distinct(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        return (self._shortcut or self._encode)(texts)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         sizes = pc.binary_length(texts).to_numpy() + _TEXT_OVERHEAD_BYTES

@@ -16,6 +16,8 @@ from doorward.llm.tables import tokenizer_path
 from tests.compare import records, rows
 from tests.llm.corpora import odd_rows, prose, recorded, table, with_clashing_columns
 
+TRICKY_TEXT = st.text("aJ\u030c,!Σ's1 .\t\n\x0b\x1c\u0301\u00a0") | st.just("a<|endoftext|> <|ENDOFTEXT|>")
+
 
 @pytest.fixture(scope="module")
 def encode():
@@ -47,7 +49,7 @@ def test_the_tree_places_items_as_a_scan_of_all_bins_does(sizes):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text() | st.text("aΣ's1 .\t\n\x0b\x1ć ") | st.just("a<|endoftext|> b"), min_size=1))
+@given(texts=st.lists(st.text() | TRICKY_TEXT, min_size=1))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encode, encoder, texts):
     assert encoder.works_by_word
     assert encoder(pa.array(texts)).to_pylist() == list(map(encode, texts))
