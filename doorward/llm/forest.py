@@ -17,6 +17,7 @@ Dropping duplicates needs no counts, and takes linear time for such a flood.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -148,22 +149,40 @@ def _roots(links: DataFrame) -> DataFrame:
     return component_roots(links, "key", "root").withColumnRenamed("node", "key")
 
 
+def _with_company(prefix: int, trie: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted labels that share a prefix of this length with a neighbour. A batch's ends may, so they stay too."""
+    for labels in trie:
+        nodes = pc.binary_slice(labels["label"], 0, _prefix_bytes(prefix))
+        same_node = np.concatenate([[True], pc.equal(nodes[1:], nodes[:-1]), [True]])
+        yield labels.filter(same_node[:-1] | same_node[1:])
+
+
+def _prefix_bytes(symbols: int) -> int:
+    """A label begins with the number of its tree, which is the trie's root."""
+    return (1 + symbols) * _SYMBOL_BYTES
+
+
 def _chosen_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     """The texts that share a prefix with any other, each with its ``nodes``: one per tree, 0 where it is alone."""
 
     def node(prefix: int) -> Column:
-        label_start = F.col("tree") * forest.depth * _SYMBOL_BYTES + 1
-        return F.xxhash64("tree", F.substring("labels", label_start, prefix * _SYMBOL_BYTES))
-
-    all_trees = F.sequence(F.lit(0), F.lit(forest.trees - 1))
-    ends = node(forest.shortest_prefix()).alias("top"), node(forest.depth).alias("leaf")
-    paths = texts.withColumn("tree", F.explode(all_trees)).select("key", "copies", "shingles", "tree", *ends)
-    shared = lookup(paths, paths.groupBy("top").count().where("count > 1"), ["top"])
+        return F.xxhash64(F.substring("label", 1, _prefix_bytes(prefix)))
+
+    shortest, width = forest.shortest_prefix(), forest.depth * _SYMBOL_BYTES
+    all_trees, text = F.sequence(F.lit(0), F.lit(forest.trees - 1)), ["key", "copies", "shingles"]
+    root = F.unhex(F.lpad(F.hex("tree"), 2 * _SYMBOL_BYTES, "0"))
+    label = F.concat(root, F.substring("labels", F.col("tree") * width + 1, width)).alias("label")
+    tries = texts.withColumn("tree", F.explode(all_trees)).select(label, "tree", *text).orderBy("label", "key")
+    # Most texts are alone in their branches, and one walk along the sorted labels is all that they cost.
+    accompanied = pin(tries.mapInArrow(partial(_with_company, shortest), tries.schema))
+
+    tops = accompanied.withColumn("top", node(shortest))
+    shared = lookup(tops, tops.groupBy("top").count().where("count > 1"), ["top"])
     crowding_rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "tree"))
     is_spared = (crowding_rank <= forest.spare_trees) & (F.col("count") > forest.crowd)
     return (
-        shared.withColumn("node", F.when(is_spared, F.col("leaf")).otherwise(F.col("top")))
-        .groupBy("key", "copies", "shingles")
+        shared.withColumn("node", F.when(is_spared, node(forest.depth)).otherwise(F.col("top")))
+        .groupBy(*text)
         .agg(F.map_from_entries(F.collect_list(F.struct("tree", "node"))).alias("nodes"))
         .withColumn("nodes", F.transform(all_trees, lambda tree: F.coalesce(F.col("nodes")[tree], F.lit(0))))
     )
