@@ -72,8 +72,9 @@ def score_quality(
     The sites' records are sums over all documents.
 
     A null text is empty, and a null host or path is the one named by the empty string. Rows with a null id are
-    scored but not learned from, and repeated rows each count. Null labels are ignored, and several for one id
-    averaged. Without labels every score is a half. Other columns are ignored. An empty table stays empty.
+    scored but not learned from. Repeated rows are learned from once, and each count for their site. Null labels
+    are ignored, and several for one id averaged. Without labels every score is a half, and a tie is kept. Other
+    columns are ignored. An empty table stays empty.
     """
     rows = pin(
         docs.select(
@@ -119,7 +120,7 @@ def fit_classifier(rows: DataFrame, labels: DataFrame, max_rows: int) -> Classif
     labelled = rows.select("doc_id", "features").join(truth, "doc_id")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
     # Thinning first keeps the rows that meet in the final top-k few, however many tasks there are.
-    thinned = labelled.where(draw < 2 * max_rows / max(labelled.count(), 1))
+    thinned = labelled.where(draw < 2 * max_rows / max(labelled.count(), 1)).distinct()
     sample = thinned.orderBy(draw, "features").limit(max_rows).toArrow()
     if len(sample) == 0:
         return Classifier((), 0.0, 0.5)

@@ -160,11 +160,13 @@ def _boundaries(records: DataFrame, shard_bytes: int) -> list[bytes]:
     Here a hash draws the sample, weighted by size, so the same pages give the same boundaries in any order.
     """
     weight = F.col("size") + _SORTED_URL_BYTES
-    shards = min(math.ceil((records.agg(F.sum(weight)).first()[0] or 1) / shard_bytes), MAX_SHARDS)
-    uniform = (F.shiftrightunsigned(F.xxhash64("order"), 11) + 1) / 2**53
-    drawn = records.select("order", (-F.log(uniform) / weight).alias("draw")).orderBy("draw", "order")
-    sample = sorted(bytes(row.order) for row in drawn.take(shards * _SAMPLES_PER_SHARD))
-    return sorted({sample[len(sample) * shard // shards] for shard in range(1, shards)})
+    total = records.agg(F.sum(weight)).first()[0] or 1
+    shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
+    wanted = shards * _SAMPLES_PER_SHARD
+    draw = F.shiftrightunsigned(F.xxhash64("order"), 11) / 2**53 / weight
+    drawn = records.select("order", draw.alias("draw")).where(F.col("draw") < 2 * wanted / total).distinct()
+    sample = sorted(bytes(row.order) for row in drawn.orderBy("draw", "order").take(wanted))
+    return sorted({sample[len(sample) * shard // shards] for shard in range(1, shards) if sample})
 
 
 def _range_of(order: Column, boundaries: list[bytes]) -> Column:
