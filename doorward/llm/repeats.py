@@ -8,11 +8,11 @@ only the passages that recur in it:
    equal anchors and neighbouring windows mostly share one, so a seventh of the rows is enough to rule out
    the windows that no other shard can hold.
 2. The other windows are confirmed as recurring by 96-bit fingerprints, and learn where they first occur.
-3. There they are joined into passages, whose words are sent to the shards in which they recur.
+3. Each shard joins its windows into passages, and is sent their words as they stand at that first place.
 4. Each shard streams all of its documents through an automaton of those passages. So only text that is
    word for word equal to earlier text is removed, never text that merely hashes alike.
 
-The texts are shuffled once. A shard reports an anchor or a window once however often it holds it, so
+The texts are shuffled once, compressed. A shard reports an anchor or a window once however often it holds it, so
 even a passage that is in every document sends only one row per shard to its task.
 """
 
@@ -25,13 +25,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from doorward.llm.arrays import bounded_slices, covered, offsets_of, ranges, sums_between
 from doorward.llm.documents import group_count, text_of
 from doorward.llm.words import Words
-from doorward.llm.workers import ship_code
+from doorward.llm.workers import per_text
 from doorward.session import shuffle_tasks
 
 _ANCHOR_WORDS = 8
@@ -42,7 +43,9 @@ _AUTOMATON_BYTES = 2**19
 _PASSAGE_WINDOWS = 1024
 
 _WINDOWS = "fingerprint long, anchor_bits int, doc_order long, place int, is_repeated boolean, is_chained boolean"
-_PASSAGES = "shard int, origin_order long, origin_place int, passage binary"
+_ORIGIN = ["origin_order", "origin_place", "length"]
+_REQUESTS = "shard int, origin_order long, origin_place int, length long"
+_PASSAGES = "origin_order long, origin_place int, length long, passage binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -61,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
     """
     if window < 2:
         raise ValueError("A window has at least two words.")
-    ship_code(docs.sparkSession)
+    compressed = per_text(docs.sparkSession, _compress, pa.binary())(text_of())
     tasks = shuffle_tasks(docs.sparkSession)
     shards = max(group_count(docs, shard_bytes), 2 * tasks)
 
@@ -75,23 +78,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
         """Spark sees that all uses of this are the same shuffle, and runs it once."""
         doc_id = F.col("doc_id").cast("long")
         shard = shard_of(F.coalesce(doc_id, F.lit(_LAST_ID)))
-        return by_shard(docs.select(shard.alias("shard"), doc_id.alias("doc_id"), text_of().alias("text")))
+        return by_shard(docs.select(shard.alias("shard"), doc_id.alias("doc_id"), compressed.alias("text")))
 
     def beside_texts(rows: DataFrame, function, schema: str) -> DataFrame:
-        return texts().cogroup(by_shard(rows)).applyInArrow(lambda own, sent: function(_Shard(own, window), sent), schema)
+        together = texts().cogroup(by_shard(rows))
+        return together.applyInArrow(lambda own, sent: function(_Shard(own, window), sent), schema)
 
     anchors = texts().applyInArrow(lambda own: _list_anchors(own, window), "shard int, anchor long")
     shared = anchors.withColumn("shards", F.count("*").over(Window.partitionBy("anchor"))).where("shards > 1")
     windows = beside_texts(shared.drop("shards"), _list_windows, _WINDOWS)
-    requests = _recurring(windows).select(
-        shard_of("origin_order").alias("shard"),
-        shard_of("doc_order").alias("asking_shard"),
-        "origin_place",
-        "place",
-        "is_chained",
+    recurring = _recurring(windows).select(
+        shard_of("doc_order").alias("shard"), "place", "is_chained", "origin_order", "origin_place"
     )
-    passages = beside_texts(requests, _cut_passages, _PASSAGES)
-    return beside_texts(passages, _remove_occurrences, _RESULT)
+    requests = by_shard(recurring).applyInArrow(_join_windows, _REQUESTS).repartition(tasks, *_ORIGIN)
+    # The count makes this need the same columns as the join below, so that both use one shuffle.
+    origins = requests.groupBy(*_ORIGIN).agg(F.count("shard").alias("askers")).where("askers > 0")
+    passages = beside_texts(origins.select(shard_of("origin_order").alias("shard"), *_ORIGIN), _spell_out, _PASSAGES)
+    return beside_texts(requests.join(passages, _ORIGIN, "left"), _remove_occurrences, _RESULT)
 
 
 def _recurring(windows: DataFrame) -> DataFrame:
@@ -105,11 +108,16 @@ def _recurring(windows: DataFrame) -> DataFrame:
     return windows.withColumns(origin).where(F.col("is_repeated") | (F.col("origin_order") < F.col("doc_order")))
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
 class _Shard:
     """The documents of one shard in corpus order. A place is the number of a word among all of theirs."""
 
     def __init__(self, rows: pa.Table, window: int):
-        rows = rows.append_column("doc_order", rows["doc_id"].fill_null(_LAST_ID))
+        texts = pa.array(list(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())), pa.string())
+        rows = pa.table({"doc_id": rows["doc_id"], "doc_order": rows["doc_id"].fill_null(_LAST_ID), "text": texts})
         rows = rows.sort_by([("doc_order", "ascending"), ("text", "ascending")])
         self.window = window
         self.ids = rows["doc_id"]
@@ -161,26 +169,24 @@ def _list_windows(shard: _Shard, shared: pa.Table) -> pa.Table:
     return pa.table(windows).filter(may_recur).sort_by("place")
 
 
-def _cut_passages(shard: _Shard, requests: pa.Table) -> pa.Table:
-    """Join the windows that a shard asks for into passages, and spell them out with single spaces."""
-    requests = requests.sort_by([("asking_shard", "ascending"), ("place", "ascending")])
-    asking, place, origin, is_chained = (
-        requests[name].to_numpy() for name in ("asking_shard", "place", "origin_place", "is_chained")
-    )
-    goes_on = is_chained & (place % _PASSAGE_WINDOWS > 0) & (np.diff(asking, prepend=-1) == 0)
-    goes_on &= (np.diff(place, prepend=0) == 1) & (np.diff(origin, prepend=0) == 1)
+def _join_windows(windows: pa.Table) -> pa.Table:
+    """Join one shard's chained windows into passages, as long as their first occurrences follow each other too."""
+    windows = windows.sort_by("place")
+    place, order, origin = (windows[name].to_numpy() for name in ("place", "origin_order", "origin_place"))
+    goes_on = windows["is_chained"].to_numpy() & (place % _PASSAGE_WINDOWS > 0) & (np.diff(place, prepend=-2) == 1)
+    goes_on &= (order == np.roll(order, 1)) & (origin == np.roll(origin, 1) + 1)
     heads = np.flatnonzero(~goes_on)
-    first_words = origin[heads]
-    last_words = first_words + np.diff(heads, append=len(place)) + shard.window - 2
+    passages = windows.select(["shard", "origin_order", "origin_place"]).take(heads)
+    return passages.append_column("length", [np.diff(heads, append=len(place))])
+
+
+def _spell_out(shard: _Shard, origins: pa.Table) -> pa.Table:
+    """The words, with single spaces, of passages that first occur in this shard. ``length`` is in windows."""
+    first_words = origins["origin_place"].to_numpy()
+    last_words = first_words + origins["length"].to_numpy() + shard.window - 2
     data, spans = shard.words.data.tobytes(), zip(shard.words.starts[first_words], shard.words.ends[last_words])
-    return pa.table(
-        {
-            "shard": asking[heads],
-            "origin_order": shard.order_at(first_words),
-            "origin_place": first_words,
-            "passage": pa.array([b" ".join(data[start:end].split()) for start, end in spans], pa.binary()),
-        }
-    )
+    passages = pa.array([b" ".join(data[start:end].split()) for start, end in spans], pa.binary())
+    return origins.select(_ORIGIN).append_column("passage", passages)
 
 
 def _occurrences(words: Words, passages: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -212,7 +218,9 @@ def _remove_occurrences(shard: _Shard, passages: pa.Table) -> pa.Table:
         is_removed |= covered(first[is_later], last[is_later] + 1, len(words))
     texts, spans = _without_words(words, is_removed)
     n_removed = sums_between(is_removed, words.bounds)
-    return pa.table([shard.ids, texts, words.counts, n_removed, spans], ["doc_id", "text", "n_words", "n_removed", "removed"])
+    return pa.table(
+        {"doc_id": shard.ids, "text": texts, "n_words": words.counts, "n_removed": n_removed, "removed": spans}
+    )
 
 
 def _without_words(words: Words, is_removed: np.ndarray) -> tuple[pa.Array, pa.Array]:

@@ -61,7 +61,7 @@ def test_partial_periodic_and_long_repeats_and_odd_rows_match_brute_force(spark)
 def test_what_is_left_keeps_its_layout_and_the_texts_are_shuffled_once(spark):
     result = remove_repeated_passages(table(spark, [(1, "a b c"), (2, " x\n\na\tb  c y\r\nz a b c\n")]), window=3)
     assert {row["doc_id"]: row["text"] for row in records(result)} == {1: "a b c", 2: " x\n\ny\r\nz "}
-    assert len(re.findall(r"\) ReusedExchange", plan_of(result))) == 3
+    assert len(re.findall(r"\) ReusedExchange", plan_of(result))) == 4
 
 
 def test_an_empty_table_stays_empty(spark):
