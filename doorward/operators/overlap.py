@@ -111,7 +111,7 @@ def match_sets(
         .where(F.col("shared") >= overlap.needed(F.col("a.size")))
     )
     within_groups = groups.where(F.col("owners") > 1).select(facts, facts, "shareable")
-    return SetMatches(sets.select("owner", "group"), between_groups.union(within_groups))
+    return SetMatches(sets.select("owner", "group"), pin(between_groups.union(within_groups)))
 
 
 def owner_pairs(members: DataFrame, pairs: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:

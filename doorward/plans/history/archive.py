@@ -12,9 +12,9 @@ from doorward.operators.events import filter_time_range
 from doorward.schemas import EVENT, ddl
 from doorward.sources.tables import ParquetTable
 
-# The folders that stand for no single date: in a daily history, and in the live job's archive.
+# The folder of events without a time, and the prefix of the live job's folders for the stragglers of a month.
 UNKNOWN_DATE = "unknown"
-OTHER_DATES = "other"
+STRAGGLERS = "other-"
 
 
 def daily_history(spark: SparkSession, path: str) -> ParquetTable:
@@ -25,12 +25,13 @@ def daily_history(spark: SparkSession, path: str) -> ParquetTable:
 def with_arrival_folder(events: DataFrame) -> DataFrame:
     """Add the ``event_date`` under which the live job files an event.
 
-    The few that did not arrive on the day of their event_time share one folder. With a folder for
+    The few that did not arrive on the day of their event_time share a folder per month. With one for
     each of their dates, stragglers and wrong clocks would scatter every batch over many files.
     """
     day = utc_day("event_time")
-    date = F.when(day == utc_day("received_at"), day.cast("string")).otherwise(OTHER_DATES)
-    return events.withColumn("event_date", date)
+    date, month = day.cast("string"), F.concat(F.lit(STRAGGLERS), F.substring(day.cast("string"), 1, 7))
+    folder = F.when(day.isNull(), UNKNOWN_DATE).when(day == utc_day("received_at"), date).otherwise(month)
+    return events.withColumn("event_date", folder)
 
 
 def read_archive(
@@ -42,11 +43,14 @@ def read_archive(
     """
     history = daily_history(spark, path)
     events = spark.read.schema(ddl(history.schema)).parquet(path) if history.is_new() else history.read()
-    date = F.col("event_date").try_cast("date")
+    folder = F.col("event_date")
+    first = F.replace(folder, F.lit(STRAGGLERS)).try_cast("date")
+    last = F.when(folder.startswith(STRAGGLERS), F.last_day(first)).otherwise(first)
+    may_be_any_date = first.isNull() & ~folder.eqNullSafe(UNKNOWN_DATE)
     if start is not None:
-        events = events.where(date.isNull() | (date >= start.astimezone(UTC).date()))
+        events = events.where(may_be_any_date | (last >= start.astimezone(UTC).date()))
     if end is not None:
-        events = events.where(date.isNull() | (date <= end.astimezone(UTC).date()))
+        events = events.where(may_be_any_date | (first <= end.astimezone(UTC).date()))
     return filter_time_range(events, "event_time", start, end).select(*EVENT)
 
 

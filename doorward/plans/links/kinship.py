@@ -53,7 +53,7 @@ def campaigns(events: DataFrame, link: Overlap = BURSTING_TOGETHER) -> DataFrame
     bursts = failed_login_bursts(filter_attributable(events))
     items = bursts.select(F.col("ip").alias("owner"), slot_of("window_start", WINDOW_SECONDS).alias("token"))
     matches = match_sets(items, link)
-    pairs = pin(matches.pairs)
+    pairs = matches.pairs
 
     is_inner = F.col("a.group") == F.col("b.group")
     linked = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -49,7 +50,7 @@ class Folder:
 
     def count(self, pattern: str) -> int:
         """The number of entries below this folder that match a glob pattern."""
-        return len(self._matches(pattern))
+        return len(self._glob(pattern))
 
     def names(self, pattern: str) -> list[str]:
         """The paths, relative to this folder, of the entries that match a glob pattern."""
@@ -92,6 +93,25 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
-    def _matches(self, pattern: str) -> Sequence:
-        found = self._system.globStatus((self / pattern)._location) or []
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus((self / pattern)._location) or []
+
+    def _matches(self, pattern: str) -> list:
+        found = self._glob(pattern)
         return [found[number] for number in range(len(found))]
+
+
+class Receipts:
+    """The ids of finished writes, as folders that are spread out so that looking one up never lists the others."""
+
+    _DRAWERS = 1024
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def of(self, write_id: str) -> Folder:
+        return self._folder / f"{zlib.crc32(write_id.encode()) % self._DRAWERS}/{write_id}"
+
+    def __contains__(self, write_id: str) -> bool:
+        """The id may end in ``*``."""
+        return self._folder.count(f"*/{write_id}") > 0 if write_id.endswith("*") else self.of(write_id).exists()

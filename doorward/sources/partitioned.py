@@ -13,7 +13,7 @@ from doorward.operators.lookup import lookup
 from doorward.schemas import Schema, ddl
 from doorward.session import pin
 from doorward.sources.catalog import literal_table
-from doorward.sources.files import Folder
+from doorward.sources.files import Folder, Receipts
 
 # The values of a table's partition columns, in their order.
 Part = tuple[int, ...]
@@ -51,6 +51,7 @@ class PartitionedTable:
         self.name = name
         self.sort_by = sort_by
         self.max_added_files = max_added_files
+        self._done = Receipts(self._log("done"))
         self._writing = threading.RLock()
 
     def is_new(self) -> bool:
@@ -58,7 +59,7 @@ class PartitionedTable:
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id, which may end in ``*``, was ever committed."""
-        return any(self._log(state).count(write_id) for state in ("appending", "overwriting", "done"))
+        return self._log("appending").count(write_id) > 0 or write_id in self._done
 
     def folders(self, edition: int | None = None) -> dict[Part, str]:
         """The folder of each part's current files, which any Parquet reader can open."""
@@ -72,10 +73,7 @@ class PartitionedTable:
 
     def read(self, wanted: Callable[[Part], bool] = lambda part: True, edition: int | None = None) -> DataFrame:
         """The rows of the wanted parts. The files of the others are neither listed nor opened."""
-        paths = [path for part, path in self.folders(edition).items() if wanted(part)]
-        if not paths:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths).select(*self.schema)
+        return self._scan([path for part, path in self.folders(edition).items() if wanted(part)])
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add rows. A second write under the same ``write_id`` does nothing."""
@@ -103,7 +101,7 @@ class PartitionedTable:
     def is_done(self, write_id: str) -> bool:
         """Like ``has_write``, for a writer: the write's rows are then all readable."""
         self.finish_writes()
-        return (self._log("done") / write_id).exists()
+        return write_id in self._done
 
     def stage(self, rows: DataFrame) -> Folder:
         typed = rows.select(*[F.col(name).cast(kind) for name, kind in self.schema.items()])
@@ -128,7 +126,7 @@ class PartitionedTable:
             for state in ("appending", "overwriting"):
                 for write_id in self._log(state).names("*"):
                     self._move_in(self._log(state) / write_id, keeps_old_rows=state == "appending")
-                    (self._log(state) / write_id).move_to(self._log("done") / write_id)
+                    (self._log(state) / write_id).move_to(self._done.of(write_id))
 
     @staticmethod
     def replace_together(staged: Mapping[PartitionedTable, Folder]) -> None:
@@ -142,6 +140,11 @@ class PartitionedTable:
             rows.move_to(edition / table.name)
         edition.move_to(root.next("edition"))
 
+    def _scan(self, paths: Collection[str], files: str = "*") -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*paths, pathGlobFilter=files).select(*self.schema)
+
     @property
     def _any_part(self) -> str:
         return "/".join(f"{column}=*" for column in self.parts)
@@ -208,13 +211,11 @@ class KeyedTable(PartitionedTable):
 
     def read(self, wanted: Callable[[Part], bool] = lambda part: True, edition: int | None = None) -> DataFrame:
         """One row per key. Only the parts with changes that are not yet written back are merged."""
-        added = self._location(edition).names(f"{self._any_part}/generation=*/{_ADDED}*")
-        with_changes = tuple({f"/{path.rpartition('/')[0]}" for path in added})
-        changed = {part for part, path in self.folders(edition).items() if wanted(part) and path.endswith(with_changes)}
-        settled = super().read(lambda part: wanted(part) and part not in changed, edition)
-        if not changed:
-            return settled
-        return settled.unionByName(self.merge(super().read(changed.__contains__, edition)))
+        paths = {path for part, path in self.folders(edition).items() if wanted(part)}
+        changed = {path for path in paths if Folder(self.spark, path).count(f"{_ADDED}*")}
+        # A change that arrives just now must not be taken for a settled row.
+        settled = self._scan(paths - changed, files="part-*")
+        return settled.unionByName(self.merge(self._scan(changed))) if changed else settled
 
     def read_keys(self, keys: DataFrame, wanted: Callable[[Part], bool] | None = None) -> DataFrame:
         """The rows that match these columns of the key, by default in their own parts. No other row is shuffled."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doorward.schemas import Schema, ddl
 from doorward.sources.catalog import literal_table
-from doorward.sources.files import Folder
+from doorward.sources.files import Folder, Receipts
 
 ROWS_PER_FILE = 250_000
 
@@ -50,14 +50,15 @@ class ParquetTable:
         self.schema = schema
         self.partition_by = partition_by
         self.max_small_writes = max_small_writes
+        self._superseded = Receipts(self.folder / "_writes")
         self._appending = threading.Lock()
 
     def is_new(self) -> bool:
-        return not self.has_write("*")
+        return not self.write_count()
 
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id, which may end in ``*``, was ever published."""
-        return self.folder.count(f"generation=*/write={write_id}") > 0
+        return self.generation().count(f"write={write_id}") > 0 or write_id in self._superseded
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
@@ -95,6 +96,8 @@ class ParquetTable:
             staged.move_to(self.generation() / f"write={write_id}")
 
     def replace_with_staged(self, staged: Folder) -> None:
+        for write in self.generation().names("write=*"):
+            self._superseded.of(write.removeprefix("write=")).make()
         generation = self.folder.scratch()
         staged.move_to(generation / f"write={_BASE_WRITE}")
         generation.move_to(self.folder.next("generation"))

@@ -5,12 +5,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from doorward.operators import overlap as overlap_module
 from doorward.operators.components import component_roots
 from doorward.operators.overlap import Overlap, match_sets, owner_pairs
 from doorward.plans.links.kinship import campaigns
 from doorward.plans.links.risk import spread_risk
+from doorward.session import pin
 from doorward.sources.catalog import literal_table
-from tests.compare import plan_of, rows
+from tests.compare import rows
 from tests.samples import blacklist_of, event, events_of
 
 
@@ -66,11 +68,14 @@ def test_a_botnet_in_lockstep_is_counted_without_listing_its_pairs(spark):
     assert rows(summary) == [("bot-00000", bots, bots - 1, bots)]
 
 
-def test_long_histories_are_matched_without_being_held_whole(spark):
+def test_long_histories_are_matched_without_being_held_whole(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(overlap_module, "pin", lambda table: stored.append(pin(table)) or stored[-1])
     windows = spark.range(60_000).select(F.explode(F.lit(["a", "b"])).alias("owner"), F.col("id").alias("token"))
     pairs = match_sets(windows.where("owner = 'a' OR token % 3 = 0"), Overlap(3, Fraction(1, 5))).pairs
     assert rows(pairs, "a.size", "b.size", "shared") == [(60_000, 20_000, 20_000)]
-    assert "segment" in plan_of(pairs)
+    arrays = [(table, name) for table in stored for name, kind in table.dtypes if kind.startswith("array")]
+    assert max(table.agg(F.max(F.size(name))).first()[0] for table, name in arrays) <= overlap_module.SEGMENT_WIDTH
 
 
 def test_risk_reaches_only_addresses_connected_to_a_listed_one(spark):

@@ -150,9 +150,9 @@ def test_the_forecast_withstands_odd_days_in_its_history(spark, recorded_dir, di
 
 
 def test_the_forecast_learns_from_history_of_any_age(spark):
-    events = [event(day * DAY, action="connect") for day in range(-364, -350) for _ in range(4)]
+    events = [event(hour * HOUR, action="connect") for hour in range(-364 * 24, -350 * 24)] * 4
     week = forecast.forecast_week(events_of(spark, events), moment(0))
-    assert rows(week.where("forecast > 0"), "hour_start", "forecast") == [(at(day * DAY), 4) for day in range(7)]
+    assert rows(week.where("forecast > 0"), "hour_start", "forecast") == [(at(hour * HOUR), 4) for hour in range(168)]
 
 
 def test_the_forecast_keeps_weekdays_apart_where_they_differ(spark):

@@ -71,11 +71,12 @@ def test_the_archive_is_divided_by_day_and_a_ranged_read_still_finds_stragglers(
     on_time = [message(-10), message(10)]
     astray = [message(-20, received=5), message(-9e5, received=5), message(9e6, received=5)]
     archive = Rig(spark, folder).run(on_time + astray, outputs=["archive"]).archive
-    assert archive.count("event_date=*") == archive.count("event_date={2025-03-30,2025-03-31,other}") == 3
+    assert archive.count("event_date=*") == archive.count("event_date={2025-03-{30,31},other-2025-{03,07}}") == 4
 
     evening = read_archive(spark, archive.path, moment(-3600), moment(-1))
     assert rows(evening, "event_time") == [(at(-20),), (at(-10),)]
     assert re.search(r"PartitionFilters: .*event_date.*<= 2025-03-30", plan_of(evening))
+    assert rows(read_archive(spark, archive.path, moment(9e6), moment(9e6)), "event_time") == [(at(9e6),)]
 
 
 def test_rows_that_break_a_table_are_set_aside_and_writes_are_reported(spark, folder, caplog):
