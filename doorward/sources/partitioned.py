@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doorward.operators.lookup import lookup
 from doorward.schemas import Schema, ddl
-from doorward.session import pin
+from doorward.session import default_settings, pin
 from doorward.sources.catalog import literal_table
 from doorward.sources.files import Folder, Receipts
 
@@ -22,6 +22,11 @@ _FIRST_GENERATION = "generation=1"
 _ADDED = "added-"
 _SMALL_FILE_BYTES = 2**20
 
+# Creating a file takes longer than filling a small one, so even a small write is shared among the cores.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# Up to a year of days is listed directly, which is quicker than starting a job for it.
+_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "366"}
+
 
 class PartitionedTable:
     """A table laid out as ``edition=<n>/<name>/<column>=<value>/generation=<n>/``, where the last numbers count.
@@ -108,7 +113,8 @@ class PartitionedTable:
         # Rebalancing gathers a quiet part in one file and spreads a busy one over many tasks.
         placed = typed.withColumns({**self.parts, "generation": F.lit(1)}).hint("rebalance", *self.parts)
         layout = [*self.parts, "generation"]
-        return self.root.stage(placed.sortWithinPartitions(*layout, *self.sort_by), layout)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            return self.root.stage(placed.sortWithinPartitions(*layout, *self.sort_by), layout)
 
     def append_staged(self, staged: Folder, write_id: str) -> None:
         with self._writing:
@@ -143,7 +149,8 @@ class PartitionedTable:
     def _scan(self, paths: Collection[str], files: str = "*") -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths, pathGlobFilter=files).select(*self.schema)
+        with default_settings(self.spark, _READ_SETTINGS):
+            return self.spark.read.schema(ddl(self.schema)).parquet(*paths, pathGlobFilter=files).select(*self.schema)
 
     @property
     def _any_part(self) -> str:
