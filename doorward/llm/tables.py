@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorward.sources.catalog import table_path
 
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-}
+TABLES = "documents", "pages", "benchmark", "labels"
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table with the columns that its files have, so that a corpus may bring more than the jobs need."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def tokenizer_path(folder: str | None = None) -> str:
