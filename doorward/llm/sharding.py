@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorward.llm.documents import with_total_before
+from doorward.llm.documents import spare_name
+from doorward.operators.constraints import row_in_partition
+from doorward.operators.lookup import lookup
+from doorward.session import pin
 
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
@@ -52,11 +55,29 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Only the key and the number of shards decide the shard. Rows with equal keys, repeated rows among
     them, share a shard and take neighbouring slots in any order; so do the rows with a null key, which
-    come first. The slots of one shard are numbered by many tasks. Other columns are not looked at and
-    pass through, except ``shard`` and ``slot``, which are replaced. An empty table stays empty.
+    come first. Other columns are not looked at and pass through, except ``shard`` and ``slot``, which are
+    replaced. An empty table stays empty.
+
+    A window would give a whole shard to one task. Here one shuffle range-sorts the rows over all tasks, ties
+    included. Each task numbers its own share of a shard, and only the sizes of the shares are added up.
     """
-    placed = rows.withColumn("shard", shard_of(F.col(key), shards))
-    return with_total_before(placed, "slot", F.lit(1), group="shard", order=[key])
+    order = {"shard": shard_of(F.col(key), shards), "key": F.col(key), "origin": F.spark_partition_id()}
+    placed = pin(
+        rows.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in order.items()])
+        .orderBy(*order)
+        .select("row", "shard", F.spark_partition_id().alias("share"), row_in_partition().alias("position"))
+    )
+    shares = placed.groupBy("shard", "share").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    last_slot = F.sum("size").over(Window.partitionBy("shard").orderBy("share")) - 1
+    shifts = shares.select("shard", "share", (last_slot - F.col("last")).alias("shift"))
+    place = spare_name(rows, "place")
+    return (
+        lookup(placed, shifts, ["shard", "share"])
+        .withColumn(place, F.struct("shard", (F.col("position") + F.col("shift")).alias("slot")))
+        .select("row.*", place)
+        .withColumns({name: F.col(place)[name] for name in ("shard", "slot")})
+        .drop(place)
+    )
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:

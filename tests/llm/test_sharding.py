@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorward.llm import queries
 from doorward.llm.sharding import assign_shards, jump_hash, rows_to_move
+from doorward.session import default_settings
 from tests.compare import plan_of, records, rows
 from tests.llm.corpora import keeps_clashing_columns, odd_rows, recorded, table, with_clashing_columns
 
@@ -58,7 +59,14 @@ def test_slots_follow_the_key_whatever_the_partitioning(spark):
         seen[shard] += 1
 
 
-def test_odd_rows_and_a_hot_key_all_get_slots(spark):
+def test_a_single_shard_with_a_single_key_is_numbered_by_many_tasks(spark):
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(spark.range(0, 4000, numPartitions=8).withColumn("doc_id", F.lit(7)), 1)
+    assert_gapless(placed)
+    assert max(rows(placed.groupBy(F.spark_partition_id()).count(), "count")) <= (1500,)
+
+
+def test_odd_rows_and_a_hot_key_all_get_slots(spark, without_broadcasts):
     given = [*odd_rows(), *[(5, "hot")] * 200]
     placed = assign_shards(with_clashing_columns(table(spark, given)), 4)
     assert Counter(rows(placed, "doc_id", "text")) == Counter(given)

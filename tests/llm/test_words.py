@@ -1,14 +1,12 @@
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from doorward.llm.documents import id_in_key, row_key, with_total_before
+from doorward.llm.documents import id_in_key, row_key
 from doorward.llm.words import Words
-from tests.compare import rows
 from tests.llm.corpora import table, words_of
 
-TEXTS = st.lists(st.text("ab é\0\t\n\x0b\x0c\r\x1c 😀", max_size=60) | st.text("ab", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("ab é\0\t\n\x0b\x0c\r\x1c\u00a0😀", max_size=60) | st.text("ab", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
@@ -33,9 +31,3 @@ def test_row_keys_sort_like_ids_and_give_them_back(spark):
     ids = [-(2**63), -1, 0, 1, 255, 256, 2**63 - 1, None]
     keyed = table(spark, [(doc_id, "text") for doc_id in ids]).orderBy(row_key())
     assert [row[0] for row in keyed.select(id_in_key(row_key())).collect()] == ids
-
-
-def test_running_totals_are_exact_although_one_group_is_spread_over_the_tasks(spark):
-    numbers = spark.range(0, 600, numPartitions=4).withColumn("group", (F.col("id") >= 590).cast("int"))
-    totals = with_total_before(numbers, "total", F.col("id"), "group", ["id"])
-    assert rows(totals, "id", "total") == [(n, sum(range(590 * (n >= 590), n))) for n in range(600)]
