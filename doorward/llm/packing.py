@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from doorward.llm.arrays import offsets_of, owners_of, ranges
 from doorward.llm.documents import group_count, text_of
 from doorward.llm.tokens import encoder_for
-from doorward.llm.workers import ship_code
+from doorward.llm.workers import releasing_memory, ship_code
 from doorward.operators.constraints import row_in_partition
 from doorward.operators.lookup import lookup
 
@@ -75,7 +75,8 @@ def pack_documents(
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return _pack_group(group, encoder_for(definition.value)(group["text"].combine_chunks()), end_id, capacity)
+        with releasing_memory():
+            return _pack_group(group, encoder_for(definition.value)(group["text"].combine_chunks()), end_id, capacity)
 
     return _deal(docs, group_count(docs, group_bytes), seed).groupBy("group").applyInArrow(pack, _PIECES)
 

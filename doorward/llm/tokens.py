@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache, partial
 
@@ -92,4 +93,6 @@ class Encoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The worker's encoder for a tokenizer given as JSON. It outlives the task, and so does what it remembers."""
+    # A task has one core. The library would start a thread, with a cache of its own, for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -45,6 +46,15 @@ def ship_code(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Give back what Arrow has freed in the block. A worker outlives its task, and would keep its peak for good."""
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array) -> list[pa.Array]:
     """The texts in runs of about ``SLICE_BYTES``. No text is ever cut."""
     return [texts[part] for part in bounded_slices(pc.binary_length(texts).to_numpy() + 1, SLICE_BYTES)]
@@ -58,6 +68,7 @@ def per_text(
 
     @F.arrow_udf(from_arrow_type(result_type))
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([function(part) for part in text_slices(texts)], result_type).combine_chunks()
+        with releasing_memory():
+            return pa.chunked_array([function(part) for part in text_slices(texts)], result_type).combine_chunks()
 
     return in_slices
