@@ -26,8 +26,7 @@ def check_staged_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_serving_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Swap the rows of copies of both tables for the valid staged ones, and audit the result."""
     store = ServingStore(spark, out_dir or new_run_folder(spark, "reload"))
-    store.alerts.initialize(read_table(spark, data_dir, "alerts"))
-    store.event_counts.initialize(read_table(spark, data_dir, "event_counts"))
+    store.initialize(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "event_counts"))
     reports = reload_tables(
         {
             store.alerts: read_table(spark, data_dir, "staged_alerts"),

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
-from weakref import WeakSet
-
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+from weakref import WeakKeyDictionary, WeakSet
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -29,8 +34,14 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Result = TypeVar("Result")
+
 _pinned: WeakSet[DataFrame] = WeakSet()
 
+# For each default that is in force in a session, how many blocks rely on it.
+_default_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_changing_defaults = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -66,10 +77,37 @@ def applied_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return applied_settings(spark, missing)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves open.
+
+    Blocks of several threads may overlap. A setting then holds until the last of them has ended.
+    """
+    with _changing_defaults:
+        users = _default_users.setdefault(spark, Counter())
+        names = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        for name in names:
+            if not users[name]:
+                spark.conf.set(name, settings[name])
+        users.update(names)
+    try:
+        yield
+    finally:
+        with _changing_defaults:
+            users.subtract(names)
+            for name in names:
+                if not users[name]:
+                    spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that one fills the cores that another leaves idle.
+
+    The results are in the order of the jobs. A failure is raised only after all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
 
 
 def shared_folder(spark: SparkSession) -> str:

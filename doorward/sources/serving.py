@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from doorward.operators.changelog import greatest_count, latest_per_window
 from doorward.operators.constraints import StampedRows, stamp_rows
 from doorward.operators.events import is_in_range
 from doorward.schemas import ACTION_COUNT, ALERTS, EVENT_COUNTS, WINDOW, TableSpec
-from doorward.session import pin
+from doorward.session import pin, side_by_side
 from doorward.sources.database import Database, DatabaseTable
 from doorward.sources.files import Folder
 from doorward.sources.partitioned import PartitionedTable
@@ -157,6 +157,13 @@ class ServingStore:
         self.alerts = ServingTable(spark, folder, ALERTS, database, names[0])
         self.event_counts = ServingTable(spark, folder, EVENT_COUNTS, database, names[1])
 
+    def initialize(self, alerts: DataFrame, counters: DataFrame) -> None:
+        """Start the tables that are not in use yet as copies of these stored rows, all at one moment."""
+        given = {self.alerts: alerts, self.event_counts: counters}
+        if new := [table for table in given if table.stored.is_new()]:
+            staged = side_by_side(self.folder.spark, [partial(table.stored.stage, given[table]) for table in new])
+            _publish(dict(zip(new, staged)))
+
     def read(self, start: datetime | None = None, end: datetime | None = None) -> tuple[DataFrame, DataFrame]:
         """Both tables, as ``ServingTable.read`` gives them. In Parquet they are from the same side of any reload."""
         edition = self.folder.last("edition")
@@ -191,10 +198,16 @@ def reload_tables(
     Everything is checked and written aside first, and one rename or one transaction then switches all the
     tables. So a load that fails at any point leaves the old rows of all of them in place.
     """
-    stamped = {table: table.stamp(rows, loaded_at) for table, rows in loads.items()}
-    refused = {table.quarantine: table.quarantine.stage(rows.rejected) for table, rows in stamped.items()}
-    _publish({table: table.stored.stage(rows.accepted) for table, rows in stamped.items()}, refused)
-    return {table: LoadReport(rows.accepted_count, rows.rejected_count) for table, rows in stamped.items()}
+    spark = next(iter(loads.values())).sparkSession
+
+    def write_aside(table: ServingTable) -> tuple[Folder | str, Folder, LoadReport]:
+        rows = table.stamp(loads[table], loaded_at)
+        writes = partial(table.stored.stage, rows.accepted), partial(table.quarantine.stage, rows.rejected)
+        return *side_by_side(spark, writes), LoadReport(rows.accepted_count, rows.rejected_count)
+
+    accepted, refused, reports = zip(*side_by_side(spark, [partial(write_aside, table) for table in loads]))
+    _publish(dict(zip(loads, accepted)), {table.quarantine: rows for table, rows in zip(loads, refused)})
+    return dict(zip(loads, reports))
 
 
 def _publish(

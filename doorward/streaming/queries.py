@@ -197,8 +197,7 @@ def reprocess_and_switch(
     """Rebuild both dashboard tables from all history beside the old ones, catch up, then switch both at once."""
     run = _Run(spark, data_dir, out_dir)
     store = ServingStore(spark, run.folder)
-    store.alerts.initialize(run.table("alerts"))
-    store.event_counts.initialize(run.table("event_counts"))
+    store.initialize(run.table("alerts"), run.table("event_counts"))
     successors = Successors(spark, run.folder, run.table("blacklist"), window_seconds)
     successors.load_history(run.table("event_archive"))
     await_all(successors.follow(decode_events(run.backlog()), run.until_done))

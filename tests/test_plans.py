@@ -1,6 +1,9 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+import threading
+import time
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -12,7 +15,7 @@ from doorward.operators.events import decode_events, filter_plausible_time
 from doorward.operators.lookup import BROADCAST_LIMIT_SETTING, lookup
 from doorward.plans.history import archive
 from doorward.plans.history.replay import Replay
-from doorward.session import default_settings, shared_folder
+from doorward.session import default_settings, shared_folder, side_by_side
 from doorward.sources.catalog import read_table, table_path
 from tests.compare import plan_of, rows
 from tests.samples import event, events_of, moment
@@ -83,3 +86,30 @@ def test_default_settings_respect_the_session_and_are_taken_back(spark):
     with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.doorward.example": "on"}):
         assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.doorward.example")) == ("8", "on")
     assert spark.conf.get("spark.doorward.example", None) is None
+
+
+def test_a_default_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.doorward.example"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {name: "on"}))
+        with default_settings(spark, {name: "on"}):
+            first.close()
+            assert spark.conf.get(name, None) == "on"
+    assert spark.conf.get(name, None) is None
+
+
+def test_jobs_side_by_side_run_at_once_and_answer_in_order(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def counting(size):
+        meeting.wait()
+        return spark.range(size).count()
+
+    assert side_by_side(spark, [lambda: counting(3), lambda: counting(1)]) == [3, 1]
+
+
+def test_a_failure_side_by_side_is_raised_after_the_other_jobs_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [lambda: 1 / 0, lambda: ended.append(time.sleep(0.2))])
+    assert ended

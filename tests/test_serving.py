@@ -51,6 +51,14 @@ def test_a_reload_numbers_rows_from_one_without_gaps(spark, store):
     assert rows(store.event_counts.read(), "id") == [(number,) for number in range(1, 32)]
 
 
+def test_a_store_starts_only_its_unused_tables_as_copies(spark, store):
+    old_alert, first_counter = alert(0), counter(0)
+    store.alerts.initialize(alerts_of(spark, [old_alert]))
+    for offered in (first_counter, counter(30)):
+        store.initialize(alerts_of(spark, [alert(30)]), counters_of(spark, [offered]))
+    assert list(map(rows, store.read())) == [[old_alert], [first_counter]]
+
+
 def test_a_failed_reload_leaves_both_tables_as_they_were(spark, store):
     old_alert, old_counter = alert(0), counter(0)
     store.alerts.initialize(alerts_of(spark, [old_alert]))
