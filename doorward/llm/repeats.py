@@ -13,7 +13,8 @@ only the passages that recur in it:
    word for word equal to earlier text is removed, never text that merely hashes alike.
 
 The texts are shuffled once, compressed. A shard reports an anchor or a window once however often it holds it, so
-even a passage that is in every document sends only one row per shard to its task.
+even a passage that is in every document sends only one short row per shard to its task. The words of a passage
+are far longer than such a row, so the shards that ask for them are split into audiences with a copy each.
 """
 
 from __future__ import annotations
@@ -43,13 +44,15 @@ _AUTOMATON_BYTES = 2**19
 _PASSAGE_WINDOWS = 1024
 
 _WINDOWS = "fingerprint long, anchor_bits int, doc_order long, place int, is_repeated boolean, is_chained boolean"
-_ORIGIN = ["origin_order", "origin_place", "length"]
+_COPY = ["origin_order", "origin_place", "length", "audience"]
 _REQUESTS = "shard int, origin_order long, origin_place int, length long"
-_PASSAGES = "origin_order long, origin_place int, length long, passage binary"
+_PASSAGES = "origin_order long, origin_place int, length long, audience long, passage binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int = 2**21) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, shard_bytes: int = 2**21, audience_shards: int = 4096
+) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or sooner in the same one. Words are runs of characters
@@ -58,6 +61,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
     Each input row gives one row: ``doc_id``, the ``text`` that is left with its layout, ``n_words``
     (before), ``n_removed``, and the ``removed`` spans of word positions, from 0 and with the end excluded.
 
+    A shard holds about ``shard_bytes`` of text, and one task hands a copy of a passage to at most
+    ``audience_shards`` shards. Neither changes the result.
+
     A null text comes back empty, and a text shorter than the window unchanged. Rows with a null id come
     after all others. Rows that share an id follow each other in the order of their texts, so the second of
     two repeated rows is a copy of the first. Other columns are ignored. An empty table stays empty.
@@ -90,11 +96,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shard_bytes: int
     recurring = _recurring(windows).select(
         shard_of("doc_order").alias("shard"), "place", "is_chained", "origin_order", "origin_place"
     )
-    requests = by_shard(recurring).applyInArrow(_join_windows, _REQUESTS).repartition(tasks, *_ORIGIN)
+    requests = in_audiences(by_shard(recurring).applyInArrow(_join_windows, _REQUESTS), audience_shards)
     # The count makes this need the same columns as the join below, so that both use one shuffle.
-    origins = requests.groupBy(*_ORIGIN).agg(F.count("shard").alias("askers")).where("askers > 0")
-    passages = beside_texts(origins.select(shard_of("origin_order").alias("shard"), *_ORIGIN), _spell_out, _PASSAGES)
-    return beside_texts(requests.join(passages, _ORIGIN, "left"), _remove_occurrences, _RESULT)
+    origins = requests.groupBy(*_COPY).agg(F.count("shard").alias("askers")).where("askers > 0")
+    passages = beside_texts(origins.select(shard_of("origin_order").alias("shard"), *_COPY), _spell_out, _PASSAGES)
+    return beside_texts(requests.join(passages, _COPY, "left"), _remove_occurrences, _RESULT)
+
+
+def in_audiences(requests: DataFrame, audience_shards: int) -> DataFrame:
+    """Partition the shards' requests by passage and ``audience``, so that many tasks serve a common passage."""
+    audience = F.floor(F.col("shard") / audience_shards)
+    return requests.withColumn("audience", audience).repartition(shuffle_tasks(requests.sparkSession), *_COPY)
 
 
 def _recurring(windows: DataFrame) -> DataFrame:
@@ -186,7 +198,7 @@ def _spell_out(shard: _Shard, origins: pa.Table) -> pa.Table:
     last_words = first_words + origins["length"].to_numpy() + shard.window - 2
     data, spans = shard.words.data.tobytes(), zip(shard.words.starts[first_words], shard.words.ends[last_words])
     passages = pa.array([b" ".join(data[start:end].split()) for start, end in spans], pa.binary())
-    return origins.select(_ORIGIN).append_column("passage", passages)
+    return origins.select(_COPY).append_column("passage", passages)
 
 
 def _occurrences(words: Words, passages: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -3,10 +3,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorward.llm import queries
-from doorward.llm.repeats import remove_repeated_passages
-from tests.compare import assert_same, plan_of, records
+from doorward.llm.repeats import in_audiences, remove_repeated_passages
+from tests.compare import assert_same, plan_of, records, rows
 from tests.llm.corpora import edited, odd_rows, prose, stated_result, table, with_clashing_columns, words_of
 
 
@@ -23,13 +24,13 @@ def by_brute_force(given, window):
     return results
 
 
-def by_automata(docs, window):
+def by_automata(docs, window, **settings):
     def positions(spans):
         return frozenset(at for span in spans for at in range(span["start"], span["end"]))
 
     return Counter(
         (row["doc_id"], tuple(words_of(row["text"])), row["n_words"], row["n_removed"], positions(row["removed"]))
-        for row in records(remove_repeated_passages(docs, window))
+        for row in records(remove_repeated_passages(docs, window, **settings))
     )
 
 
@@ -58,6 +59,19 @@ def test_partial_periodic_and_long_repeats_and_odd_rows_match_brute_force(spark)
     assert by_automata(with_clashing_columns(table(spark, given)), 20) == by_brute_force(given, 20)
 
 
+@pytest.mark.parametrize("audience_shards", [1, 3])
+def test_a_passage_in_every_document_reaches_every_audience(spark, audience_shards):
+    given = [(n, f"{prose(n, 5)} {prose('notice', 60)} {prose(-n, n % 4)}") for n in range(200)]
+    assert by_automata(table(spark, given), 20, audience_shards=audience_shards) == by_brute_force(given, 20)
+
+
+def test_a_passage_that_every_shard_asks_for_is_served_by_all_tasks(spark):
+    passage = {"origin_order": F.lit(1), "origin_place": F.lit(0), "length": F.lit(41)}
+    requests = in_audiences(spark.range(100_000).toDF("shard").withColumns(passage), audience_shards=500)
+    loads = rows(requests.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(loads) == 8 and max(loads) < (25_000,)
+
+
 def test_what_is_left_keeps_its_layout_and_the_texts_are_shuffled_once(spark):
     result = remove_repeated_passages(table(spark, [(1, "a b c"), (2, " x\n\na\tb  c y\r\nz a b c\n")]), window=3)
     assert {row["doc_id"]: row["text"] for row in records(result)} == {1: "a b c", 2: " x\n\ny\r\nz "}
