@@ -50,6 +50,12 @@ def join_by_key(docs: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return lookup(docs.select(row_key().alias("key"), F.struct("*").alias("doc")), table, ["key"], how)
 
 
+def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give each row the ``text`` of the document with its ``key``. No other text is shuffled."""
+    keyed = docs.select(row_key().alias("key"), text_of().alias("text"))
+    return rows.join(lookup(keyed, rows.select("key").distinct(), ["key"], "left_semi").dropDuplicates(["key"]), "key")
+
+
 def group_count(docs: DataFrame, group_bytes: int) -> int:
     """Into how many groups the documents must be dealt for each to hold about ``group_bytes``."""
     row_overhead = 64

@@ -9,9 +9,9 @@ at the threshold would be met with the target recall. The trees that it then no
 crowded ones, which is where texts that share nothing but boilerplate would run into each other.
 
 No pair ever leaves a task. Exact copies are one text, a crowded node is cut into tiles of bounded size,
-and a tile reports just one row per linked text. Counting the links of ``n`` different texts that are all
-alike is quadratic nonetheless; that work is matrix products, spread over ``(n / 1024) ** 2 / 2`` tiles.
-Dropping duplicates needs no counts, and takes linear time for such a flood.
+and a tile reports just one row per linked text. In a flood of different texts that are all alike, those close
+to its consensus are proven to be linked in linear time. Counting the links of each of the others still takes a
+comparison with the whole flood, as matrix products in tiles. Dropping duplicates needs no counts, and is linear.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorward.llm.arrays import GOLDEN, mix, offsets_of, owners_of
-from doorward.llm.documents import id_in_key, row_key, text_of
-from doorward.llm.words import Words
+from doorward.llm.cliques import clique_links
+from doorward.llm.documents import id_in_key, row_key, text_of, with_texts
+from doorward.llm.words import shingles_of
 from doorward.llm.workers import per_text
 from doorward.operators.components import component_roots
 from doorward.operators.lookup import lookup
@@ -92,7 +93,7 @@ def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     """
     texts = _signed_texts(docs, forest)
     seats = _seats(pin(_chosen_nodes(texts, forest)))
-    links = pin(_verified_links(docs, _tiles(seats, F.col("blocks")), forest))
+    links = pin(_counted_links(docs, seats, forest))
     root, n_links = F.coalesce("root", "key"), F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
     linked = (
         texts.join(links.groupBy("key").agg(F.sum("partners").alias("partners")), "key", "left")
@@ -236,29 +237,30 @@ def _tiles_of_strays(seats: DataFrame, roots: DataFrame) -> DataFrame:
     return _tiles(lookup(seats, divided, ["tree", "node"]).withColumns(places), leading)
 
 
+def _counted_links(docs: DataFrame, seats: DataFrame, forest: Forest) -> DataFrame:
+    """Rows as those of ``_verified_links``, which count every link once: in a clique, or else in a tile."""
+    is_crowded = F.col("blocks") > 1
+    if seats.where(is_crowded).isEmpty():
+        return _verified_links(docs, _tiles(seats, F.lit(1)), forest)
+    cliques = pin(clique_links(docs, seats.where(is_crowded), forest.shingle_words, forest.threshold, _BLOCK_SHINGLES))
+    roots = cliques.drop("partners")
+    # The cliques become the nodes of one more tree before all others, so that no tile counts their pairs again.
+    clique = F.when(F.col("root").isNotNull(), F.xxhash64("root")).otherwise(0)
+    renumbered = {"nodes": F.array_prepend("nodes", clique), "tree": F.col("tree") + 1}
+    seats = lookup(seats, roots, ["key"], "left").withColumns(renumbered).drop("root")
+    tiles = _tiles(seats.where(~is_crowded), F.lit(1)).unionByName(_tiles_of_strays(seats.where(is_crowded), roots))
+    return _verified_links(docs, tiles, forest).unionByName(cliques)
+
+
 def _verified_links(docs: DataFrame, tiles: DataFrame, forest: Forest) -> DataFrame:
     """For each linked text of each tile: the least ``root`` key that it reaches there, and its ``partners`` in rows."""
     needed = pin(tiles.groupBy(*_TILE).applyInArrow(_with_candidates, tiles.schema))
-    keyed = docs.select(row_key().alias("key"), text_of().alias("text"))
-    texts = lookup(keyed, needed.select("key").distinct(), ["key"], "left_semi").dropDuplicates(["key"])
-    filled = needed.join(texts, "key").groupBy(*_TILE)
+    filled = with_texts(needed, docs).groupBy(*_TILE)
     return filled.applyInArrow(lambda tile: _verify(tile, forest), "key binary, root binary, partners long")
 
 
-def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles, text after text, and how many each text has, which is one at least."""
-    words = Words(pc.utf8_lower(texts))
-    counts = words.window_counts(size)
-    short = np.flatnonzero(counts == 0)
-    whole = np.zeros(len(short), np.uint64)
-    for step in range(size - 1):
-        goes_on = words.counts[short] > step
-        whole[goes_on] = mix(whole[goes_on] + words.hashes[words.bounds[short[goes_on]] + step])
-    return np.insert(words.window_hashes(size), offsets_of(counts)[short], whole), np.maximum(counts, 1)
-
-
 def _signatures(forest: Forest, texts: pa.Array) -> pa.Array:
-    hashes, counts = _shingles(texts, forest.shingle_words)
+    hashes, counts = shingles_of(texts, forest.shingle_words)
     odd, firsts = hashes.astype(np.uint32) | np.uint32(1), offsets_of(counts)[:-1]
     multipliers = mix(np.arange(1, forest.trees * forest.depth + 1)).astype(np.uint32) | np.uint32(1)
     least = np.stack([np.minimum.reduceat(odd * multiplier, firsts) for multiplier in multipliers], axis=1)
@@ -285,7 +287,7 @@ def _with_candidates(tile: pa.Table) -> pa.Table:
 
 def _overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of distinct shingles of each text, and of those that each left text shares with each right one."""
-    hashes, counts = _shingles(texts, size)
+    hashes, counts = shingles_of(texts, size)
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners_of(counts)[order]
     is_new_shingle = np.diff(hashes, prepend=hashes[:1] + GOLDEN) != 0

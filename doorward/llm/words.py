@@ -94,3 +94,15 @@ class Words:
     def window_hashes(self, size: int) -> np.ndarray:
         """A hash of each of the windows of ``window_starts``."""
         return self.run_hashes(size)[self.window_starts(size)]
+
+
+def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lower-cased shingles, text after text, and how many each text has, which is one at least."""
+    words = Words(pc.utf8_lower(texts))
+    counts = words.window_counts(size)
+    short = np.flatnonzero(counts == 0)
+    whole = np.zeros(len(short), np.uint64)
+    for step in range(size - 1):
+        goes_on = words.counts[short] > step
+        whole[goes_on] = mix(whole[goes_on] + words.hashes[words.bounds[short[goes_on]] + step])
+    return np.insert(words.window_hashes(size), offsets_of(counts)[short], whole), np.maximum(counts, 1)

@@ -72,15 +72,32 @@ def test_crowds_chains_and_pairs_at_the_threshold_match_brute_force(spark, monke
     assert rows(drop_near_duplicates(table(spark, given)), "doc_id") == sorted({(root,) for _, root, _ in expected})
 
 
-def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The size of each set of tiles that gets verified, with blocks of 50 texts."""
     monkeypatch.setattr(forest, "_BLOCK_TEXTS", 50)
-    verify, tile_rows = forest._verified_links, []
+    verify, sizes = forest._verified_links, []
 
     def watched(docs, tiles, settings):
-        tile_rows.append(tiles.count())
+        sizes.append(tiles.count())
         return verify(docs, tiles, settings)
 
     monkeypatch.setattr(forest, "_verified_links", watched)
+    return sizes
+
+
+def test_counting_the_links_of_two_floods_takes_linear_work(spark, tile_rows):
+    def signed(n):
+        words = words_of(prose(f"flood {n % 2}", 120))
+        words[n // 2 % 120] = f"visitor{n}"
+        return " ".join(words)
+
+    floods = [(n, signed(n % 1000)) for n in range(1200)]
+    assert by_forest(table(spark, floods)) == Counter((n, n % 2, 599) for n in range(1200))
+    assert sum(tile_rows) < Forest.trees * len(floods)
+
+
+def test_dropping_a_flood_of_near_copies_takes_linear_work(spark, tile_rows):
     flood = [(n, f"{prose('flood', 100)} visitor{n}") for n in range(1000)]
     assert rows(drop_near_duplicates(table(spark, flood)), "doc_id") == [(0,)]
     assert sum(tile_rows) < 3 * Forest.trees * len(flood)
