@@ -7,7 +7,8 @@ only the passages that recur in it:
 1. Each window of words has an anchor, the least hash of the short phrases inside it. Equal windows have
    equal anchors and neighbouring windows mostly share one, so a seventh of the rows is enough to rule out
    the windows that no other shard can hold.
-2. The other windows are confirmed as recurring by 96-bit fingerprints, and learn where they first occur.
+2. The other windows are confirmed as recurring by anchor and fingerprint, and learn where they first occur.
+   Neighbours travel to their anchor's task as one row. Those of a crowded anchor are spread by fingerprint.
 3. Each shard joins its windows into passages, and is sent their words as they stand at that first place.
 4. Each shard streams all of its documents through an automaton of those passages. So only text that is
    word for word equal to earlier text is removed, never text that merely hashes alike.
@@ -19,7 +20,7 @@ are far longer than such a row, so the shards that ask for them are split into a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import ahocorasick
@@ -30,7 +31,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from doorward.llm.arrays import bounded_slices, covered, offsets_of, ranges, sums_between
+from doorward.llm.arrays import bounded_slices, covered, offsets_of, owners_of, ranges, sums_between
 from doorward.llm.documents import group_count, text_of
 from doorward.llm.words import Words
 from doorward.llm.workers import per_text
@@ -43,15 +44,18 @@ _LAST_ID = 2**63 - 1
 _AUTOMATON_BYTES = 2**19
 _PASSAGE_WINDOWS = 1024
 
-_WINDOWS = "fingerprint long, anchor_bits int, doc_order long, place int, is_repeated boolean, is_chained boolean"
+# Counts of windows are rounded up to this, so that nearly all are equal and cost the shuffle next to nothing.
+_COUNT_STEP = 16
+
+_RUNS = "route long, doc_order long, place int, is_repeated boolean, is_chained boolean, fingerprints array<long>"
+_RECURRING = "doc_order long, place int, is_chained boolean, origin_order long, origin_place int, length long"
 _COPY = ["origin_order", "origin_place", "length", "audience"]
-_REQUESTS = "shard int, origin_order long, origin_place int, length long"
 _PASSAGES = "origin_order long, origin_place int, length long, audience long, passage binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, shard_bytes: int = 2**21, audience_shards: int = 4096
+    docs: DataFrame, window: int = 20, shard_bytes: int = 2**21, audience_shards: int = 4096, crowd: int = 2**16
 ) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
@@ -61,8 +65,8 @@ def remove_repeated_passages(
     Each input row gives one row: ``doc_id``, the ``text`` that is left with its layout, ``n_words``
     (before), ``n_removed``, and the ``removed`` spans of word positions, from 0 and with the end excluded.
 
-    A shard holds about ``shard_bytes`` of text, and one task hands a copy of a passage to at most
-    ``audience_shards`` shards. Neither changes the result.
+    A shard holds about ``shard_bytes`` of text, one task hands a copy of a passage to at most ``audience_shards``
+    shards, and an anchor of more than ``crowd`` windows is spread over all tasks. None of them changes the result.
 
     A null text comes back empty, and a text shorter than the window unchanged. Rows with a null id come
     after all others. Rows that share an id follow each other in the order of their texts, so the second of
@@ -90,13 +94,16 @@ def remove_repeated_passages(
         together = texts().cogroup(by_shard(rows))
         return together.applyInArrow(lambda own, sent: function(_Shard(own, window), sent), schema)
 
-    anchors = texts().applyInArrow(lambda own: _list_anchors(own, window), "shard int, anchor long")
-    shared = anchors.withColumn("shards", F.count("*").over(Window.partitionBy("anchor"))).where("shards > 1")
-    windows = beside_texts(shared.drop("shards"), _list_windows, _WINDOWS)
-    recurring = _recurring(windows).select(
-        shard_of("doc_order").alias("shard"), "place", "is_chained", "origin_order", "origin_place"
+    anchors = texts().applyInArrow(lambda own: _list_anchors(own, window), "anchor long, shard int, windows int")
+    runs = beside_texts(_shared(anchors, crowd), _list_runs, _RUNS)
+    recurring = (
+        runs.repartition(tasks, "route")
+        .sortWithinPartitions("route", "doc_order")
+        .mapInArrow(_recurring, _RECURRING)
+        .select(shard_of("doc_order").alias("shard"), "*")
     )
-    requests = in_audiences(by_shard(recurring).applyInArrow(_join_windows, _REQUESTS), audience_shards)
+    joined = by_shard(recurring).applyInArrow(lambda own: _join(own.sort_by("place")), f"shard int, {_RECURRING}")
+    requests = in_audiences(joined.select("shard", "origin_order", "origin_place", "length"), audience_shards)
     # The count makes this need the same columns as the join below, so that both use one shuffle.
     origins = requests.groupBy(*_COPY).agg(F.count("shard").alias("askers")).where("askers > 0")
     passages = beside_texts(origins.select(shard_of("origin_order").alias("shard"), *_COPY), _spell_out, _PASSAGES)
@@ -109,15 +116,11 @@ def in_audiences(requests: DataFrame, audience_shards: int) -> DataFrame:
     return requests.withColumn("audience", audience).repartition(shuffle_tasks(requests.sparkSession), *_COPY)
 
 
-def _recurring(windows: DataFrame) -> DataFrame:
-    """The windows of which their shard holds a later occurrence, with the place of the first of all."""
-    so_far = (
-        Window.partitionBy("fingerprint", "anchor_bits")
-        .orderBy("doc_order")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    origin = {"origin_order": F.first("doc_order").over(so_far), "origin_place": F.first("place").over(so_far)}
-    return windows.withColumns(origin).where(F.col("is_repeated") | (F.col("origin_order") < F.col("doc_order")))
+def _shared(anchors: DataFrame, crowd: int) -> DataFrame:
+    """Each shard's anchors that another shard has too, and whether the anchor ``is_crowded``."""
+    everywhere = Window.partitionBy("anchor")
+    totals = {"shards": F.count("*").over(everywhere), "is_crowded": F.sum("windows").over(everywhere) > crowd}
+    return anchors.withColumns(totals).where("shards > 1").select("shard", "anchor", "is_crowded")
 
 
 def _compress(texts: pa.Array) -> pa.Array:
@@ -148,8 +151,20 @@ class _Shard:
 
 def _list_anchors(rows: pa.Table, window: int) -> pa.Table:
     shard = _Shard(rows, window)
-    anchors = pc.unique(shard.anchors_at(shard.words.window_starts(window)))
-    return pa.table({"shard": pa.repeat(rows["shard"][0], len(anchors)), "anchor": anchors})
+    anchors, counts = pc.value_counts(shard.anchors_at(shard.words.window_starts(window))).flatten()
+    windows = pc.round_to_multiple(counts, _COUNT_STEP, "up").cast(pa.int32())
+    return pa.table({"anchor": anchors, "shard": pa.repeat(rows["shard"][0], len(anchors)), "windows": windows})
+
+
+def _list_runs(shard: _Shard, shared: pa.Table) -> pa.Table:
+    """The windows of ``_list_windows``, where chained ones on the same route are one row."""
+    windows = _list_windows(shard, shared)
+    place, route = windows["place"].to_numpy(), windows["route"].to_numpy()
+    goes_on = windows["is_chained"].to_numpy() & (np.diff(place, prepend=-2) == 1) & (route == np.roll(route, 1))
+    heads = np.flatnonzero(~goes_on)
+    offsets = np.append(heads, len(place)).astype(np.int32)
+    fingerprints = pa.ListArray.from_arrays(offsets, windows["fingerprint"].combine_chunks())
+    return windows.drop_columns("fingerprint").take(heads).append_column("fingerprints", fingerprints)
 
 
 def _list_windows(shard: _Shard, shared: pa.Table) -> pa.Table:
@@ -167,11 +182,11 @@ def _list_windows(shard: _Shard, shared: pa.Table) -> pa.Table:
     is_chained = (usually_before >= 0) & (counts[usually_before] == counts)
     is_chained[kinds[kind_before != usually_before[kinds]]] = False
 
-    places = places[first]
-    anchors = shard.anchors_at(places)
+    places, fingerprints = places[first], fingerprints.view(np.int64)
+    anchors, crowded = shard.anchors_at(places), shared["anchor"].filter(shared["is_crowded"]).combine_chunks()
     windows = {
-        "fingerprint": fingerprints.view(np.int64),
-        "anchor_bits": anchors.astype(np.int32),
+        "route": pc.if_else(pc.is_in(anchors, crowded), anchors ^ fingerprints, anchors),
+        "fingerprint": fingerprints,
         "doc_order": shard.order_at(places),
         "place": places.astype(np.int32),
         "is_repeated": counts > 1,
@@ -181,15 +196,50 @@ def _list_windows(shard: _Shard, shared: pa.Table) -> pa.Table:
     return pa.table(windows).filter(may_recur).sort_by("place")
 
 
-def _join_windows(windows: pa.Table) -> pa.Table:
-    """Join one shard's chained windows into passages, as long as their first occurrences follow each other too."""
-    windows = windows.sort_by("place")
-    place, order, origin = (windows[name].to_numpy() for name in ("place", "origin_order", "origin_place"))
-    goes_on = windows["is_chained"].to_numpy() & (place % _PASSAGE_WINDOWS > 0) & (np.diff(place, prepend=-2) == 1)
-    goes_on &= (order == np.roll(order, 1)) & (origin == np.roll(origin, 1) + 1)
+def _recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of which their shard holds a later occurrence, with the place of the first of all.
+
+    The runs come sorted by route and then in corpus order. Only the first occurrences on the last route are carried
+    from batch to batch, and a route has no more than a crowd of different windows, or those of one shard.
+    """
+    carried = []
+    for runs in filter(len, batches):
+        windows = pa.concat_tables([*carried, _windows_of(runs)])
+        route, fingerprint, order = (windows[name].to_numpy() for name in ("route", "fingerprint", "doc_order"))
+        first, number = _first_equal(route, fingerprint), np.arange(len(windows))
+        is_later = (windows["is_repeated"].to_numpy() | (first < number)) & (number >= sum(map(len, carried)))
+        own = {name: windows[name] for name in ("doc_order", "place", "is_chained")}
+        origins = {"origin_order": order[first], "origin_place": windows["place"].take(first)}
+        yield from _join(pa.table({**own, **origins, "length": np.ones_like(first)}).filter(is_later)).to_batches()
+        carried = [windows.filter((first == number) & (route == route[-1]))]
+
+
+def _windows_of(runs: pa.RecordBatch) -> pa.Table:
+    sizes = pc.list_value_length(runs["fingerprints"]).to_numpy()
+    common = runs.drop_columns(["place", "fingerprints"]).take(owners_of(sizes))
+    own = ranges(runs["place"].to_numpy(), sizes).astype(np.int32), runs["fingerprints"].flatten()
+    return pa.table([*common.columns, *own], [*common.column_names, "place", "fingerprint"])
+
+
+def _first_equal(routes: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """For each window, the first that has the same route and fingerprint. A route's windows lie together."""
+    order = np.argsort(fingerprints, kind="stable")
+    is_head = np.append(True, (np.diff(fingerprints[order]) != 0) | (np.diff(routes[order]) != 0))
+    first = np.empty_like(order)
+    first[order] = order[is_head][np.cumsum(is_head) - 1]
+    return first
+
+
+def _join(stretches: pa.Table) -> pa.Table:
+    """Join neighbouring stretches of chained windows, as long as their first occurrences follow each other too."""
+    place, length = stretches["place"].to_numpy(), stretches["length"].to_numpy()
+    goes_on = stretches["is_chained"].to_numpy() & (place % _PASSAGE_WINDOWS > 0)
+    goes_on[:1] = False
+    for name, step in {"doc_order": 0, "place": length[:-1], "origin_order": 0, "origin_place": length[:-1]}.items():
+        goes_on[1:] &= np.diff(stretches[name].to_numpy()) == step
     heads = np.flatnonzero(~goes_on)
-    passages = windows.select(["shard", "origin_order", "origin_place"]).take(heads)
-    return passages.append_column("length", [np.diff(heads, append=len(place))])
+    lengths = sums_between(length, np.append(heads, len(place)))
+    return stretches.drop_columns("length").take(heads).append_column("length", [lengths])
 
 
 def _spell_out(shard: _Shard, origins: pa.Table) -> pa.Table:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doorward.llm import queries
 from doorward.llm.repeats import in_audiences, remove_repeated_passages
+from doorward.session import applied_settings
 from tests.compare import assert_same, plan_of, records, rows
 from tests.llm.corpora import edited, odd_rows, prose, stated_result, table, with_clashing_columns, words_of
 
@@ -65,6 +66,13 @@ def test_a_passage_in_every_document_reaches_every_audience(spark, audience_shar
     assert by_automata(table(spark, given), 20, audience_shards=audience_shards) == by_brute_force(given, 20)
 
 
+@pytest.mark.parametrize("crowd", [0, 100, 10**9])
+def test_a_phrase_in_changing_company_is_judged_alike_however_it_is_spread_and_batched(spark, crowd):
+    given = [(n, f"{prose(n % 11, 15)} {prose('motto', 12)} {prose(-(n % 7), 15)}") for n in range(200)]
+    with applied_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert by_automata(table(spark, given), 20, crowd=crowd) == by_brute_force(given, 20)
+
+
 def test_a_passage_that_every_shard_asks_for_is_served_by_all_tasks(spark):
     passage = {"origin_order": F.lit(1), "origin_place": F.lit(0), "length": F.lit(41)}
     requests = in_audiences(spark.range(100_000).toDF("shard").withColumns(passage), audience_shards=500)
