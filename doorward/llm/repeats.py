@@ -9,13 +9,14 @@ only the passages that recur in it:
    the windows that no other shard can hold.
 2. The other windows are confirmed as recurring by anchor and fingerprint, and learn where they first occur.
    Neighbours travel to their anchor's task as one row. Those of a crowded anchor are spread by fingerprint.
-3. Each shard joins its windows into passages, and is sent their words as they stand at that first place.
+3. Each shard joins its windows into passages, and cuts their words from excerpts of that first place.
 4. Each shard streams all of its documents through an automaton of those passages. So only text that is
    word for word equal to earlier text is removed, never text that merely hashes alike.
 
 The texts are shuffled once, compressed. A shard reports an anchor or a window once however often it holds it, so
-even a passage that is in every document sends only one short row per shard to its task. The words of a passage
-are far longer than such a row, so the shards that ask for them are split into audiences with a copy each.
+even a passage that is in every document sends only one short row per shard to its task. One excerpt serves all the
+passages that begin in a block of words, however a flood of near copies cuts them up. An excerpt is far longer than
+such a row, so the shards that ask for it are split into audiences with a copy each.
 """
 
 from __future__ import annotations
@@ -43,19 +44,21 @@ _LAST_ID = 2**63 - 1
 # An automaton takes some 60 bytes for each byte of its passages. A shard with more uses several in turn.
 _AUTOMATON_BYTES = 2**19
 _PASSAGE_WINDOWS = 1024
+_BLOCK_WORDS = 64
 
 # Counts of windows are rounded up to this, so that nearly all are equal and cost the shuffle next to nothing.
 _COUNT_STEP = 16
 
 _RUNS = "route long, doc_order long, place int, is_repeated boolean, is_chained boolean, fingerprints array<long>"
 _RECURRING = "doc_order long, place int, is_chained boolean, origin_order long, origin_place int, length long"
-_COPY = ["origin_order", "origin_place", "length", "audience"]
-_PASSAGES = "origin_order long, origin_place int, length long, audience long, passage binary"
+_REQUESTS = "shard int, origin_order long, block int, starts array<int>, ends array<int>"
+_COPY = ["origin_order", "block", "audience"]
+_EXCERPTS = "origin_order long, block int, audience long, start int, excerpt string"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 20, shard_bytes: int = 2**21, audience_shards: int = 4096, crowd: int = 2**16
+    docs: DataFrame, window: int = 20, shard_bytes: int = 2**21, audience_shards: int = 4096, crowd: int = 2048
 ) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words which also starts earlier in the corpus.
 
@@ -65,7 +68,7 @@ def remove_repeated_passages(
     Each input row gives one row: ``doc_id``, the ``text`` that is left with its layout, ``n_words``
     (before), ``n_removed``, and the ``removed`` spans of word positions, from 0 and with the end excluded.
 
-    A shard holds about ``shard_bytes`` of text, one task hands a copy of a passage to at most ``audience_shards``
+    A shard holds about ``shard_bytes`` of text, one task hands a copy of an excerpt to at most ``audience_shards``
     shards, and an anchor of more than ``crowd`` windows is spread over all tasks. None of them changes the result.
 
     A null text comes back empty, and a text shorter than the window unchanged. Rows with a null id come
@@ -102,16 +105,16 @@ def remove_repeated_passages(
         .mapInArrow(_recurring, _RECURRING)
         .select(shard_of("doc_order").alias("shard"), "*")
     )
-    joined = by_shard(recurring).applyInArrow(lambda own: _join(own.sort_by("place")), f"shard int, {_RECURRING}")
-    requests = in_audiences(joined.select("shard", "origin_order", "origin_place", "length"), audience_shards)
+    requests = in_audiences(by_shard(recurring).applyInArrow(_request_passages, _REQUESTS), audience_shards)
+    span = F.min(F.array_min("starts")).alias("start"), F.max(F.array_max("ends")).alias("end")
     # The count makes this need the same columns as the join below, so that both use one shuffle.
-    origins = requests.groupBy(*_COPY).agg(F.count("shard").alias("askers")).where("askers > 0")
-    passages = beside_texts(origins.select(shard_of("origin_order").alias("shard"), *_COPY), _spell_out, _PASSAGES)
-    return beside_texts(requests.join(passages, _COPY, "left"), _remove_occurrences, _RESULT)
+    origins = requests.groupBy(*_COPY).agg(*span, F.count("shard").alias("askers")).where("askers > 0").drop("askers")
+    excerpts = beside_texts(origins.withColumn("shard", shard_of("origin_order")), _spell_out, _EXCERPTS)
+    return beside_texts(requests.join(excerpts, _COPY, "left"), _remove_occurrences, _RESULT)
 
 
 def in_audiences(requests: DataFrame, audience_shards: int) -> DataFrame:
-    """Partition the shards' requests by passage and ``audience``, so that many tasks serve a common passage."""
+    """Partition the shards' requests by block and ``audience``, so that many tasks serve a common passage."""
     audience = F.floor(F.col("shard") / audience_shards)
     return requests.withColumn("audience", audience).repartition(shuffle_tasks(requests.sparkSession), *_COPY)
 
@@ -242,13 +245,35 @@ def _join(stretches: pa.Table) -> pa.Table:
     return stretches.drop_columns("length").take(heads).append_column("length", [lengths])
 
 
+def _request_passages(stretches: pa.Table) -> pa.Table:
+    """One shard's passages, as half-open spans of windows, by the block in which their first occurrence begins."""
+    passages = _join(stretches.sort_by("place"))
+    starts, lengths = passages["origin_place"].to_numpy(), passages["length"].to_numpy().astype(np.int32)
+    origin = {"shard": passages["shard"], "origin_order": passages["origin_order"], "block": starts // _BLOCK_WORDS}
+    blocks = pa.table({**origin, "start": starts, "end": starts + lengths}).group_by(list(origin), use_threads=False)
+    return blocks.aggregate([("start", "list"), ("end", "list")]).rename_columns([*origin, "starts", "ends"])
+
+
 def _spell_out(shard: _Shard, origins: pa.Table) -> pa.Table:
-    """The words, with single spaces, of passages that first occur in this shard. ``length`` is in windows."""
-    first_words = origins["origin_place"].to_numpy()
-    last_words = first_words + origins["length"].to_numpy() + shard.window - 2
-    data, spans = shard.words.data.tobytes(), zip(shard.words.starts[first_words], shard.words.ends[last_words])
-    passages = pa.array([b" ".join(data[start:end].split()) for start, end in spans], pa.binary())
-    return origins.select(_COPY).append_column("passage", passages)
+    """The words, with single spaces, of the spans of this shard that are asked for."""
+    spans = _cut(shard.words, origins["start"].to_numpy(), origins["end"].to_numpy(), shard.window)
+    excerpts = pa.array([b" ".join(span.split()) for span in spans], pa.string())
+    return origins.select([*_COPY, "start"]).append_column("excerpt", excerpts)
+
+
+def _cut(words: Words, starts: np.ndarray, ends: np.ndarray, window: int) -> list[bytes]:
+    """The text that each half-open span of windows covers."""
+    data = words.data.tobytes()
+    return [data[start:end] for start, end in zip(words.starts[starts], words.ends[ends + window - 2])]
+
+
+def _passages_of(served: pa.Table, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The passages that a shard asked for, and the document and the place where each first occurs."""
+    excerpts = Words(served["excerpt"].combine_chunks())
+    owners = owners_of(pc.list_value_length(served["starts"]).to_numpy())
+    starts, ends = (pc.list_flatten(served[name]).to_numpy() for name in ("starts", "ends"))
+    shifts = (excerpts.bounds[:-1] - served["start"].to_numpy())[owners]
+    return _cut(excerpts, starts + shifts, ends + shifts, window), served["origin_order"].to_numpy()[owners], starts
 
 
 def _occurrences(words: Words, passages: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -270,11 +295,11 @@ def _occurrences(words: Words, passages: list[bytes]) -> Iterator[tuple[np.ndarr
         yield numbers[in_one_text], first[in_one_text], last[in_one_text]
 
 
-def _remove_occurrences(shard: _Shard, passages: pa.Table) -> pa.Table:
+def _remove_occurrences(shard: _Shard, served: pa.Table) -> pa.Table:
     words = shard.words
-    origin_orders, origin_places = passages["origin_order"].to_numpy(), passages["origin_place"].to_numpy()
+    passages, origin_orders, origin_places = _passages_of(served, shard.window)
     is_removed = np.zeros(len(words), bool)
-    for passage, first, last in _occurrences(words, passages["passage"].to_pylist()):
+    for passage, first, last in _occurrences(words, passages):
         order, origin = shard.order_at(first), origin_orders[passage]
         is_later = (order > origin) | ((order == origin) & (first > origin_places[passage]))
         is_removed |= covered(first[is_later], last[is_later] + 1, len(words))

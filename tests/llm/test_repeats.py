@@ -73,8 +73,16 @@ def test_a_phrase_in_changing_company_is_judged_alike_however_it_is_spread_and_b
         assert by_automata(table(spark, given), 20, crowd=crowd) == by_brute_force(given, 20)
 
 
+def test_a_flood_of_near_copies_that_each_cut_the_original_differently_matches_brute_force(spark):
+    original, draw = words_of(prose("original", 300)), random.Random(0)
+    edits = [set(draw.sample(range(300), 3)) for _ in range(400)]
+    copies = [[f"é{n}" if at in edits[n] else word for at, word in enumerate(original)] for n in range(400)]
+    given = [(n, " ".join(words)) for n, words in enumerate(copies)]
+    assert by_automata(table(spark, given), 20, audience_shards=5) == by_brute_force(given, 20)
+
+
 def test_a_passage_that_every_shard_asks_for_is_served_by_all_tasks(spark):
-    passage = {"origin_order": F.lit(1), "origin_place": F.lit(0), "length": F.lit(41)}
+    passage = {"origin_order": F.lit(1), "block": F.lit(0)}
     requests = in_audiences(spark.range(100_000).toDF("shard").withColumns(passage), audience_shards=500)
     loads = rows(requests.groupBy(F.spark_partition_id()).count(), "count")
     assert len(loads) == 8 and max(loads) < (25_000,)
