@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from doorward.llm.documents import join_by_key, row_key, text_of
 from doorward.llm.simhash import HammingIndex, simhash
 from doorward.llm.words import Words
 from doorward.llm.workers import per_text
+from doorward.operators.lookup import lookup
 from doorward.session import pin
 
 # The weight of a shingle that at most one item has. Whole numbers keep the similarity exact.
@@ -32,7 +33,8 @@ FULL_WEIGHT = 1024
 
 _STEP_SIZE = 2**18
 _ITEM_OVERHEAD_BYTES = 16
-_ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+_SHARED_SHINGLE = pa.struct([("shingle", pa.int64()), ("items", pa.int64())])
+_ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string(), "shared": pa.list_(_SHARED_SHINGLE)})
 _MATCH = pa.struct(
     [
         ("item_id", pa.int64()),
@@ -68,8 +70,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     The columns are ``doc_id``, the row's ``key``, ``item_id``, ``item_line`` (from 1; 0 if the whole item
     matched), ``start_word``, ``n_words``, ``hamming_distance`` and ``similarity``. A whole item beats a line,
-    then the higher similarity wins, then the earlier window. Case and punctuation are ignored. A shingle
-    weighs less the more items of its block have it, so a shared prompt counts for little.
+    then the higher similarity wins, then the earlier window. Case and punctuation are ignored. A shingle of
+    an item weighs less the more items of the whole benchmark have it, so a shared prompt counts for little.
+    A shingle that is foreign to the item weighs fully.
 
     A null or empty text holds nothing, and an item that is null or shorter than a shingle is never found.
     Null ids are carried along, and repeated rows are each reported. Items that share an id are one item.
@@ -84,7 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         index.unpersist()
         return found
 
-    return reduce(DataFrame.unionByName, map(scan, _blocks(benchmark, search.block_bytes)))
+    return reduce(DataFrame.unionByName, map(scan, _blocks(_items(benchmark, search), search.block_bytes)))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -109,15 +112,31 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return join_by_key(docs, find_leaks(docs, benchmark, search).select("key").distinct(), "left_anti").select("doc.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item with its ``shared`` shingles, and for each of them the number of ``items`` that have it."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
+    items = items.withColumn("key", row_key("item_id"))
+    shingles = per_text(benchmark.sparkSession, partial(_list_shingles, search.shingle_words), pa.list_(pa.int64()))
+    held = items.select("item_id", "key", F.explode(F.array_distinct(shingles("text"))).alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count_distinct(F.struct("item_id")).alias("items")).where("items > 1")
+    listed = F.collect_list(F.struct(*_SHARED_SHINGLE.names)).alias("shared")
+    return items.join(lookup(held, shared, ["shingle"]).groupBy("key").agg(listed), "key", "left").drop("key")
+
+
+def _list_shingles(size: int, texts: pa.Array) -> pa.Array:
+    words = Words.folded(texts)
+    offsets = offsets_of(words.window_counts(size)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, words.window_hashes(size).view(np.int64))
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in order of their ids, fetched a partition at a time. There is at least one block."""
-    items = pin(benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).orderBy(*_ITEM.names))
     block, size = [], 0
-    for item in items.toLocalIterator():
+    for item in pin(items.orderBy("item_id", "text")).toLocalIterator():
         if size >= block_bytes:
             yield pa.Table.from_pylist(block, _ITEM)
             block, size = [], 0
-        block.append(item.asDict())
+        block.append(item.asDict(recursive=True))
         size += len(item.text.encode()) + _ITEM_OVERHEAD_BYTES
     yield pa.Table.from_pylist(block, _ITEM)
 
@@ -136,7 +155,7 @@ class _ItemIndex:
 
     def __init__(self, items: pa.Table, search: LeakSearch):
         self._search = search
-        targets = self._targets(items)
+        targets = self._targets(items.drop_columns("shared"))
         self._item_ids, self._item_lines = targets["item_id"].combine_chunks(), targets["item_line"].to_numpy()
         self._items = self._item_ids.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
         words = Words.folded(targets["text"].combine_chunks())
@@ -147,7 +166,9 @@ class _ItemIndex:
         self._may_be_term = np.zeros(32 * len(self._vocabulary) + 1, bool)
         self._may_be_term[self._slots(self._vocabulary)] = True
         owners = owners_of(lengths)
-        items_with = np.bincount(_unpack(_tally(self._items[owners], terms)[0])[1], minlength=len(self._vocabulary))
+        shared, sharers = (column.to_numpy() for column in items["shared"].combine_chunks().flatten().flatten())
+        items_with = np.ones(len(self._vocabulary))
+        items_with[np.searchsorted(self._vocabulary, shared.view(np.uint64))] = sharers
         self._weights = np.round(FULL_WEIGHT / (1 + np.log(items_with))).astype(np.int64)
         self._target_weights = np.bincount(owners, self._weights[terms], len(lengths)).astype(np.int64)
         self._target_terms, self._target_term_counts = _tally(owners, terms)
@@ -187,7 +208,7 @@ class _ItemIndex:
         shingles, bounds = words.window_hashes(size), offsets_of(words.window_counts(size))
         terms = self._terms(shingles)
         weights = np.append(self._weights, FULL_WEIGHT)[terms]
-        starts, sizes, lengths, totals = self._promising_windows(terms, weights, bounds)
+        starts, sizes, lengths = self._promising_windows(terms, weights, bounds)
 
         found = [np.empty((4, 0))]
         for step in bounded_slices(sizes + self._work_per_window, _STEP_SIZE):
@@ -197,8 +218,7 @@ class _ItemIndex:
             windows += step.start
             for part in bounded_slices(sizes[windows], _STEP_SIZE):
                 window, target = windows[part], targets[part]
-                common = self._common_weight(terms, starts[window], sizes[window], target)
-                similarity = common / (totals[window] + self._target_weights[target] - common)
+                similarity = self._similarity(terms, starts[window], sizes[window], target)
                 is_leak = similarity >= self._search.threshold
                 found.append(np.stack([window, target, distances[part], similarity])[:, is_leak])
         *numbers, similarity = np.concatenate(found, axis=1)
@@ -206,7 +226,7 @@ class _ItemIndex:
         return self._best_per_item(bounds, starts[window], sizes[window], target, distance, similarity)
 
     def _promising_windows(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """The start, size, item length and weight of each window that could reach the threshold.
+        """The start, size and item length of each window that could reach the threshold.
 
         Only windows that begin with a term are tried, since sliding on to one never lowers a similarity. A window
         stops at the end of its text, so it can be smaller than its item.
@@ -220,18 +240,18 @@ class _ItemIndex:
         known_weight = known_before[np.searchsorted(keys, lengths << 32 | ends)] - known_before[:-1]
         totals = all_before[ends] - all_before[starts]
         is_promising = known_weight / totals >= self._search.threshold
-        return [column[is_promising] for column in (starts, ends - starts, lengths, totals)]
+        return [column[is_promising] for column in (starts, ends - starts, lengths)]
 
-    def _common_weight(
-        self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray, targets: np.ndarray
-    ) -> np.ndarray:
-        """For each window and its target, the weight of their common shingles, each as often as both have it."""
+    def _similarity(self, terms: np.ndarray, starts: np.ndarray, sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The weighted Jaccard similarity of each window and its target. A shingle counts as often as it occurs."""
         pairs, terms = owners_of(sizes), terms[ranges(starts, sizes)]
         keys, counts = _tally(pairs[terms >= 0], terms[terms >= 0])
         pairs, terms = _unpack(keys)
         ours, theirs = equal_entries(self._target_terms, targets[pairs] << 32 | terms)
-        shared = np.minimum(counts[ours], self._target_term_counts[theirs]) * self._weights[terms[ours]]
-        return np.bincount(pairs[ours], shared, len(targets))
+        pairs, counts, weights = pairs[ours], counts[ours], self._weights[terms[ours]]
+        common = np.bincount(pairs, np.minimum(counts, self._target_term_counts[theirs]) * weights, len(targets))
+        window_weights = FULL_WEIGHT * sizes - np.bincount(pairs, counts * (FULL_WEIGHT - weights), len(targets))
+        return common / (window_weights + self._target_weights[targets] - common)
 
     def _best_per_item(self, bounds, starts, sizes, targets, distances, similarities) -> pa.Array:
         owners, lines = np.searchsorted(bounds, starts, "right") - 1, self._item_lines[targets]

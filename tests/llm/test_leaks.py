@@ -81,6 +81,19 @@ def test_a_prompt_that_all_items_share_is_no_leak(spark):
     assert find_leaks(docs, benchmark(spark, items)).isEmpty()
 
 
+def test_similarities_do_not_depend_on_how_the_benchmark_is_cut_into_blocks(spark):
+    prompts = [prose(("prompt", kind), 60, line_words=999) for kind in range(2)]
+    items = [(n, f"{prompts[n // 4]} {prose(n, 6)}") for n in range(8)]
+    ends_in_other_prompt = " ".join(items[0][1].split()[5:] + prompts[1].split()[:5])
+    docs = table(spark, [(1, f"{prompts[0]} {prose('other', 6)}"), (2, ends_in_other_prompt), (3, items[7][1])])
+    searches = (LeakSearch(threshold=0.7, radius=23, block_bytes=size) for size in (2**20, 1))
+    whole, cut = (
+        rows(find_leaks(docs, benchmark(spark, items), search), "doc_id", "item_id", "similarity")
+        for search in searches
+    )
+    assert whole == cut and [match[:2] for match in whole] == [(2, 0), (3, 7)]
+
+
 def test_odd_rows_and_odd_items(spark):
     ending = prose("long", 120_000)[-300:].partition(" ")[2]
     items = [(1, None), (2, ""), (3, "a b"), (None, prose("no id", 30)), (4, ending), *[(5, prose("twice", 20))] * 2]
