@@ -32,6 +32,9 @@ CUES = r"(?i)licen[cs]|rights|copyright|permission|redistribut|released"
 _DECISIVE_WORDS = frozenset(
     "no not never without only later lesser affero nc nd sa noncommercial noderivatives sharealike".split()
 )
+# A denial that leads into a notice, with at most white space and comment marks between them.
+_DENIAL = re.compile(r"(?i)\b(not|never|no\s+longer|\w+n['’]t)[\s*#/]+\Z")
+_DENIAL_REACH = 64
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 # A negative level leaves literals uncoded, so a saving measures matched wording and not a luckier Huffman table.
 _COMPRESSION = zstandard.ZstdCompressionParameters.from_level(-1, source_size=4096, min_match=4)
@@ -74,7 +77,8 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
 
     A notice has its ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes`` that ranked it,
     its ``differences`` in wording, and whether it is ``confirmed``. Case, punctuation and line breaks are ignored.
-    Of overlapping notices the one that explains most words stands, and then the one that saved more.
+    Of overlapping notices the one that explains most words stands, and then the one that saved more. A denial right
+    before a notice, as in "not licensed under", is a difference too, and the notice is not confirmed.
 
     Each row is scanned alone, so null ids and repeated rows make no difference. A null or empty text has no
     notices. Other columns pass through, except the two above, which are replaced. An empty table stays empty.
@@ -144,7 +148,9 @@ class _Scanner:
                 is_taken[fit.first : fit.last] = [True] * (fit.last - fit.first)
                 span = matches[fit.first].start(), matches[fit.last - 1].end()
                 differences = [(" ".join(expected), " ".join(found)) for expected, found in fit.differences]
-                evidence = reading.saved_bytes, differences, self._holds(reading)
+                if denial := _DENIAL.search(text, max(span[0] - _DENIAL_REACH, 0), span[0]):
+                    differences.insert(0, ("", denial[1].lower()))
+                evidence = reading.saved_bytes, differences, not denial and self._holds(reading)
                 notices.append((reading.dictionary.license, *span, *evidence))
         return sorted(notices, key=lambda notice: notice[1])
 

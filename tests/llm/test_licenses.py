@@ -64,6 +64,13 @@ def test_harmless_differences_are_confirmed_and_decisive_ones_are_not(spark):
     assert not other_version["confirmed"] and other_version["license"] == "Apache-2.0"
 
 
+def test_a_notice_that_its_sentence_denies_is_not_confirmed(spark):
+    openings = ["This file is NOT\n * ", "It is no longer ", "It isn't ", "Like it or not. ", "A tale of a knot "]
+    found = [notice for (notice,) in notices(spark, [f"{start}licensed under CC BY 4.0" for start in openings])]
+    assert [notice["confirmed"] for notice in found] == [False, False, False, True, True]
+    assert found[0]["differences"] == [{"expected": "", "found": "not"}]
+
+
 def test_several_notices_are_all_found_and_talk_about_licences_is_not(spark):
     several = "All rights reserved. All rights reserved. Licenced under CC BY-SA 4.0. Released under the MIT License."
     talk = "She lost her driving license, and the rights of all passengers were under review. " * 500
