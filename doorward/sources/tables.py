@@ -21,8 +21,12 @@ _SMALL_WRITE_BYTES = 2**20
 
 
 def in_few_files(rows: DataFrame, count: int) -> DataFrame:
-    """A micro-batch has as many partitions as the stream's state, however few rows it holds."""
-    return rows.coalesce(math.ceil(count / ROWS_PER_FILE))
+    """A micro-batch has as many partitions as the stream's state, however few rows it holds.
+
+    The finished rows are shuffled together. With ``coalesce``, the few writing tasks would also
+    check, sort and number the rows of all those partitions, taking a sort buffer for each.
+    """
+    return rows.repartition(math.ceil(count / ROWS_PER_FILE))
 
 
 class ParquetTable:
