@@ -41,6 +41,7 @@ def peak_memory(spark, tmp_path_factory):
     [
         "detection_service",
         "stream_failed_login_bursts",
+        "detection_service_restart",
         "stream_action_counts",
         "stream_blacklist_alerts",
     ],
