@@ -44,6 +44,7 @@ def peak_memory(spark, tmp_path_factory):
         "detection_service_restart",
         "stream_action_counts",
         "stream_blacklist_alerts",
+        "live_dashboard",
     ],
 )
 def test_no_task_takes_a_sort_buffer_for_every_state_partition(spark, job, peak_memory, name):
